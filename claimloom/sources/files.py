@@ -1,0 +1,48 @@
+"""Small metadata files on whatever file system Spark is configured for."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store, reached through Hadoop's file API."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists here."""
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. The name must be free."""
+        draft = self._child(f"_draft-{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"another job has written {self.path}/{name}")
+
+    def new_temporary_folder(self, purpose: str) -> str:
+        """Make a uniquely named folder here that is removed when the application ends."""
+        name = f"{purpose}-{uuid4().hex}"
+        folder = self._child(name)
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return f"{self.path}/{name}"
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -1,0 +1,57 @@
+"""Intermediate results that outlive any executor.
+
+They go to the shared folder that the session names in ``spark.checkpoint.dir``. Only a local session
+may leave that unset; it then gets a temporary folder of its own.
+"""
+
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.sources.files import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, so that several readers share the work and the lineage ends here."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpointed_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpointed rows and their number."""
+    kept = checkpointed(rows)
+    return kept, kept.count()
+
+
+def spilled(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but through a Parquet table, whose true size the planner then knows.
+
+    Loops that join a result with itself need this: a checkpoint inherits its plan's size estimate,
+    and such estimates multiply from one iteration to the next.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    return Folder(spark, _checkpoint_folder(spark)).new_temporary_folder(purpose)
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
+    if folder is None:
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+        folder = context.getCheckpointDir()
+    return folder
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return Folder(spark, Path(tempfile.gettempdir()).as_uri()).new_temporary_folder("claimloom")
