@@ -7,7 +7,7 @@ from claimloom.functions.money import money, total
 from claimloom.functions.sql import exprs
 from claimloom.functions.text import upper_trimmed
 from claimloom.operators.joins import lookup
-from claimloom.plans.claims import INVOICE_STATUS
+from claimloom.plans.claims import IS_REJECTED
 from claimloom.plans.consultations import prescription_counts
 from claimloom.plans.warehouse import Warehouse
 from claimloom.sources.catalog import SourceFolder, Tables
@@ -19,7 +19,7 @@ def duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     Rejected lines do not count, since billing those again is the normal course.
     """
     lines = invoice_lines(SourceFolder(spark, source_dir))
-    standing = lines.where(f"consultation_id IS NOT NULL AND NOT {INVOICE_STATUS} <=> 'REJECTED'")
+    standing = lines.where(f"consultation_id IS NOT NULL AND NOT {IS_REJECTED}")
     consultations = standing.groupBy("consultation_id").agg(
         *exprs(
             "count_if(amount > 0) AS charges",

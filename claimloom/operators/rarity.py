@@ -1,0 +1,35 @@
+"""Scoring how unusual a value is in its context, from counts alone."""
+
+from pyspark.sql import DataFrame
+
+from claimloom.functions.sql import exprs
+from claimloom.operators.joins import split_join
+from claimloom.sources.scratch import checkpointed
+
+# A context's own frequencies are blended with this many observations at the overall frequencies.
+_BORROWED_OBSERVATIONS = 10
+
+
+def with_rarity(observations: DataFrame) -> DataFrame:
+    """Add ``rarity`` to rows with the non-null columns ``aspect``, ``context`` and ``value``.
+
+    An observation's surprise is -ln P(value | context), estimated from all other observations of the
+    aspect. ``rarity`` is that surprise in standard deviations above the aspect's mean, which makes
+    aspects with few and with many values comparable.
+    """
+    cell = ["aspect", "context", "value"]
+    cells = checkpointed(observations.groupBy(*cell).agg(*exprs("count(*) AS n")))
+    rows = cells
+    for name, keys in (("in_context", ["context"]), ("with_value", ["value"]), ("in_aspect", [])):
+        totals = cells.groupBy("aspect", *keys).agg(*exprs(f"sum(n) AS {name}"))
+        rows = split_join(rows, totals, ["aspect", *keys])
+    borrowed = f"{_BORROWED_OBSERVATIONS} * with_value / in_aspect"
+    chance = f"(n - 1 + {borrowed}) / (in_context - 1 + {_BORROWED_OBSERVATIONS})"
+    surprises = checkpointed(rows.selectExpr(*cell, "n", f"-ln({chance}) AS surprise"))
+
+    moments = surprises.groupBy("aspect").agg(
+        *exprs("sum(n * surprise) / sum(n) AS mean", "sum(n * pow(surprise, 2)) / sum(n) AS square")
+    )
+    rarity = "(surprise - mean) / sqrt(greatest(square - mean * mean, 0.01)) AS rarity"
+    scores = split_join(surprises, moments, ["aspect"]).selectExpr(*cell, rarity)
+    return split_join(observations, scores, cell)

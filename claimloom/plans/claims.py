@@ -17,9 +17,16 @@ LEGACY_CUTOFF = date(2024, 2, 10)
 # Billing dates before this day are taken for typing errors.
 EARLIEST_BILLING_DAY = date(2022, 1, 1)
 
+# The columns in which each feed states a consultation's current and legacy id.
+FEED_IDS = {
+    "discharge": ("consultation_id", "old_consultation_id"),
+    "invoice_line": ("consult_id", "old_consult_id"),
+}
+
 APPROVED_AMOUNT = fee_sum("rx_fee_rx_excess", "consult_fee_consult_excess")
 BILLED_AMOUNT = fee_sum("approve_obat", "approve_konsul")
 INVOICE_STATUS = upper_trimmed("final_status")
+IS_REJECTED = f"({INVOICE_STATUS} <=> 'REJECTED')"
 
 CLAIM_COLUMNS = (
     "consultation_id",
@@ -87,12 +94,24 @@ def legacy_id_map(consultation: DataFrame, cutoff: date = LEGACY_CUTOFF) -> Data
 
 def rebase_discharges(discharge: DataFrame, id_map: DataFrame) -> DataFrame:
     """Discharges under their current ``consultation_id``."""
-    return rebase_ids(discharge, id_map, "consultation_id", "old_consultation_id", "consultation_id")
+    return rebase_ids(discharge, id_map, *FEED_IDS["discharge"], "consultation_id")
 
 
 def rebase_invoice_lines(invoice_line: DataFrame, id_map: DataFrame) -> DataFrame:
     """Invoice lines under their current ``consultation_id``."""
-    return rebase_ids(invoice_line, id_map, "consult_id", "old_consult_id", "consultation_id")
+    return rebase_ids(invoice_line, id_map, *FEED_IDS["invoice_line"], "consultation_id")
+
+
+def both_feeds(discharge: DataFrame, invoice_line: DataFrame, id_map: DataFrame) -> DataFrame:
+    """The rows of both feeds under their current ``consultation_id``, told apart by ``feed``."""
+    decided, billed = (
+        rows.withColumnsRenamed(dict(zip(FEED_IDS[feed], ("own_id", "legacy_id")))).selectExpr(
+            f"'{feed}' AS feed", "*"
+        )
+        for feed, rows in (("discharge", discharge), ("invoice_line", invoice_line))
+    )
+    rows = decided.unionByName(billed, allowMissingColumns=True)
+    return rebase_ids(rows, id_map, "own_id", "legacy_id", "consultation_id")
 
 
 def pair_feeds(discharges: DataFrame, invoice_lines: DataFrame) -> DataFrame:

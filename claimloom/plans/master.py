@@ -78,11 +78,14 @@ def attach_claims(overview: DataFrame, reconciled: DataFrame, insurer_alias: Dat
     return rows.selectExpr(*columns)
 
 
-def master_rows(claims: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Each consultation with its claim and its abuse flags.
+def as_orders(claims: DataFrame) -> DataFrame:
+    """Put the consultation's status in ``order_status``, in place of that of its medicine order.
 
-    The dashboards treat a consultation as an order, so ``order_status`` is the consultation's own
-    status here, and that of its medicine order is left out.
+    The dashboards treat a consultation as one more kind of order.
     """
-    rows = claims.drop("order_status").withColumnRenamed("consultation_status", "order_status")
-    return with_flags(rows, flagged).selectExpr(*MASTER_COLUMNS)
+    return claims.drop("order_status").withColumnRenamed("consultation_status", "order_status")
+
+
+def master_rows(claims: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each consultation with its claim and its abuse flags."""
+    return with_flags(as_orders(claims), flagged).selectExpr(*MASTER_COLUMNS)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import exprs
 from claimloom.functions.text import sorted_list
-from claimloom.operators.reconcile import rebase_ids
-from claimloom.plans.claims import legacy_id_map
+from claimloom.plans.claims import both_feeds, legacy_id_map
 from claimloom.plans.diagnoses import clean_codes, split_tokens
 from claimloom.sources.catalog import SourceFolder
 
@@ -17,15 +16,12 @@ _GLUED_CODES = rf"^{_CODE}(?:[./;-]?{_CODE})+\z"
 def diagnosis_feed_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consultations that were billed under other diagnoses than the insurer was told at discharge."""
     sources = SourceFolder(spark, source_dir)
-    lists = (
-        sources["discharge"]
-        .selectExpr("consultation_id AS id", "old_consultation_id AS old_id", "icdx", "false AS billed")
-        .union(sources["invoice_line"].selectExpr("consult_id", "old_consult_id", "icdx", "true"))
-    )
     id_map = legacy_id_map(sources["consultation"])
-    rebased = rebase_ids(lists, id_map, "id", "old_id", "consultation_id")
+    lists = both_feeds(sources["discharge"], sources["invoice_line"], id_map).selectExpr(
+        "consultation_id", "icdx", "feed = 'invoice_line' AS billed"
+    )
     codes = (
-        clean_codes(rebased, sources["code_repair"])
+        clean_codes(lists, sources["code_repair"])
         .where("consultation_id IS NOT NULL AND icdx IS NOT NULL")
         .groupBy("consultation_id", "icdx")
         .agg(*exprs("bool_or(NOT billed) AS told", "bool_or(billed) AS billed"))

@@ -83,7 +83,7 @@ def legacy_id_audit(
         .groupBy("old_consult_id")
         .agg(*exprs(*(f"count_if(kind = '{kind}') AS {kind}" for kind in mentions)))
     )
-    return lookup(pairs, counts, ["old_consult_id"])
+    return lookup(pairs, counts, ["old_consult_id"]).fillna(0, list(mentions))
 
 
 def _pointers(name: str, rows: DataFrame) -> DataFrame:

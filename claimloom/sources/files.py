@@ -1,5 +1,7 @@
 """Small metadata files on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,5 +46,15 @@ class Folder:
         self._files.deleteOnExit(folder)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def brief_folder(self, purpose: str) -> Iterator[str]:
+        """Make a uniquely named folder here that is removed at the end of the block."""
+        name = f"{purpose}-{uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

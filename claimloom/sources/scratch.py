@@ -5,6 +5,8 @@ may leave that unset; it then gets a temporary folder of its own.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +34,18 @@ def spilled(rows: DataFrame) -> DataFrame:
     Loops that join a result with itself need this: a checkpoint inherits its plan's size estimate,
     and such estimates multiply from one iteration to the next.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+
+
+@contextmanager
+def briefly_spilled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``spilled``, for jobs that run without end: the table is removed after the block.
+
+    It is read back by the session ``reader``, by default that of ``rows``.
+    """
+    spark = reader or rows.sparkSession
+    with Folder(spark, _checkpoint_folder(spark)).brief_folder("rows") as folder:
+        yield _through_parquet(rows, folder, spark)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,6 +53,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _checkpoint_folder(spark)).new_temporary_folder(purpose)
 
 
+def _through_parquet(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = context.getCheckpointDir()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from claimloom.functions.sql import quoted
 from claimloom.operators.joins import having_match, lookup
 from claimloom.sources.files import Folder
 from claimloom.sources.scratch import scratch_folder
@@ -77,7 +78,10 @@ class Table:
         """
         manifest = self._manifest(version)
         rows = self._newest_rows(manifest, manifest.parts, matching)
-        return rows.where("_removed IS NULL").drop("_removed") if manifest.keys else rows
+        if manifest.keys:
+            rows = rows.where("_removed IS NULL")
+        names = StructType.fromJson(manifest.schema).names
+        return rows if rows.columns == names else rows.selectExpr(*map(quoted, names))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -99,12 +103,12 @@ class Table:
     ) -> None:
         """Replace all stored rows of each key in ``rows``, without rewriting the others.
 
-        A key may have several rows, and null is a key like any other. Keys that occur in ``clear``
-        lose their stored rows even if ``rows`` brings no new ones.
+        ``keys`` are columns or expressions. A key may have several rows, and null is a key like any
+        other. ``clear`` holds the key columns of further rows to remove.
         """
         changes = rows
         if clear is not None:
-            removals = clear.selectExpr(*keys, "true AS _removed")
+            removals = clear.selectExpr("*", "true AS _removed")
             changes = rows.unionByName(removals, allowMissingColumns=True)
         self._add(changes, rows.schema, list(keys), label)
 
@@ -139,11 +143,10 @@ class Table:
         if matching is not None:
             rows = having_match(rows, matching, matching.columns, nulls_match=True)
         if manifest.keys and len(parts) > 1:
-            changed = rows.where("_part > 0").groupBy(*manifest.keys)
-            newest = changed.agg(F.expr("max(_part) AS _newest"))
-            rows = lookup(rows, newest, manifest.keys, nulls_match=True)
-            rows = rows.where("_part = coalesce(_newest, 0)")
-        return rows.drop("_part", "_newest")
+            rows = rows.selectExpr("*", f"struct({', '.join(manifest.keys)}) AS _key")
+            newest = rows.where("_part > 0").groupBy("_key").agg(F.expr("max(_part) AS _newest"))
+            rows = lookup(rows, newest, ["_key"]).where("_part = coalesce(_newest, 0)")
+        return rows.drop("_part", "_key", "_newest")
 
     def _write(self, rows: DataFrame, writes: int = 1) -> _Part:
         part = _Part(f"data-{uuid4().hex}", writes)

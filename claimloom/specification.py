@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file beside a job says in DuckDB's dialect, without regard for scale, which
 rows the job must give. The tests compare the jobs with them. A file can read the result of other
-files, which it names in a line ``-- reads: first, second``.
+files, which it names in a line ``-- reads: first, second``. To run another file over changed inputs,
+it can embed that file's whole statement as ``:statement_of(name)``.
 """
 
 import re
@@ -12,6 +13,7 @@ from pathlib import Path
 
 _LIBRARY = Path(__file__).parent
 _READS = re.compile(r"^-- reads: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r":statement_of\((\w+)\)")
 
 # The code points of Unicode white space, which the statements write as :white_space.
 _WHITE_SPACE = (
@@ -37,5 +39,6 @@ def specification(name: str, more_files: Iterable[Path] = ()) -> str:
 
     steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(reads).static_order())
     statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    statement = _EMBEDDED.sub(lambda found: specification(found[1], files.values()), statement)
     white_space = " || ".join(f"chr({point})" for point in _WHITE_SPACE)
     return statement.replace(":white_space", white_space)
