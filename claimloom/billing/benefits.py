@@ -12,7 +12,7 @@ from claimloom.sources.scratch import checkpointed
 def member_running_spend(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each successful claim with its number and the card's spending so far in that calendar year."""
+    """Each successful claim with its number and the card's spending so far in that year."""
     claims = (
         Warehouse.open(spark, source_dir, store_dir)
         .table(CLAIMS)
@@ -32,5 +32,7 @@ def member_running_spend(
         totals={"claim_no": "1", "spent": "claim_amount_new"},
     )
     return running.selectExpr(
-        "* EXCEPT (claim_amount_new, spent)", "claim_amount_new", f"{money('spent')} AS year_to_date"
+        "* EXCEPT (claim_amount_new, spent)",
+        "claim_amount_new",
+        f"{money('spent')} AS year_to_date",
     )

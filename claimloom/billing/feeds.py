@@ -1,11 +1,13 @@
 """The two claim feeds as the billing jobs count them.
 
-Wholly equal rows are repeats of a load, not second claims, so they count once. Unlike the reconciled
-table, these rows are not paired, so several rows in one feed never multiply the other's money.
+Wholly equal rows are repeats of a load, not second claims, so they count once. Unlike the
+reconciled table, these rows are not paired, so several rows in one feed never multiply the other's
+money.
 """
 
 from pyspark.sql import DataFrame
 
+from claimloom.functions.text import trimmed
 from claimloom.plans.claims import (
     APPROVED_AMOUNT,
     BILLED_AMOUNT,
@@ -17,13 +19,14 @@ from claimloom.sources.catalog import Tables
 
 
 def discharges(sources: Tables) -> DataFrame:
-    """The distinct discharges under their current ``consultation_id``, with the approved ``amount``."""
-    rows = rebase_discharges(sources["discharge"].distinct(), legacy_id_map(sources["consultation"]))
+    """The distinct, re-based discharges, each with the approved ``amount``."""
+    id_map = legacy_id_map(sources["consultation"])
+    rows = rebase_discharges(sources["discharge"].distinct(), id_map)
     return rows.selectExpr("*", f"{APPROVED_AMOUNT} AS amount")
 
 
 def invoice_lines(sources: Tables) -> DataFrame:
-    """The distinct invoice lines under their current ``consultation_id``, with the billed ``amount``."""
+    """The distinct, re-based invoice lines, each with the billed ``amount``."""
     id_map = legacy_id_map(sources["consultation"])
     rows = rebase_invoice_lines(sources["invoice_line"].distinct(), id_map)
     return rows.selectExpr("*", f"{BILLED_AMOUNT} AS amount")
@@ -32,3 +35,9 @@ def invoice_lines(sources: Tables) -> DataFrame:
 def consultation_ids(sources: Tables) -> DataFrame:
     """The ``consultation_id`` of every loaded consultation version."""
     return sources["consultation"].selectExpr("id AS consultation_id")
+
+
+def order_number(text: str) -> str:
+    """Expression: the order that a typed cell such as '123', '#123' or '123.0' names, if any."""
+    digits = rf"regexp_extract({trimmed(text)}, r'^#?([0-9]{{1,18}})(?:\.0)?\z')"
+    return f"bigint(nullif({digits}, ''))"

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.billing.feeds import consultation_ids, discharges, invoice_lines
+from claimloom.billing.feeds import consultation_ids, discharges, invoice_lines, order_number
 from claimloom.functions.dates import month_start
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
-from claimloom.functions.text import trimmed
 from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
 from claimloom.sources.catalog import SourceFolder, Tables
 from claimloom.sources.scratch import checkpointed
@@ -31,9 +30,9 @@ def orphan_claims(spark: SparkSession, source_dir: str, store_dir: str | None =
 
 def orphan_rows(sources: Tables) -> DataFrame:
     """The unmatched rows of both feeds, each with its ``feed`` and the ``reason``."""
-    claims = discharges(sources).selectExpr("'discharge' AS feed", "*").unionByName(
-        invoice_lines(sources).selectExpr("'invoice_line' AS feed", "*"), allowMissingColumns=True
-    )
+    decided = discharges(sources).selectExpr("'discharge' AS feed", "*")
+    billed = invoice_lines(sources).selectExpr("'invoice_line' AS feed", "*")
+    claims = decided.unionByName(billed, allowMissingColumns=True)
     orphans = lacking_match(claims, consultation_ids(sources), ["consultation_id"])
     loaded = sources["consultation"].selectExpr("old_consult_id AS legacy_id", "true AS was_loaded")
     reason = """CASE WHEN was_loaded THEN 'late_legacy_id'
@@ -55,8 +54,8 @@ def orphan_invoice_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     shown = ("claim_id", "invoice", "invoice_date", "order_id", "order_id_2")
     lost = lacking_match(invoice_lines(sources), known, ["consultation_id"]).selectExpr(
         *shown,
-        f"{_order_number('order_id')} AS first_order",
-        f"{_order_number('order_id_2')} AS second_order",
+        f"{order_number('order_id')} AS first_order",
+        f"{order_number('order_id_2')} AS second_order",
     )
     links = sources["consult_order_map"].selectExpr("order_id", "consultation_id").dropna()
     links = checkpointed(having_match(links, known, ["consultation_id"]).distinct())
@@ -67,10 +66,11 @@ def orphan_invoice_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     lost = checkpointed(lost)
 
     candidates = "coalesce(first_links, 0) + coalesce(second_links, 0) - coalesce(common_links, 0)"
+    candidate = "coalesce(first_candidate, second_candidate)"
     return lookup(lost, _common_links(lost, links), _QUOTED_ORDERS).selectExpr(
         *shown,
         f"{candidates} AS candidates",
-        f"IF({candidates} = 1, coalesce(first_candidate, second_candidate), NULL) AS consultation_id",
+        f"IF({candidates} = 1, {candidate}, NULL) AS consultation_id",
     )
 
 
@@ -90,9 +90,3 @@ def _common_links(lost: DataFrame, links: DataFrame) -> DataFrame:
     )
     common = split_join(expanded, links, ["order_id", "consultation_id"], "semi")
     return common.groupBy(*_QUOTED_ORDERS).agg(*exprs("count(*) AS common_links"))
-
-
-def _order_number(text: str) -> str:
-    """The order that a typed cell such as '123', '#123' or '123.0' names, if any."""
-    digits = rf"regexp_extract({trimmed(text)}, r'^#?([0-9]{{1,18}})(?:\.0)?\z')"
-    return f"bigint(nullif({digits}, ''))"

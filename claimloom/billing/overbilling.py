@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.billing.feeds import consultation_ids, invoice_lines
+from claimloom.functions.dates import local_day
 from claimloom.functions.money import money, total
 from claimloom.functions.sql import exprs
 from claimloom.functions.text import upper_trimmed
+from claimloom.operators.asof import as_of_day
+from claimloom.operators.dedupe import latest_per_key
 from claimloom.operators.joins import lookup
 from claimloom.plans.claims import IS_REJECTED
 from claimloom.plans.consultations import prescription_counts
 from claimloom.plans.warehouse import Warehouse
 from claimloom.sources.catalog import SourceFolder, Tables
+from claimloom.sources.scratch import checkpointed
 
 
 def duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 def undelivered_medicine_billed(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Consultations whose latest line bills medicine that was not prescribed, ordered or delivered."""
+    """Latest invoice lines that bill medicine which was not prescribed, ordered or delivered."""
     warehouse = Warehouse.open(spark, source_dir, store_dir)
     sources = warehouse.sources
     billed = (
@@ -53,13 +57,37 @@ def undelivered_medicine_billed(
     return billed.selectExpr("*", f"{finding} AS finding").where("finding IS NOT NULL")
 
 
+def billed_while_not_completed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standing charges for consultations that were not completed at the end of the billing day.
+
+    The status comes from the load history, so a refund after the invoice is not held against it.
+    """
+    sources = SourceFolder(spark, source_dir)
+    versions = sources["consultation"].selectExpr(
+        "id AS consultation_id",
+        f"{local_day('updated_at')} AS invoice_date",
+        "updated_at",
+        "ingest_date",
+        "upper(consultation_status) AS status_when_billed",
+    )
+    times = ["updated_at", "ingest_date"]
+    states = latest_per_key(versions, ["consultation_id", "invoice_date"], times).drop(*times)
+    charges = (
+        invoice_lines(sources)
+        .where(f"amount > 0 AND NOT {IS_REJECTED}")
+        .selectExpr("consultation_id", "invoice", "claim_id", "invoice_date", "amount")
+    )
+    dated = as_of_day(checkpointed(charges), states, ["consultation_id"], "invoice_date")
+    return dated.where("status_when_billed <> 'COMPLETED'")
+
+
 def _order_counts(sources: Tables) -> DataFrame:
     delivered = sources["medicine_order"].selectExpr(
         "id AS order_id", f"{upper_trimmed('order_status')} = 'DELIVERED' AS delivered"
     )
-    links = sources["consult_order_map"].selectExpr("consultation_id", "order_id").dropna().distinct()
+    links = sources["consult_order_map"].selectExpr("consultation_id", "order_id")
     return (
-        lookup(links, delivered, ["order_id"])
+        lookup(links.dropna().distinct(), delivered, ["order_id"])
         .groupBy("consultation_id")
         .agg(*exprs("count(*) AS placed_orders", "count_if(delivered) AS delivered_orders"))
     )

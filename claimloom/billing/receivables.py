@@ -16,13 +16,14 @@ from claimloom.sources.catalog import SourceFolder
 
 
 def reconciliation_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per consultation, the money of its successful discharges against that of its invoice lines."""
+    """Per consultation, the money of its successful discharges against that invoiced."""
     sources = SourceFolder(spark, source_dir)
     approved = discharges(sources).where(mentions_success())
     entries = approved.selectExpr("consultation_id", "amount", "false AS billed").union(
         invoice_lines(sources).selectExpr("consultation_id", "amount", "true AS billed")
     )
-    compared = entries.where("consultation_id IS NOT NULL").groupBy("consultation_id").agg(
+    identified = entries.where("consultation_id IS NOT NULL")
+    compared = identified.groupBy("consultation_id").agg(
         *exprs(
             "count_if(NOT billed) AS discharges",
             "count_if(billed) AS invoice_lines",
@@ -80,7 +81,9 @@ def billing_lag_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.selectExpr("*", f"{so_far} AS cumulative_amount")
 
 
-def approx_claim_percentiles(spark: SparkSession, source_dir: str, accuracy: int = 2000) -> DataFrame:
+def approx_claim_percentiles(
+    spark: SparkSession, source_dir: str, accuracy: int = 2000
+) -> DataFrame:
     """The median and upper percentiles of positive invoiced amounts, per payer and year.
 
     Each is an actual amount whose rank is off by about 1 / ``accuracy`` of the group at most.

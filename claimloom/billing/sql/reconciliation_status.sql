@@ -5,9 +5,11 @@ WITH decided AS (
     WHERE contains(lower(status_discharge), 'success')
     GROUP BY ALL
 ), billed AS (
-    SELECT consultation_id, count(*) AS n, sum(amount) AS money FROM rebased_invoice_lines GROUP BY ALL
+    SELECT consultation_id, count(*) AS n, sum(amount) AS money FROM rebased_invoice_lines
+    GROUP BY ALL
 )
-SELECT consultation_id, coalesce(decided.n, 0) AS discharges, coalesce(billed.n, 0) AS invoice_lines,
+SELECT consultation_id,
+    coalesce(decided.n, 0) AS discharges, coalesce(billed.n, 0) AS invoice_lines,
     coalesce(decided.money, 0) AS approved, coalesce(billed.money, 0) AS invoiced,
     invoiced - approved AS difference,
     CASE WHEN billed.n IS NULL THEN 'not_invoiced' WHEN decided.n IS NULL THEN 'not_approved'

@@ -2,7 +2,8 @@
 -- reads: latest_claim
 WITH counted AS (
     SELECT consultation_id, invoice_id, invoice_rx_fee,
-        (SELECT count(*) FROM prescription WHERE consult_id = claim.consultation_id) AS prescriptions,
+        (SELECT count(*) FROM prescription WHERE consult_id = claim.consultation_id)
+            AS prescriptions,
         (
             SELECT count(DISTINCT order_id) FROM consult_order_map link
             WHERE link.consultation_id = claim.consultation_id

@@ -1,10 +1,12 @@
 """Claims that are unusual in ways that no fixed rule describes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import local_day, local_hour
 from claimloom.functions.sql import exprs
-from claimloom.operators.rarity import with_rarity
+from claimloom.operators.outliers import with_excess, with_rarity
 from claimloom.plans.flags import IS_FLAGGED
 from claimloom.plans.warehouse import RECONCILED, Warehouse
 from claimloom.sources.scratch import checkpointed
@@ -18,25 +20,26 @@ CLAIM_FACTS = (
     "claim_amount_new",
 )
 
+_AMOUNT = "ln(claim_amount_new)"
+_DELAY = f"log1p(greatest(datediff(invoice_date, {local_day('created_at')}), 0))"
 
-def _doubling_band(number: str) -> str:
-    return f"int(sign({number}) * ceil(log2(1 + abs({number}))))"
-
-
-# What is judged about a claim, and among which other claims.
-_ASPECTS = {
-    "amount": (_doubling_band("claim_amount_new"), "icdx"),
+# Each aspect of a claim: what is looked at, and what the claims that it is compared with share.
+_SUSPECT_WHEN_HIGH = {
+    "amount": (_AMOUNT, "icdx"),
+    "doctor": (_AMOUNT, "doctor_id"),
+    "delay": (_DELAY, "insurer"),
+}
+_SUSPECT_WHEN_RARE = {
     "diagnosis": ("icdx", "doctor_dpt_name"),
-    "doctor": (_doubling_band("claim_amount_new"), "doctor_id"),
-    "hour": (f"{local_hour('created_at')} DIV 3", "doctor_id"),
-    "delay": (_doubling_band(f"datediff(invoice_date, {local_day('created_at')})"), "insurer"),
+    "hour": (f"string({local_hour('created_at')} DIV 3)", "doctor_id"),
 }
+_ASPECTS = (*_SUSPECT_WHEN_HIGH, *_SUSPECT_WHEN_RARE)
 
 
 def claim_anomaly_scores(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Score every successful claim by how unusual it is. High scores not ``flagged`` are new leads."""
+    """Score each successful claim by how unusual it is. High scores not ``flagged`` are leads."""
     warehouse = Warehouse.open(spark, source_dir, store_dir).sharing(RECONCILED)
     claims = warehouse.screened_claims(*CLAIM_FACTS)
     flagged = claims.selectExpr("consultation_id", "claim_amount_new", f"{IS_FLAGGED} AS flagged")
@@ -46,33 +49,39 @@ def claim_anomaly_scores(
 def anomaly_scores(claims: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Per claim, a score for each aspect, their combined ``anomaly_score`` and the ``main_reason``.
 
-    The aspects are the amount for the diagnosis, the diagnosis for the department, the amount and
-    the hour for the doctor, and the billing delay for the insurer. Each score is in standard
-    deviations beyond the usual, and 0 if the claim is no rarer than usual. With several diagnoses,
-    the one that explains the claim best counts.
+    The aspects are the amount for the diagnosis, the amount for the doctor, the billing delay for
+    the insurer, the diagnosis for the department, and the hour for the doctor. Each score is in
+    standard deviations beyond the usual, or 0. Of several diagnoses, the one that explains the
+    claim best counts.
     """
-    cells = ", ".join(
-        f"'{name}', coalesce(string({context}), ''), coalesce(string({value}), '')"
-        for name, (value, context) in _ASPECTS.items()
-    )
-    coded = claims.selectExpr("consultation_id", *CLAIM_FACTS).join(diagnoses, "consultation_id", "left")
-    observations = checkpointed(coded).selectExpr(
-        "consultation_id", f"stack({len(_ASPECTS)}, {cells}) AS (aspect, context, value)"
-    )
+    facts = claims.selectExpr("consultation_id", *CLAIM_FACTS)
+    coded = checkpointed(facts.join(diagnoses, "consultation_id", "left"))
+    high = with_excess(_observations(coded, _SUSPECT_WHEN_HIGH)).drop("value")
+    rare = with_rarity(_observations(coded, _SUSPECT_WHEN_RARE)).drop("value")
+
     scores = (
-        f"greatest(min(rarity) FILTER (WHERE aspect = '{name}'), 0D) AS {name}_score"
+        f"greatest(min(score) FILTER (WHERE aspect = '{name}'), 0D) AS {name}_score"
         for name in _ASPECTS
     )
-    combined = f"sqrt({' + '.join(f'pow({name}_score, 2)' for name in _ASPECTS)})"
-    ranked = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in _ASPECTS)
+    squares = " + ".join(f"pow({name}_score, 2)" for name in _ASPECTS)
+    named = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in _ASPECTS)
     return (
-        with_rarity(observations)
+        high.unionByName(rare)
         .groupBy("consultation_id")
         .agg(*exprs(*scores))
         .selectExpr(
             "consultation_id",
-            f"{combined} AS anomaly_score",
-            f"IF({combined} > 0, greatest({ranked}).name, 'none') AS main_reason",
+            f"sqrt({squares}) AS anomaly_score",
+            f"IF({squares} > 0, greatest({named}).name, 'none') AS main_reason",
             "* EXCEPT (consultation_id)",
         )
     )
+
+
+def _observations(claims: DataFrame, aspects: Mapping[str, tuple[str, str]]) -> DataFrame:
+    cells = ", ".join(
+        f"'{name}', coalesce(string({context}), ''), {value}"
+        for name, (value, context) in aspects.items()
+    )
+    stacked = f"stack({len(aspects)}, {cells}) AS (aspect, context, value)"
+    return claims.selectExpr("consultation_id", stacked).where("value IS NOT NULL")

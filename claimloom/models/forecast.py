@@ -15,7 +15,7 @@ from claimloom.sources.store import Store
 _VOLUME_DECAY = 0.88
 _PATTERN_DECAY = 0.98
 # A department's weekly pattern starts out as this many consultations in the service-wide pattern.
-_BORROWED_CONSULTATIONS = 200
+_BORROWED = 200
 
 
 def consultation_volume_forecast(
@@ -62,16 +62,16 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     all_weights = f"(1 - pow({_VOLUME_DECAY}, max(weeks_ago) + 1)) / (1 - {_VOLUME_DECAY})"
     departments = history.groupBy("department_id").agg(
         *exprs(
-            f"sum(actual * pow({_VOLUME_DECAY}, weeks_ago)) / ({all_weights}) AS weekly_volume",
+            f"sum(actual * pow({_VOLUME_DECAY}, weeks_ago)) / ({all_weights}) AS volume",
             "sum(IF(weeks_ago < 4, actual, 0)) / 28 AS recent_mean",
             f"{pattern} AS own",
         )
     )
-    borrowed = f"{_BORROWED_CONSULTATIONS} * service.weekdays[weekday(local_day)] / service.week"
-    share = f"(own.weekdays[weekday(local_day)] + {borrowed}) / (own.week + {_BORROWED_CONSULTATIONS})"
+    own, usual = (f"{whose}.weekdays[weekday(local_day)]" for whose in ("own", "service"))
+    share = f"({own} + {_BORROWED} * {usual} / service.week) / (own.week + {_BORROWED})"
     coming_days = f"sequence({literal(start)}, date_add({literal(start)}, {days - 1}))"
     return (
         departments.withColumn("service", history.selectExpr(pattern).scalar())
         .selectExpr("*", f"explode({coming_days}) AS local_day")
-        .selectExpr("department_id", "local_day", f"weekly_volume * {share} AS forecast", "recent_mean")
+        .selectExpr("department_id", "local_day", f"volume * {share} AS forecast", "recent_mean")
     )

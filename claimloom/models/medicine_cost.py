@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.sql import exprs, literal
+from claimloom.functions.sql import literal
 from claimloom.models.registry import load_model, save_model, training_rows
 from claimloom.plans.warehouse import RECONCILED, Warehouse
 from claimloom.sources.scratch import checkpointed
@@ -23,12 +23,11 @@ def medicine_cost_model(
 ) -> DataFrame:
     """Learn from claims billed before a day, and give each later one its ``expected_price``."""
     warehouse = Warehouse.open(spark, source_dir, store_dir).sharing(RECONCILED)
-    codes = warehouse.diagnoses().groupBy("consultation_id").agg(*exprs("collect_list(icdx) AS codes"))
     priced = checkpointed(
         warehouse.latest_claims()
         .where("rx_approved_price > 0")
         .selectExpr("consultation_id", "invoice_date", "rx_approved_price")
-        .join(codes, "consultation_id")
+        .join(warehouse.diagnosis_sets(), "consultation_id")
     )
     earlier = f"invoice_date < {literal(train_before)}"
     save_model(warehouse.store, MODEL, train(priced.where(earlier)))

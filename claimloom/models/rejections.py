@@ -31,9 +31,8 @@ _FEATURES = {
     "medicine_unordered": "IF(invoice_rx_fee > 0, IF(invoice_order_id RLIKE '[0-9]', 0, 1), 0)",
     "medicine_fee": "log1p(greatest(invoice_rx_fee, 0))",
     "consultation_fee": "log1p(greatest(invoice_consult_fee, 0))",
-    "above_approval": (
-        "IF(invoice_rx_fee > rx_approved_price OR invoice_consult_fee > consult_approved_price, 1, 0)"
-    ),
+    "medicine_overbilled": "IF(invoice_rx_fee > rx_approved_price, 1, 0)",
+    "consultation_overbilled": "IF(invoice_consult_fee > consult_approved_price, 1, 0)",
     "billing_delay": "least(greatest(datediff(invoice_date, consultation_date), 0), 60) / 30",
 }
 

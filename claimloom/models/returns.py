@@ -58,16 +58,20 @@ def patient_return_model(
 
 
 def patients_at(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Patients with visits before ``day``: features of those, and whether they then ``returned``."""
+    """Patients with visits before ``day``: features of those, and whether they ``returned``."""
     before = f"datediff({literal(day)}, local_day)"
     timed = visits.selectExpr(
         "patient_profile_id",
         f"IF({before} > 0, {before}, NULL) AS age",
         f"int({before} BETWEEN {1 - horizon_days} AND 0) AS in_horizon",
     )
-    figures = ("count(age) AS past_visits", "min(age) AS days_since_last", "max(in_horizon) AS returned")
-    features = (f"{value} AS {name}" for name, value in _FEATURES.items())
-    return timed.groupBy("patient_profile_id").agg(*exprs(*figures, *features)).where("past_visits > 0")
+    figures = (
+        "count(age) AS past_visits",
+        "min(age) AS days_since_last",
+        "max(in_horizon) AS returned",
+        *(f"{value} AS {name}" for name, value in _FEATURES.items()),
+    )
+    return timed.groupBy("patient_profile_id").agg(*exprs(*figures)).where("past_visits > 0")
 
 
 def train(patients: DataFrame) -> PipelineModel:

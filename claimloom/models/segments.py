@@ -22,7 +22,7 @@ _CELL_WIDTH = 0.05
 def patient_segments(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
-    """Each patient's completed consultations, doctors, prescriptions and money, and their ``segment``.
+    """Each patient's completed consultations, doctors, prescriptions, money and ``segment``.
 
     The stored model holds the scaling and the centres, and assigns new patients as it is.
     """
@@ -36,14 +36,15 @@ def patient_segments(
     completed = warehouse.table(CLAIMS).where(f"profile_id IS NOT NULL AND {COMPLETED}")
     patients, _ = training_rows(completed.groupBy("profile_id").agg(*exprs(*figures)))
     save_model(warehouse.store, MODEL, train(patients, segments))
-    return load_model(warehouse.store, MODEL).transform(patients).selectExpr(*patients.columns, "segment")
+    assigned = load_model(warehouse.store, MODEL).transform(patients)
+    return assigned.selectExpr(*patients.columns, "segment")
 
 
-def train(patients: DataFrame, segments: int, attempts: int = 3) -> PipelineModel:
-    """Fit k-means to the standardised logarithms of the measures; keep the tightest of ``attempts``.
+def train(patients: DataFrame, segments: int) -> PipelineModel:
+    """Fit k-means to the standardised logarithms of the measures.
 
-    The many passes of k-means go over weighted grid cells, whose number hardly grows with that of
-    the patients.
+    Its many passes go over weighted grid cells, whose number hardly grows with that of the
+    patients.
     """
     scaling = _scaling(patients)
     point = [f"scaled_{name}" for name in _MEASURES]
@@ -54,9 +55,10 @@ def train(patients: DataFrame, segments: int, attempts: int = 3) -> PipelineMode
         .agg(*exprs("count(*) AS patients", *(f"avg({name}) AS {name}" for name in point)))
     )
     cells = checkpointed(assembler.transform(cells).sort(*point))
-    search = KMeans(k=segments, weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01)
-    fits = (search.fit(cells, {search.seed: seed}) for seed in range(attempts))
-    return PipelineModel([scaling, assembler, min(fits, key=lambda fit: fit.summary.trainingCost)])
+    kmeans = KMeans(
+        k=segments, weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01, seed=0
+    )
+    return PipelineModel([scaling, assembler, kmeans.fit(cells)])
 
 
 def _scaling(patients: DataFrame) -> SQLTransformer:

@@ -21,9 +21,10 @@ MODEL = "diagnosis_suggestion_model"
 _PATIENT = "'patient ' || string(patient_profile_id)"
 _DEPARTMENT = "'department ' || string(department_id)"
 _SERVICE = "'service'"
-_CONTEXTS = f"array_compact(array({_PATIENT} || ' in ' || {_DEPARTMENT}, {_PATIENT}, {_DEPARTMENT}, {_SERVICE}))"
+_BOTH = f"{_PATIENT} || ' in ' || {_DEPARTMENT}"
+_CONTEXTS = f"array_compact(array({_BOTH}, {_PATIENT}, {_DEPARTMENT}, {_SERVICE}))"
 
-# Each context is judged as if it also had this many visits with other codes.
+# Each context is rated as if it also had this many visits with other codes.
 _DOUBT = 2
 
 
@@ -38,12 +39,11 @@ def missing_diagnosis_suggestion(
     The later consultations that are ``coded`` show how often the suggestion is right.
     """
     warehouse = Warehouse.open(spark, source_dir, store_dir)
-    codes = warehouse.diagnoses().groupBy("consultation_id").agg(*exprs("collect_list(icdx) AS codes"))
     visits = checkpointed(
         current_versions(warehouse.sources["consultation"])
         .where(COMPLETED)
         .selectExpr("consultation_id", "patient_profile_id", "department_id", "created_at")
-        .join(codes, "consultation_id", "left")
+        .join(warehouse.diagnosis_sets(), "consultation_id", "left")
     )
     known = f"(codes IS NOT NULL AND {utc_day('created_at')} < {literal(train_before)})"
     model = warehouse.store.publish(MODEL, train(visits.where(known)))
@@ -54,7 +54,7 @@ def missing_diagnosis_suggestion(
 
 
 def train(visits: DataFrame) -> DataFrame:
-    """Per ``context``, the commonest of the visits' ``codes`` and its smoothed share as ``trust``."""
+    """Per ``context``, the commonest of the ``codes`` and its smoothed share as ``trust``."""
     counts = (
         visits.selectExpr(f"explode({_CONTEXTS}) AS context", "codes")
         .selectExpr("context", "posexplode(codes) AS (place, icdx)")

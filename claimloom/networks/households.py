@@ -14,10 +14,8 @@ def patient_link_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each profile's household or card-swapping ring: all profiles that a chain of ties reaches."""
     current = current_versions(SourceFolder(spark, source_dir)["consultation"])
     visits = with_card(current.where("patient_profile_id IS NOT NULL"))
-    uses = checkpointed(
-        visits.selectExpr("patient_profile_id AS node", "patient_user_id AS user_id", "member_code")
-        .distinct()
-    )
+    columns = ("patient_profile_id AS node", "patient_user_id AS user_id", "member_code")
+    uses = checkpointed(visits.selectExpr(*columns).distinct())
     clusters = connected_components(star_edges(_links(uses)))
     return (
         uses.selectExpr("node")
@@ -44,6 +42,6 @@ def flagged_patient_distance(
 
 
 def _links(uses: DataFrame) -> DataFrame:
-    """Each profile with its accounts and cards. The prefixes keep an account from equalling a card."""
+    """Each profile with its accounts and cards. Prefixes keep the two kinds of link apart."""
     both = "array('account:' || string(user_id), 'card:' || nullif(member_code, ''))"
     return uses.selectExpr("node", f"explode({both}) AS link").where("link IS NOT NULL")

@@ -16,7 +16,7 @@ from claimloom.operators.joins import split_join
 def crowded_days(
     events: DataFrame, entity: Sequence[str], day: str, more_than: int, count: str
 ) -> DataFrame:
-    """The events of every day on which their entity has ``more_than`` events, with that ``count``."""
+    """The events of days on which their entity has ``more_than`` events, with that ``count``."""
     cell = [*entity, day]
     crowded = _count_per(events, cell, count).where(f"{count} > {more_than}")
     return split_join(events, crowded, cell)
@@ -47,7 +47,7 @@ def sliding_peaks(
 def anchored_bursts(
     events: DataFrame, entity: Sequence[str], series: str, day: str, within_days: int
 ) -> DataFrame:
-    """The events flagged by the anchor rule. An entity's events form one series per ``series`` value.
+    """The events that the anchor rule flags. An entity has one series per value of ``series``.
 
     1. An event is a hit if the event two places before it is at most ``within_days`` older.
     2. A hit marks its own and its predecessor's day, for all series of the entity.
@@ -77,7 +77,7 @@ def _count_per(events: DataFrame, cell: Sequence[str], count: str) -> DataFrame:
 
 
 def _days_with_predecessors(daily: DataFrame, whole_series: str, day: str) -> DataFrame:
-    """Add the days of the two events before each day's first, and drop series too short to matter."""
+    """Add the days of the two events before each day's first; drop series too short to matter."""
     one_back = f"lag({day}) OVER ({whole_series})"
     two_back = (
         f"IF(lag(_events) OVER ({whole_series}) > 1, {one_back}, "

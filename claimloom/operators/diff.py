@@ -10,8 +10,9 @@ from claimloom.functions.sql import column_list, literal, quoted
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``new`` that ``old`` lacks or has with other values; ``keys`` are unique in both.
 
-    Added are ``change_type`` ('added' or 'changed'), the sorted, comma-separated ``changed_columns``
-    and the struct ``old`` of previous values. The last two are null for an added row.
+    Added are ``change_type`` ('added' or 'changed'), the sorted, comma-separated
+    ``changed_columns`` and the struct ``old`` of previous values. The last two are null for an
+    added row.
     """
     compared = sorted(set(new.columns) - set(keys))
     previous = old.selectExpr(*map(quoted, keys), f"struct({column_list(compared)}) AS old")

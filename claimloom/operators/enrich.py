@@ -1,4 +1,4 @@
-"""Adding facts about related rows to a table without changing its number of rows."""
+"""Summing up related rows, so that a table gains facts about them without gaining rows."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import exprs, literal
-from claimloom.operators.joins import lookup
 
 
 def with_child_flags(parents: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,16 +20,14 @@ def with_child_flags(parents: DataFrame, key: str, children: Mapping[str, DataFr
     return parents.join(flags, key, "left").fillna(0, list(children))
 
 
-def with_history(
-    events: DataFrame, entity: str, time: str, where: str, *, first: str, count: str
+def first_and_count(
+    events: DataFrame, entity: str, time: str, buckets: Mapping[int, str]
 ) -> DataFrame:
-    """Add the earliest time and the number of the entity's events that meet ``where``.
+    """Per non-null entity: the ``first`` time, the number of ``events``, and its ``bucket``.
 
-    Both are null if the entity is null or has no such event.
+    ``buckets`` maps the least number of events of each bucket to its label.
     """
-    history = (
-        events.where(f"{entity} IS NOT NULL AND ({where})")
-        .groupBy(entity)
-        .agg(*exprs(f"min({time}) AS {first}", f"count(*) AS {count}"))
-    )
-    return lookup(events, history, [entity])
+    largest_first = sorted(buckets.items(), reverse=True)
+    cases = " ".join(f"WHEN count(*) >= {n} THEN {literal(label)}" for n, label in largest_first)
+    figures = (f"min({time}) AS first", "count(*) AS events", f"CASE {cases} END AS bucket")
+    return events.where(f"{entity} IS NOT NULL").groupBy(entity).agg(*exprs(*figures))

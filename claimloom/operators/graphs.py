@@ -20,26 +20,27 @@ _LEVELS_PER_CHECKPOINT = 32
 
 
 def star_edges(links: DataFrame) -> DataFrame:
-    """Edges ``a`` - ``b`` that connect all nodes of each link, from rows of ``node`` and ``link``."""
+    """Edges ``a`` - ``b`` that connect every ``node`` with the others on its ``link``."""
     hubs = links.groupBy("link").agg(*exprs("min(node) AS b", "max(node) AS last"))
     shared = hubs.where("b < last").drop("last")
     return split_join(links, shared, ["link"]).where("node <> b").selectExpr("node AS a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge ``a`` - ``b``: its ``component`` (the smallest node) and ``size``.
+    """Each ``node`` on an edge ``a`` - ``b`` with its ``component`` (the least node) and ``size``.
 
-    Every node merges into whichever of itself and its neighbours hashes lowest, with a new hash each
-    time. This shrinks the graph by a constant factor per iteration, however long its chains are
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Every node merges into the lowest of itself and its neighbours: at first by value, which folds
+    up stars at once, and then by a new hash each time. That shrinks the graph by a constant factor
+    per iteration, however long its chains are (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", ICDE 2020).
     """
     merges = []
     edges = spilled(edges)
     while not merges or not edges.isEmpty():
-        both_ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        rank, own_rank = (f"xxhash64({name}, {len(merges)})" for name in ("other", "node"))
-        lowest = f"IF(min({rank}) < {own_rank}, min_by(other, {rank}), node) AS label"
-        merges.append(checkpointed(both_ends.groupBy("node").agg(*exprs(lowest))))
+        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        rank = f"xxhash64(other, {len(merges)})" if merges else "other"
+        lowest = choices.groupBy("node").agg(*exprs(f"min_by(other, {rank}) AS label"))
+        merges.append(checkpointed(lowest))
         edges = spilled(_contracted(edges, merges[-1]))
 
     labels = merges.pop()
@@ -61,17 +62,21 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     shared = links.groupBy("link").agg(*exprs("min(node) < max(node) AS shared")).where("shared")
     links = spilled(having_match(links, shared, ["link"]).distinct())
-    frontier, reached = checkpointed_and_counted(
-        sources.selectExpr("node", "0 AS hops", "node AS nearest").distinct()
-    )
+    frontier = checkpointed(sources.selectExpr("node", "0 AS hops", "node AS nearest").distinct())
     levels, behind, hops = [frontier], frontier, 0
-    while reached:
+    while not frontier.isEmpty():
         hops += 1
-        touched = split_join(links, frontier, ["node"]).groupBy("link")
-        offers = split_join(links, touched.agg(*exprs("min(nearest) AS nearest")), ["link"])
-        best = offers.groupBy("node").agg(*exprs(f"{hops} AS hops", "min(nearest) AS nearest"))
+        offered = (f"{hops} AS hops", "min(nearest) AS nearest")
+        touched = split_join(links, frontier, ["node"]).groupBy("link").agg(*exprs(*offered))
         # Links work both ways, so any neighbour that was seen before lies in the last two levels.
-        found, reached = checkpointed_and_counted(lacking_match(best, behind, ["node"]))
+        found = checkpointed(
+            split_join(links, touched, ["link"])
+            .drop("link")
+            .unionByName(behind)
+            .groupBy("node")
+            .agg(*exprs("min(hops) AS hops", "min(nearest) AS nearest"))
+            .where(f"hops = {hops}")
+        )
         frontier, behind = found, found.union(frontier)
         levels.append(found)
         if len(levels) == _LEVELS_PER_CHECKPOINT:

@@ -23,7 +23,7 @@ def association_rules(
     min_share: Fraction,
     min_confidence: Fraction,
 ) -> DataFrame:
-    """Rules from the sorted array ``given`` to ``implied``, with ``baskets``, ``confidence``, ``lift``.
+    """Rules from sorted ``given`` items to ``implied``, with baskets, confidence and lift.
 
     ``rows`` holds distinct pairs of basket and item. A rule's items must come together in at least
     ``min_baskets`` baskets and in ``min_share`` of all baskets.
@@ -36,7 +36,8 @@ def association_rules(
     rules = frequent.where("size(items) > 1").selectExpr("*", "explode(items) AS implied")
     rules = rules.selectExpr("array_remove(items, implied) AS given", "implied", "baskets")
     given = frequent.selectExpr("items AS given", "baskets AS with_given")
-    implied = frequent.where("size(items) = 1").selectExpr("items[0] AS implied", "baskets AS alone")
+    singles = frequent.where("size(items) = 1")
+    implied = singles.selectExpr("items[0] AS implied", "baskets AS alone")
     confident = f"baskets * {min_confidence.denominator} >= with_given * {min_confidence.numerator}"
     rules = split_join(split_join(rules, given, ["given"]).where(confident), implied, ["implied"])
     return rules.selectExpr(

@@ -3,7 +3,7 @@
 Adaptive execution splits an oversized join partition over many tasks, but only when both join
 inputs come straight out of a shuffle. A side that was just aggregated on the join key is already
 partitioned by it and gets no shuffle, so the usual "aggregate, then join back" is never split. The
-joins here add a key derived from the real ones, which puts that shuffle back.
+joins here also match on a value derived from the keys, which puts that shuffle back.
 
 None of them forces a broadcast. Spark broadcasts a side when its size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
@@ -12,10 +12,9 @@ None of them forces a broadcast. Spark broadcasts a side when its size is under
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimloom.functions.sql import column_list
-
-_DERIVED_KEY = "_join_key"
+from claimloom.functions.sql import column_list, quoted
 
 
 def split_join(
@@ -25,28 +24,40 @@ def split_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """Join on equally named and typed ``keys`` so that Spark can split a hot key of ``rows``.
 
-    An inner join can be split on both sides. With ``nulls_match``, null is a key like any other.
+    ``how`` is 'inner', 'left', 'semi' or 'anti'; an inner join can be split on both sides. With
+    ``nulls_match``, null is a key like any other. Otherwise rows with a null key match nothing, and
+    are spread evenly by their column ``salt`` if one is named.
     """
-    _require_equal_types(rows, other, keys)
-    derived = f"{'struct' if nulls_match else 'hash'}({column_list(keys)}) AS {_DERIVED_KEY}"
-    left, right = rows.selectExpr("*", derived), other.selectExpr("*", derived)
-    if nulls_match:
-        return left.join(right.drop(*keys), _DERIVED_KEY, how).drop(_DERIVED_KEY)
-    return left.join(right, [_DERIVED_KEY, *keys], how).drop(_DERIVED_KEY)
+    other_keys = [f"_other_{key}" for key in keys]
+    equals = "<=>" if nulls_match else "="
+    tests = [f"{quoted(key)} {equals} {quoted(theirs)}" for key, theirs in zip(keys, other_keys)]
+    # For a null-safe equality Spark derives the values to match on by itself.
+    if not nulls_match:
+        _require_equal_types(rows, other, keys)
+        tests.append(f"{_key_hash(keys, salt)} = {_key_hash(other_keys)}")
+    renamed = other.withColumnsRenamed(dict(zip(keys, other_keys)))
+    joined = rows.join(renamed, F.expr(" AND ".join(tests)), how)
+    return joined if how in ("semi", "anti") else joined.drop(*other_keys)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    nulls_match: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to every row, as nulls where it lacks the row's key.
 
     When ``table`` is an aggregate by ``keys`` and none of its columns is selected later, the
     optimizer drops the join, so narrow readers of a wide plan pay only for what they use.
     """
-    return split_join(rows, table, keys, "left", nulls_match=nulls_match)
+    return split_join(rows, table, keys, "left", nulls_match=nulls_match, salt=salt)
 
 
 def having_match(
@@ -64,7 +75,15 @@ def lacking_match(
 
 
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys).distinct()
+    return rows.selectExpr(*map(quoted, keys)).distinct()
+
+
+def _key_hash(keys: Sequence[str], salt: str | None = None) -> str:
+    hashed = f"hash({column_list(keys)})"
+    if salt is None:
+        return hashed
+    any_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    return f"IF({any_null}, hash({quoted(salt)}), {hashed})"
 
 
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

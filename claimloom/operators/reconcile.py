@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from claimloom.operators.joins import lacking_match, lookup, split_join
+from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
+from claimloom.sources.scratch import checkpointed, spilled
+
+# Up to this many rows of one key are paired as they are, copies included.
+CROWDED_ABOVE = 200
 
 
 def rebase_ids(rows: DataFrame, id_map: DataFrame, own: str, legacy: str, result: str) -> DataFrame:
@@ -12,30 +16,49 @@ def rebase_ids(rows: DataFrame, id_map: DataFrame, own: str, legacy: str, result
     ``own_id`` and ``legacy_id``.
     """
     renamed = rows.withColumnsRenamed({own: "own_id", legacy: "legacy_id"})
-    mapped = lookup(renamed, id_map, ["legacy_id"])
+    mapped = lookup(renamed, id_map, ["legacy_id"], salt="own_id")
     return mapped.selectExpr(f"coalesce(current_id, own_id) AS {result}", "*").drop("current_id")
 
 
-def outer_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full outer join of the distinct rows of two feeds. Null keys match nothing.
+def outer_pairs(
+    left: DataFrame, right: DataFrame, key: str, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
+    """Full outer join of two feeds that share only the column ``key``. Null keys match nothing.
+
+    Copies of a row may or may not be kept; apply ``distinct`` to the result.
 
-    Copies are removed first, so they cannot multiply. Spark never splits a hot key in a full outer
-    join, so the result is put together from joins that it can split: the pairs, and the rows of
-    either feed that have no partner.
+    Spark cannot split a hot key in a full outer join. Rows without a key are therefore spread by
+    their content, and keys with more than ``crowded_above`` rows are counted out beforehand and
+    take another route. Usually there are none, and the plain join is all that runs.
     """
-    left_rows, right_rows = _with_side(left, key, 1), _with_side(right, key, 2)
-    keys = [key, "_side"]
-    pairs = split_join(left_rows, right_rows, keys, nulls_match=True)
-    for rows, others in ((left_rows, right_rows), (right_rows, left_rows)):
-        unpaired = lacking_match(rows, others, keys, nulls_match=True)
-        pairs = pairs.unionByName(unpaired, allowMissingColumns=True)
-    return pairs.drop("_side")
+    keys = [key, "_content"]
+    sides = left.selectExpr("*", "true AS _left").unionByName(right, allowMissingColumns=True)
+    rows = checkpointed(sides.selectExpr("*", f"IF({key} IS NULL, xxhash64(*), 0) AS _content"))
+    crowded = rows.groupBy(*keys).count().where(f"count > {crowded_above}")
 
+    def apart(part: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            part.where("_left").selectExpr(*left.columns, "_content"),
+            part.where("_left IS NULL").selectExpr(*right.columns, "_content"),
+        )
 
-def _with_side(rows: DataFrame, key: str, side: int) -> DataFrame:
-    """Keep the two feeds' null keys apart by a second key.
+    if crowded.isEmpty():
+        return _plain_outer_join(*apart(rows), keys).drop("_content")
+    crowded = spilled(crowded)
+    ordinary = lacking_match(rows, crowded, keys, nulls_match=True)
+    busy = checkpointed(having_match(rows, crowded, keys, nulls_match=True).distinct())
+    pairs = _plain_outer_join(*apart(ordinary), keys)
+    return pairs.unionByName(_split_outer_join(*apart(busy), keys)).drop("_content")
 
-    Under a plain equality Spark would filter null keys out at the scan for the inner join only, and
-    then read and deduplicate each feed twice.
-    """
-    return rows.distinct().selectExpr("*", f"IF({key} IS NULL, {side}, 0) AS _side")
+
+def _plain_outer_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys, "full")
+
+
+def _split_outer_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A full outer join put together from three joins that Spark can split."""
+    return (
+        split_join(left, right, keys)
+        .unionByName(lacking_match(left, right, keys), allowMissingColumns=True)
+        .unionByName(lacking_match(right, left, keys), allowMissingColumns=True)
+    )

@@ -49,7 +49,7 @@ def running_totals(
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], count: str
 ) -> DataFrame:
-    """Per key, the ``count`` of its values and, for each share, the value at ceil(share * count)."""
+    """Per key, the ``count`` of values and, for each share, the one at ceil(share * count)."""
     repeats = rows.groupBy(*keys, value).agg(*exprs("count(*) AS _repeats"))
     ranked = checkpointed(running_totals(repeats, keys, [value], {"_reached": "_repeats"}))
     sizes = ranked.groupBy(*keys).agg(*exprs(f"max(_reached) AS {count}"))
@@ -122,6 +122,6 @@ def _block_borders(starts: DataFrame, keys: Sequence[str], time: str, value: str
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number ranges of about equal size. The checkpoint pins the sampled borders for all readers."""
+    """Number ranges of about equal size. The checkpoint pins their borders for all readers."""
     ranges = rows.repartitionByRange(*keys, *order)
     return checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _block"))

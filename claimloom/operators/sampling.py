@@ -14,8 +14,8 @@ _RANGE_DIGITS = 4
 def smallest_digests(rows: DataFrame, strata: Sequence[str], digest: str, quota: str) -> DataFrame:
     """The rows of each stratum with the smallest ``digest``, an expression giving hexadecimal text.
 
-    ``quota`` is an expression over the strata and ``stratum_size`` that says how many to draw. It is
-    added as the column ``drawn``, beside ``stratum_size``.
+    ``quota`` is an expression over the strata and ``stratum_size`` that says how many to draw. It
+    is added as the column ``drawn``, beside ``stratum_size``.
 
     Counting rows per range of digests shows which ranges reach into the sample. Only those are
     sorted, each on its own, so no task sorts a whole stratum.
@@ -36,5 +36,6 @@ def smallest_digests(rows: DataFrame, strata: Sequence[str], digest: str, quota:
         .where("_earlier < drawn")
     )
     place = f"_earlier + row_number() OVER (PARTITION BY {column_list(cell)} ORDER BY _digest)"
-    placed = split_join(ranged, reached, cell, nulls_match=True).selectExpr("*", f"{place} AS _place")
+    candidates = split_join(ranged, reached, cell, nulls_match=True)
+    placed = candidates.selectExpr("*", f"{place} AS _place")
     return placed.where("_place <= drawn").drop("_digest", "_range", "_earlier", "_place")

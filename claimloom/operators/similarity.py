@@ -4,9 +4,9 @@ If a text is cut into k + 1 segments, k edits leave at least one of them intact
 place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Joining on segments therefore finds every
 pair within distance k, along with a few that are then checked and dropped.
 
-What remains of two such texts without the shared segment is still within distance k, so the step can
-be repeated on the remainders. Large groups get more repetitions, which keeps common segments, such
-as a popular first name, from joining everything with everything.
+What remains of two such texts without the shared segment is still within distance k, so the step
+can be repeated on the remainders. Large groups get more repetitions, which keeps common segments,
+such as a popular first name, from joining everything with everything.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ def near_matches(texts: DataFrame, known: DataFrame, max_distance: int) -> DataF
     Both inputs have a column ``text`` without repeats.
     """
     once = ("text", "1 AS _steps")
-    return _join(texts.selectExpr(*once), known.selectExpr(*once), [], max_distance, 1, False)
+    return _join(texts.selectExpr(*once), known.selectExpr(*once), [], max_distance)
 
 
 def near_pairs(
@@ -48,11 +48,17 @@ def near_pairs(
         .selectExpr(*keys, f"{steps} AS _steps")
     )
     sized = split_join(texts.selectExpr(*keys, "text"), groups, keys)
-    return _join(sized, sized, keys, max_distance, len(split_again_above) + 1, True)
+    return _join(sized, sized, keys, max_distance, steps=len(split_again_above) + 1, unordered=True)
 
 
 def _join(
-    probes: DataFrame, index: DataFrame, keys: Sequence[str], edits: int, steps: int, unordered: bool
+    probes: DataFrame,
+    index: DataFrame,
+    keys: Sequence[str],
+    edits: int,
+    *,
+    steps: int = 1,
+    unordered: bool = False,
 ) -> DataFrame:
     """Join on ``_signature``: the indexed text's length and the segments taken from it so far.
 
@@ -81,7 +87,7 @@ def _join(
 def _take_segment(
     rows: DataFrame, keys: Sequence[str], edits: int, step: int, shifted: bool
 ) -> DataFrame:
-    """One row per segment of ``_rest`` and, for probes, per place where that segment can have moved.
+    """One row per segment of ``_rest`` and, for probes, per place to which it can have moved.
 
     It is enough to try segment i with at most i edits before it and ``edits`` - i after it.
     """

@@ -1,4 +1,4 @@
-"""What changed in the master table, so that restated amounts and withdrawn flags can be explained."""
+"""What changed in the master table, to explain restated amounts and withdrawn flags."""
 
 from datetime import date
 
@@ -19,7 +19,8 @@ def master_refresh_changes(
     sources = SourceFolder(spark, source_dir)
     earlier = Warehouse(rows_before(sources, since), Store(spark))
     old = earlier.sharing(RECONCILED).sharing(CLAIMS).sharing(FLAGS).table(MASTER)
-    return _explain(old, affected_rows(old, sources, rows_since(sources, since), earlier.legacy_cutoff))
+    new = affected_rows(old, sources, rows_since(sources, since), earlier.legacy_cutoff)
+    return _explain(old, new)
 
 
 def latest_master_changes(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def both_feeds(discharge: DataFrame, invoice_line: DataFrame, id_map: DataFrame)
 
 
 def pair_feeds(discharges: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Pair each re-based discharge with each invoice line of its consultation; keep the unpaired."""
+    """Pair each re-based discharge with each line of its consultation; keep unpaired rows too."""
     decided = discharges.selectExpr("consultation_id", *_FROM_DISCHARGE)
     billed = invoice_lines.selectExpr("consultation_id", *_FROM_INVOICE_LINE)
     merged = (f"{_FROM_EITHER.get(name, name)} AS {name}" for name in CLAIM_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import local_day
 from claimloom.functions.text import mentions_success
 from claimloom.operators.dedupe import latest_per_key, smallest_per_key
-from claimloom.operators.enrich import with_child_flags, with_history
+from claimloom.operators.enrich import first_and_count, with_child_flags
 from claimloom.operators.joins import lookup
 from claimloom.operators.payloads import with_json_scalars
 from claimloom.sources.catalog import Tables
@@ -17,6 +17,9 @@ COMPLETED = "consultation_status = 'COMPLETED'"
 # The departments that count as general practice; all others are specialists.
 GENERAL_PRACTICE = (1, 28)
 
+# The dashboards' labels for patients with at least this many completed consultations.
+HISTORY_BUCKETS = {1: "1 Consult", 2: "2-3 Consults", 4: "More than 3 Consults"}
+
 ENRICHED_COLUMNS = (
     "consultation_id",
     "created_at",
@@ -40,6 +43,7 @@ ENRICHED_COLUMNS = (
 )
 HISTORY_COLUMNS = ("first_trx_date", "max_trx", "consult_per_user")
 FUNNEL_COLUMNS = ("rx_flag", "order_flag", "success_flag")
+_PAYER_COLUMNS = ("payor_code", "payor_name", "corporate_name")
 
 
 def current_versions(consultation: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def flatten_members(sources: Tables) -> DataFrame:
     plans = sources["assigned_plan"].withColumnRenamed("id", "assigned_plan_id")
     plans = lookup(lookup(plans, payers, ["payor_id"]), employers, ["corporate_id"])
     members = lookup(sources["insured_member"], plans, ["assigned_plan_id"])
-    return members.selectExpr("member_code", "payor_code", "payor_name", "corporate_name").distinct()
+    return members.selectExpr("member_code", *_PAYER_COLUMNS).distinct()
 
 
 def enrich(current: DataFrame, sources: Tables, *carried: str) -> DataFrame:
@@ -120,34 +124,44 @@ def enrich(current: DataFrame, sources: Tables, *carried: str) -> DataFrame:
     return rows.selectExpr(*ENRICHED_COLUMNS, *carried)
 
 
+def patient_histories(consultations: DataFrame) -> DataFrame:
+    """When each patient first completed a consultation, how often, and the bucket for that."""
+    completed = consultations.where(COMPLETED)
+    histories = first_and_count(completed, "profile_id", "created_at", HISTORY_BUCKETS)
+    return histories.toDF("profile_id", *HISTORY_COLUMNS)
+
+
 def with_patient_history(consultations: DataFrame) -> DataFrame:
-    """Add when the patient first completed a consultation, how often, and the bucket for that."""
-    rows = with_history(
-        consultations, "profile_id", "created_at", COMPLETED, first="first_trx_date", count="max_trx"
-    )
-    bucket = """CASE WHEN max_trx > 3 THEN 'More than 3 Consults'
-                     WHEN max_trx > 1 THEN '2-3 Consults'
-                     WHEN max_trx > 0 THEN '1 Consult' END"""
-    return rows.selectExpr("*", f"{bucket} AS consult_per_user")
+    """Add the patient's history to each consultation, whatever its own status."""
+    histories = patient_histories(consultations)
+    return lookup(consultations, histories, ["profile_id"], salt="consultation_id")
 
 
-def consultation_overview(sources: Tables, reconciled: DataFrame) -> DataFrame:
-    """The enriched consultations with patient history and prescription, order and claim flags."""
+def with_funnel_flags(current: DataFrame, sources: Tables, decisions: DataFrame) -> DataFrame:
+    """Add whether each consultation led to a prescription, an order and a successful claim.
+
+    An order counts as a prescription too. ``decisions`` holds re-based discharge statuses.
+    """
     steps = {
         "prescribed": sources["prescription"].selectExpr("consult_id AS consultation_id"),
         "order_flag": sources["consult_order_map"].where("order_id IS NOT NULL"),
-        "success_flag": reconciled.where(mentions_success()),
+        "success_flag": decisions.where(mentions_success()),
     }
+    flagged = with_child_flags(current, "consultation_id", steps)
+    return flagged.selectExpr("* EXCEPT (prescribed)", "prescribed | order_flag AS rx_flag")
+
+
+def consultation_overview(sources: Tables, reconciled: DataFrame) -> DataFrame:
+    """The enriched consultations with patient history and prescription, order and claim flags."""
     # The flags are joined first, while the rows are still partitioned by consultation.
-    current = with_child_flags(current_versions(sources["consultation"]), "consultation_id", steps)
-    current = current.selectExpr("*", "greatest(prescribed, order_flag) AS rx_flag")
+    current = with_funnel_flags(current_versions(sources["consultation"]), sources, reconciled)
     rows = with_patient_history(enrich(current, sources, *FUNNEL_COLUMNS))
     return rows.selectExpr(*ENRICHED_COLUMNS, *HISTORY_COLUMNS, *FUNNEL_COLUMNS)
 
 
 def _with_order(rows: DataFrame, sources: Tables) -> DataFrame:
     statuses = sources["medicine_order"].selectExpr("id AS order_id", "order_status")
-    links = lookup(sources["consult_order_map"], statuses, ["order_id"])
+    links = lookup(sources["consult_order_map"], statuses, ["order_id"], salt="consultation_id")
     columns = ["old_consult_id", "order_id", "order_status"]
     orders = smallest_per_key(links, ["consultation_id"], columns)
     return rows.drop("old_consult_id").join(orders, "consultation_id", "left")
@@ -162,9 +176,8 @@ def _with_department(rows: DataFrame, sources: Tables) -> DataFrame:
 
 
 def _with_payer(rows: DataFrame, sources: Tables) -> DataFrame:
-    columns = ["payor_code", "payor_name", "corporate_name"]
-    payers = smallest_per_key(flatten_members(sources), ["member_code"], columns)
-    return lookup(rows, payers, ["member_code"])
+    payers = smallest_per_key(flatten_members(sources), ["member_code"], _PAYER_COLUMNS)
+    return lookup(rows, payers, ["member_code"], salt="consultation_id")
 
 
 def _with_patient(rows: DataFrame, sources: Tables) -> DataFrame:
@@ -172,7 +185,7 @@ def _with_patient(rows: DataFrame, sources: Tables) -> DataFrame:
         "code AS profile_code", "id AS registered_id", "name AS registered_name"
     )
     patients = smallest_per_key(profiles, ["profile_code"], ["registered_id", "registered_name"])
-    return lookup(rows, patients, ["profile_code"]).selectExpr(
+    return lookup(rows, patients, ["profile_code"], salt="consultation_id").selectExpr(
         "*",
         "string(coalesce(patient_profile_id, registered_id)) AS profile_id",
         "coalesce(registered_name, name) AS patient_name",

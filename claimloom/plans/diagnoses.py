@@ -19,7 +19,8 @@ def split_tokens(rows: DataFrame, codes: str = "icdx") -> DataFrame:
     """Replace the list column ``codes`` by one row per upper-case ``raw_token``.
 
     Lists are cut at commas, ampersands and spaces. Quotes, the 'nan' of empty spreadsheet cells and
-    a closing dot are dropped. What cannot be a code becomes an empty token; a null list gives no row.
+    a closing dot are dropped. What cannot be a code becomes an empty token; a null list gives no
+    row.
     """
     unquoted = """replace(translate(_piece, '"\\'', ''), 'nan', '')"""
     scrubbed = rf"upper(regexp_replace({trimmed(unquoted)}, r'\.\z', ''))"
@@ -54,7 +55,8 @@ def clean_codes(rows: DataFrame, code_repair: DataFrame, codes: str = "icdx") ->
         r"explode(split(translate(_token, r'.[]\/', ''), ',')) AS _code",
     )
     is_code = f"_plausible AND length(_code) BETWEEN {SHORTEST_CODE} AND {LONGEST_CODE}"
-    return parts.selectExpr("* EXCEPT (_plausible, _code)", f"IF({is_code}, _code, NULL) AS {codes}")
+    code = f"IF({is_code}, _code, NULL) AS {codes}"
+    return parts.selectExpr("* EXCEPT (_plausible, _code)", code)
 
 
 def distinct_diagnoses(cleaned: DataFrame) -> DataFrame:

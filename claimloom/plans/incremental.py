@@ -8,7 +8,11 @@ from claimloom.functions.sql import column_list, literal
 from claimloom.operators.joins import having_match, lacking_match, lookup
 from claimloom.operators.reconcile import rebase_ids
 from claimloom.plans.claims import FEED_IDS, legacy_id_map, pair_feeds
-from claimloom.plans.consultations import HISTORY_COLUMNS, consultation_overview, with_patient_history
+from claimloom.plans.consultations import (
+    HISTORY_COLUMNS,
+    consultation_overview,
+    with_patient_history,
+)
 from claimloom.plans.flags import FLAG_COLUMNS, flag_claims, screening_events, with_flags
 from claimloom.plans.master import INSURER_HEADING, MASTER_COLUMNS, as_orders, attach_claims
 from claimloom.plans.warehouse import MASTER, Warehouse
@@ -42,7 +46,8 @@ def merge_increment(warehouse: Warehouse, increment: Tables) -> None:
     master = warehouse.store[MASTER]
     if not master.exists():
         raise FileNotFoundError(f"{warehouse.store.path} has no {MASTER} yet; run a refresh first")
-    rows = affected_rows(warehouse.table(MASTER), warehouse.sources, increment, warehouse.legacy_cutoff)
+    stored = warehouse.table(MASTER)
+    rows = affected_rows(stored, warehouse.sources, increment, warehouse.legacy_cutoff)
     master.upsert(rows.withColumnRenamed("insurer", INSURER_HEADING), ["consultation_id"])
 
 
@@ -75,7 +80,8 @@ def affected_rows(
 
     former = having_match(master, touched, ["consultation_id"]).selectExpr("profile_id")
     patients = spilled(former.union(rebuilt.selectExpr("profile_id")).distinct())
-    others = lacking_match(having_match(master, patients, ["profile_id"]), touched, ["consultation_id"])
+    theirs = having_match(master, patients, ["profile_id"])
+    others = lacking_match(theirs, touched, ["consultation_id"])
     per_patient = f"struct({column_list(_PER_PATIENT)})"
     others = others.selectExpr("*", f"{per_patient} AS previous").drop(*_PER_PATIENT)
 
@@ -113,8 +119,10 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFram
         "consult_order_map": only_touched("consult_order_map", "consultation_id"),
         "prescription": only_touched("prescription", "consult_id"),
     }
-    feeds = (_touched_feed_rows(sources[name], *ids, touched, id_map) for name, ids in FEED_IDS.items())
-    reconciled = checkpointed(pair_feeds(*map(checkpointed, feeds)))
+    feeds = (
+        _touched_feed_rows(sources[name], *ids, touched, id_map) for name, ids in FEED_IDS.items()
+    )
+    reconciled = checkpointed(pair_feeds(*feeds))
     overview = consultation_overview(narrowed, reconciled)
     return attach_claims(overview, reconciled, sources["insurer_alias"])
 
@@ -122,11 +130,12 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFram
 def _touched_feed_rows(
     feed: DataFrame, own: str, legacy: str, touched: DataFrame, id_map: DataFrame
 ) -> DataFrame:
-    """Re-base only rows that name a touched consultation by either id; the rest is never shuffled."""
+    """Re-base only rows that name a touched consultation by either id, and shuffle no others."""
     by_own = touched.selectExpr(f"consultation_id AS {own}", "true AS by_own")
     by_legacy = having_match(id_map, touched.toDF("current_id"), ["current_id"]).selectExpr(
         f"legacy_id AS {legacy}", "true AS by_legacy"
     )
     marked = lookup(lookup(feed, by_own, [own]), by_legacy.distinct(), [legacy])
-    rebased = rebase_ids(marked.where("by_own OR by_legacy"), id_map, own, legacy, "consultation_id")
+    candidates = marked.where("by_own OR by_legacy")
+    rebased = rebase_ids(candidates, id_map, own, legacy, "consultation_id")
     return having_match(rebased, touched, ["consultation_id"])

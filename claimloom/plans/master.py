@@ -66,7 +66,9 @@ MASTER_COLUMNS = (
 INSURER_HEADING = "Insurance Name"
 
 
-def attach_claims(overview: DataFrame, reconciled: DataFrame, insurer_alias: DataFrame) -> DataFrame:
+def attach_claims(
+    overview: DataFrame, reconciled: DataFrame, insurer_alias: DataFrame
+) -> DataFrame:
     """Each consultation with its latest claim, that claim's value and its insurer.
 
     ``payor_code`` and ``insurance_name`` hold the lower-case forms that were looked up. Claims that

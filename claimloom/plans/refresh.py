@@ -32,7 +32,9 @@ def discharge_and_invoice(
     return _rebuilt(Warehouse.open(spark, source_dir, store_dir, legacy_cutoff), RECONCILED)
 
 
-def consult_and_order(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def consult_and_order(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store each consultation with its order, payer, patient history and funnel flags."""
     return _rebuilt(Warehouse.open(spark, source_dir, store_dir), OVERVIEW)
 
@@ -86,7 +88,7 @@ def refresh(
 def refresh_with_restart(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, stop_after: str = CLAIMS
 ) -> DataFrame:
-    """Rehearse recovery: stop a full refresh halfway, start it again, and count the tables' rows."""
+    """Rehearse recovery: stop a refresh halfway, start it again, and count the tables' rows."""
     store_dir, run_id = Store(spark, store_dir).path, uuid4().hex
     refresh(spark, source_dir, store_dir, run_id, stop_after)
     return refresh(spark, source_dir, store_dir, run_id)

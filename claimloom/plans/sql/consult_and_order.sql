@@ -23,5 +23,7 @@ WITH facts AS (
 SELECT * EXCLUDE (counts, prescribed, ordered, claimed),
     CASE WHEN max_trx > 3 THEN 'More than 3 Consults' WHEN max_trx > 1 THEN '2-3 Consults'
         WHEN max_trx > 0 THEN '1 Consult' END AS consult_per_user,
-    (prescribed OR ordered)::INT AS rx_flag, ordered::INT AS order_flag, claimed::INT AS success_flag
+    (prescribed OR ordered)::INT AS rx_flag,
+    ordered::INT AS order_flag,
+    claimed::INT AS success_flag
 FROM facts

@@ -1,6 +1,7 @@
 -- Card, total and patient identity from each current consultation's JSON.
 -- reads: consultation_current, payload_fields
-SELECT c.consultation_id, insurance.total, insurance.member_code, patient.name, patient.profile_code,
+SELECT c.consultation_id, insurance.total, insurance.member_code,
+    patient.name, patient.profile_code,
     CASE WHEN coalesce(c.insurance_data, '') = '' THEN 'missing'
         WHEN insurance.payload IS NULL THEN 'bad' ELSE 'ok' END AS insurance_state,
     CASE WHEN coalesce(c.patient_profile_data, '') = '' THEN 'missing'

@@ -8,5 +8,6 @@ WITH parts AS (
 )
 SELECT typed,
     CASE WHEN length(part) BETWEEN 3 AND 6
-        AND regexp_matches(token, '[A-Za-z]') AND regexp_matches(token, '[0-9]') THEN part END AS code
+        AND regexp_matches(token, '[A-Za-z]') AND regexp_matches(token, '[0-9]')
+        THEN part END AS code
 FROM parts

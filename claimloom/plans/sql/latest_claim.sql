@@ -2,7 +2,8 @@
 -- reads: discharge_and_invoice
 WITH latest AS (
     SELECT DISTINCT ON (consultation_id) * FROM discharge_and_invoice
-    ORDER BY consultation_id, invoice_date DESC NULLS LAST, invoice_id NULLS FIRST, icdx NULLS FIRST,
+    ORDER BY consultation_id, invoice_date DESC NULLS LAST,
+        invoice_id NULLS FIRST, icdx NULLS FIRST,
         rx_total_ops NULLS FIRST, rx_approved_price NULLS FIRST, consult_total_ops NULLS FIRST,
         consult_approved_price NULLS FIRST, coshare NULLS FIRST, status_discharge NULLS FIRST,
         consultation_date NULLS FIRST, corporate_name NULLS FIRST, payor_name NULLS FIRST,

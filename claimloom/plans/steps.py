@@ -2,15 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.plans.claims import with_latest_claim, with_valuation
+from claimloom.plans.claims import both_feeds, legacy_id_map, with_latest_claim, with_valuation
 from claimloom.plans.consultations import (
+    FUNNEL_COLUMNS,
+    creation_times,
     current_versions,
     enrich,
     flatten_members,
+    patient_histories,
+    with_funnel_flags,
     with_insurance_payload,
     with_profile_payload,
 )
-from claimloom.plans.flags import diagnosis_bursts, prescription_bursts, same_day_claims
+from claimloom.plans.flags import (
+    diagnosis_bursts,
+    flag_claims,
+    prescription_bursts,
+    same_day_claims,
+)
 from claimloom.plans.insurers import with_insurer
 from claimloom.plans.warehouse import RECONCILED, Warehouse
 from claimloom.sources.catalog import SourceFolder
@@ -46,12 +55,34 @@ def consultation_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich(current_versions(sources["consultation"]), sources)
 
 
+def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's first completed consultation, their number, and the bucket for that."""
+    return patient_histories(consultation_enriched(spark, source_dir))
+
+
+def rebased_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of both feeds under its current consultation id, beside the ids that it states."""
+    sources = SourceFolder(spark, source_dir)
+    id_map = legacy_id_map(sources["consultation"])
+    return both_feeds(sources["discharge"], sources["invoice_line"], id_map)
+
+
+def funnel_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each consultation led to a prescription, an order and a successful claim."""
+    sources = SourceFolder(spark, source_dir)
+    consultations = creation_times(sources["consultation"])
+    flagged = with_funnel_flags(consultations, sources, rebased_claims(spark, source_dir))
+    return flagged.selectExpr("consultation_id", *FUNNEL_COLUMNS)
+
+
 def latest_claim(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each consultation's most recently billed claim row, with all its diagnosis texts."""
     return Warehouse.open(spark, source_dir, store_dir).latest_claims()
 
 
-def claim_valuation(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def claim_valuation(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each consultation's claim amount, billing day, local times and insured-business flag."""
     warehouse = Warehouse.open(spark, source_dir, store_dir)
     current = with_insurance_payload(current_versions(warehouse.sources["consultation"]))
@@ -96,3 +127,8 @@ def same_day_consultations(
 ) -> DataFrame:
     """Claims flagged because the patient has more than two on one billing day."""
     return same_day_claims(Warehouse.open(spark, source_dir, store_dir).screening_events())
+
+
+def merged_flags(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The findings of all three rules, in one row per flagged claim."""
+    return flag_claims(Warehouse.open(spark, source_dir, store_dir).screening_events())

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.functions.text import mentions_success
 from claimloom.plans.claims import LEGACY_CUTOFF, latest_claims, reconcile_feeds
@@ -76,7 +77,7 @@ class Warehouse:
         return self._derived[name]
 
     def sharing(self, name: str) -> "Warehouse":
-        """Compute a table that is not stored now and once, for a job that reads it several times."""
+        """Compute an unstored table once, for a job that reads it several times."""
         if not self.store[name].exists():
             self._derived[name] = checkpointed(self.table(name))
         return self
@@ -103,12 +104,17 @@ class Warehouse:
         """The distinct cleaned codes of each consultation."""
         return distinct_diagnoses(self.table(CODES))
 
+    def diagnosis_sets(self) -> DataFrame:
+        """The same as one array ``codes`` per consultation that has any."""
+        consultations = self.diagnoses().groupBy("consultation_id")
+        return consultations.agg(F.expr("sort_array(collect_list(icdx)) AS codes"))
+
     def screening_events(self) -> DataFrame:
         """What the abuse rules work on. The wide claims are read once for all of them."""
         return checkpointed(screening_events(self.table(CLAIMS)))
 
     def screened_consultations(self, *columns: str) -> DataFrame:
-        """``consultation_id``, the given master columns and the three flags of every consultation."""
+        """The id, the given master columns and the three flags of every consultation."""
         return self._with_flags(columns, "true")
 
     def screened_claims(self, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ _GLUED_CODES = rf"^{_CODE}(?:[./;-]?{_CODE})+\z"
 
 
 def diagnosis_feed_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consultations that were billed under other diagnoses than the insurer was told at discharge."""
+    """Consultations billed under other diagnoses than the insurer was told at discharge."""
     sources = SourceFolder(spark, source_dir)
     id_map = legacy_id_map(sources["consultation"])
     lists = both_feeds(sources["discharge"], sources["invoice_line"], id_map).selectExpr(
@@ -40,7 +40,7 @@ def diagnosis_feed_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 def code_repair_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Glued codes that the repair table lacks, with a proposed repair and how often they occur."""
     sources = SourceFolder(spark, source_dir)
-    lists = sources["discharge"].selectExpr("icdx").union(sources["invoice_line"].selectExpr("icdx"))
+    lists = sources["discharge"].select("icdx").union(sources["invoice_line"].select("icdx"))
     # Most lists are typed many times over, so each is split only once.
     tokens = split_tokens(lists.groupBy("icdx").agg(*exprs("count(*) AS copies")))
     proposed = f"array_join(regexp_extract_all(raw_token, r'{_CODE}', 0), ',') AS proposed"

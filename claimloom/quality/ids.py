@@ -31,7 +31,9 @@ _TARGETS = sorted({target for links in LINKS.values() for target in links.values
 _LINK = ["source_table", "source_column"]
 
 
-def source_validation(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def source_validation(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Count the repeated, null and dangling rows behind every link between the source tables.
 
     Raises a ``SourceError`` if a table or column is missing or has the wrong type. The report is
@@ -46,7 +48,7 @@ def source_validation(spark: SparkSession, source_dir: str, store_dir: str | Non
 
 
 def dangling_ids(sources: Tables) -> DataFrame:
-    """Every ``id`` that points nowhere, with its link and ``row_count``. All links share one join."""
+    """Every ``id`` that points nowhere, with its link and ``row_count``, from a single join."""
     used = reduce(DataFrame.union, (_pointers(name, sources[name]) for name in LINKS))
     present = []
     for target in _TARGETS:

@@ -11,8 +11,10 @@ from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.scratch import checkpointed
 
 
-def unmapped_insurer_names(spark: SparkSession, source_dir: str, max_distance: int = 3) -> DataFrame:
-    """Payer spellings that the alias sheets lack, with their volume and the nearest known spelling."""
+def unmapped_insurer_names(
+    spark: SparkSession, source_dir: str, max_distance: int = 3
+) -> DataFrame:
+    """Payer spellings that the alias sheets lack, with their volume and the nearest known one."""
     sources = SourceFolder(spark, source_dir)
     known = (
         sources["insurer_alias"]
@@ -46,14 +48,17 @@ def duplicate_patient_profiles(
     """
     sources = SourceFolder(spark, source_dir)
     names = sources["patient_profile"].selectExpr("id", f"{comparable_name('name')} AS text")
-    users = sources["consultation"].selectExpr("patient_user_id AS account", "patient_profile_id AS id")
+    users = sources["consultation"].selectExpr(
+        "patient_user_id AS account", "patient_profile_id AS id"
+    )
     members = checkpointed(split_join(users.dropna().distinct(), names, ["id"])).dropna()
 
     spellings = members.groupBy("account", "text").agg(*exprs("count(*) AS profiles"))
     identical = spellings.where("profiles > 1").selectExpr("account", "text", "text AS match", "0")
     similar = near_pairs(spellings, ["account"], max_distance).union(identical)
     partners = members.selectExpr("account", "text AS match", "id AS partner")
-    pairs = split_join(split_join(similar, members, ["account", "text"]), partners, ["account", "match"])
+    firsts = split_join(similar, members, ["account", "text"])
+    pairs = split_join(firsts, partners, ["account", "match"])
     ends = ("least(id, partner) AS profile_id_a", "greatest(id, partner) AS profile_id_b")
     return (
         pairs.where("distance > 0 OR id < partner")

@@ -10,7 +10,8 @@ WITH members AS (
     SELECT a.id AS profile_id_a, b.id AS profile_id_b,
         array_to_string(list_distinct(string_split(a.spelling || b.spelling, '')), '') AS letters,
         array_to_string([chr(n::INT) FOR n IN range(1, length(letters) + 1)], '') AS bytes,
-        levenshtein(translate(a.spelling, letters, bytes), translate(b.spelling, letters, bytes)) AS edits
+        levenshtein(translate(a.spelling, letters, bytes), translate(b.spelling, letters, bytes))
+            AS edits
     FROM members a
     JOIN members b ON a.account = b.account AND a.id < b.id
 )

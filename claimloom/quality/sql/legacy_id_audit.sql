@@ -7,7 +7,10 @@ WITH pairs AS (
     GROUP BY ALL
 )
 SELECT *, first_ingest_date < DATE '2024-02-10' AS usable,
-    (SELECT count(*) FROM trusted_legacy_ids WHERE legacy_id = pairs.old_consult_id) AS usable_targets,
-    (SELECT count(*) FROM discharge WHERE old_consultation_id = pairs.old_consult_id) AS discharge_rows,
-    (SELECT count(*) FROM invoice_line i WHERE i.old_consult_id = pairs.old_consult_id) AS invoice_rows
+    (SELECT count(*) FROM trusted_legacy_ids WHERE legacy_id = pairs.old_consult_id)
+        AS usable_targets,
+    (SELECT count(*) FROM discharge WHERE old_consultation_id = pairs.old_consult_id)
+        AS discharge_rows,
+    (SELECT count(*) FROM invoice_line i WHERE i.old_consult_id = pairs.old_consult_id)
+        AS invoice_rows
 FROM pairs

@@ -1,10 +1,8 @@
 -- Repeated, null and dangling rows behind every link between the source tables.
 WITH pointers AS (
     SELECT 'consultation' AS source_table, row_number() OVER (PARTITION BY t) > 1 AS is_repeat,
-        unnest([
-            {'source_column': 'department_id', 'value': department_id, 'target': 'unit'},
-            {'source_column': 'patient_profile_id', 'value': patient_profile_id, 'target': 'profile'}
-        ], recursive := true)
+        unnest(['department_id', 'patient_profile_id']) AS source_column,
+        unnest([department_id, patient_profile_id]) AS value, unnest(['unit', 'profile']) AS target
     FROM consultation t
     UNION ALL
     SELECT 'discharge', row_number() OVER (PARTITION BY t) > 1,

@@ -20,7 +20,8 @@ WITH known AS (
     SELECT spelling, nearest,
         array_to_string(list_distinct(string_split(spelling || nearest, '')), '') AS letters,
         array_to_string([chr(n::INT) FOR n IN range(1, length(letters) + 1)], '') AS bytes,
-        levenshtein(translate(spelling, letters, bytes), translate(nearest, letters, bytes)) AS edits
+        levenshtein(translate(spelling, letters, bytes), translate(nearest, letters, bytes))
+            AS edits
     FROM unmapped, known
 ), best AS (
     SELECT DISTINCT ON (spelling) spelling, nearest, edits::INT AS distance FROM compared

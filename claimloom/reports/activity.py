@@ -14,6 +14,8 @@ from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.scratch import checkpointed
 from claimloom.sources.store import Store
 
+_LOCAL_MONTH = f"{month_start(local_day('created_at'))} AS local_month"
+
 # The funnel's stages after the start, each with what it asks of a consultation in the stage before.
 _FUNNEL = {
     "completed": COMPLETED,
@@ -29,7 +31,7 @@ def consultation_status_history(spark: SparkSession, source_dir: str) -> DataFra
         "id AS consultation_id", "updated_at", "ingest_date", "consultation_status"
     )
     states = latest_per_key(versions, ["consultation_id", "updated_at"], ["ingest_date"])
-    return periods(states.drop("ingest_date"), ["consultation_id"], "updated_at", "consultation_status")
+    return periods(states, ["consultation_id"], "updated_at", "consultation_status")
 
 
 def consultation_funnel(
@@ -43,7 +45,7 @@ def consultation_funnel(
     return (
         Warehouse.open(spark, source_dir, store_dir)
         .table(OVERVIEW)
-        .groupBy(*exprs(f"{month_start(local_day('created_at'))} AS local_month", "consultation_type"))
+        .groupBy(*exprs(_LOCAL_MONTH), "consultation_type")
         .agg(*exprs("count(*) AS started", *counts))
         .selectExpr("*", "try_divide(ordered, prescribed) AS order_rate")
     )
@@ -54,14 +56,19 @@ def corporate_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = SourceFolder(spark, source_dir)
     plans = sources["assigned_plan"].selectExpr("id AS assigned_plan_id", "corporate_id")
     members = sources["insured_member"].where("member_code <> ''")
-    cards = split_join(members, plans, ["assigned_plan_id"]).selectExpr("corporate_id", "member_code")
+    planned = split_join(members, plans, ["assigned_plan_id"])
+    cards = planned.selectExpr("corporate_id", "member_code").distinct()
     uses = (
         with_card(current_versions(sources["consultation"]).where(COMPLETED))
         .groupBy("member_code")
         .agg(*exprs("count(*) AS uses"))
     )
-    figures = ("count(*) AS covered_cards", "count(uses) AS active_cards", "sum(uses) AS consultations")
-    usage = lookup(cards.distinct(), uses, ["member_code"]).groupBy("corporate_id").agg(*exprs(*figures))
+    figures = (
+        "count(*) AS covered_cards",
+        "count(uses) AS active_cards",
+        "sum(uses) AS consultations",
+    )
+    usage = lookup(cards, uses, ["member_code"]).groupBy("corporate_id").agg(*exprs(*figures))
     return (
         sources["org_unit"]
         .where("kind = 'corporate'")
@@ -73,12 +80,14 @@ def corporate_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Of the patients who first completed a consultation in a month, how many do so in later months."""
+    """Patients by the month of their first completed consultation, and how many return when."""
     visits = completed_visits(SourceFolder(spark, source_dir)["consultation"])
-    months = visits.selectExpr("patient_profile_id", f"{month_start('local_day')} AS month").distinct()
     cells = (
-        months.selectExpr("month", "min(month) OVER (PARTITION BY patient_profile_id) AS cohort_month")
-        .groupBy("cohort_month", *exprs(f"{calendar_months('cohort_month', 'month')} AS months_since"))
+        visits.selectExpr("patient_profile_id", f"{month_start('local_day')} AS month")
+        .distinct()
+        .selectExpr("month", "min(month) OVER (PARTITION BY patient_profile_id) AS cohort_month")
+        .selectExpr("cohort_month", f"{calendar_months('cohort_month', 'month')} AS months_since")
+        .groupBy("cohort_month", "months_since")
         .agg(*exprs("count(*) AS patients"))
     )
     sized = cells.selectExpr("*", "max(patients) OVER (PARTITION BY cohort_month) AS cohort_size")
@@ -109,7 +118,7 @@ def approx_distinct_patients(
     sketches = (
         SourceFolder(spark, source_dir)["consultation"]
         .where("patient_profile_id IS NOT NULL AND department_id IS NOT NULL")
-        .groupBy("department_id", *exprs(f"{month_start(local_day('created_at'))} AS local_month"))
+        .groupBy("department_id", *exprs(_LOCAL_MONTH))
         .agg(*exprs(f"hll_sketch_agg(patient_profile_id, {precision}) AS sketch"))
     )
     cell = ["department_id", "local_month"]

@@ -19,7 +19,7 @@ from claimloom.sources.scratch import checkpointed
 def top_diagnoses_by_insurer(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, places: int = 10
 ) -> DataFrame:
-    """Each insurer's most frequent diagnoses per year. A claim counts in full under each of its codes."""
+    """Each insurer's commonest diagnoses per year. A claim counts in full under each code."""
     warehouse = Warehouse.open(spark, source_dir, store_dir).sharing(RECONCILED)
     claims = warehouse.table(CLAIMS).where(f"insurer IS NOT NULL AND {mentions_success()}")
     figures = (
@@ -67,7 +67,7 @@ def diagnosis_weekly_spikes(
 ) -> DataFrame:
     """Weeks in which a diagnosis has ``factor`` times its mean weekly cases of the weeks before.
 
-    The first ``prior_weeks`` of the records are not judged, as they have no full history.
+    The first ``prior_weeks`` of the records are left out, as they have no full history.
     """
     warehouse = Warehouse.open(spark, source_dir, store_dir)
     weekly = checkpointed(
@@ -81,8 +81,8 @@ def diagnosis_weekly_spikes(
     compared = weekly.selectExpr(
         "*", f"coalesce(sum(cases) OVER (PARTITION BY icdx {before}), 0) AS prior_cases"
     )
-    first_judged = weekly.selectExpr(f"date_add(min(week_start), {days})").scalar()
-    return compared.where(compared["week_start"] >= first_judged).where(
+    first_comparable = weekly.selectExpr(f"date_add(min(week_start), {days})").scalar()
+    return compared.where(compared["week_start"] >= first_comparable).where(
         f"cases >= {min_cases} AND {prior_weeks} * cases >= {factor} * prior_cases"
     )
 
@@ -90,7 +90,7 @@ def diagnosis_weekly_spikes(
 def care_episodes(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, max_gap_days: int = 7
 ) -> DataFrame:
-    """A patient's visits for one diagnosis category, grouped into episodes wherever a gap is longer.
+    """A patient's visits for one diagnosis category, cut into episodes at every longer gap.
 
     Episodes are cut on the distinct days, so a window never holds more rows than the calendar.
     """

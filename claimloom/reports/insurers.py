@@ -6,9 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import month_start
-from claimloom.functions.money import total
+from claimloom.functions.money import fee_sum, total
 from claimloom.functions.sql import exprs, literal
-from claimloom.functions.text import upper_trimmed
+from claimloom.functions.text import mentions_success, upper_trimmed
+from claimloom.plans.claims import INVOICE_STATUS, IS_REJECTED
 from claimloom.plans.warehouse import CLAIMS, Warehouse
 from claimloom.sources.store import Store
 
@@ -39,10 +40,32 @@ def claims_rollup(spark: SparkSession, source_dir: str, store_dir: str | None =
     return totals.selectExpr("depth", "* EXCEPT (depth)")
 
 
+def insurer_scorecard(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """How readily each insurer approves claims and pays invoices, per quarter of billing."""
+    claims = Warehouse.open(spark, source_dir, store_dir).table(CLAIMS).where("insurer <> ''")
+    figures = (
+        "count(status_discharge) AS decided",
+        f"count_if({mentions_success()}) AS successful",
+        f"{total(fee_sum('rx_total_ops', 'consult_total_ops'))} AS asked_amount",
+        f"{total(fee_sum('rx_approved_price', 'consult_approved_price'))} AS approved_amount",
+        f"count_if({INVOICE_STATUS} = 'PAID') AS paid",
+        f"count_if({IS_REJECTED}) AS rejected",
+    )
+    quarters = claims.groupBy("insurer", *exprs("trunc(invoice_date, 'QUARTER') AS quarter_start"))
+    return quarters.agg(*exprs(*figures)).selectExpr(
+        "*",
+        "try_divide(successful, decided) AS success_rate",
+        "try_divide(double(approved_amount), asked_amount) AS approved_share",
+        "try_divide(rejected, paid + rejected) AS rejection_rate",
+    )
+
+
 def insurer_portal_export(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, recipient: str | None = None
 ) -> DataFrame:
-    """Deliver to each insurer, or to one ``recipient``, its own consultations; return control totals."""
+    """Deliver to each insurer, or to one ``recipient``, its consultations; return the totals."""
     warehouse = Warehouse.open(spark, source_dir, store_dir)
     recipients = None if recipient is None else [recipient]
     return deliver(warehouse.table(CLAIMS), warehouse.store, recipients).drop("folder")
@@ -51,10 +74,10 @@ def insurer_portal_export(
 def deliver(claims: DataFrame, store: Store, recipients: Sequence[str] | None = None) -> DataFrame:
     """Write the insured consultations into one folder per recipient, and return the manifest.
 
-    A recipient's deliveries lie under ``insurer_deliveries/to=<recipient>``, so access can be granted
-    per insurer. The manifest names each recipient's current ``folder``, with control totals taken
-    from the written files. It is updated last, so a new delivery replaces the previous one at a
-    stroke, and with ``recipients`` it replaces only theirs.
+    A recipient's deliveries lie under ``insurer_deliveries/to=<recipient>``, so access can be
+    granted per insurer. The manifest names each recipient's current ``folder``, with control totals
+    taken from the written files. It is updated last, so a new delivery replaces the previous one at
+    a stroke, and with ``recipients`` it replaces only theirs.
     """
     rows = claims.where("is_b2b_trx_new = 1").selectExpr(
         "*", "IF(insurer <> '', insurer, 'UNKNOWN') AS recipient"
@@ -78,7 +101,9 @@ def _write_delivery(rows: DataFrame, portal: str) -> DataFrame:
     readable = "left(regexp_replace(recipient, '[^A-Za-z0-9]+', '_'), 60)"
     delivery = f"d{uuid4().hex}"
     addressed = rows.selectExpr(
-        "*", f"{readable} || '-' || left(sha2(recipient, 256), 16) AS to", f"'{delivery}' AS delivery"
+        "*",
+        f"{readable} || '-' || left(sha2(recipient, 256), 16) AS to",
+        f"'{delivery}' AS delivery",
     )
     # Rebalancing gathers a small insurer into one file and spreads a large one over many tasks.
     addressed.hint("rebalance", "to").write.parquet(portal, "append", ["to", "delivery"])

@@ -2,7 +2,8 @@
 -- reads: consult_and_order, dated_consultations
 WITH reached AS (
     SELECT local_month, consultation_type,
-        CASE WHEN visit.consultation_status IS DISTINCT FROM 'COMPLETED' THEN 0 WHEN rx_flag = 0 THEN 1
+        CASE WHEN visit.consultation_status IS DISTINCT FROM 'COMPLETED' THEN 0
+            WHEN rx_flag = 0 THEN 1
             WHEN order_flag = 0 THEN 2 WHEN success_flag = 0 THEN 3 ELSE 4 END AS stage
     FROM consult_and_order visit
     JOIN dated_consultations USING (consultation_id)

@@ -1,7 +1,8 @@
 -- The exact number of patients per department and month, per department, and per month.
 WITH versions AS (
     SELECT department_id, patient_profile_id,
-        date_trunc('month', make_timestamp(epoch_us(created_at)) + INTERVAL 7 HOUR)::DATE AS local_month
+        date_trunc('month', make_timestamp(epoch_us(created_at)) + INTERVAL 7 HOUR)::DATE
+            AS local_month
     FROM consultation
     WHERE patient_profile_id IS NOT NULL AND department_id IS NOT NULL
 )

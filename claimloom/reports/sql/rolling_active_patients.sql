@@ -5,7 +5,8 @@ WITH visits AS (
         min(local_day) OVER (PARTITION BY patient_profile_id) AS first_day
     FROM completed_visits
 ), calendar AS (
-    SELECT unnest(generate_series(min(visit_day), max(visit_day), INTERVAL 1 DAY))::DATE AS local_day
+    SELECT unnest(generate_series(min(visit_day), max(visit_day), INTERVAL 1 DAY))::DATE
+        AS local_day
     FROM visits
 )
 SELECT local_day,

@@ -9,6 +9,7 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT *,
-    row_number() OVER (PARTITION BY insurer, claim_year ORDER BY consultations DESC, icdx)::INT AS place
+    row_number() OVER (PARTITION BY insurer, claim_year ORDER BY consultations DESC, icdx)::INT
+        AS place
 FROM counted
 QUALIFY place <= 10

@@ -52,11 +52,12 @@ def approx_heavy_cards(
     versions = with_card(SourceFolder(spark, source_dir)["consultation"])
     # A sketch that tracks m items is off by less than 3.5 / m of the rows.
     tracked = math.ceil(3.5 / max_error)
+    sketch = f"approx_top_k_accumulate(member_code, {tracked})"
     sketches = (
         versions.where("member_code IS NOT NULL")
         .selectExpr("member_code", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(*exprs(f"approx_top_k_accumulate(member_code, {tracked}) AS sketch", "count(*) AS rows"))
+        .agg(*exprs(f"{sketch} AS sketch", "count(*) AS rows"))
     )
     merged = sketches.selectExpr(
         f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows"

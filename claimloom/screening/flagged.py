@@ -69,7 +69,7 @@ def patient_watchlist(
 def doctor_flag_outliers(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each doctor's flagged claims against the rate of the department's other doctors, as a z-score."""
+    """Each doctor's flagged claims against the rate of the department's others, as a z-score."""
     claims = Warehouse.open(spark, source_dir, store_dir).screened_claims(
         "doctor_id", "doctor_dpt_name"
     )
@@ -89,7 +89,8 @@ def doctor_flag_outliers(
         "try_divide(all_flagged - flagged, all_claims - claims) AS peer_rate",
     )
     spread = "sqrt(claims * peer_rate * (1 - peer_rate))"
-    return compared.selectExpr("*", f"try_divide(flagged - claims * peer_rate, {spread}) AS z_score")
+    z_score = f"try_divide(flagged - claims * peer_rate, {spread})"
+    return compared.selectExpr("*", f"{z_score} AS z_score")
 
 
 def audit_sample(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import local_day
+from claimloom.functions.sql import exprs
 from claimloom.operators.bursts import sliding_peaks
 from claimloom.operators.joins import lookup, split_join
 from claimloom.operators.rolling import trailing_distinct
-from claimloom.operators.running import exact_quantiles
-from claimloom.plans.consultations import prescribing_visits
+from claimloom.operators.running import exact_quantiles, running_totals
+from claimloom.plans.consultations import COMPLETED, current_versions, prescribing_visits
 from claimloom.plans.flags import BURST_DAYS, diagnosis_bursts
 from claimloom.plans.warehouse import RECONCILED, Warehouse
 from claimloom.sources.catalog import SourceFolder
@@ -51,15 +52,41 @@ def doctor_shopping(spark: SparkSession, source_dir: str, min_doctors: int = 3)
 def medicine_fee_outliers(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, min_peers: int = 20
 ) -> DataFrame:
-    """Claims whose medicine fee lies over three quartile ranges above their diagnosis' third quartile."""
+    """Medicine fees over three quartile ranges above the third quartile of their diagnosis."""
     warehouse = Warehouse.open(spark, source_dir, store_dir).sharing(RECONCILED)
     fees = warehouse.latest_claims().selectExpr(
         "consultation_id", "coalesce(invoice_rx_fee, rx_approved_price) AS medicine_fee"
     )
-    coded = checkpointed(warehouse.diagnoses().join(fees.where("medicine_fee > 0"), "consultation_id"))
+    charged = fees.where("medicine_fee > 0")
+    coded = checkpointed(warehouse.diagnoses().join(charged, "consultation_id"))
     quartiles = exact_quantiles(coded, ["icdx"], "medicine_fee", {"q1": 0.25, "q3": 0.75}, "peers")
     return (
         split_join(coded, quartiles.where(f"peers >= {min_peers}"), ["icdx"])
         .where("medicine_fee > q3 + 3 * (q3 - q1)")
         .selectExpr("consultation_id", "icdx", "medicine_fee", "peers", "q1", "q3")
     )
+
+
+def doctor_concurrency(
+    spark: SparkSession, source_dir: str, min_open: int = 3, longest_minutes: int = 60
+) -> DataFrame:
+    """The local days on which a doctor had ``min_open`` completed consultations running at once.
+
+    A consultation runs from its start to its last change, but no longer than ``longest_minutes``,
+    since later changes are edits of the record.
+    """
+    current = current_versions(SourceFolder(spark, source_dir)["consultation"])
+    ends = f"least(updated_at, created_at + INTERVAL {longest_minutes} MINUTES)"
+    moments = (
+        current.where(f"{COMPLETED} AND doctor_id IS NOT NULL AND updated_at > created_at")
+        .selectExpr("doctor_id", f"stack(2, created_at, 1, {ends}, -1) AS (moment, change)")
+        .groupBy("doctor_id", "moment")
+        .agg(*exprs("sum(change) AS change", "count_if(change = 1) AS started"))
+    )
+    return (
+        running_totals(moments, ["doctor_id"], ["moment"], {"open": "change"})
+        .where("started > 0")
+        .groupBy("doctor_id", *exprs(f"{local_day('moment')} AS local_day"))
+        .agg(*exprs("sum(started) AS consultations", "max(open) AS most_at_once"))
+        .where(f"most_at_once >= {min_open}")
+    )

@@ -1,6 +1,7 @@
-"""A Spark session with the settings that suit these jobs.
+"""The Spark settings that suit these jobs.
 
-Results are the same on any session. These settings only affect speed and housekeeping.
+Results are the same on any session. These settings only affect speed and housekeeping, and none of
+them overrides a value that the session sets itself.
 """
 
 from collections.abc import Iterator, Mapping
@@ -8,16 +9,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split hot join keys even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+QUERY_SETTINGS = {
+    # Split a hot join key early, and even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join through a hash table instead of sorting wide rows, where all partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 # Streaming state never expires here, so it must live on disk instead of in the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,20 +33,27 @@ STATE_SETTINGS = {
 }
 
 
-def build_session(name: str = "claimloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SETTINGS``, overridden by ``settings``, or return the running one."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with these defaults and the given ``settings``, or return the running one."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    _set_where_unset(spark, QUERY_SETTINGS)
+    return spark
 
 
 @contextmanager
-def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use those of ``settings`` that the session does not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def tuned(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> Iterator[None]:
+    """Use ``settings`` as defaults within the block, and then leave the session as it was."""
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -57,7 +57,7 @@ SCHEMAS = {
         corporate_name=TEXT,
         payor_name=TEXT,
     ),
-    # One row per billed claim: approve_konsul is the consultation fee, approve_obat the medicine fee.
+    # One row per billed claim, with the consultation (approve_konsul) and medicine fees.
     "invoice_line": _columns(
         consult_id=ID,
         old_consult_id=ID,

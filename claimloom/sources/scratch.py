@@ -1,7 +1,7 @@
 """Intermediate results that outlive any executor.
 
-They go to the shared folder that the session names in ``spark.checkpoint.dir``. Only a local session
-may leave that unset; it then gets a temporary folder of its own.
+They go to the shared folder that the session names in ``spark.checkpoint.dir``. Only a local
+session may leave that unset; it then gets a temporary folder of its own.
 """
 
 import tempfile
@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.session import tuned
 from claimloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that several readers share the work and the lineage ends here."""
     _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def checkpointed_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -49,12 +51,13 @@ def briefly_spilled(rows: DataFrame, reader: SparkSession | None = None) -> Iter
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new folder that all executors can reach and that lasts as long as the application."""
     return Folder(spark, _checkpoint_folder(spark)).new_temporary_folder(purpose)
 
 
 def _through_parquet(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder}/data")
+    with tuned(rows.sparkSession):
+        rows.write.parquet(f"{folder}/data")
     return reader.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
@@ -62,7 +65,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = context.getCheckpointDir()
     if folder is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+        chosen = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
+        context.setCheckpointDir(chosen)
         folder = context.getCheckpointDir()
     return folder
 

@@ -11,7 +11,7 @@ from claimloom.sources.schemas import DAY, FEE, ID, TEXT
 _UNSPLIT = "unsplit_line"
 
 # How a spreadsheet writes each type; the group is the part to convert. Spark's casts alone would
-# also accept a bare year as a date and round a fee with three decimals.
+# also accept a bare year as a date, and a fee with three decimals.
 _FORMS = {
     ID: r"(-?[0-9]+)(?:\.0)?",
     FEE: r"(-?[0-9]+(?:\.[0-9]{1,2}0*)?)",
@@ -38,7 +38,7 @@ def csv_options() -> dict[str, str]:
 
 
 def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Convert text cells to ``schema``; add the struct ``raw`` and a ``reason`` if any does not fit.
+    """Convert text cells to ``schema``; add the ``raw`` cells, and a ``reason`` if any is unfit.
 
     A cell that does not fit becomes null. Empty cells, and 'nan' for a fee, are null and do fit.
     """

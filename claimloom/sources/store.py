@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from claimloom.functions.sql import quoted
 from claimloom.operators.joins import having_match, lookup
+from claimloom.session import tuned
 from claimloom.sources.files import Folder
 from claimloom.sources.scratch import scratch_folder
 
@@ -87,7 +88,8 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         if not self.written_by(label):
             version = self.version()
-            self._commit(version, _Manifest(rows.schema.jsonValue(), [], [self._write(rows)], label))
+            parts = [self._write(rows)]
+            self._commit(version, _Manifest(rows.schema.jsonValue(), [], parts, label))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -114,7 +116,8 @@ class Table:
 
     def _add(self, rows: DataFrame, schema: StructType, keys: list[str], label: str | None) -> None:
         version = self.version()
-        manifest = self._manifest(version) if version else _Manifest(schema.jsonValue(), [], [], None)
+        empty = _Manifest(schema.jsonValue(), keys=[], parts=[], label=None)
+        manifest = self._manifest(version) if version else empty
         if label is not None and manifest.label == label:
             return
         if len(manifest.parts) > 1 or manifest.keys:
@@ -136,7 +139,8 @@ class Table:
         paths = [self._path(part) for part in parts]
         if manifest.keys:
             reader = self._spark.read.schema(schema.add("_removed", BooleanType()))
-            each = (reader.parquet(path).selectExpr("*", f"{n} AS _part") for n, path in enumerate(paths))
+            scans = enumerate(map(reader.parquet, paths))
+            each = (scan.selectExpr("*", f"{number} AS _part") for number, scan in scans)
             rows = reduce(DataFrame.union, each)
         else:
             rows = self._spark.read.schema(schema).parquet(*paths)
@@ -150,7 +154,8 @@ class Table:
 
     def _write(self, rows: DataFrame, writes: int = 1) -> _Part:
         part = _Part(f"data-{uuid4().hex}", writes)
-        rows.write.parquet(self._path(part))
+        with tuned(rows.sparkSession):
+            rows.write.parquet(self._path(part))
         return part
 
     def _commit(self, previous_version: int, manifest: _Manifest) -> None:

@@ -2,8 +2,8 @@
 
 Each ``sql/<name>.sql`` file beside a job says in DuckDB's dialect, without regard for scale, which
 rows the job must give. The tests compare the jobs with them. A file can read the result of other
-files, which it names in a line ``-- reads: first, second``. To run another file over changed inputs,
-it can embed that file's whole statement as ``:statement_of(name)``.
+files, which it names in a line ``-- reads: first, second``. To run another file over changed
+inputs, it can embed that file's whole statement as ``:statement_of(name)``.
 """
 
 import re
@@ -24,17 +24,21 @@ _WHITE_SPACE = (
 )
 
 
+def specified_names(more_files: Iterable[Path] = ()) -> set[str]:
+    """The names for which there is a statement."""
+    return set(_files(more_files))
+
+
 def specification(name: str, more_files: Iterable[Path] = ()) -> str:
-    """One self-contained statement for ``name`` over views that are named like the source tables."""
-    files = {path.stem: path for path in (*_LIBRARY.glob("*/sql/*.sql"), *more_files)}
+    """One self-contained statement for ``name``, over views named like the source tables."""
+    files = _files(more_files)
     texts: dict[str, str] = {}
     reads: dict[str, list[str]] = {}
     waiting = [name]
     while waiting:
         current = waiting.pop()
         texts[current] = files[current].read_text(encoding="utf-8")
-        listed = _READS.search(texts[current])
-        reads[current] = listed.group(1).split(", ") if listed else []
+        reads[current] = re.findall(r"\w+", " ".join(_READS.findall(texts[current])))
         waiting.extend(other for other in reads[current] if other not in texts)
 
     steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(reads).static_order())
@@ -42,3 +46,7 @@ def specification(name: str, more_files: Iterable[Path] = ()) -> str:
     statement = _EMBEDDED.sub(lambda found: specification(found[1], files.values()), statement)
     white_space = " || ".join(f"chr({point})" for point in _WHITE_SPACE)
     return statement.replace(":white_space", white_space)
+
+
+def _files(more_files: Iterable[Path]) -> dict[str, Path]:
+    return {path.stem: path for path in (*_LIBRARY.glob("*/sql/*.sql"), *more_files)}

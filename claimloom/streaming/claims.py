@@ -1,8 +1,8 @@
 """Jobs on both claim feeds together.
 
 A row's partner can come at any later time, and its arrival withdraws results that were already
-stored. Spark's stream-stream joins allow neither. These jobs log the feed rows in a table instead and
-work out again, for each batch, just the consultations that the batch mentions.
+stored. Spark's stream-stream joins allow neither. These jobs log the feed rows in a table instead
+and work out again, for each batch, just the consultations that the batch mentions.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from claimloom.streaming.runner import Streams
 
 
 def reconcile_claims(streams: Streams) -> DataFrame:
-    """Keep ``reconciled_claims``. A row is stored alone until its partner from the other feed comes."""
+    """Keep ``reconciled_claims``. A row is stored alone until its partner arrives."""
     name = "reconciled_claims"
     log, reconciled = streams.store[f"{name}_log"], streams.store[name]
     # Rows without an id never get a partner, so each is keyed by its own values and left alone.
@@ -57,7 +57,8 @@ def keep_flags_current(streams: Streams) -> DataFrame:
 
     def screen(batch: DataFrame, label: str) -> None:
         with briefly_spilled(having_match(consultations, batch, ["consultation_id"])) as touched:
-            claims = with_valuation(with_latest_claim(touched, _paired(_rows_so_far(log, batch, label))))
+            reconciled = _paired(_rows_so_far(log, batch, label))
+            claims = with_valuation(with_latest_claim(touched, reconciled))
             cleared = touched.selectExpr(*claim_keys)
             events.upsert(screening_events(claims), claim_keys, label, clear=cleared)
 
@@ -82,5 +83,4 @@ def _rows_so_far(log: Table, batch: DataFrame, label: str) -> DataFrame:
 
 
 def _paired(rows: DataFrame) -> DataFrame:
-    kept = checkpointed(rows)
-    return pair_feeds(kept.where("feed = 'discharge'"), kept.where("feed = 'invoice_line'"))
+    return pair_feeds(rows.where("feed = 'discharge'"), rows.where("feed = 'invoice_line'"))

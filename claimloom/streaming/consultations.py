@@ -46,13 +46,17 @@ def count_payer_volume(streams: Streams) -> DataFrame:
 
 
 def alert_on_same_day(streams: Streams) -> DataFrame:
-    """Keep ``same_day_alerts``: patients who complete more than two consultations on a local day."""
+    """Keep ``same_day_alerts``: patients who complete more than two consultations in a day."""
     keys = ["patient_profile_id", "local_day"]
     versions = _completed_versions(streams)
     # Each consultation counts once, but all its versions have a say in the first and last time.
     counted = versions.selectExpr(*keys, "id").dropDuplicates()
     timed = versions.selectExpr(*keys, "created_at")
-    figures = ("count(id) AS consultations", "min(created_at) AS first_at", "max(created_at) AS last_at")
+    figures = (
+        "count(id) AS consultations",
+        "min(created_at) AS first_at",
+        "max(created_at) AS last_at",
+    )
     days = counted.unionByName(timed, allowMissingColumns=True).groupBy(*keys).agg(*exprs(*figures))
     alerts = days.where(f"consultations > {USUAL_CLAIMS_PER_DAY}")
     return streams.keep_current("same_day_alerts", alerts, keys)
@@ -83,5 +87,6 @@ def alert_on_bursts(streams: Streams, min_consultations: int = 3) -> DataFrame:
 
 
 def _completed_versions(streams: Streams) -> DataFrame:
-    completed = streams.arriving("consultation").where(f"patient_profile_id IS NOT NULL AND {COMPLETED}")
+    versions = streams.arriving("consultation")
+    completed = versions.where(f"patient_profile_id IS NOT NULL AND {COMPLETED}")
     return completed.selectExpr("*", f"{local_day('created_at')} AS local_day")

@@ -73,7 +73,8 @@ def count_cleaned_codes(streams: Streams) -> DataFrame:
         added = rows.selectExpr(*keys, "1L AS discharges")
         if counts.exists():
             added = added.union(counts.read(matching=rows.selectExpr(*keys)))
-        counts.upsert(added.groupBy(*keys).agg(*exprs("sum(discharges) AS discharges")), keys, label)
+        totals = added.groupBy(*keys).agg(*exprs("sum(discharges) AS discharges"))
+        counts.upsert(totals, keys, label)
 
     streams.process(name, without_repeats(streams.arriving("discharge")), clean)
     return counts.read()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
-from claimloom.session import STATE_SETTINGS, defaults_applied
+from claimloom.session import STATE_SETTINGS, tuned
 from claimloom.sources.catalog import Tables
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.scratch import briefly_spilled
@@ -45,7 +45,7 @@ class Streams:
         return self.reader().schema(SCHEMAS[table]).parquet(f"{self.landing_dir}/{table}")
 
     def keep_current(self, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Upsert each batch's changes to a streaming aggregate into a table, and return the table."""
+        """Upsert each batch's changes to a streaming aggregate into a table, and return it."""
         table = self.store[name]
 
         def upsert(changes: DataFrame, label: str) -> None:
@@ -78,7 +78,7 @@ class Streams:
             .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with defaults_applied(self.store.spark, STATE_SETTINGS):
+        with tuned(self.store.spark, STATE_SETTINGS):
             query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
