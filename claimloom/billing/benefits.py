@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.money import money
-from claimloom.functions.text import mentions_success
 from claimloom.operators.running import running_totals
+from claimloom.plans.feeds import IS_SUCCESSFUL
 from claimloom.plans.warehouse import CLAIMS, Warehouse
 from claimloom.sources.scratch import checkpointed
 
@@ -16,7 +16,7 @@ def member_running_spend(
     claims = (
         Warehouse.open(spark, source_dir, store_dir)
         .table(CLAIMS)
-        .where(mentions_success())
+        .where(IS_SUCCESSFUL)
         .selectExpr(
             "consultation_id",
             "member_code",

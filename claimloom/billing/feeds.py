@@ -5,31 +5,31 @@ reconciled table, these rows are not paired, so several rows in one feed never m
 money.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimloom.functions.text import trimmed
-from claimloom.plans.claims import (
-    APPROVED_AMOUNT,
-    BILLED_AMOUNT,
-    legacy_id_map,
-    rebase_discharges,
-    rebase_invoice_lines,
-)
+from claimloom.operators.reconcile import rebase_ids
+from claimloom.plans.feeds import APPROVED_AMOUNT, BILLED_AMOUNT, legacy_id_map, stack_feeds
 from claimloom.sources.catalog import Tables
 
+_AMOUNTS = {"discharge": APPROVED_AMOUNT, "invoice_line": BILLED_AMOUNT}
+
 
-def discharges(sources: Tables) -> DataFrame:
-    """The distinct, re-based discharges, each with the approved ``amount``."""
+def feed_rows(sources: Tables, feeds: Sequence[str] = tuple(_AMOUNTS)) -> DataFrame:
+    """The distinct, re-based rows of the feeds, each with the approved or billed ``amount``."""
+    distinct = {
+        name: sources[name].distinct().selectExpr("*", f"{_AMOUNTS[name]} AS amount")
+        for name in feeds
+    }
     id_map = legacy_id_map(sources["consultation"])
-    rows = rebase_discharges(sources["discharge"].distinct(), id_map)
-    return rows.selectExpr("*", f"{APPROVED_AMOUNT} AS amount")
+    return rebase_ids(stack_feeds(distinct, feeds), id_map, "consultation_id")
 
 
 def invoice_lines(sources: Tables) -> DataFrame:
-    """The distinct, re-based invoice lines, each with the billed ``amount``."""
-    id_map = legacy_id_map(sources["consultation"])
-    rows = rebase_invoice_lines(sources["invoice_line"].distinct(), id_map)
-    return rows.selectExpr("*", f"{BILLED_AMOUNT} AS amount")
+    """The same for the invoice lines alone."""
+    return feed_rows(sources, ["invoice_line"])
 
 
 def consultation_ids(sources: Tables) -> DataFrame:

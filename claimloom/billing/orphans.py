@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.billing.feeds import consultation_ids, discharges, invoice_lines, order_number
+from claimloom.billing.feeds import consultation_ids, feed_rows, invoice_lines, order_number
 from claimloom.functions.dates import month_start
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
@@ -30,10 +30,7 @@ def orphan_claims(spark: SparkSession, source_dir: str, store_dir: str | None =
 
 def orphan_rows(sources: Tables) -> DataFrame:
     """The unmatched rows of both feeds, each with its ``feed`` and the ``reason``."""
-    decided = discharges(sources).selectExpr("'discharge' AS feed", "*")
-    billed = invoice_lines(sources).selectExpr("'invoice_line' AS feed", "*")
-    claims = decided.unionByName(billed, allowMissingColumns=True)
-    orphans = lacking_match(claims, consultation_ids(sources), ["consultation_id"])
+    orphans = lacking_match(feed_rows(sources), consultation_ids(sources), ["consultation_id"])
     loaded = sources["consultation"].selectExpr("old_consult_id AS legacy_id", "true AS was_loaded")
     reason = """CASE WHEN was_loaded THEN 'late_legacy_id'
                      WHEN legacy_id IS NOT NULL THEN 'unknown_legacy_id'

@@ -10,8 +10,8 @@ from claimloom.functions.text import upper_trimmed
 from claimloom.operators.asof import as_of_day
 from claimloom.operators.dedupe import latest_per_key
 from claimloom.operators.joins import lookup
-from claimloom.plans.claims import IS_REJECTED
 from claimloom.plans.consultations import prescription_counts
+from claimloom.plans.feeds import IS_REJECTED
 from claimloom.plans.warehouse import Warehouse
 from claimloom.sources.catalog import SourceFolder, Tables
 from claimloom.sources.scratch import checkpointed

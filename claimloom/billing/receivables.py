@@ -4,26 +4,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.billing.feeds import discharges, invoice_lines
+from claimloom.billing.feeds import feed_rows, invoice_lines
 from claimloom.functions.dates import calendar_months, local_day, month_start
 from claimloom.functions.money import money, total
 from claimloom.functions.sql import exprs, literal
-from claimloom.functions.text import mentions_success, upper_trimmed
+from claimloom.functions.text import upper_trimmed
 from claimloom.operators.joins import lacking_match, split_join
-from claimloom.plans.claims import BILLED_AMOUNT
 from claimloom.plans.consultations import creation_times
+from claimloom.plans.feeds import BILLED_AMOUNT, IS_INVOICE_LINE, IS_SUCCESSFUL
 from claimloom.sources.catalog import SourceFolder
 
 
 def reconciliation_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per consultation, the money of its successful discharges against that invoiced."""
-    sources = SourceFolder(spark, source_dir)
-    approved = discharges(sources).where(mentions_success())
-    entries = approved.selectExpr("consultation_id", "amount", "false AS billed").union(
-        invoice_lines(sources).selectExpr("consultation_id", "amount", "true AS billed")
+    entries = (
+        feed_rows(SourceFolder(spark, source_dir))
+        .selectExpr("*", f"{IS_INVOICE_LINE} AS billed")
+        .where(f"consultation_id IS NOT NULL AND (billed OR {IS_SUCCESSFUL})")
     )
-    identified = entries.where("consultation_id IS NOT NULL")
-    compared = identified.groupBy("consultation_id").agg(
+    compared = entries.groupBy("consultation_id").agg(
         *exprs(
             "count_if(NOT billed) AS discharges",
             "count_if(billed) AS invoice_lines",
@@ -46,8 +45,8 @@ def unbilled_ageing(
     """Approved money that had not been invoiced by ``report_date``, per payer and band of age."""
     sources = SourceFolder(spark, source_dir)
     today = literal(report_date)
-    approved = discharges(sources).where(
-        f"consultation_id IS NOT NULL AND {mentions_success()} "
+    approved = feed_rows(sources, ["discharge"]).where(
+        f"consultation_id IS NOT NULL AND {IS_SUCCESSFUL} "
         f"AND (consultation_date IS NULL OR consultation_date <= {today})"
     )
     billed = invoice_lines(sources).where(f"invoice_date IS NULL OR invoice_date <= {today}")

@@ -25,14 +25,6 @@ def comparable_name(text: str) -> str:
     return rf"nullif(trim(regexp_replace(lower({text}), r'(?U)\s+', ' ')), '')"
 
 
-def mentions_success(status: str = "status_discharge") -> str:
-    """Whether an insurer's free-text decision counts as a successful claim.
-
-    The business rule is a plain substring test, so 'Unsuccessful' counts too.
-    """
-    return f"contains(lower({status}), 'success')"
-
-
 def sorted_list(text: str) -> str:
     """Aggregate: a group's non-null texts, sorted and comma-separated; null if it has none."""
     texts = f"collect_list({text})"

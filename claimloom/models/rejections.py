@@ -16,7 +16,7 @@ from claimloom.models.registry import (
     training_rows,
     with_probability,
 )
-from claimloom.plans.claims import INVOICE_STATUS, IS_REJECTED
+from claimloom.plans.feeds import INVOICE_STATUS, IS_REJECTED
 from claimloom.plans.warehouse import Warehouse
 from claimloom.sources.scratch import checkpointed
 

@@ -60,8 +60,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``links`` has rows of ``node`` and ``link``; nodes that share a link are one hop apart.
     ``sources`` has the column ``node``. The search goes on until a hop reaches nothing new.
     """
-    shared = links.groupBy("link").agg(*exprs("min(node) < max(node) AS shared")).where("shared")
-    links = spilled(having_match(links, shared, ["link"]).distinct())
+    links = links.distinct()
+    links = spilled(having_match(links, links.groupBy("link").count().where("count > 1"), ["link"]))
     frontier = checkpointed(sources.selectExpr("node", "0 AS hops", "node AS nearest").distinct())
     levels, behind, hops = [frontier], frontier, 0
     while not frontier.isEmpty():

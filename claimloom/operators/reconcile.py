@@ -1,64 +1,85 @@
 """Bringing two feeds about the same facts onto common ids and into one table."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from claimloom.functions.sql import quoted
 from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
 from claimloom.sources.scratch import checkpointed, spilled
 
-# Up to this many rows of one key are paired as they are, copies included.
+# Up to this many rows of one key are paired in one task, copies included.
 CROWDED_ABOVE = 200
 
 
-def rebase_ids(rows: DataFrame, id_map: DataFrame, own: str, legacy: str, result: str) -> DataFrame:
-    """Give each row, as ``result``, every current id that its legacy id maps to, or else its own.
+def rebase_ids(rows: DataFrame, id_map: DataFrame, result: str) -> DataFrame:
+    """Give each row, as ``result``, every id that its ``legacy_id`` maps to, else its ``own_id``.
 
-    ``id_map`` has the columns ``legacy_id`` and ``current_id``. The row's original ids are kept as
-    ``own_id`` and ``legacy_id``.
+    ``id_map`` has the columns ``legacy_id`` and ``current_id``.
     """
-    renamed = rows.withColumnsRenamed({own: "own_id", legacy: "legacy_id"})
-    mapped = lookup(renamed, id_map, ["legacy_id"], salt="own_id")
-    return mapped.selectExpr(f"coalesce(current_id, own_id) AS {result}", "*").drop("current_id")
+    mapped = lookup(rows, id_map, ["legacy_id"], salt="own_id")
+    return mapped.selectExpr(f"coalesce(current_id, own_id) AS {result}", "* EXCEPT (current_id)")
 
 
-def outer_pairs(
-    left: DataFrame, right: DataFrame, key: str, crowded_above: int = CROWDED_ABOVE
+def reconcile(
+    rows: DataFrame, key: str, preferred: str, crowded_above: int = CROWDED_ABOVE
 ) -> DataFrame:
-    """Full outer join of two feeds that share only the column ``key``. Null keys match nothing.
+    """Merge each row of one feed with each row of the other that has the same non-null ``key``.
+
+    ``rows`` holds both feeds, and its boolean column ``preferred`` tells them apart. A merged row
+    has the preferred feed's values, and the other's where those are null. Rows without a partner
+    stay as they are. Equal result rows appear once.
 
-    Copies of a row may or may not be kept; apply ``distinct`` to the result.
+    This is a full outer join, in which Spark cannot split a hot key. So the rows take three routes:
 
-    Spark cannot split a hot key in a full outer join. Rows without a key are therefore spread by
-    their content, and keys with more than ``crowded_above`` rows are counted out beforehand and
-    take another route. Usually there are none, and the plain join is all that runs.
+    * those without a key skip the join;
+    * keys with more than ``crowded_above`` rows, of which there are usually none, lose their copies
+      and are paired by joins that can be split;
+    * all others are shuffled once, and stay partitioned by key for the steps that follow.
     """
-    keys = [key, "_content"]
-    sides = left.selectExpr("*", "true AS _left").unionByName(right, allowMissingColumns=True)
-    rows = checkpointed(sides.selectExpr("*", f"IF({key} IS NULL, xxhash64(*), 0) AS _content"))
-    crowded = rows.groupBy(*keys).count().where(f"count > {crowded_above}")
-
-    def apart(part: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (
-            part.where("_left").selectExpr(*left.columns, "_content"),
-            part.where("_left IS NULL").selectExpr(*right.columns, "_content"),
-        )
-
-    if crowded.isEmpty():
-        return _plain_outer_join(*apart(rows), keys).drop("_content")
-    crowded = spilled(crowded)
-    ordinary = lacking_match(rows, crowded, keys, nulls_match=True)
-    busy = checkpointed(having_match(rows, crowded, keys, nulls_match=True).distinct())
-    pairs = _plain_outer_join(*apart(ordinary), keys)
-    return pairs.unionByName(_split_outer_join(*apart(busy), keys)).drop("_content")
-
-
-def _plain_outer_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    return left.join(right, keys, "full")
-
-
-def _split_outer_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """A full outer join put together from three joins that Spark can split."""
-    return (
-        split_join(left, right, keys)
-        .unionByName(lacking_match(left, right, keys), allowMissingColumns=True)
-        .unionByName(lacking_match(right, left, keys), allowMissingColumns=True)
-    )
+    rows = checkpointed(rows)
+    # The constant lets the optimizer drop this route for readers who ask for keyed rows only.
+    routes = [rows.where(f"{key} IS NULL").withColumn(key, F.lit(None)).drop(preferred)]
+    keyed = rows.where(f"{key} IS NOT NULL")
+    feeds = _Feeds(key, preferred, [name for name in rows.columns if name not in (key, preferred)])
+
+    crowded = keyed.groupBy(key).count().where(f"count > {crowded_above}")
+    if not crowded.isEmpty():
+        crowded = spilled(crowded)
+        busy = checkpointed(having_match(keyed, crowded, [key]).distinct())
+        routes.append(feeds.merge_by_split_joins(busy))
+        keyed = lacking_match(keyed, crowded, [key])
+    routes.append(feeds.merge_in_place(keyed))
+    return reduce(DataFrame.unionByName, (route.distinct() for route in routes))
+
+
+class _Feeds(NamedTuple):
+    key: str
+    preferred: str
+    values: list[str]
+
+    def merge_in_place(self, rows: DataFrame) -> DataFrame:
+        """Unlike a full outer join, two left joins onto the keys keep their partitioning."""
+        first, second = self._apart(rows)
+        keys = rows.select(self.key).distinct()
+        return self._merged(keys.join(first, self.key, "left").join(second, self.key, "left"))
+
+    def merge_by_split_joins(self, rows: DataFrame) -> DataFrame:
+        first, second = self._apart(rows)
+        pairs = split_join(first, second, [self.key])
+        for side, other in ((first, second), (second, first)):
+            alone = lacking_match(side, other, [self.key])
+            pairs = pairs.unionByName(alone, allowMissingColumns=True)
+        return self._merged(pairs)
+
+    def _apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fallbacks = (f"{quoted(name)} AS _fallback_{n}" for n, name in enumerate(self.values))
+        second = rows.where(f"NOT {self.preferred}").selectExpr(self.key, *fallbacks)
+        return rows.where(self.preferred), second
+
+    def _merged(self, pairs: DataFrame) -> DataFrame:
+        names = enumerate(map(quoted, self.values))
+        merged = (f"coalesce({name}, _fallback_{n}) AS {name}" for n, name in names)
+        return pairs.selectExpr(self.key, *merged)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.operators.diff import changed_rows
 from claimloom.plans.incremental import affected_rows, rows_before, rows_since
 from claimloom.plans.master import INSURER_HEADING
-from claimloom.plans.warehouse import CLAIMS, FLAGS, MASTER, RECONCILED, Warehouse
+from claimloom.plans.warehouse import FLAGS, MASTER, Warehouse
 from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 
@@ -18,7 +18,8 @@ def master_refresh_changes(
     """The consultations that source rows dated ``since`` a day have added or changed."""
     sources = SourceFolder(spark, source_dir)
     earlier = Warehouse(rows_before(sources, since), Store(spark))
-    old = earlier.sharing(RECONCILED).sharing(CLAIMS).sharing(FLAGS).table(MASTER)
+    earlier.rebuild(FLAGS)
+    old = earlier.table(MASTER)
     new = affected_rows(old, sources, rows_since(sources, since), earlier.legacy_cutoff)
     return _explain(old, new)
 

@@ -1,4 +1,4 @@
-"""From the two hand-kept claim feeds to one valued claim per consultation."""
+"""From the reconciled feeds to one valued claim per consultation."""
 
 from datetime import date
 
@@ -7,129 +7,13 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import local_day, local_time
 from claimloom.functions.money import fee_sum
 from claimloom.functions.sql import literal
-from claimloom.functions.text import sorted_list, upper_trimmed
+from claimloom.functions.text import sorted_list
 from claimloom.operators.dedupe import smallest_per_key
-from claimloom.operators.reconcile import outer_pairs, rebase_ids
-from claimloom.sources.catalog import Tables
+from claimloom.plans.feeds import RECONCILED_COLUMNS
 
-# Legacy ids are trusted only if they were loaded before this day.
-LEGACY_CUTOFF = date(2024, 2, 10)
 # Billing dates before this day are taken for typing errors.
 EARLIEST_BILLING_DAY = date(2022, 1, 1)
 
-# The columns in which each feed states a consultation's current and legacy id.
-FEED_IDS = {
-    "discharge": ("consultation_id", "old_consultation_id"),
-    "invoice_line": ("consult_id", "old_consult_id"),
-}
-
-APPROVED_AMOUNT = fee_sum("rx_fee_rx_excess", "consult_fee_consult_excess")
-BILLED_AMOUNT = fee_sum("approve_obat", "approve_konsul")
-INVOICE_STATUS = upper_trimmed("final_status")
-IS_REJECTED = f"({INVOICE_STATUS} <=> 'REJECTED')"
-
-CLAIM_COLUMNS = (
-    "consultation_id",
-    "invoice_date",
-    "rx_total_ops",
-    "rx_approved_price",
-    "consult_total_ops",
-    "consult_approved_price",
-    "coshare",
-    "status_discharge",
-    "consultation_date",
-    "corporate_name",
-    "payor_name",
-    "invoice_claim_id",
-    "invoice_order_id",
-    "invoice_order_id2",
-    "invoice_consult_fee",
-    "invoice_rx_fee",
-    "invoice_id",
-    "final_status",
-    "icdx",
-    "invoice_corporate",
-    "insurance_name",
-)
-
-# What each feed contributes to a reconciled row, under the names that the dashboards know.
-_FROM_DISCHARGE = (
-    "rx_fee_ops_admin AS rx_total_ops",
-    "rx_fee_rx_excess AS rx_approved_price",
-    "consult_fee_ops AS consult_total_ops",
-    "consult_fee_consult_excess AS consult_approved_price",
-    "coshare",
-    "status_discharge",
-    "consultation_date",
-    "icdx AS decided_codes",
-    "corporate_name",
-    "payor_name",
-)
-_FROM_INVOICE_LINE = (
-    "invoice_date AS billed_on",
-    "claim_id AS invoice_claim_id",
-    "payor AS insurance_name",
-    "corporate AS billed_employer",
-    "order_id AS invoice_order_id",
-    "order_id_2 AS invoice_order_id2",
-    "approve_konsul AS invoice_consult_fee",
-    "approve_obat AS invoice_rx_fee",
-    "invoice AS invoice_id",
-    "final_status",
-    "icdx AS billed_codes",
-)
-# Facts that both feeds state. The invoice line's wins unless it is null.
-_FROM_EITHER = {
-    "invoice_date": "coalesce(billed_on, consultation_date)",
-    "icdx": "coalesce(billed_codes, decided_codes)",
-    "invoice_corporate": "coalesce(billed_employer, corporate_name)",
-}
-
-
-def legacy_id_map(consultation: DataFrame, cutoff: date = LEGACY_CUTOFF) -> DataFrame:
-    """The pairs of ``legacy_id`` and ``current_id`` that were loaded before ``cutoff``."""
-    trusted = consultation.where(f"ingest_date < {literal(cutoff)} AND old_consult_id IS NOT NULL")
-    return trusted.selectExpr("old_consult_id AS legacy_id", "id AS current_id").distinct()
-
-
-def rebase_discharges(discharge: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Discharges under their current ``consultation_id``."""
-    return rebase_ids(discharge, id_map, *FEED_IDS["discharge"], "consultation_id")
-
-
-def rebase_invoice_lines(invoice_line: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Invoice lines under their current ``consultation_id``."""
-    return rebase_ids(invoice_line, id_map, *FEED_IDS["invoice_line"], "consultation_id")
-
-
-def both_feeds(discharge: DataFrame, invoice_line: DataFrame, id_map: DataFrame) -> DataFrame:
-    """The rows of both feeds under their current ``consultation_id``, told apart by ``feed``."""
-    decided, billed = (
-        rows.withColumnsRenamed(dict(zip(FEED_IDS[feed], ("own_id", "legacy_id")))).selectExpr(
-            f"'{feed}' AS feed", "*"
-        )
-        for feed, rows in (("discharge", discharge), ("invoice_line", invoice_line))
-    )
-    rows = decided.unionByName(billed, allowMissingColumns=True)
-    return rebase_ids(rows, id_map, "own_id", "legacy_id", "consultation_id")
-
-
-def pair_feeds(discharges: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Pair each re-based discharge with each line of its consultation; keep unpaired rows too."""
-    decided = discharges.selectExpr("consultation_id", *_FROM_DISCHARGE)
-    billed = invoice_lines.selectExpr("consultation_id", *_FROM_INVOICE_LINE)
-    merged = (f"{_FROM_EITHER.get(name, name)} AS {name}" for name in CLAIM_COLUMNS)
-    return outer_pairs(decided, billed, "consultation_id").selectExpr(*merged).distinct()
-
-
-def reconcile_feeds(sources: Tables, legacy_cutoff: date = LEGACY_CUTOFF) -> DataFrame:
-    """Insurers' decisions and invoice lines side by side, with legacy ids moved to current ones."""
-    id_map = legacy_id_map(sources["consultation"], legacy_cutoff)
-    return pair_feeds(
-        rebase_discharges(sources["discharge"], id_map),
-        rebase_invoice_lines(sources["invoice_line"], id_map),
-    )
-
 
 def latest_claims(reconciled: DataFrame) -> DataFrame:
     """Each consultation's most recently billed row, with the diagnosis texts of all its rows.
@@ -138,7 +22,8 @@ def latest_claims(reconciled: DataFrame) -> DataFrame:
     other columns from left to right.
     """
     leading = ("age", "invoice_id", "own_codes")
-    others = [name for name in CLAIM_COLUMNS if name not in ("consultation_id", "icdx", *leading)]
+    placed = ("consultation_id", "invoice_id", "icdx")
+    others = [name for name in RECONCILED_COLUMNS if name not in placed]
     rows = (
         reconciled.where("consultation_id IS NOT NULL")
         .withColumnRenamed("icdx", "own_codes")
@@ -146,7 +31,7 @@ def latest_claims(reconciled: DataFrame) -> DataFrame:
     )
     all_codes = f"{sorted_list('own_codes')} AS icdx"
     latest = smallest_per_key(rows, ["consultation_id"], [*leading, *others], all_codes)
-    return latest.selectExpr(*CLAIM_COLUMNS)
+    return latest.selectExpr(*RECONCILED_COLUMNS)
 
 
 def with_latest_claim(consultations: DataFrame, reconciled: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import local_day
-from claimloom.functions.text import mentions_success
 from claimloom.operators.dedupe import latest_per_key, smallest_per_key
 from claimloom.operators.enrich import first_and_count, with_child_flags
 from claimloom.operators.joins import lookup
 from claimloom.operators.payloads import with_json_scalars
+from claimloom.plans.feeds import IS_SUCCESSFUL
 from claimloom.sources.catalog import Tables
 from claimloom.sources.schemas import SCHEMAS
 
@@ -124,6 +124,14 @@ def enrich(current: DataFrame, sources: Tables, *carried: str) -> DataFrame:
     return rows.selectExpr(*ENRICHED_COLUMNS, *carried)
 
 
+def with_profile_id(current: DataFrame, sources: Tables) -> DataFrame:
+    """Add just the ``profile_id`` that ``enrich`` gives, reading JSON only where it is needed."""
+    needed = F.expr("IF(patient_profile_id IS NULL, patient_profile_data, NULL)")
+    rows = with_profile_payload(current.withColumn("patient_profile_data", needed))
+    kept = (name for name in current.columns if name != "patient_profile_data")
+    return _with_patient(rows, sources).selectExpr(*kept, "profile_id")
+
+
 def patient_histories(consultations: DataFrame) -> DataFrame:
     """When each patient first completed a consultation, how often, and the bucket for that."""
     completed = consultations.where(COMPLETED)
@@ -131,9 +139,8 @@ def patient_histories(consultations: DataFrame) -> DataFrame:
     return histories.toDF("profile_id", *HISTORY_COLUMNS)
 
 
-def with_patient_history(consultations: DataFrame) -> DataFrame:
+def with_patient_history(consultations: DataFrame, histories: DataFrame) -> DataFrame:
     """Add the patient's history to each consultation, whatever its own status."""
-    histories = patient_histories(consultations)
     return lookup(consultations, histories, ["profile_id"], salt="consultation_id")
 
 
@@ -145,7 +152,7 @@ def with_funnel_flags(current: DataFrame, sources: Tables, decisions: DataFrame)
     steps = {
         "prescribed": sources["prescription"].selectExpr("consult_id AS consultation_id"),
         "order_flag": sources["consult_order_map"].where("order_id IS NOT NULL"),
-        "success_flag": decisions.where(mentions_success()),
+        "success_flag": decisions.where(IS_SUCCESSFUL),
     }
     flagged = with_child_flags(current, "consultation_id", steps)
     return flagged.selectExpr("* EXCEPT (prescribed)", "prescribed | order_flag AS rx_flag")
@@ -153,9 +160,10 @@ def with_funnel_flags(current: DataFrame, sources: Tables, decisions: DataFrame)
 
 def consultation_overview(sources: Tables, reconciled: DataFrame) -> DataFrame:
     """The enriched consultations with patient history and prescription, order and claim flags."""
+    current = current_versions(sources["consultation"])
     # The flags are joined first, while the rows are still partitioned by consultation.
-    current = with_funnel_flags(current_versions(sources["consultation"]), sources, reconciled)
-    rows = with_patient_history(enrich(current, sources, *FUNNEL_COLUMNS))
+    rows = enrich(with_funnel_flags(current, sources, reconciled), sources, *FUNNEL_COLUMNS)
+    rows = with_patient_history(rows, patient_histories(with_profile_id(current, sources)))
     return rows.selectExpr(*ENRICHED_COLUMNS, *HISTORY_COLUMNS, *FUNNEL_COLUMNS)
 
 

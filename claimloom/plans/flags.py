@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import exprs, literal
-from claimloom.functions.text import mentions_success
 from claimloom.operators.bursts import anchored_bursts, crowded_days
+from claimloom.plans.feeds import IS_SUCCESSFUL
 
 BURST_DAYS = 7
 USUAL_CLAIMS_PER_DAY = 2
@@ -31,7 +31,7 @@ _CLAIM = ("consultation_id", "profile_id", "dt")
 
 def screening_events(claims: DataFrame) -> DataFrame:
     """The successful claims of known patients, dated ``dt`` by their billing day."""
-    return claims.where(f"profile_id <> '' AND {mentions_success()}").selectExpr(
+    return claims.where(f"profile_id <> '' AND {IS_SUCCESSFUL}").selectExpr(
         "consultation_id",
         "profile_id",
         "invoice_date AS dt",
@@ -65,8 +65,8 @@ def flag_claims(events: DataFrame) -> DataFrame:
     bursts = _bursts(events, REPEAT_PRESCRIPTION, REPEAT_DIAGNOSIS)
     crowded = same_day_claims(events).selectExpr(*_CLAIM, f"'{SAME_DAY}' AS flag")
     flags = (f"max(IF(flag = '{name}', 1, NULL)) AS {name}" for name in FLAG_COLUMNS)
-    merged = bursts.drop("series").unionByName(crowded).groupBy(*_CLAIM).agg(*exprs(*flags))
-    return merged.selectExpr("consultation_id", "dt AS date", "profile_id", *FLAG_COLUMNS)
+    claims = bursts.drop("series").unionByName(crowded).groupBy("consultation_id")
+    return claims.agg(*exprs("max(dt) AS date", "max(profile_id) AS profile_id", *flags))
 
 
 def flag_report(flagged: DataFrame) -> DataFrame:

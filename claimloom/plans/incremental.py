@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.sql import column_list, literal
 from claimloom.operators.joins import having_match, lacking_match, lookup
 from claimloom.operators.reconcile import rebase_ids
-from claimloom.plans.claims import FEED_IDS, legacy_id_map, pair_feeds
+from claimloom.operators.skipping import IdRanges
 from claimloom.plans.consultations import (
     HISTORY_COLUMNS,
     consultation_overview,
+    patient_histories,
     with_patient_history,
 )
+from claimloom.plans.feeds import legacy_id_map, pair_feeds, stack_feeds
 from claimloom.plans.flags import FLAG_COLUMNS, flag_claims, screening_events, with_flags
 from claimloom.plans.master import INSURER_HEADING, MASTER_COLUMNS, as_orders, attach_claims
 from claimloom.plans.warehouse import MASTER, Warehouse
@@ -87,55 +89,51 @@ def affected_rows(
 
     rows = rebuilt.unionByName(others, allowMissingColumns=True)
     flagged = flag_claims(checkpointed(screening_events(rows)))
-    rows = with_patient_history(rows.selectExpr("*", "order_status AS consultation_status"))
-    changed = with_flags(rows, flagged).where(f"NOT previous <=> {per_patient}")
-    return changed.selectExpr(*MASTER_COLUMNS)
+    histories = patient_histories(rows.withColumnRenamed("order_status", "consultation_status"))
+    updated = with_flags(with_patient_history(rows, histories), flagged)
+    return updated.where(f"NOT previous <=> {per_patient}").selectExpr(*MASTER_COLUMNS)
 
 
 def _touched_ids(
     sources: Tables, increment: Tables, id_map: DataFrame, legacy_cutoff: date
 ) -> DataFrame:
     """The consultations that get a version, or gain or lose a feed row."""
-    ids = increment["consultation"].selectExpr("id AS consultation_id")
+    arrived = rebase_ids(stack_feeds(increment), id_map, "consultation_id")
+    # A legacy id that is mapped only now takes its old rows away from the id that they state.
     new_mappings = legacy_id_map(increment["consultation"], legacy_cutoff)
-    for name, (own, legacy) in FEED_IDS.items():
-        arrived = rebase_ids(increment[name], id_map, own, legacy, "consultation_id")
-        # A legacy id that is mapped only now takes its old rows away from the id that they state.
-        stated = sources[name].selectExpr(f"{own} AS consultation_id", f"{legacy} AS legacy_id")
-        moved = having_match(stated, new_mappings, ["legacy_id"])
-        ids = ids.union(arrived.selectExpr("consultation_id")).union(moved.drop("legacy_id"))
-    return ids.dropna().distinct()
+    moved = having_match(stack_feeds(sources), new_mappings, ["legacy_id"])
+    return (
+        arrived.selectExpr("consultation_id")
+        .union(moved.selectExpr("own_id"))
+        .union(increment["consultation"].selectExpr("id"))
+        .dropna()
+        .distinct()
+    )
 
 
 def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFrame:
     """The touched consultations with their claims. Their patient history is not complete."""
+    ranges = IdRanges(touched, "consultation_id")
 
-    def only_touched(name: str, key: str) -> DataFrame:
-        return having_match(sources[name], touched.toDF(key), [key])
+    def only_touched(rows: DataFrame, key: str) -> DataFrame:
+        return having_match(rows.where(ranges.contain(key)), touched.toDF(key), [key])
 
     narrowed = {
         **sources,
-        "consultation": only_touched("consultation", "id"),
-        "consult_order_map": only_touched("consult_order_map", "consultation_id"),
-        "prescription": only_touched("prescription", "consult_id"),
+        "consultation": only_touched(sources["consultation"], "id"),
+        "consult_order_map": only_touched(sources["consult_order_map"], "consultation_id"),
+        "prescription": only_touched(sources["prescription"], "consult_id"),
     }
-    feeds = (
-        _touched_feed_rows(sources[name], *ids, touched, id_map) for name, ids in FEED_IDS.items()
-    )
-    reconciled = checkpointed(pair_feeds(*feeds))
+    claims = _naming_any(stack_feeds(sources), touched, spilled(only_touched(id_map, "current_id")))
+    rebased = rebase_ids(claims, id_map, "consultation_id")
+    reconciled = pair_feeds(only_touched(rebased, "consultation_id"))
     overview = consultation_overview(narrowed, reconciled)
     return attach_claims(overview, reconciled, sources["insurer_alias"])
 
 
-def _touched_feed_rows(
-    feed: DataFrame, own: str, legacy: str, touched: DataFrame, id_map: DataFrame
-) -> DataFrame:
-    """Re-base only rows that name a touched consultation by either id, and shuffle no others."""
-    by_own = touched.selectExpr(f"consultation_id AS {own}", "true AS by_own")
-    by_legacy = having_match(id_map, touched.toDF("current_id"), ["current_id"]).selectExpr(
-        f"legacy_id AS {legacy}", "true AS by_legacy"
-    )
-    marked = lookup(lookup(feed, by_own, [own]), by_legacy.distinct(), [legacy])
-    candidates = marked.where("by_own OR by_legacy")
-    rebased = rebase_ids(candidates, id_map, own, legacy, "consultation_id")
-    return having_match(rebased, touched, ["consultation_id"])
+def _naming_any(claims: DataFrame, ids: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The feed rows that state one of the ``ids`` or of the legacy ids in ``mappings``."""
+    by_own = ids.selectExpr("consultation_id AS own_id", "true AS by_own")
+    by_legacy = mappings.selectExpr("legacy_id", "true AS by_legacy").distinct()
+    marked = lookup(lookup(claims, by_own, ["own_id"]), by_legacy, ["legacy_id"])
+    return marked.where("by_own OR by_legacy")

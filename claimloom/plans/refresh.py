@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import literal
-from claimloom.plans.claims import LEGACY_CUTOFF
+from claimloom.plans.feeds import LEGACY_CUTOFF
 from claimloom.plans.warehouse import (
     CLAIMS,
     CODES,
@@ -81,7 +81,9 @@ def refresh(
         names = names[: names.index(stop_after) + 1]
     sources, store = SourceFolder(spark, source_dir), Store(spark, store_dir)
     sources.check()
-    Warehouse(sources, store, legacy_cutoff).rebuild(names, run_id)
+    warehouse = Warehouse(sources, store, legacy_cutoff)
+    for name in names:
+        warehouse.rebuild(name, run_id)
     return reduce(DataFrame.union, (_row_counts(name, store[name].read()) for name in names))
 
 
@@ -95,7 +97,7 @@ def refresh_with_restart(
 
 
 def _rebuilt(warehouse: Warehouse, name: str) -> DataFrame:
-    warehouse.rebuild([name])
+    warehouse.rebuild(name)
     return warehouse.table(name)
 
 

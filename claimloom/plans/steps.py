@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.plans.claims import both_feeds, legacy_id_map, with_latest_claim, with_valuation
+from claimloom.plans.claims import with_latest_claim, with_valuation
 from claimloom.plans.consultations import (
     FUNNEL_COLUMNS,
     creation_times,
@@ -12,8 +12,10 @@ from claimloom.plans.consultations import (
     patient_histories,
     with_funnel_flags,
     with_insurance_payload,
+    with_profile_id,
     with_profile_payload,
 )
+from claimloom.plans.feeds import rebase_feeds
 from claimloom.plans.flags import (
     diagnosis_bursts,
     flag_claims,
@@ -57,21 +59,20 @@ def consultation_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's first completed consultation, their number, and the bucket for that."""
-    return patient_histories(consultation_enriched(spark, source_dir))
+    sources = SourceFolder(spark, source_dir)
+    return patient_histories(with_profile_id(current_versions(sources["consultation"]), sources))
 
 
 def rebased_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row of both feeds under its current consultation id, beside the ids that it states."""
-    sources = SourceFolder(spark, source_dir)
-    id_map = legacy_id_map(sources["consultation"])
-    return both_feeds(sources["discharge"], sources["invoice_line"], id_map)
+    return rebase_feeds(SourceFolder(spark, source_dir))
 
 
 def funnel_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each consultation led to a prescription, an order and a successful claim."""
     sources = SourceFolder(spark, source_dir)
     consultations = creation_times(sources["consultation"])
-    flagged = with_funnel_flags(consultations, sources, rebased_claims(spark, source_dir))
+    flagged = with_funnel_flags(consultations, sources, rebase_feeds(sources))
     return flagged.selectExpr("consultation_id", *FUNNEL_COLUMNS)
 
 

@@ -1,15 +1,14 @@
 """The six derived tables, read from a store where they exist and computed where they do not."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import mentions_success
-from claimloom.plans.claims import LEGACY_CUTOFF, latest_claims, reconcile_feeds
+from claimloom.plans.claims import latest_claims
 from claimloom.plans.consultations import consultation_overview
 from claimloom.plans.diagnoses import clean_codes, distinct_diagnoses
+from claimloom.plans.feeds import IS_SUCCESSFUL, LEGACY_CUTOFF, pair_feeds, rebase_feeds
 from claimloom.plans.flags import (
     FLAG_COLUMNS,
     SCREENED_COLUMNS,
@@ -76,25 +75,16 @@ class Warehouse:
             self._derived[name] = self._derive(name)
         return self._derived[name]
 
-    def sharing(self, name: str) -> "Warehouse":
-        """Compute an unstored table once, for a job that reads it several times."""
-        if not self.store[name].exists():
-            self._derived[name] = checkpointed(self.table(name))
-        return self
+    def rebuild(self, name: str, run_id: str | None = None) -> None:
+        """Replace a stored table, after storing those that it reads if they are missing.
 
-    def rebuild(self, names: Iterable[str], run_id: str | None = None) -> None:
-        """Replace the stored tables ``names``, after storing any of their inputs that is missing.
-
-        Tables that the run ``run_id`` has already replaced are skipped.
+        Nothing happens if the run ``run_id`` has already replaced it.
         """
-        for name in names:
-            if self.store[name].written_by(run_id):
-                continue
-            self.rebuild((each for each in INPUTS[name] if not self.store[each].exists()), run_id)
-            rows = self._derive(name)
-            if name == MASTER:
-                rows = rows.withColumnRenamed("insurer", INSURER_HEADING)
-            self.store[name].replace(rows, run_id)
+        for needed in INPUTS[name]:
+            if not self.store[needed].exists():
+                self._replace(needed, run_id)
+        if not self.store[name].written_by(run_id):
+            self._replace(name, run_id)
 
     def latest_claims(self) -> DataFrame:
         """The latest reconciled row of every consultation id that the feeds mention."""
@@ -119,7 +109,7 @@ class Warehouse:
 
     def screened_claims(self, *columns: str) -> DataFrame:
         """The same for successful claims only. No other consultation is ever flagged."""
-        return self._with_flags(columns, mentions_success())
+        return self._with_flags(columns, IS_SUCCESSFUL)
 
     def _with_flags(self, columns: tuple[str, ...], where: str) -> DataFrame:
         wanted = ("consultation_id", *columns, *FLAG_COLUMNS)
@@ -129,9 +119,15 @@ class Warehouse:
         claims = checkpointed(self.table(CLAIMS).where(where).selectExpr(*needed))
         return with_flags(claims, flag_claims(screening_events(claims))).selectExpr(*wanted)
 
+    def _replace(self, name: str, run_id: str | None) -> None:
+        rows = self._derive(name)
+        if name == MASTER:
+            rows = rows.withColumnRenamed("insurer", INSURER_HEADING)
+        self.store[name].replace(rows, run_id)
+
     def _derive(self, name: str) -> DataFrame:
         if name == RECONCILED:
-            return reconcile_feeds(self.sources, self.legacy_cutoff)
+            return pair_feeds(rebase_feeds(self.sources, self.legacy_cutoff))
         if name == OVERVIEW:
             return consultation_overview(self.sources, self.table(RECONCILED))
         if name == CLAIMS:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import exprs
 from claimloom.functions.text import sorted_list
-from claimloom.plans.claims import both_feeds, legacy_id_map
 from claimloom.plans.diagnoses import clean_codes, split_tokens
+from claimloom.plans.feeds import IS_INVOICE_LINE, rebase_feeds
 from claimloom.sources.catalog import SourceFolder
 
 # A well-formed diagnosis code, such as Q11 or Q11.2.
@@ -16,9 +16,8 @@ _GLUED_CODES = rf"^{_CODE}(?:[./;-]?{_CODE})+\z"
 def diagnosis_feed_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consultations billed under other diagnoses than the insurer was told at discharge."""
     sources = SourceFolder(spark, source_dir)
-    id_map = legacy_id_map(sources["consultation"])
-    lists = both_feeds(sources["discharge"], sources["invoice_line"], id_map).selectExpr(
-        "consultation_id", "icdx", "feed = 'invoice_line' AS billed"
+    lists = rebase_feeds(sources).selectExpr(
+        "consultation_id", "icdx", f"{IS_INVOICE_LINE} AS billed"
     )
     codes = (
         clean_codes(lists, sources["code_repair"])

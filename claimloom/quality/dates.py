@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import local_day
 from claimloom.operators.joins import split_join
-from claimloom.plans.claims import both_feeds, legacy_id_map
 from claimloom.plans.consultations import creation_times
+from claimloom.plans.feeds import rebase_feeds
 from claimloom.sources.catalog import SourceFolder
 
 
@@ -15,12 +15,11 @@ def mistyped_claim_dates(
     """The feed dates that lie before their consultation, with the likely ``slip`` and a repair.
 
     An empty spreadsheet cell turns into 1970-01-01, which tells nothing. A date that falls within
-    ``longest_delay_days`` after the visit once whole years are added has the wrong year, and gets
-    that as its ``proposed_date``.
+    ``longest_delay_days`` after the visit once up to 99 whole years are added has the wrong year,
+    and gets that as its ``proposed_date``.
     """
     sources = SourceFolder(spark, source_dir)
-    id_map = legacy_id_map(sources["consultation"])
-    stated = both_feeds(sources["discharge"], sources["invoice_line"], id_map).selectExpr(
+    stated = rebase_feeds(sources).selectExpr(
         "feed", "consultation_id", "coalesce(consultation_date, invoice_date) AS stated_date"
     )
     visits = creation_times(sources["consultation"]).selectExpr(
@@ -29,6 +28,7 @@ def mistyped_claim_dates(
     same_year = "add_months(stated_date, 12 * (year(visit_day) - year(stated_date)))"
     moved = f"IF({same_year} >= visit_day, {same_year}, add_months({same_year}, 12))"
     slip = f"""CASE WHEN unix_date(stated_date) = 0 THEN 'empty_cell'
+                    WHEN year({moved}) - year(stated_date) >= 100 THEN 'other'
                     WHEN datediff({moved}, visit_day) <= {longest_delay_days} THEN 'wrong_year'
                     ELSE 'other' END"""
     return (

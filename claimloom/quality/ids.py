@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import exprs, literal
 from claimloom.operators.joins import lacking_match, lookup
-from claimloom.plans.claims import LEGACY_CUTOFF
+from claimloom.plans.feeds import LEGACY_CUTOFF
 from claimloom.sources.catalog import SourceFolder, Tables
 from claimloom.sources.store import Store
 

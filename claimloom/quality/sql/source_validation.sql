@@ -1,4 +1,4 @@
--- Repeated, null and dangling rows behind every link between the source tables.
+-- Repeated, null and dangling rows behind every link from a source table that has rows.
 WITH pointers AS (
     SELECT 'consultation' AS source_table, row_number() OVER (PARTITION BY t) > 1 AS is_repeat,
         unnest(['department_id', 'patient_profile_id']) AS source_column,

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.dates import local_day, week_start
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
-from claimloom.functions.text import mentions_success
 from claimloom.operators.dedupe import top_per_key
 from claimloom.operators.itemsets import association_rules
 from claimloom.operators.joins import split_join
 from claimloom.plans.consultations import completed_visits, creation_times
-from claimloom.plans.warehouse import CLAIMS, RECONCILED, Warehouse
+from claimloom.plans.feeds import IS_SUCCESSFUL
+from claimloom.plans.warehouse import CLAIMS, Warehouse
 from claimloom.sources.scratch import checkpointed
 
 
@@ -20,8 +20,8 @@ def top_diagnoses_by_insurer(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, places: int = 10
 ) -> DataFrame:
     """Each insurer's commonest diagnoses per year. A claim counts in full under each code."""
-    warehouse = Warehouse.open(spark, source_dir, store_dir).sharing(RECONCILED)
-    claims = warehouse.table(CLAIMS).where(f"insurer IS NOT NULL AND {mentions_success()}")
+    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    claims = warehouse.table(CLAIMS).where(f"insurer IS NOT NULL AND {IS_SUCCESSFUL}")
     figures = (
         "count(*) AS consultations",
         "count(DISTINCT profile_id) AS patients",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.dates import month_start
 from claimloom.functions.money import fee_sum, total
 from claimloom.functions.sql import exprs, literal
-from claimloom.functions.text import mentions_success, upper_trimmed
-from claimloom.plans.claims import INVOICE_STATUS, IS_REJECTED
+from claimloom.functions.text import upper_trimmed
+from claimloom.plans.feeds import INVOICE_STATUS, IS_REJECTED, IS_SUCCESSFUL
 from claimloom.plans.warehouse import CLAIMS, Warehouse
 from claimloom.sources.store import Store
 
@@ -47,7 +47,7 @@ def insurer_scorecard(
     claims = Warehouse.open(spark, source_dir, store_dir).table(CLAIMS).where("insurer <> ''")
     figures = (
         "count(status_discharge) AS decided",
-        f"count_if({mentions_success()}) AS successful",
+        f"count_if({IS_SUCCESSFUL}) AS successful",
         f"{total(fee_sum('rx_total_ops', 'consult_total_ops'))} AS asked_amount",
         f"{total(fee_sum('rx_approved_price', 'consult_approved_price'))} AS approved_amount",
         f"count_if({INVOICE_STATUS} = 'PAID') AS paid",

@@ -59,9 +59,10 @@ def approx_heavy_cards(
         .groupBy("merge_group")
         .agg(*exprs(f"{sketch} AS sketch", "count(*) AS rows"))
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows"
+    # Ungrouped, a task without sketches would send an empty one, which Spark fails to serialise.
+    merged = sketches.groupBy(*exprs("true AS everything")).agg(
+        *exprs(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
     )
     estimates = f"inline(approx_top_k_estimate(sketch, {tracked})) AS (member_code, estimated_rows)"
     heavy = f"estimated_rows >= {min_share - max_error}D * total_rows"
-    return merged.where("total_rows > 0").selectExpr(estimates, "total_rows").where(heavy)
+    return merged.selectExpr(estimates, "total_rows").where(heavy)

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,13 +63,14 @@ def _through_parquet(rows: DataFrame, folder: str, reader: SparkSession) -> Data
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder."""
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder is None:
-        chosen = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
-        context.setCheckpointDir(chosen)
-        folder = context.getCheckpointDir()
-    return folder
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use and (not named or urlparse(named).path in in_use):
+        return in_use
+    chosen = named or _local_folder(spark)
+    context.setCheckpointDir(chosen)
+    return context.getCheckpointDir()
 
 
 def _local_folder(spark: SparkSession) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from claimloom.functions.sql import quoted
 from claimloom.operators.joins import having_match, lookup
+from claimloom.operators.skipping import IdRanges
 from claimloom.session import tuned
 from claimloom.sources.files import Folder
 from claimloom.sources.scratch import scratch_folder
@@ -125,10 +126,10 @@ class Table:
         self._require("columns", _types(StructType.fromJson(manifest.schema)), _types(schema))
 
         manifest = manifest._replace(keys=keys, label=label)
-        parts = [*manifest.parts, self._write(rows)]
+        parts = [*manifest.parts, self._write(rows, keys)]
         while len(parts) >= FOLD_AT and parts[-FOLD_AT].writes == parts[-1].writes:
             folded = self._newest_rows(manifest, parts[-FOLD_AT:])
-            parts[-FOLD_AT:] = [self._write(folded, FOLD_AT * parts[-1].writes)]
+            parts[-FOLD_AT:] = [self._write(folded, keys, FOLD_AT * parts[-1].writes)]
         self._commit(version, manifest._replace(parts=parts))
 
     def _newest_rows(
@@ -145,14 +146,17 @@ class Table:
         else:
             rows = self._spark.read.schema(schema).parquet(*paths)
         if matching is not None:
-            rows = having_match(rows, matching, matching.columns, nulls_match=True)
+            rows = _only_matching(rows, matching)
         if manifest.keys and len(parts) > 1:
             rows = rows.selectExpr("*", f"struct({', '.join(manifest.keys)}) AS _key")
             newest = rows.where("_part > 0").groupBy("_key").agg(F.expr("max(_part) AS _newest"))
             rows = lookup(rows, newest, ["_key"]).where("_part = coalesce(_newest, 0)")
         return rows.drop("_part", "_key", "_newest")
 
-    def _write(self, rows: DataFrame, writes: int = 1) -> _Part:
+    def _write(self, rows: DataFrame, keys: Sequence[str] = (), writes: int = 1) -> _Part:
+        if keys:
+            # Sorted files let a reader of a few keys skip most pages.
+            rows = rows.sortWithinPartitions(F.expr(keys[0]))
         part = _Part(f"data-{uuid4().hex}", writes)
         with tuned(rows.sparkSession):
             rows.write.parquet(self._path(part))
@@ -201,6 +205,13 @@ class Store:
         return table.read()
 
 
+def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    for name, kind in keys.dtypes:
+        if kind == "bigint":
+            rows = rows.where(IdRanges(keys, name).contain(name))
+    return having_match(rows, keys, keys.columns, nulls_match=True)
+
+
 def _manifest_name(version: int) -> str:
     return f"_version-{version:08d}.json"
 

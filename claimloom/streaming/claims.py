@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import column_list
 from claimloom.operators.joins import having_match
-from claimloom.plans.claims import (
-    CLAIM_COLUMNS,
-    both_feeds,
+from claimloom.operators.reconcile import rebase_ids
+from claimloom.plans.claims import with_latest_claim, with_valuation
+from claimloom.plans.consultations import current_versions, with_insurance_payload, with_profile_id
+from claimloom.plans.feeds import (
+    FEED_IDS,
+    RECONCILED_COLUMNS,
     legacy_id_map,
     pair_feeds,
-    with_latest_claim,
-    with_valuation,
+    stack_feeds,
 )
-from claimloom.plans.consultations import current_versions, enrich
 from claimloom.plans.flags import flag_claims, screening_events
 from claimloom.sources.scratch import briefly_spilled, checkpointed, spilled
 from claimloom.sources.store import Table
-from claimloom.streaming.runner import Streams
+from claimloom.streaming.runner import BatchHandler, Streams
 
 
 def reconcile_claims(streams: Streams) -> DataFrame:
@@ -29,13 +30,13 @@ def reconcile_claims(streams: Streams) -> DataFrame:
     name = "reconciled_claims"
     log, reconciled = streams.store[f"{name}_log"], streams.store[name]
     # Rows without an id never get a partner, so each is keyed by its own values and left alone.
-    own_values = f"IF(consultation_id IS NULL, struct({column_list(CLAIM_COLUMNS)}), NULL)"
+    own_values = f"IF(consultation_id IS NULL, struct({column_list(RECONCILED_COLUMNS)}), NULL)"
 
     def reconcile(batch: DataFrame, label: str) -> None:
         rows = _rows_so_far(log, batch, label).unionByName(batch.where("consultation_id IS NULL"))
-        reconciled.upsert(_paired(rows), ["consultation_id", own_values], label)
+        reconciled.upsert(pair_feeds(rows), ["consultation_id", own_values], label)
 
-    streams.process(name, _arriving_claims(streams), reconcile)
+    _process_both_feeds(streams, name, reconcile)
     return reconciled.read()
 
 
@@ -46,10 +47,11 @@ def keep_flags_current(streams: Streams) -> DataFrame:
     on any claim of that patient. Each batch therefore screens its patients afresh.
     """
     name = "current_flags"
-    store, static = streams.store, streams.static
+    store = streams.store
     log, events, flags = store[f"{name}_log"], store[f"{name}_events"], store[name]
+    current = with_insurance_payload(current_versions(streams.static["consultation"]))
     consultations = spilled(
-        enrich(current_versions(static["consultation"]), static)
+        with_profile_id(current, streams.static)
         .selectExpr("consultation_id", "profile_id", "created_at", "updated_at", "member_code")
         .where("profile_id IS NOT NULL")
     )
@@ -57,7 +59,7 @@ def keep_flags_current(streams: Streams) -> DataFrame:
 
     def screen(batch: DataFrame, label: str) -> None:
         with briefly_spilled(having_match(consultations, batch, ["consultation_id"])) as touched:
-            reconciled = _paired(_rows_so_far(log, batch, label))
+            reconciled = pair_feeds(_rows_so_far(log, batch, label))
             claims = with_valuation(with_latest_claim(touched, reconciled))
             cleared = touched.selectExpr(*claim_keys)
             events.upsert(screening_events(claims), claim_keys, label, clear=cleared)
@@ -66,21 +68,22 @@ def keep_flags_current(streams: Streams) -> DataFrame:
             flagged = flag_claims(checkpointed(events.read(matching=patients)))
             flags.upsert(flagged, ["profile_id"], label, clear=patients)
 
-    streams.process(name, _arriving_claims(streams), screen)
+    _process_both_feeds(streams, name, screen)
     return flags.read()
 
 
-def _arriving_claims(streams: Streams) -> DataFrame:
+def _process_both_feeds(streams: Streams, name: str, handle: BatchHandler) -> None:
     id_map = spilled(legacy_id_map(streams.static["consultation"]))
-    return both_feeds(streams.arriving("discharge"), streams.arriving("invoice_line"), id_map)
+
+    def rebase(batch: DataFrame) -> DataFrame:
+        return rebase_ids(batch, having_match(id_map, batch, ["legacy_id"]), "consultation_id")
+
+    arriving = stack_feeds({feed: streams.arriving(feed) for feed in FEED_IDS})
+    streams.process(name, arriving, handle, prepare=rebase)
 
 
 def _rows_so_far(log: Table, batch: DataFrame, label: str) -> DataFrame:
     """Log the batch, and return all logged rows of the consultations in it."""
     identified = batch.where("consultation_id IS NOT NULL")
-    log.append(identified, label)
+    log.append(identified.sortWithinPartitions("consultation_id"), label)
     return log.read(matching=identified.selectExpr("consultation_id"))
-
-
-def _paired(rows: DataFrame) -> DataFrame:
-    return pair_feeds(rows.where("feed = 'discharge'"), rows.where("feed = 'invoice_line'"))

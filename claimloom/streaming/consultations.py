@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.dates import local_day
 from claimloom.functions.sql import exprs
+from claimloom.operators.joins import having_match, lacking_match, lookup
 from claimloom.plans.consultations import COMPLETED, current_versions, flatten_members, with_card
 from claimloom.plans.flags import BURST_DAYS, USUAL_CLAIMS_PER_DAY
-from claimloom.sources.scratch import spilled
-from claimloom.streaming.runner import Streams
+from claimloom.sources.scratch import checkpointed, spilled
+from claimloom.streaming.runner import Streams, add_to_counts
+
+_LOCAL_DAY = f"{local_day('created_at')} AS local_day"
 
 
 def keep_current_consultations(streams: Streams) -> DataFrame:
@@ -30,19 +33,27 @@ def count_payer_volume(streams: Streams) -> DataFrame:
 
     A card under several payers counts for each, and one without a known payer counts under null.
     """
+    name = "payer_volume"
+    volume, counted = streams.store[name], streams.store[f"{name}_counted"]
     members = flatten_members(streams.static).selectExpr("member_code", "payor_name")
     payers = spilled(members.dropna().distinct())
-    keys = ["local_day", "payor_name"]
-    volume = (
-        with_card(streams.arriving("consultation"))
-        .where("member_code IS NOT NULL")
-        .join(payers, "member_code", "left")
-        .selectExpr(f"{local_day('created_at')} AS local_day", "payor_name", "id")
-        .dropDuplicates()
-        .groupBy(*keys)
-        .agg(*exprs("count(*) AS consultations"))
-    )
-    return streams.keep_current("payer_volume", volume, keys)
+
+    def with_payer(versions: DataFrame) -> DataFrame:
+        insured = with_card(versions).where("member_code IS NOT NULL")
+        cards = checkpointed(insured.selectExpr("id", _LOCAL_DAY, "member_code"))
+        needed = having_match(payers, cards, ["member_code"])
+        return lookup(cards, needed, ["member_code"]).drop("member_code").distinct()
+
+    def count(batch: DataFrame, label: str) -> None:
+        if counted.exists():
+            earlier = counted.read(matching=batch.selectExpr("id"))
+            batch = checkpointed(lacking_match(batch, earlier, batch.columns, nulls_match=True))
+        # In this order, a batch that is replayed after the first write finds the same new rows.
+        add_to_counts(volume, batch.drop("id"), "consultations", label)
+        counted.append(batch.sortWithinPartitions("id"), label)
+
+    streams.process(name, streams.arriving("consultation"), count, prepare=with_payer)
+    return volume.read()
 
 
 def alert_on_same_day(streams: Streams) -> DataFrame:
@@ -89,4 +100,4 @@ def alert_on_bursts(streams: Streams, min_consultations: int = 3) -> DataFrame:
 def _completed_versions(streams: Streams) -> DataFrame:
     versions = streams.arriving("consultation")
     completed = versions.where(f"patient_profile_id IS NOT NULL AND {COMPLETED}")
-    return completed.selectExpr("*", f"{local_day('created_at')} AS local_day")
+    return completed.selectExpr("*", _LOCAL_DAY)

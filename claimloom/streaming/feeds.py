@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
-from claimloom.plans.claims import BILLED_AMOUNT, IS_REJECTED
 from claimloom.plans.diagnoses import clean_codes
+from claimloom.plans.feeds import BILLED_AMOUNT, IS_REJECTED
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.scratch import checkpointed
 from claimloom.sources.sheets import cell_schema, csv_options, typed_cells
-from claimloom.streaming.runner import Streams, without_repeats
+from claimloom.streaming.runner import Streams, add_to_counts, without_repeats
 
 LOADED_LINES = "loaded_invoice_lines"
 QUARANTINED_LINES = "quarantined_invoice_lines"
@@ -38,7 +38,8 @@ def load_invoice_sheets(streams: Streams) -> DataFrame:
 
 def total_invoices(streams: Streams) -> DataFrame:
     """Keep ``invoice_totals``: lines and money per invoice. A line delivered twice counts once."""
-    totals = without_repeats(streams.arriving("invoice_line")).groupBy("invoice").agg(
+    lines = without_repeats(streams.arriving("invoice_line"))
+    totals = lines.groupBy("invoice").agg(
         *exprs(
             "count(*) AS invoice_lines",
             f"{total('approve_konsul')} AS consult_amount",
@@ -69,12 +70,7 @@ def count_cleaned_codes(streams: Streams) -> DataFrame:
         ids = ("row_digest", "consultation_id", "old_consultation_id")
         store["discharge_codes"].append(coded.selectExpr(*ids, *keys), label)
         store["uncoded_discharges"].append(rows.where("icdx IS NULL").drop("icdx"), label)
-
-        added = rows.selectExpr(*keys, "1L AS discharges")
-        if counts.exists():
-            added = added.union(counts.read(matching=rows.selectExpr(*keys)))
-        totals = added.groupBy(*keys).agg(*exprs("sum(discharges) AS discharges"))
-        counts.upsert(totals, keys, label)
+        add_to_counts(counts, rows.selectExpr(*keys), "discharges", label)
 
     streams.process(name, without_repeats(streams.arriving("discharge")), clean)
     return counts.read()

@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from claimloom.session import STATE_SETTINGS, tuned
 from claimloom.sources.catalog import Tables
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.scratch import briefly_spilled
-from claimloom.sources.store import Store
+from claimloom.sources.store import Store, Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -58,15 +59,23 @@ class Streams:
         self._run(name, totals, "update", upsert)
         return table.read()
 
-    def process(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
-        """Call ``handle`` with each batch of ``rows`` and the label for its writes.
+    def process(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: BatchHandler,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> None:
+        """Call ``handle`` with each prepared batch of ``rows`` and the label for its writes.
 
         The batch comes as a table of known size. A small one is therefore broadcast to the stored
-        history that it is joined with, and the history is not shuffled.
+        history that it is joined with, and the history is not shuffled. Lookups belong in
+        ``prepare``, which can narrow a static table to the batch's keys first; a stream-static join
+        would shuffle all of it for every batch.
         """
 
         def handle_spilled(batch: DataFrame, label: str) -> None:
-            with briefly_spilled(batch, self.store.spark) as kept:
+            with briefly_spilled(prepare(batch), self.store.spark) as kept:
                 handle(kept, label)
 
         self._run(name, rows, "append", handle_spilled)
@@ -88,6 +97,15 @@ class Streams:
             handle(self.store.spark.createDataFrame([], rows.schema), "no-files-yet")
 
 
+def add_to_counts(table: Table, rows: DataFrame, count: str, label: str) -> None:
+    """Raise the stored ``count`` of each combination of the columns of ``rows`` by its rows."""
+    keys = rows.columns
+    added = rows.selectExpr(*keys, f"1L AS {count}")
+    if table.exists():
+        added = added.unionByName(table.read(matching=rows))
+    table.upsert(added.groupBy(*keys).agg(F.expr(f"sum({count}) AS {count}")), keys, label)
+
+
 def without_repeats(rows: DataFrame) -> DataFrame:
     """Drop rows equal to an earlier one, however much earlier.
 

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from claimloom.operators.asof import as_of_day
 from claimloom.operators.diff import changed_rows
 from claimloom.operators.joins import having_match, lacking_match, lookup
-from claimloom.operators.reconcile import outer_pairs, rebase_ids
+from claimloom.operators.reconcile import rebase_ids, reconcile
+from claimloom.operators.skipping import IdRanges
 from tests.builders import day, frame, ordered, rows_of
 
 
@@ -51,32 +52,41 @@ def test_keys_of_different_types_are_refused(spark):
 
 
 def test_legacy_id_wins_and_can_multiply_a_row(spark):
-    rows = frame(spark, "own bigint, old bigint", [(1, 10), (2, 20), (3, 99), (None, None)])
-    id_map = frame(spark, "legacy_id bigint, current_id bigint", [(10, 7), (20, 8), (20, 9)])
-    rebased = rebase_ids(rows, id_map, "own", "old", "id")
+    rows = frame(spark, "own_id int, legacy_id int", [(1, 10), (2, 20), (3, 99), (None, None)])
+    id_map = frame(spark, "legacy_id int, current_id int", [(10, 7), (20, 8), (20, 9)])
+    rebased = rebase_ids(rows, id_map, "id")
     assert rows_of(rebased, "own_id", "id") == [(None, None), (1, 7), (2, 8), (2, 9), (3, 3)]
 
 
 @pytest.mark.parametrize("crowded_above", [0, 3, 1000])
-def test_outer_pairs_are_the_same_by_either_route(spark, crowded_above):
-    left = [(1, "a"), (1, "b"), (2, "c"), (None, "d")] + [(4, "e"), (5, "f"), (None, None)] * 9
-    right = [(1, "x"), (3, "y"), (None, "z")] + [(4, "v"), (4, "w"), (6, "u"), (None, None)] * 9
-    pairs = outer_pairs(
-        frame(spark, "id bigint, one string", left),
-        frame(spark, "id bigint, other string", right),
-        "id",
-        crowded_above,
-    )
-    paired = [(1, "a", "x"), (1, "b", "x"), (4, "e", "v"), (4, "e", "w")]
-    alone = [(2, "c", None), (3, None, "y"), (5, "f", None), (6, None, "u")]
-    without_id = [(None, "d", None), (None, None, "z"), (None, None, None)]
-    assert rows_of(pairs.distinct()) == ordered(paired + alone + without_id)
+def test_reconciled_rows_are_the_same_by_either_route(spark, crowded_above):
+    copied = [(4, "e"), (5, "f"), (None, None)] * 9
+    preferred = [(key, text, None, True) for key, text in [(1, "a"), (1, None), (2, "c"), *copied]]
+    copied = [(4, "v"), (4, "w"), (6, "u"), (None, "z")] * 9
+    others = [(key, text, text, False) for key, text in [(1, "x"), (3, "y"), *copied]]
+    rows = frame(spark, "id int, shared string, own string, first boolean", preferred + others)
+
+    paired = [(1, "a", "x"), (1, "x", "x"), (4, "e", "v"), (4, "e", "w")]
+    alone = [(2, "c", None), (3, "y", "y"), (5, "f", None), (6, "u", "u")]
+    without_id = [(None, "z", "z"), (None, None, None)]
+    merged = reconcile(rows, "id", "first", crowded_above)
+    assert rows_of(merged) == ordered(paired + alone + without_id)
 
 
 def test_copies_on_both_sides_do_not_multiply(spark):
-    copies = spark.range(50_000).selectExpr("7L AS key")
-    pairs = outer_pairs(copies.selectExpr("*", "1 AS a"), copies.selectExpr("*", "2 AS b"), "key")
-    assert rows_of(pairs) == [(7, 1, 2)]
+    copies = spark.range(1_000_000).selectExpr("7 AS key", "id % 2 AS value", "id % 2 = 1 AS first")
+    assert rows_of(reconcile(copies, "key", "first")) == [(7, 1)]
+
+
+def test_id_ranges_cover_all_ids_and_leave_out_the_widest_gaps(spark, tmp_path, capsys):
+    wanted = [-(2**63), 5, 7, 1000, 1100, 2**63 - 1, None]
+    ranges = IdRanges(frame(spark, "id bigint", zip(wanted)), "id", at_most=4)
+    frame(spark, "n bigint", zip([*wanted, 0, 6, 500, 9999])).write.parquet(str(tmp_path / "ids"))
+    kept = spark.read.parquet(str(tmp_path / "ids")).where(ranges.contain("n"))
+    assert rows_of(kept) == ordered(zip([*wanted, 6]))
+    kept.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
+    assert IdRanges(frame(spark, "id bigint", []), "id").contain("n") == "false"
 
 
 def test_as_of_day_takes_the_latest_state_up_to_that_day(spark):

@@ -2,7 +2,8 @@ from datetime import UTC, date, datetime
 
 from claimloom.functions.dates import calendar_months, local_day, local_hour, week_start
 from claimloom.functions.sql import literal
-from claimloom.functions.text import comparable_name, mentions_success, sorted_list, trimmed
+from claimloom.functions.text import comparable_name, sorted_list, trimmed
+from claimloom.plans.feeds import IS_SUCCESSFUL
 from tests.builders import at, day, frame, rows_of
 
 
@@ -23,7 +24,8 @@ def test_names_are_compared_without_case_and_padding(spark):
 
 def test_any_mention_of_success_counts(spark):
     statuses = ["Discharge SUCCESS", "Unsuccessful", "Failed", None]
-    assert evaluate(spark, mentions_success("x"), "string", statuses) == [True, True, False, None]
+    rule = IS_SUCCESSFUL.replace("status_discharge", "x")
+    assert evaluate(spark, rule, "string", statuses) == [True, True, False, None]
 
 
 def test_sorted_list_keeps_repeats_and_is_null_without_texts(spark):

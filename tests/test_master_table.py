@@ -4,13 +4,11 @@ from datetime import date
 
 import pytest
 
-from claimloom.plans.claims import reconcile_feeds
 from claimloom.plans.flags import FLAG_COLUMNS, flag_report
 from claimloom.plans.insurers import with_insurer
 from claimloom.plans.master import MASTER_COLUMNS
-from claimloom.plans.refresh import master_table
+from claimloom.plans.refresh import discharge_and_invoice, master_table
 from claimloom.plans.warehouse import CLAIMS, MASTER, Warehouse
-from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 from tests.builders import at, day, frame, line, ordered, rows_of, success, visit, write_sources
 
@@ -121,7 +119,7 @@ def test_flags_are_one_or_null(master):
 
 def test_legacy_id_counts_only_if_loaded_before_the_cutoff(spark, source_dir, master):
     assert master[4].status_discharge is None
-    later = reconcile_feeds(SourceFolder(spark, source_dir), legacy_cutoff=day(42))
+    later = discharge_and_invoice(spark, source_dir, legacy_cutoff=day(42))
     assert rows_of(later.where("consultation_id = 4"), "status_discharge") == [("Success",)]
 
 

@@ -47,7 +47,7 @@ def test_empty_sources_give_empty_tables(spark, tmp_path):
 def test_merge_equals_a_rebuild_even_across_the_legacy_cutoff(spark, tiny_dir, tmp_path):
     since = date(2023, 6, 1)
     earlier = rows_before(SourceFolder(spark, tiny_dir), since)
-    Warehouse(earlier, Store(spark, tmp_path)).rebuild([MASTER])
+    Warehouse(earlier, Store(spark, tmp_path)).rebuild(MASTER)
     merged = merge_since(spark, tiny_dir, tmp_path, since)
     assert_matches_sql(merged, specification("master_table"), tiny_dir)
 

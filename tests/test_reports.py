@@ -38,7 +38,7 @@ def test_percentiles_are_amounts_near_the_right_rank(spark, large_dir):
             assert amount in groups[payer, year][max(first - 1, 0) : last]
 
 
-def test_heavy_cards_are_found_by_a_sketch_much_smaller_than_the_data(spark, large_dir):
+def test_heavy_cards_are_found_by_a_small_sketch(spark, large_dir, as_on_a_cluster):
     counts = {card: count for (card,), count in exact("rows_per_card", large_dir).items()}
     rows = sum(counts.values())
     found = approx_heavy_cards(spark, large_dir, min_share=0.005, max_error=0.002).collect()
