@@ -12,7 +12,13 @@ from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 from claimloom.streaming.runner import Streams
 
-_CONVERTERS = {date: date.fromisoformat, int: int, float: float, Fraction: Fraction}
+_CONVERTERS = {
+    date: date.fromisoformat,
+    int: int,
+    int | None: int,
+    float: float,
+    Fraction: Fraction,
+}
 _FOLDER_HELP = {
     "source_dir": "folder of the source tables",
     "store_dir": "folder of the derived tables",

@@ -45,9 +45,9 @@ def train(claims: DataFrame) -> PipelineModel:
     """
     rows, count = training_rows(claims.selectExpr("codes", "ln(rx_approved_price) AS label"))
     stages = [
-        HashingTF(inputCol="codes", outputCol="present", numFeatures=2**16),
+        HashingTF(inputCol="codes", outputCol="present", numFeatures=2**15),
         Normalizer(inputCol="present", outputCol="features", p=1.0),
-        LinearRegression(regParam=0.3 / count, standardization=False, maxIter=30, tol=1e-4),
+        LinearRegression(regParam=0.3 / count, standardization=False, maxIter=15),
     ]
     return Pipeline(stages=stages).fit(rows)
 

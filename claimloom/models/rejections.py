@@ -68,7 +68,7 @@ def train(claims: DataFrame) -> PipelineModel:
     rows, count = training_rows(_with_features(claims).selectExpr("rejected", *_FEATURES))
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13)
     regression = LogisticRegression(
-        labelCol="rejected", regParam=1 / count, standardization=False, maxIter=50, tol=1e-4
+        labelCol="rejected", regParam=1 / count, standardization=False, maxIter=20
     )
     return Pipeline(stages=[hasher, regression]).fit(rows)
 

@@ -78,5 +78,5 @@ def train(patients: DataFrame) -> PipelineModel:
     """Fit a logistic regression to rows from ``patients_at``."""
     rows, count = training_rows(patients)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    regression = LogisticRegression(labelCol="returned", regParam=1 / count, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(labelCol="returned", regParam=1 / count, maxIter=15)
     return Pipeline(stages=[assembler, regression]).fit(rows)

@@ -18,7 +18,7 @@ def trailing_distinct(
     day: str,
     span: int,
     count: str,
-    totals: Mapping[str, str],
+    **totals: str,
 ) -> DataFrame:
     """Per key and day with rows: figures for the ``span`` days that end on that day.
 

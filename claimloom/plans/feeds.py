@@ -27,7 +27,7 @@ BILLED_AMOUNT = fee_sum("approve_obat", "approve_konsul")
 INVOICE_STATUS = upper_trimmed("final_status")
 IS_REJECTED = f"({INVOICE_STATUS} <=> 'REJECTED')"
 # The business rule is a plain substring test, so 'Unsuccessful' counts too.
-IS_SUCCESSFUL = "contains(lower(status_discharge), 'success')"
+IS_SUCCESSFUL = "(status_discharge RLIKE '(?i)success')"
 
 # The columns of a reconciled row as the dashboards know them, and where a feed row has each.
 RECONCILED_COLUMNS = {

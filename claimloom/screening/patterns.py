@@ -44,7 +44,8 @@ def doctor_shopping(spark: SparkSession, source_dir: str, min_doctors: int = 3)
         day="local_day",
         span=BURST_DAYS + 1,
         count="doctors",
-        totals={"consultations": "1", "prescriptions": "prescriptions"},
+        consultations="1",
+        prescriptions="prescriptions",
     )
     return weeks.where(f"doctors >= {min_doctors}")
 

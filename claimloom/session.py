@@ -1,11 +1,10 @@
 """The Spark settings that suit these jobs.
 
-Results are the same on any session. These settings only affect speed and housekeeping, and none of
-them overrides a value that the session sets itself.
+Results are the same on any session. These settings only affect speed and housekeeping.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,23 +36,32 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session with these defaults and the given ``settings``, or return the running one."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    _set_where_unset(spark, QUERY_SETTINGS)
+    for setting, value in not_yet_set(spark, QUERY_SETTINGS).items():
+        spark.conf.set(setting, value)
     return spark
 
 
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """Use the ``QUERY_SETTINGS`` within a block, on a session that was started without them."""
+    return applied(spark, not_yet_set(spark, QUERY_SETTINGS))
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> Iterator[None]:
-    """Use ``settings`` as defaults within the block, and then leave the session as it was."""
-    applied = _set_where_unset(spark, settings)
+def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` within the block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

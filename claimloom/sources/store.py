@@ -76,7 +76,8 @@ class Table:
     def read(self, version: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or at an earlier ``version``.
 
-        ``matching`` holds key values; only the rows that have them are read and resolved.
+        ``matching`` holds key values; only the rows that have them are resolved. If its first
+        column is an id, parts of the files that hold only other ids are not even read.
         """
         manifest = self._manifest(version)
         rows = self._newest_rows(manifest, manifest.parts, matching)
@@ -206,9 +207,9 @@ class Store:
 
 
 def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    for name, kind in keys.dtypes:
-        if kind == "bigint":
-            rows = rows.where(IdRanges(keys, name).contain(name))
+    leading, kind = keys.dtypes[0]
+    if kind == "bigint":
+        rows = rows.where(IdRanges(keys, leading).contain(leading))
     return having_match(rows, keys, keys.columns, nulls_match=True)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import local_day
 from claimloom.functions.sql import exprs
 from claimloom.operators.joins import having_match, lacking_match, lookup
+from claimloom.operators.rolling import trailing_distinct
 from claimloom.plans.consultations import COMPLETED, current_versions, flatten_members, with_card
 from claimloom.plans.flags import BURST_DAYS, USUAL_CLAIMS_PER_DAY
 from claimloom.sources.scratch import checkpointed, spilled
@@ -76,25 +77,30 @@ def alert_on_same_day(streams: Streams) -> DataFrame:
 def alert_on_bursts(streams: Streams, min_consultations: int = 3) -> DataFrame:
     """Keep ``burst_alerts``: days that end a patient's three visits to a department in seven days.
 
-    A consultation is counted at once for its own day and the seven after it. Those later counts
-    wait in the state and become alerts when the patient comes on such a day, in whichever order the
-    two arrive.
+    Visits are logged by week. A new one can only change counts in its own week and the next, and
+    these depend on no visit before the previous week, so a batch recounts just those weeks.
     """
+    name = "burst_alerts"
+    log, alerts = streams.store[f"{name}_log"], streams.store[name]
     patient = ["patient_profile_id", "department_id"]
-    keys = [*patient, "local_day"]
+    week = f"floor(unix_date(local_day) / {BURST_DAYS}) AS week"
+    span = BURST_DAYS + 1
+
+    def recount(batch: DataFrame, label: str) -> None:
+        def weeks_from(first: int) -> DataFrame:
+            weeks = f"explode(sequence(week + {first}, week + 1)) AS week"
+            return batch.selectExpr(weeks, *patient)
+
+        log.append(batch.sortWithinPartitions("week"), label)
+        visits = log.read(matching=weeks_from(-1))
+        counts = trailing_distinct(visits, patient, "id", "local_day", span, "consultations")
+        bursts = counts.where(f"consultations >= {min_consultations}").selectExpr("*", week)
+        complete = having_match(bursts, weeks_from(0), ["week", *patient])
+        alerts.upsert(complete.drop("week"), [*patient, "local_day"], label)
+
     versions = _completed_versions(streams).where("department_id IS NOT NULL")
-    counted = (
-        versions.selectExpr("*", f"explode(sequence(0, {BURST_DAYS})) AS days_later")
-        .selectExpr(*patient, "date_add(local_day, days_later) AS local_day", "id")
-        .dropDuplicates()
-    )
-    alerts = (
-        counted.unionByName(versions.selectExpr(*keys, "true AS came"), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*exprs("count(id) AS consultations", "bool_or(came) AS came"))
-        .where(f"came AND consultations >= {min_consultations}")
-    )
-    return streams.keep_current("burst_alerts", alerts.drop("came"), keys)
+    streams.process(name, versions.selectExpr(week, *patient, "local_day", "id"), recount)
+    return alerts.read()
 
 
 def _completed_versions(streams: Streams) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from claimloom.session import STATE_SETTINGS, tuned
+from claimloom.session import STATE_SETTINGS, applied, not_yet_set
 from claimloom.sources.catalog import Tables
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.scratch import briefly_spilled
@@ -29,6 +29,9 @@ class Streams:
     ``static``. A job stops once it has worked off the files that are there, unless it is given an
     ``interval`` (such as '1 minute') at which to look for more. ``files_per_batch`` bounds a batch,
     and with it the work that one hot key can bring to a task.
+
+    Spark fixes the number of state partitions at a job's first start. Choose ``state_partitions``
+    for the size that the state will reach; the default is the session's shuffle partitions.
     """
 
     landing_dir: str
@@ -36,6 +39,7 @@ class Streams:
     store: Store
     files_per_batch: int = 500
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self) -> DataStreamReader:
         """A reader that takes ``files_per_batch`` files at a time."""
@@ -87,7 +91,10 @@ class Streams:
             .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with tuned(self.store.spark, STATE_SETTINGS):
+        settings = not_yet_set(self.store.spark, STATE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with applied(self.store.spark, settings):
             query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -1,12 +1,13 @@
 """The session and the data sets that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from claimloom.plans.refresh import refresh
-from claimloom.session import build_session
+from claimloom.session import applied, build_session
 from tests.builders import write_roughened
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -35,19 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(applied(spark, settings))
 
 
 @pytest.fixture

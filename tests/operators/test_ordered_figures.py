@@ -79,7 +79,7 @@ def test_trailing_distinct(spark):
     for key, _, n in rows:
         seen = [who for other, who, m in rows if other == key and n - 8 < m <= n]
         expected.add((key, day(n), len(set(seen)), len(seen)))
-    result = trailing_distinct(sightings_frame(spark), ["key"], "who", "dt", 8, "n", {"rows": "1"})
+    result = trailing_distinct(sightings_frame(spark), ["key"], "who", "dt", 8, "n", seen="1")
     assert rows_of(result) == ordered(expected)
 
 

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from claimloom.session import tuned
+from claimloom.session import applied, not_yet_set
 from claimloom.sources.scratch import briefly_spilled, scratch_folder
 from claimloom.sources.store import FOLD_AT, Store
 from tests.builders import frame, ordered, rows_of
@@ -91,6 +91,6 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_tuning_yields_to_the_session_and_is_undone(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with tuned(spark, {own: "3", unset: "5"}):
+    with applied(spark, not_yet_set(spark, {own: "3", unset: "5"})):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None

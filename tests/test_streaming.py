@@ -32,12 +32,11 @@ HEADER = ",".join(SCHEMAS["invoice_line"].names)
 
 
 @pytest.fixture
-def open_streams(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-
+def open_streams(spark, tmp_path):
     def opened(source_dir=None, **static):
         sources = SourceFolder(spark, source_dir or write_sources(tmp_path / "static", **static))
-        return Streams(str(tmp_path / "landing"), sources, Store(spark, tmp_path / "store"))
+        store = Store(spark, tmp_path / "store")
+        return Streams(str(tmp_path / "landing"), sources, store, state_partitions=2)
 
     return opened
 
