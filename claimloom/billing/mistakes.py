@@ -8,9 +8,9 @@ from claimloom.functions.sql import exprs
 from claimloom.functions.text import upper_trimmed
 from claimloom.operators.joins import having_match, lacking_match, split_join
 from claimloom.plans.consultations import flatten_members
-from claimloom.plans.warehouse import CLAIMS, Warehouse
+from claimloom.plans.warehouse import Warehouse
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 
 
 def reused_billing_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def misdirected_claims(
     covers = members.selectExpr("member_code", f"{upper_trimmed('payor_name')} AS insurer")
     covers = checkpointed(covers.where("member_code <> '' AND insurer IS NOT NULL").distinct())
     shown = ("consultation_id", "member_code", "insurer", "invoice_id", "claim_amount_new")
-    claims = checkpointed(warehouse.table(CLAIMS).where("insurer IS NOT NULL").selectExpr(*shown))
+    insured = warehouse.valued_consultations().where("insurer IS NOT NULL")
+    claims = checkpointed(insured.selectExpr(*shown))
 
     to_known_insurer = having_match(claims, covers, ["insurer"])
     uncovered = lacking_match(to_known_insurer, covers, ["member_code", "insurer"])

@@ -7,8 +7,8 @@ from claimloom.functions.dates import month_start
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
 from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder, Tables
-from claimloom.sources.scratch import checkpointed
 from claimloom.sources.store import Store
 
 _QUOTED_ORDERS = ["first_order", "second_order"]

@@ -13,8 +13,8 @@ from claimloom.operators.joins import lookup
 from claimloom.plans.consultations import prescription_counts
 from claimloom.plans.feeds import IS_REJECTED
 from claimloom.plans.warehouse import Warehouse
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder, Tables
-from claimloom.sources.scratch import checkpointed
 
 
 def duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from claimloom.functions.sql import exprs
 from claimloom.operators.outliers import with_excess, with_rarity
 from claimloom.plans.flags import IS_FLAGGED
 from claimloom.plans.warehouse import Warehouse
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 CLAIM_FACTS = (
     "created_at",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.dates import local_day
 from claimloom.functions.sql import exprs, literal
 from claimloom.plans.consultations import current_versions
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 from claimloom.sources.store import Store
 
 # A week's weight relative to the week after it. Volume drifts faster than the weekly pattern does.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.sql import literal
 from claimloom.models.registry import load_model, save_model, training_rows
 from claimloom.plans.warehouse import Warehouse
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 MODEL = "medicine_cost_model"
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import literal
-from claimloom.sources.scratch import checkpointed_and_counted
+from claimloom.scratch import checkpointed_and_counted
 from claimloom.sources.store import Store
 
 

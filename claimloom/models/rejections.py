@@ -18,7 +18,7 @@ from claimloom.models.registry import (
 )
 from claimloom.plans.feeds import INVOICE_STATUS, IS_REJECTED
 from claimloom.plans.warehouse import Warehouse
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 MODEL = "invoice_rejection_model"
 

@@ -16,8 +16,8 @@ from claimloom.models.registry import (
     with_probability,
 )
 from claimloom.plans.consultations import completed_visits
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 from claimloom.sources.store import Store
 
 MODEL = "patient_return_model"

@@ -10,7 +10,7 @@ from claimloom.functions.sql import exprs
 from claimloom.models.registry import load_model, save_model, training_rows
 from claimloom.plans.consultations import COMPLETED
 from claimloom.plans.warehouse import CLAIMS, Warehouse
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 MODEL = "patient_segment_model"
 
@@ -40,11 +40,11 @@ def patient_segments(
     return assigned.selectExpr(*patients.columns, "segment")
 
 
-def train(patients: DataFrame, segments: int) -> PipelineModel:
+def train(patients: DataFrame, segments: int, attempts: int = 3) -> PipelineModel:
     """Fit k-means to the standardised logarithms of the measures.
 
-    Its many passes go over weighted grid cells, whose number hardly grows with that of the
-    patients.
+    A single start can end in loose segments, so the tightest of several ``attempts`` is kept. Their
+    many passes go over weighted grid cells, whose number hardly grows with that of the patients.
     """
     scaling = _scaling(patients)
     point = [f"scaled_{name}" for name in _MEASURES]
@@ -55,10 +55,9 @@ def train(patients: DataFrame, segments: int) -> PipelineModel:
         .agg(*exprs("count(*) AS patients", *(f"avg({name}) AS {name}" for name in point)))
     )
     cells = checkpointed(assembler.transform(cells).sort(*point))
-    kmeans = KMeans(
-        k=segments, weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01, seed=0
-    )
-    return PipelineModel([scaling, assembler, kmeans.fit(cells)])
+    kmeans = KMeans(k=segments, weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01)
+    fits = (kmeans.fit(cells, {kmeans.seed: seed}) for seed in range(attempts))
+    return PipelineModel([scaling, assembler, min(fits, key=lambda fit: fit.summary.trainingCost)])
 
 
 def _scaling(patients: DataFrame) -> SQLTransformer:

@@ -14,7 +14,7 @@ from claimloom.operators.dedupe import smallest_per_key
 from claimloom.operators.joins import lookup
 from claimloom.plans.consultations import COMPLETED, current_versions
 from claimloom.plans.warehouse import Warehouse
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 MODEL = "diagnosis_suggestion_model"
 

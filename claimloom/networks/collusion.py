@@ -8,8 +8,8 @@ from claimloom.operators.joins import split_join
 from claimloom.plans.consultations import prescribing_visits
 from claimloom.plans.flags import IS_FLAGGED
 from claimloom.plans.warehouse import Warehouse
+from claimloom.scratch import checkpointed_and_counted
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed_and_counted
 
 
 def risk_propagation(

@@ -6,8 +6,8 @@ from claimloom.operators.graphs import connected_components, nearest_sources, st
 from claimloom.plans.consultations import current_versions, with_card
 from claimloom.plans.flags import IS_FLAGGED
 from claimloom.plans.warehouse import Warehouse
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 
 
 def patient_link_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import exprs
 from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
-from claimloom.sources.scratch import checkpointed, checkpointed_and_counted, spilled
+from claimloom.scratch import checkpointed, checkpointed_and_counted, spilled
 
 # How many results are chained or united in one plan before it is cut.
 _STEPS_PER_CHECKPOINT = 3

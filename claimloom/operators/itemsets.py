@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import exprs
 from claimloom.operators.joins import having_match, split_join
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 
 def association_rules(

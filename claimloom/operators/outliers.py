@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import exprs
 from claimloom.operators.joins import split_join
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 # The peers are joined by this many typical observations of the aspect, to steady small contexts.
 _BORROWED = 10

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.sql import quoted
 from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
-from claimloom.sources.scratch import checkpointed, spilled
+from claimloom.scratch import checkpointed, spilled
 
 # Up to this many rows of one key are paired in one task, copies included.
 CROWDED_ABOVE = 200

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import column_list, exprs
 from claimloom.operators.joins import lookup
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

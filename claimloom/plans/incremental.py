@@ -18,8 +18,8 @@ from claimloom.plans.feeds import legacy_id_map, pair_feeds, stack_feeds
 from claimloom.plans.flags import FLAG_COLUMNS, flag_claims, screening_events, with_flags
 from claimloom.plans.master import INSURER_HEADING, MASTER_COLUMNS, as_orders, attach_claims
 from claimloom.plans.warehouse import MASTER, Warehouse
+from claimloom.scratch import checkpointed, spilled
 from claimloom.sources.catalog import Tables
-from claimloom.sources.scratch import checkpointed, spilled
 
 # The tables that an increment can add to, each with the column that dates its rows.
 DATED_BY = {

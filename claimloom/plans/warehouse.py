@@ -18,8 +18,8 @@ from claimloom.plans.flags import (
     with_flags,
 )
 from claimloom.plans.master import INSURER_HEADING, attach_claims, master_rows
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder, Tables
-from claimloom.sources.scratch import checkpointed
 from claimloom.sources.store import Store
 
 RECONCILED = "discharge_and_invoice"
@@ -90,6 +90,14 @@ class Warehouse:
         """The latest reconciled row of every consultation id that the feeds mention."""
         return latest_claims(self.table(RECONCILED))
 
+    def valued_consultations(self) -> DataFrame:
+        """Each consultation with its claim, for readers that need neither status column.
+
+        A stored master table is preferred, since merges keep only that one current.
+        """
+        rows = self.table(MASTER if self.store[MASTER].exists() else CLAIMS)
+        return rows.drop("consultation_status", "order_status", *FLAG_COLUMNS)
+
     def diagnoses(self) -> DataFrame:
         """The distinct cleaned codes of each consultation."""
         return distinct_diagnoses(self.table(CODES))

@@ -7,8 +7,8 @@ from claimloom.functions.text import comparable_name, lower_trimmed
 from claimloom.operators.dedupe import smallest_per_key
 from claimloom.operators.joins import split_join
 from claimloom.operators.similarity import near_matches, near_pairs
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 
 
 def unmapped_insurer_names(

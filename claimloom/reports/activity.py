@@ -10,8 +10,8 @@ from claimloom.operators.rolling import active_members
 from claimloom.operators.running import periods
 from claimloom.plans.consultations import COMPLETED, completed_visits, current_versions, with_card
 from claimloom.plans.warehouse import OVERVIEW, Warehouse
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 from claimloom.sources.store import Store
 
 _LOCAL_MONTH = f"{month_start(local_day('created_at'))} AS local_month"

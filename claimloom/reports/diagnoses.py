@@ -13,7 +13,7 @@ from claimloom.operators.joins import split_join
 from claimloom.plans.consultations import completed_visits, creation_times
 from claimloom.plans.feeds import IS_SUCCESSFUL
 from claimloom.plans.warehouse import CLAIMS, Warehouse
-from claimloom.sources.scratch import checkpointed
+from claimloom.scratch import checkpointed
 
 
 def top_diagnoses_by_insurer(

@@ -23,7 +23,8 @@ def claims_rollup(spark: SparkSession, source_dir: str, store_dir: str | None =
     ``depth`` is the number of those three columns that a row uses, which tells a subtotal from a
     group whose insurer or employer is unknown.
     """
-    claims = Warehouse.open(spark, source_dir, store_dir).table(CLAIMS).where("is_b2b_trx_new = 1")
+    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    claims = warehouse.valued_consultations().where("is_b2b_trx_new = 1")
     employer = upper_trimmed("coalesce(invoice_corporate, corporate_name_plan)")
     cell = ["insurer", "employer", "claim_month"]
     rows = claims.selectExpr(
@@ -44,7 +45,8 @@ def insurer_scorecard(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """How readily each insurer approves claims and pays invoices, per quarter of billing."""
-    claims = Warehouse.open(spark, source_dir, store_dir).table(CLAIMS).where("insurer <> ''")
+    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    claims = warehouse.valued_consultations().where("insurer <> ''")
     figures = (
         "count(status_discharge) AS decided",
         f"count_if({IS_SUCCESSFUL}) AS successful",

@@ -12,8 +12,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.files import Folder
 from claimloom.session import tuned
-from claimloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

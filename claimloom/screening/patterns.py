@@ -11,8 +11,8 @@ from claimloom.operators.running import exact_quantiles, running_totals
 from claimloom.plans.consultations import COMPLETED, current_versions, prescribing_visits
 from claimloom.plans.flags import BURST_DAYS, diagnosis_bursts
 from claimloom.plans.warehouse import Warehouse
+from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder
-from claimloom.sources.scratch import checkpointed
 
 
 def sliding_week_bursts(

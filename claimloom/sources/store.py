@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from claimloom.files import Folder
 from claimloom.functions.sql import quoted
 from claimloom.operators.joins import having_match, lookup
 from claimloom.operators.skipping import IdRanges
+from claimloom.scratch import scratch_folder
 from claimloom.session import tuned
-from claimloom.sources.files import Folder
-from claimloom.sources.scratch import scratch_folder
 
 # This many additions of like size are rewritten as one, so a table never has many subfolders.
 FOLD_AT = 8

@@ -20,7 +20,7 @@ from claimloom.plans.feeds import (
     stack_feeds,
 )
 from claimloom.plans.flags import flag_claims, screening_events
-from claimloom.sources.scratch import briefly_spilled, checkpointed, spilled
+from claimloom.scratch import briefly_spilled, checkpointed, spilled
 from claimloom.sources.store import Table
 from claimloom.streaming.runner import BatchHandler, Streams
 

@@ -8,7 +8,7 @@ from claimloom.operators.joins import having_match, lacking_match, lookup
 from claimloom.operators.rolling import trailing_distinct
 from claimloom.plans.consultations import COMPLETED, current_versions, flatten_members, with_card
 from claimloom.plans.flags import BURST_DAYS, USUAL_CLAIMS_PER_DAY
-from claimloom.sources.scratch import checkpointed, spilled
+from claimloom.scratch import checkpointed, spilled
 from claimloom.streaming.runner import Streams, add_to_counts
 
 _LOCAL_DAY = f"{local_day('created_at')} AS local_day"

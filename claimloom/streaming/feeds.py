@@ -6,8 +6,8 @@ from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
 from claimloom.plans.diagnoses import clean_codes
 from claimloom.plans.feeds import BILLED_AMOUNT, IS_REJECTED
+from claimloom.scratch import checkpointed
 from claimloom.sources.schemas import SCHEMAS
-from claimloom.sources.scratch import checkpointed
 from claimloom.sources.sheets import cell_schema, csv_options, typed_cells
 from claimloom.streaming.runner import Streams, add_to_counts, without_repeats
 

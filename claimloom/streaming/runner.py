@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from claimloom.scratch import briefly_spilled
 from claimloom.session import STATE_SETTINGS, applied, not_yet_set
 from claimloom.sources.catalog import Tables
 from claimloom.sources.schemas import SCHEMAS
-from claimloom.sources.scratch import briefly_spilled
 from claimloom.sources.store import Store, Table
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -42,8 +42,9 @@ class Streams:
     state_partitions: int | None = None
 
     def reader(self) -> DataStreamReader:
-        """A reader that takes ``files_per_batch`` files at a time."""
-        return self.store.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        """A reader that takes ``files_per_batch`` files at a time, however old they are."""
+        reader = self.store.spark.readStream
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
     def arriving(self, table: str) -> DataFrame:
         """The stream of a source table's Parquet files."""

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from claimloom.scratch import briefly_spilled, scratch_folder
 from claimloom.session import applied, not_yet_set
-from claimloom.sources.scratch import briefly_spilled, scratch_folder
 from claimloom.sources.store import FOLD_AT, Store
 from tests.builders import frame, ordered, rows_of
 

@@ -1,6 +1,7 @@
 """Each job is started afresh for every delivery, so these tests also cover resuming."""
 
 import itertools
+import os
 import random
 from datetime import date
 from decimal import Decimal
@@ -78,16 +79,18 @@ def sheets(tmp_path):
     return folder
 
 
-def test_late_older_version_does_not_overwrite(open_streams, arrive):
+def test_late_older_version_does_not_overwrite(open_streams, arrive, tmp_path):
     streams = open_streams()
     arrive(consultation=[visit(1, updated_at=at(2), doctor_id=2), visit(2, doctor_id=1)])
     consultations.keep_current_consultations(streams)
     arrive(consultation=[visit(1, doctor_id=1), visit(2, updated_at=at(3), doctor_id=3), visit(3)])
+    long_ago = at(1).timestamp()
+    os.utime(tmp_path / "landing" / "consultation" / "1.parquet", (long_ago, long_ago))
     current = consultations.keep_current_consultations(streams)
     assert rows_of(current, "consultation_id", "doctor_id") == [(1, 2), (2, 3), (3, None)]
 
 
-def test_payer_volume_counts_a_consultation_once_per_payer(open_streams, arrive):
+def test_payer_volume_counts_a_consultation_once_per_payer(open_streams, arrive, crash_after):
     plans = [("two", 1), ("two", 2), ("two", 9), ("unplanned", 9)]
     streams = open_streams(
         insured_member=[{"member_code": card, "assigned_plan_id": plan} for card, plan in plans],
@@ -97,6 +100,7 @@ def test_payer_volume_counts_a_consultation_once_per_payer(open_streams, arrive)
     arrive(consultation=[visit(1, card="two"), visit(2, card="unplanned"), visit(3, card="")])
     consultations.count_payer_volume(streams)
     arrive(consultation=[visit(1, card="two"), visit(2, card="other"), visit(4, card="two")])
+    crash_after("upsert", consultations.count_payer_volume, streams)
     volume = rows_of(consultations.count_payer_volume(streams))
     assert volume == [(day(1), None, 1), (day(1), "P1", 2), (day(1), "P2", 2)]
 
@@ -214,8 +218,10 @@ def test_sheet_with_another_header_is_refused_until_corrected(open_streams, shee
     streams = open_streams()
     row = "\n1,,,,,,,,,,,,"
     (sheets / "export.csv").write_text(HEADER.replace("payor,corporate", "corporate,payor") + row)
+    (sheets / "stray.csv").write_text("name,age\nx,1")
     with pytest.raises(StreamingQueryException, match="header"):
         feeds.load_invoice_sheets(streams)
     assert not streams.store[feeds.LOADED_LINES].exists()
     (sheets / "export.csv").write_text(HEADER + row)
+    (sheets / "stray.csv").unlink()
     assert feeds.load_invoice_sheets(streams).count() == 1
