@@ -27,7 +27,7 @@ _FOLDER_HELP = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result to ``--output`` or show its first rows."""
+    """Run one job, and write its result to the folder --output or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     spark = build_session(f"claimloom {job.__name__}")

@@ -17,10 +17,12 @@ CROWDED_ABOVE = 200
 def rebase_ids(rows: DataFrame, id_map: DataFrame, result: str) -> DataFrame:
     """Give each row, as ``result``, every id that its ``legacy_id`` maps to, else its ``own_id``.
 
-    ``id_map`` has the columns ``legacy_id`` and ``current_id``.
+    ``id_map`` has the columns ``legacy_id`` and ``current_id``. Rows without a legacy id, which in
+    time are most rows, skip the join and its shuffle.
     """
-    mapped = lookup(rows, id_map, ["legacy_id"], salt="own_id")
-    return mapped.selectExpr(f"coalesce(current_id, own_id) AS {result}", "* EXCEPT (current_id)")
+    mapped = lookup(rows.where("legacy_id IS NOT NULL"), id_map, ["legacy_id"])
+    both = mapped.unionByName(rows.where("legacy_id IS NULL"), allowMissingColumns=True)
+    return both.selectExpr(f"coalesce(current_id, own_id) AS {result}", "* EXCEPT (current_id)")
 
 
 def reconcile(

@@ -1,5 +1,6 @@
 """Keeping the stored master table current without rebuilding all history."""
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,7 @@ def rows_before(sources: Tables, day: date) -> Tables:
         name: sources[name].where(f"{by} IS NULL OR {by} < {literal(day)}")
         for name, by in DATED_BY.items()
     }
-    return {**sources, **earlier}
+    return ChainMap(earlier, sources)
 
 
 def affected_rows(
@@ -119,7 +120,6 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFram
         return having_match(rows.where(ranges.contain(key)), touched.toDF(key), [key])
 
     narrowed = {
-        **sources,
         "consultation": only_touched(sources["consultation"], "id"),
         "consult_order_map": only_touched(sources["consult_order_map"], "consultation_id"),
         "prescription": only_touched(sources["prescription"], "consult_id"),
@@ -127,7 +127,7 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFram
     claims = _naming_any(stack_feeds(sources), touched, spilled(only_touched(id_map, "current_id")))
     rebased = rebase_ids(claims, id_map, "consultation_id")
     reconciled = pair_feeds(only_touched(rebased, "consultation_id"))
-    overview = consultation_overview(narrowed, reconciled)
+    overview = consultation_overview(ChainMap(narrowed, sources), reconciled)
     return attach_claims(overview, reconciled, sources["insurer_alias"])
 
 

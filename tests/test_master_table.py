@@ -9,8 +9,11 @@ from claimloom.plans.insurers import with_insurer
 from claimloom.plans.master import MASTER_COLUMNS
 from claimloom.plans.refresh import discharge_and_invoice, master_table
 from claimloom.plans.warehouse import CLAIMS, MASTER, Warehouse
+from claimloom.sources.catalog import SourceFolder
+from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.store import Store
 from tests.builders import at, day, frame, line, ordered, rows_of, success, visit, write_sources
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +133,13 @@ def test_narrow_reader_of_unstored_claims_skips_unused_sources(spark, source_dir
     assert not any(column in plan for column in ("order_status", "assigned_plan_id", "alias_text"))
 
 
+def test_sources_can_be_catalog_tables(spark, source_dir, store):
+    for name, rows in SourceFolder(spark, source_dir).items():
+        rows.createOrReplaceTempView(f"raw_{name}")
+    warehouse = Warehouse({name: spark.table(f"raw_{name}") for name in SCHEMAS}, Store(spark))
+    assert_same_rows(warehouse.table(CLAIMS), store[CLAIMS].read())
+
+
 def test_flags_share_a_row_only_with_a_repeated_diagnosis(spark):
     columns = "consultation_id int, date date, profile_id string, "
     columns += ", ".join(f"{flag} int" for flag in FLAG_COLUMNS)
