@@ -10,7 +10,7 @@ from claimloom.functions.sql import exprs
 from claimloom.models.registry import load_model, save_model, training_rows
 from claimloom.plans.consultations import COMPLETED
 from claimloom.plans.warehouse import CLAIMS, Warehouse
-from claimloom.scratch import checkpointed
+from claimloom.scratch import checkpointed_and_counted
 
 MODEL = "patient_segment_model"
 
@@ -54,8 +54,12 @@ def train(patients: DataFrame, segments: int, attempts: int = 3) -> PipelineMode
         .groupBy(*exprs(*(f"floor({name} / {_CELL_WIDTH})" for name in point)))
         .agg(*exprs("count(*) AS patients", *(f"avg({name}) AS {name}" for name in point)))
     )
-    cells = checkpointed(assembler.transform(cells).sort(*point))
-    kmeans = KMeans(k=segments, weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01)
+    cells, count = checkpointed_and_counted(assembler.transform(cells).sort(*point))
+    if count == 1:
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")])
+    kmeans = KMeans(
+        k=min(segments, count), weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01
+    )
     fits = (kmeans.fit(cells, {kmeans.seed: seed}) for seed in range(attempts))
     return PipelineModel([scaling, assembler, min(fits, key=lambda fit: fit.summary.trainingCost)])
 

@@ -1,7 +1,8 @@
 """Finding events that come too close together.
 
-Each operator counts events per day first and decides on those counts, so a window holds one row per
-calendar day however many events an entity has. The verdict is then joined back to the events.
+Each operator counts events per series and day first and decides on those counts. However many
+events an entity has, a window holds only the days of one series, or the series of one day. The
+outcome is then joined back to the events.
 """
 
 from collections.abc import Sequence

@@ -95,6 +95,7 @@ def spread_scores(edges: DataFrame, start: DataFrame, damping: float, steps: int
     restart = spilled(start.selectExpr("node", "0 AS arcs", "score"))
 
     def received(shares: DataFrame) -> DataFrame:
+        """A node gets one share per neighbour, so counting them spares a join for its degree."""
         return shares.groupBy("node").agg(*exprs("sum(arcs) AS arcs", "sum(score) AS score"))
 
     scores = received(arcs.selectExpr("node", "1 AS arcs", "0D AS score").union(restart))

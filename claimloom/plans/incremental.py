@@ -79,9 +79,12 @@ def affected_rows(
     """
     id_map = legacy_id_map(sources["consultation"], legacy_cutoff)
     touched = spilled(_touched_ids(sources, increment, id_map, legacy_cutoff))
-    rebuilt = checkpointed(as_orders(_rebuild(sources, touched, id_map)).drop(*_PER_PATIENT))
+    ranges = IdRanges(touched, "consultation_id")
+    claims = _rebuild(sources, touched, ranges, id_map)
+    rebuilt = checkpointed(as_orders(claims).drop(*_PER_PATIENT))
 
-    former = having_match(master, touched, ["consultation_id"]).selectExpr("profile_id")
+    nearby = master.where(ranges.contain("consultation_id"))
+    former = having_match(nearby, touched, ["consultation_id"]).selectExpr("profile_id")
     patients = spilled(former.union(rebuilt.selectExpr("profile_id")).distinct())
     theirs = having_match(master, patients, ["profile_id"])
     others = lacking_match(theirs, touched, ["consultation_id"])
@@ -112,9 +115,8 @@ def _touched_ids(
     )
 
 
-def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFrame:
+def _rebuild(sources: Tables, touched: DataFrame, ranges: IdRanges, id_map: DataFrame) -> DataFrame:
     """The touched consultations with their claims. Their patient history is not complete."""
-    ranges = IdRanges(touched, "consultation_id")
 
     def only_touched(rows: DataFrame, key: str) -> DataFrame:
         return having_match(rows.where(ranges.contain(key)), touched.toDF(key), [key])
@@ -124,8 +126,10 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> DataFram
         "consult_order_map": only_touched(sources["consult_order_map"], "consultation_id"),
         "prescription": only_touched(sources["prescription"], "consult_id"),
     }
-    claims = _naming_any(stack_feeds(sources), touched, spilled(only_touched(id_map, "current_id")))
-    rebased = rebase_ids(claims, id_map, "consultation_id")
+    mappings = spilled(only_touched(id_map, "current_id"))
+    by_legacy_id = IdRanges(mappings, "legacy_id").contain("legacy_id")
+    nearby = stack_feeds(sources).where(f"{ranges.contain('own_id')} OR {by_legacy_id}")
+    rebased = rebase_ids(_naming_any(nearby, touched, mappings), id_map, "consultation_id")
     reconciled = pair_feeds(only_touched(rebased, "consultation_id"))
     overview = consultation_overview(ChainMap(narrowed, sources), reconciled)
     return attach_claims(overview, reconciled, sources["insurer_alias"])

@@ -14,7 +14,7 @@ from claimloom.models.suggestions import missing_diagnosis_suggestion
 from claimloom.plans.warehouse import Warehouse
 from claimloom.sources.store import Store
 from claimloom.specification import specification
-from tests.builders import at, day, frame, line, rows_of, visit, write_sources
+from tests.builders import at, day, frame, line, rows_of, success, visit, write_sources
 from tests.comparison import run_sql
 
 
@@ -58,6 +58,24 @@ def test_held_out_labels_do_not_influence_the_risk(spark, tmp_path):
     assert risks("REJECTED") == pytest.approx([easy, unseen, strict])
 
 
+def test_models_cope_with_one_consultation_and_nothing_held_out(spark, tmp_path):
+    source_dir = write_sources(
+        tmp_path,
+        consultation=[visit(1)],
+        discharge=[success(1, rx_fee_rx_excess=5, icdx="Q11")],
+        invoice_line=[line(1, final_status="PAID")],
+    )
+    assert rejections.invoice_rejection_model(spark, source_dir).count() == 0
+    assert medicine_cost.medicine_cost_model(spark, source_dir).count() == 0
+    assert rows_of(patient_return_model(spark, source_dir), "return_chance") == [(0.0,)]
+    assert rows_of(segments.patient_segments(spark, source_dir), "segment") == [(0,)]
+
+
+def test_training_needs_rows(spark, tmp_path):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        patient_return_model(spark, write_sources(tmp_path))
+
+
 def test_expected_price_beats_the_median(spark, rough_dir, rough_store):
     scored = medicine_cost.medicine_cost_model(spark, rough_dir, rough_store).toPandas()
     error = np.abs(np.log(scored.rx_approved_price.astype(float) / scored.expected_price)).mean()
@@ -100,6 +118,14 @@ def test_segments_are_compact(spark, rough_dir, rough_store):
     assert ((points - centres[patients.segment]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+def test_few_distinct_patients_each_get_a_segment(spark):
+    columns = "consultations int, doctors int, prescribed int, claim_amount int"
+    patients = frame(spark, columns, [(1, 1, 0, -5), (1, 1, 0, 0), (9, 1, 4, 700)])
+    assigned = segments.train(patients, 5).transform(patients)
+    (_, first), (_, alike), (_, other) = rows_of(assigned, "claim_amount", "segment")
+    assert first == alike != other
+
+
 def test_forecast_beats_the_recent_mean(spark, large_dir, tmp_path):
     days = forecast.consultation_volume_forecast(spark, large_dir, tmp_path).toPandas()
     assert (days.groupby("department_id").size() == 28).all() and (days.forecast >= 0).all()
