@@ -58,19 +58,20 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can reach a source: the ``hops`` to the ``nearest``, smallest on ties.
 
     ``links`` has rows of ``node`` and ``link``; nodes that share a link are one hop apart.
-    ``sources`` has the column ``node``. The search goes on until a hop reaches nothing new.
+    ``sources`` has the column ``node``. The search goes on until a hop reaches nothing new. Each
+    step's result is written as a table, so a small one is broadcast and the links are only scanned.
     """
     links = links.distinct()
     links = spilled(having_match(links, links.groupBy("link").count().where("count > 1"), ["link"]))
-    frontier = checkpointed(sources.selectExpr("node", "0 AS hops", "node AS nearest").distinct())
+    frontier = spilled(sources.selectExpr("node", "0 AS hops", "node AS nearest").distinct())
     levels, behind, hops = [frontier], frontier, 0
     while not frontier.isEmpty():
         hops += 1
         offered = (f"{hops} AS hops", "min(nearest) AS nearest")
         touched = split_join(links, frontier, ["node"]).groupBy("link").agg(*exprs(*offered))
         # Links work both ways, so any neighbour that was seen before lies in the last two levels.
-        found = checkpointed(
-            split_join(links, touched, ["link"])
+        found = spilled(
+            split_join(links, spilled(touched), ["link"])
             .drop("link")
             .unionByName(behind)
             .groupBy("node")

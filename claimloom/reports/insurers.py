@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import month_start
@@ -109,9 +110,16 @@ def _write_delivery(rows: DataFrame, portal: str) -> DataFrame:
     )
     # Rebalancing gathers a small insurer into one file and spreads a large one over many tasks.
     addressed.hint("rebalance", "to").write.parquet(portal, "append", ["to", "delivery"])
-    written = rows.sparkSession.read.schema(addressed.schema).parquet(portal)
+    reader = rows.sparkSession.read.schema(addressed.schema).option("basePath", portal)
+    try:
+        written = reader.parquet(f"{portal}/to=*/delivery={delivery}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Without rows, no folder was written.
+        written = addressed.where("false")
     folder = f"{literal(portal)} || '/to=' || to || '/delivery={delivery}'"
-    return written.where(f"delivery = '{delivery}'").selectExpr("*", f"{folder} AS folder")
+    return written.selectExpr("*", f"{folder} AS folder")
 
 
 def _control_totals(delivered: DataFrame) -> DataFrame:

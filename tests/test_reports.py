@@ -144,3 +144,6 @@ def test_each_recipient_gets_only_its_rows_and_can_be_delivered_again(spark, tmp
     second = {row.recipient: row for row in deliver(fewer, store, ["A/B"]).collect()}
     assert second.pop("A/B").row_count == 1
     assert second == {name: row for name, row in first.items() if name != "A/B"}
+
+    withdrawn = deliver(claims.where("insurer = '007'"), store, ["A/B"])
+    assert {row.recipient: row for row in withdrawn.collect()} == second
