@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.files import Folder
-from claimloom.session import tuned
+from claimloom.session import tuned, tuned_for_writing
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _through_parquet(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
-    with tuned(rows.sparkSession):
+    with tuned_for_writing(rows.sparkSession):
         rows.write.parquet(f"{folder}/data")
     return reader.read.schema(rows.schema).parquet(f"{folder}/data")
 

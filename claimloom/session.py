@@ -23,6 +23,9 @@ QUERY_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Once a result is written as a table, nothing reads its shuffle files again.
+WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Streaming state never expires here, so it must live on disk instead of in the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,6 +49,11 @@ def tuned(spark: SparkSession) -> AbstractContextManager[None]:
     return applied(spark, not_yet_set(spark, QUERY_SETTINGS))
 
 
+def tuned_for_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like ``tuned``, and free the shuffle files of each write as soon as it has finished."""
+    return applied(spark, not_yet_set(spark, QUERY_SETTINGS | WRITE_SETTINGS))
+
+
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
