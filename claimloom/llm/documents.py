@@ -1,6 +1,6 @@
 """What the operators on documents share. A document is a row with ``doc_id`` and ``text``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # These columns identify a document and put all documents in order.
@@ -20,3 +20,10 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("variant"),
         F.struct("*").alias("row"),
     )
+
+
+def one_row_per_document(rows: DataFrame) -> DataFrame:
+    """Of ``keyed`` rows, one for each key. Every task drops its own repeats before the shuffle."""
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(other_columns))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")

@@ -4,17 +4,27 @@ Large outputs such as ids and texts are reported as digests, so that two runs ar
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimloom.llm.bpe import AutomatonCodec
+from claimloom.llm.neighbours import nearest_neighbours
 from claimloom.llm.packing import cut_pieces, pack
+from claimloom.llm.quality import quality_verdicts
+from claimloom.llm.repeats import find_repeats
 from claimloom.llm.simhash import near_duplicate_classes
+from claimloom.llm.token_counts import lead_and_paragraphs, section_token_counts
 from claimloom.llm.token_shards import write_token_shards
 from claimloom.llm.tokenizing import TokenizerFile
+from claimloom.llm.toxicity import THRESHOLD, train_toxicity
 from claimloom.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+# The fifth of the documents whose labels are kept back, to measure the toxicity model on.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """The table ``<corpus_dir>/<name>.parquet``."""
@@ -47,3 +57,59 @@ def wavelet_shard_contents(
     docs = read_table(spark, corpus_dir, "documents")
     shards = write_token_shards(docs, scratch_folder(spark, "tokens"), tokenizer, END_ID)
     return shards.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def bpe_round_trip(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document with the tokenization automaton, and decode it again."""
+    codec = AutomatonCodec(TokenizerFile.named(BYTE_TOKENIZER, tokenizer_dir))
+    docs = read_table(spark, corpus_dir, "documents")
+    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        F.expr("sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def section_tokens(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How many of each document's tokens fall to its first sentence and to each paragraph."""
+    tokenizer = TokenizerFile.named(BYTE_TOKENIZER, tokenizer_dir)
+    docs = read_table(spark, corpus_dir, "documents")
+    return section_token_counts(docs, lead_and_paragraphs("text"), tokenizer)
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs = read_table(spark, corpus_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, corpus_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return docs.select("doc_id", model.score("text").alias("score")).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the cutoffs certified for its language."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    leading = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality_verdicts(docs, labels).select(*leading, "base_failed", "kept", "severity")
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each document loses to passages of 100 bytes or more that occur earlier."""
+    return find_repeats(read_table(spark, corpus_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = read_table(spark, corpus_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)

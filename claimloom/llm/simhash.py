@@ -14,12 +14,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimloom.llm.batches import text_blocks
-from claimloom.llm.documents import KEY, keyed
+from claimloom.llm.documents import KEY, keyed, one_row_per_document
 from claimloom.operators.graphs import connected_components
 from claimloom.operators.joins import lookup, split_join
 from claimloom.scratch import spilled
@@ -67,10 +67,7 @@ def drop_near_duplicates(
     firsts = spilled(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
     classes = _with_component(firsts, max_distance).groupBy("component")
     chosen = classes.agg(F.min("key").alias("key")).select("key.*")
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(other_columns))
-    single = rows.withColumn("copy", copy).where("copy = 1")
-    return single.join(chosen, list(KEY), "semi").select("row.*")
+    return one_row_per_document(rows).join(chosen, list(KEY), "semi").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:

@@ -1,7 +1,9 @@
 """Small corpora. Every text here is made up for the tests."""
 
 import random
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -64,3 +66,10 @@ def library(tokenizer):
 def encoding(tokenizer, text):
     """What the library makes of the whole text in one call."""
     return library(tokenizer).encode(text or "", add_special_tokens=False)
+
+
+def runs_python(rows):
+    """Whether the plan of a DataFrame has a step in Python."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return any(step in plan.getvalue() for step in ("Python", "Pandas", "InArrow"))
