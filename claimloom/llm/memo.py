@@ -1,8 +1,11 @@
-"""Working out a value once per distinct word of a task, instead of once per occurrence."""
+"""Working out a value once per distinct word, instead of once per occurrence."""
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 MEMO_BYTES = 48 << 20
 
@@ -10,7 +13,7 @@ MEMO_BYTES = 48 << 20
 class WordMemo:
     """Applies ``compute``, which maps a list of words to an array of values, and remembers them.
 
-    It forgets everything once it holds over ``max_bytes``, which affects speed only.
+    Beyond ``max_bytes`` it forgets the half that it used least recently, which affects speed only.
     """
 
     def __init__(
@@ -18,20 +21,40 @@ class WordMemo:
     ) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._forget()
+        self._known = pa.array([], pa.large_binary()), compute([]), np.empty(0, np.int32)
 
     def __call__(self, words: pa.LargeBinaryArray) -> pa.Array:
         """The value of each of ``words``."""
-        if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._forget()
-        known = len(self._words)
-        # Codes go by first appearance, so known words keep theirs and new words come last.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        computed = self._compute(self._words[known:].to_numpy(zero_copy_only=False).tolist())
-        self._values = pa.concat_arrays([self._values, computed])
-        return self._values.take(coded.indices[known:])
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._values = self._compute([])
+        known, values, ages = self._known
+        coded = words.dictionary_encode()
+        # Looking up the known words among the fewer wanted ones keeps the hash table small.
+        wanted = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+        hits, slots = np.flatnonzero(wanted >= 0), np.full(len(coded.dictionary), -1)
+        slots[wanted[hits]] = hits
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(known) + np.arange(len(new))
+
+        computed = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+        known, values = pa.concat_arrays([known, new]), pa.concat_arrays([values, computed])
+        ages = np.pad(np.where(wanted >= 0, 0, ages + 1), (0, len(new)))
+        self._known = known, values, ages
+        if sum(part.nbytes for part in self._known) > self._max_bytes:
+            recent = np.sort(np.argsort(ages, kind="stable")[: len(ages) // 2])
+            self._known = tuple(part.take(recent) for part in self._known)
+        return values.take(slots).take(coded.indices)
+
+
+def once_per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
+    """For tasks to call: gives what ``make`` gave when this Python worker first called it.
+
+    A worker keeps its own copy of a broadcast value for as long as its tasks use it. So a memo
+    kept there serves all of a job's tasks on that worker, and goes with the job.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
+
+    def made() -> T:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return made

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import as_bytes, binary_array, block_slices, flat_bytes
+from claimloom.llm.memo import once_per_worker
 from claimloom.llm.tokenizing import ID_TYPE, TokenizerFile, with_end_id
 from claimloom.llm.wavelet import BitPlane, WaveletMatrix
 from claimloom.operators.running import running_totals
@@ -49,9 +50,10 @@ def write_token_shards(
     Rows that share an id are all written, in the order of their texts' hashes. Other columns are
     ignored, and an empty table gives no shards.
     """
+    encoder = once_per_worker(tokenizer.id_encoder)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, numbers = tokenizer.id_encoder(), count(TaskContext.get().partitionId() << 32)
+        encode, numbers = encoder(), count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             texts = as_bytes(batch["text"])
             for rows in block_slices(flat_bytes(texts)[1], shard_text_bytes):

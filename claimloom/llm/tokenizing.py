@@ -1,8 +1,8 @@
 """Encoding whole texts with a file of the ``tokenizers`` library.
 
 Most words of a corpus are repeats. Where a tokenizer provably never looks past the end of a word,
-texts are therefore cut there and each distinct word is encoded once per task. Other tokenizers get
-the texts uncut. Either way, the ids and offsets are those of encoding each text in one call.
+texts are therefore cut there and each distinct word is encoded only once. Other tokenizers get the
+texts uncut. Either way, the ids and offsets are those of encoding each text in one call.
 """
 
 import json
@@ -68,12 +68,12 @@ class TokenizerFile:
         return cls(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
     def id_encoder(self) -> Callable[[pa.LargeBinaryArray], pa.ListArray]:
-        """For use in one task: a function from texts to their lists of ids."""
+        """For use in a worker: a function from texts to their lists of ids."""
         memo = WordMemo(partial(_encode_words, self._load(), with_spans=False))
         return partial(encode_by_words, memo, cut=self.breaks_at_word_ends)
 
     def span_encoder(self) -> Callable[[pa.LargeBinaryArray], pa.ListArray]:
-        """For use in one task: a function from texts to their tokens' ``start`` and ``stop``.
+        """For use in a worker: a function from texts to their tokens' ``start`` and ``stop``.
 
         Both count characters from the beginning of the first of the texts.
         """
