@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import numbered, offsets_of, text_blocks
-from claimloom.llm.memo import WordMemo
+from claimloom.llm.batches import numbered, run_starts, text_blocks
+from claimloom.llm.memo import WordMemo, once_per_worker
 from claimloom.llm.sentences import spelt, split_sentences
 from claimloom.llm.string_kernel import Landmarks, fit_svm
+from claimloom.operators.dedupe import top_per_key
 from claimloom.operators.joins import having_match
 from claimloom.scratch import spilled
 
@@ -30,6 +31,8 @@ THRESHOLD = 0.5
 MAX_LANDMARKS = 4096
 
 _CANDIDATES_PER_CUE = 8
+# A word that explains less than this much of one more toxic text is taken for chance.
+_LEAST_GAIN = 0.2
 _SENTENCES_AT_ONCE = 256
 
 
@@ -51,10 +54,14 @@ class ToxicityModel(NamedTuple):
         """The ``margin`` and the plain ``words`` of the sentence with the highest margin."""
         landmarks, weights, bias = self
 
+        def word_margins(words: list[bytes]) -> pa.Array:
+            return pa.array(landmarks.weighted_kernel(spelt(words), weights))
+
+        memo = once_per_worker(lambda: WordMemo(word_margins))
+
         @F.arrow_udf("struct<margin: double, words: binary>")
         def find_worst(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo = WordMemo(lambda words: pa.array(landmarks.weighted_kernel(spelt(words), weights)))
-            return (_worst_sentences(texts, memo, bias) for texts in text_blocks(batches))
+            return (_worst_sentences(texts, memo(), bias) for texts in text_blocks(batches))
 
         return find_worst(text)
 
@@ -62,17 +69,19 @@ class ToxicityModel(NamedTuple):
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    texts_per_class: int = 2000,
+    texts_per_class: int = 10_000,
+    sentences_per_class: int = 1500,
     landmarks: int = 512,
     cost: float = 3.0,
     passes: int = 3,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
-    The sample holds at most ``texts_per_class`` toxic and as many clean texts, chosen by hash. Only
-    one sentence of each is collected per pass. Half of the ``landmarks`` are words typical of toxic
-    texts, and half are the harmless words most like them. Each sentence is also shown with a letter
-    inserted into its words, so that the margin covers such spellings.
+    The sample holds at most ``texts_per_class`` toxic and as many clean texts, chosen by hash. Each
+    pass collects ``sentences_per_class`` of their worst sentences: toxic ones by hash, and the
+    clean ones that look most toxic. Up to half of the ``landmarks`` are words typical of toxic
+    texts, and the others are the harmless words most like them. Each sentence is also shown with a
+    letter inserted into its words, so that the margin covers such spellings.
 
     Null labels and ids say nothing. An id or text with several labels is toxic if any says so.
     Unless both classes are present, nothing can be learnt and no text is found toxic.
@@ -84,12 +93,12 @@ def train_toxicity(
     model = ToxicityModel(Landmarks(list(cues)), np.array(list(cues.values())), 0.0)
     clean: set[bytes] = set()
     for _ in range(passes):
-        worst = sample.select("toxic", model.worst_sentence("text")["words"]).collect()
+        worst = _instructive_sentences(sample, model, sentences_per_class).collect()
         clean |= {bytes(words) for is_toxic, words in worst if words and not is_toxic}
         toxic = {bytes(words) for is_toxic, words in worst if words and is_toxic} - clean
         if not (cues and toxic and clean):
             return ToxicityModel(Landmarks([]), np.empty(0), -1.0)
-        model = _fit(_word_lists(toxic), _word_lists(clean), list(cues), landmarks // 2, cost)
+        model = _fit(_word_lists(toxic), _word_lists(clean), list(cues), landmarks, cost)
     return model
 
 
@@ -114,6 +123,13 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> DataFra
     return spilled(texts.repartition(docs.sparkSession.sparkContext.defaultParallelism))
 
 
+def _instructive_sentences(sample: DataFrame, model: ToxicityModel, per_class: int) -> DataFrame:
+    worst = sample.select("toxic", model.worst_sentence("text").alias("worst"))
+    distinct = worst.groupBy("toxic", "worst.words").agg(F.max("worst.margin").alias("margin"))
+    order = ["IF(toxic, 0, round(margin, 6)) DESC", "xxhash64(words)"]
+    return top_per_key(distinct, ["toxic"], order, per_class).select("toxic", "words")
+
+
 def _cue_words(sample: DataFrame, wanted: int) -> dict[str, float]:
     """Words that occur in many toxic texts and few clean ones, each with its strength.
 
@@ -145,16 +161,19 @@ def _cue_words(sample: DataFrame, wanted: int) -> dict[str, float]:
     ids, text = np.unique(np.array(pc.list_flatten(candidates["ids"])), return_inverse=True)
     cues, worth = {}, np.ones(len(ids))
     for _ in range(min(wanted, len(words))):
-        best = np.argmax(purity * np.bincount(word, worth[text]))
+        gains = purity * np.bincount(word, worth[text])
+        best = gains.argmax()
+        if cues and gains[best] < _LEAST_GAIN:
+            break
         cues[words[best]], purity[best] = purity[best], 0
         worth[text[word == best]] /= 2
     return cues
 
 
 def _fit(
-    toxic: list[list[str]], clean: list[list[str]], cues: list[str], lookalikes: int, cost: float
+    toxic: list[list[str]], clean: list[list[str]], cues: list[str], size: int, cost: float
 ) -> ToxicityModel:
-    landmarks = Landmarks([*cues, *_lookalikes(cues, clean)[:lookalikes]])
+    landmarks = Landmarks([*cues, *_lookalikes(cues, clean)][:size])
     whitening = landmarks.whitening().astype(np.float32)
     sentences = [*toxic, *map(_misspelt, toxic), *clean, *map(_misspelt, clean)]
     features = np.concatenate(
@@ -200,7 +219,11 @@ def _word_lists(sentences: set[bytes]) -> list[list[str]]:
 
 def _worst_sentences(texts: pa.LargeBinaryArray, memo: WordMemo, bias: float) -> pa.StructArray:
     words, sentence_offsets, text_offsets = split_sentences(texts)
-    margins = np.add.reduceat(memo(words).to_numpy(), sentence_offsets[:-1]) + bias
+    coded = words.dictionary_encode()
+    # A sentence is a set of words: saying a harmless one again and again does not add up.
+    uses = np.sort(numbered(np.diff(sentence_offsets))[0] << 32 | coded.indices.to_numpy())
+    sentence, word = np.divmod(uses[run_starts(uses)], 1 << 32)
+    margins = np.bincount(sentence, memo(coded.dictionary).to_numpy()[word]) + bias
     firsts = np.searchsorted(sentence_offsets, text_offsets).tolist()
 
     def worst(first: int, stop: int) -> tuple[float, bytes]:
@@ -208,7 +231,7 @@ def _worst_sentences(texts: pa.LargeBinaryArray, memo: WordMemo, bias: float) ->
             return -np.inf, b""
         chosen = first + margins[first:stop].argmax()
         own = words[sentence_offsets[chosen] : sentence_offsets[chosen + 1]]
-        return margins[chosen], b" ".join(own.to_pylist())
+        return margins[chosen], b" ".join(dict.fromkeys(own.to_pylist()))
 
     kind = pa.struct({"margin": pa.float64(), "words": pa.binary()})
     return pa.array(map(worst, firsts, firsts[1:]), kind)
