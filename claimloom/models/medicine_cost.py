@@ -8,9 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import literal
-from claimloom.models.registry import load_model, save_model, training_rows
+from claimloom.models.registry import constant_model, load_model, save_model
 from claimloom.plans.warehouse import Warehouse
-from claimloom.scratch import checkpointed
+from claimloom.scratch import checkpointed, checkpointed_and_counted
 
 MODEL = "medicine_cost_model"
 
@@ -42,8 +42,12 @@ def train(claims: DataFrame) -> PipelineModel:
     """Fit the logarithm of ``rx_approved_price`` as the mean of one learned level per code.
 
     The penalty pulls rare codes towards the overall level, which is also what unseen codes get.
+    Without any claim to learn from, every expected price is 1.
     """
-    rows, count = training_rows(claims.selectExpr("codes", "ln(rx_approved_price) AS label"))
+    labelled = claims.selectExpr("codes", "ln(rx_approved_price) AS label")
+    rows, count = checkpointed_and_counted(labelled)
+    if count == 0:
+        return constant_model("0D AS prediction")
     stages = [
         HashingTF(inputCol="codes", outputCol="present", numFeatures=2**15),
         Normalizer(inputCol="present", outputCol="features", p=1.0),

@@ -4,20 +4,23 @@ from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import literal
-from claimloom.scratch import checkpointed_and_counted
 from claimloom.sources.store import Store
 
 
-def training_rows(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, computed once for the many passes of a fit, and their number."""
-    kept, count = checkpointed_and_counted(rows)
-    if count == 0:
-        raise ValueError("there are no rows to train on")
-    return kept, count
+def constant_model(columns: str) -> PipelineModel:
+    """What stands in for a model where there is nothing to learn from: it adds fixed ``columns``."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")])
+
+
+def even_odds_model() -> PipelineModel:
+    """The same for a classifier, which gives both classes the same probability."""
+    halves = VectorAssembler(inputCols=["_half", "_half"], outputCol="probability")
+    return PipelineModel([*constant_model("0.5D AS _half").stages, halves])
 
 
 def save_model(store: Store, name: str, model: PipelineModel) -> None:

@@ -11,20 +11,20 @@ from claimloom.functions.sql import literal
 from claimloom.functions.text import lower_trimmed
 from claimloom.models.registry import (
     classifier_quality,
+    even_odds_model,
     load_model,
     save_model,
-    training_rows,
     with_probability,
 )
-from claimloom.plans.feeds import INVOICE_STATUS, IS_REJECTED
+from claimloom.plans.feeds import INVOICE_STATUS, IS_APPROVED, IS_REJECTED
 from claimloom.plans.warehouse import Warehouse
-from claimloom.scratch import checkpointed
+from claimloom.scratch import checkpointed, checkpointed_and_counted
 
 MODEL = "invoice_rejection_model"
 
 _FEATURES = {
     "payer": f"coalesce({lower_trimmed('coalesce(payor_name, insurance_name)')}, '')",
-    "approved": r"IF(lower(status_discharge) RLIKE r'\bsuccess', 1, 0)",
+    "approved": f"IF({IS_APPROVED}, 1, 0)",
     "undecided": "int(status_discharge IS NULL)",
     "uncoded": "IF(icdx RLIKE '[A-Za-z][0-9]', 0, 1)",
     "has_medicine": "IF(invoice_rx_fee > 0, 1, 0)",
@@ -33,7 +33,7 @@ _FEATURES = {
     "consultation_fee": "log1p(greatest(invoice_consult_fee, 0))",
     "medicine_overbilled": "IF(invoice_rx_fee > rx_approved_price, 1, 0)",
     "consultation_overbilled": "IF(invoice_consult_fee > consult_approved_price, 1, 0)",
-    "billing_delay": "least(greatest(datediff(invoice_date, consultation_date), 0), 60) / 30",
+    "billing_delay": "log1p(greatest(datediff(invoice_date, consultation_date), 0))",
 }
 
 
@@ -65,7 +65,9 @@ def train(claims: DataFrame) -> PipelineModel:
     Payers are hashed, so new spellings need no vocabulary. The penalty does not grow with the data:
     it keeps rare payers near the average and leaves common ones their own rate.
     """
-    rows, count = training_rows(_with_features(claims).selectExpr("rejected", *_FEATURES))
+    rows, count = checkpointed_and_counted(_with_features(claims).select("rejected", *_FEATURES))
+    if count == 0:
+        return even_odds_model()
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13)
     regression = LogisticRegression(
         labelCol="rejected", regParam=1 / count, standardization=False, maxIter=20

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.sql import exprs, literal
 from claimloom.models.registry import (
     classifier_quality,
+    even_odds_model,
     load_model,
     save_model,
-    training_rows,
     with_probability,
 )
 from claimloom.plans.consultations import completed_visits
-from claimloom.scratch import checkpointed
+from claimloom.scratch import checkpointed, checkpointed_and_counted
 from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 
@@ -76,7 +76,9 @@ def patients_at(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
 
 def train(patients: DataFrame) -> PipelineModel:
     """Fit a logistic regression to rows from ``patients_at``."""
-    rows, count = training_rows(patients)
+    rows, count = checkpointed_and_counted(patients)
+    if count == 0:
+        return even_odds_model()
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     regression = LogisticRegression(labelCol="returned", regParam=1 / count, maxIter=15)
     return Pipeline(stages=[assembler, regression]).fit(rows)

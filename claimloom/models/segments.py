@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
-from claimloom.models.registry import load_model, save_model, training_rows
+from claimloom.models.registry import constant_model, load_model, save_model
 from claimloom.plans.consultations import COMPLETED
 from claimloom.plans.warehouse import CLAIMS, Warehouse
-from claimloom.scratch import checkpointed_and_counted
+from claimloom.scratch import checkpointed, checkpointed_and_counted
 
 MODEL = "patient_segment_model"
 
@@ -34,7 +34,7 @@ def patient_segments(
         f"{total('claim_amount_new')} AS claim_amount",
     )
     completed = warehouse.table(CLAIMS).where(f"profile_id IS NOT NULL AND {COMPLETED}")
-    patients, _ = training_rows(completed.groupBy("profile_id").agg(*exprs(*figures)))
+    patients = checkpointed(completed.groupBy("profile_id").agg(*exprs(*figures)))
     save_model(warehouse.store, MODEL, train(patients, segments))
     assigned = load_model(warehouse.store, MODEL).transform(patients)
     return assigned.selectExpr(*patients.columns, "segment")
@@ -55,8 +55,8 @@ def train(patients: DataFrame, segments: int, attempts: int = 3) -> PipelineMode
         .agg(*exprs("count(*) AS patients", *(f"avg({name}) AS {name}" for name in point)))
     )
     cells, count = checkpointed_and_counted(assembler.transform(cells).sort(*point))
-    if count == 1:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")])
+    if count < 2:
+        return constant_model("0 AS segment")
     kmeans = KMeans(
         k=min(segments, count), weightCol="patients", predictionCol="segment", maxIter=50, tol=0.01
     )
@@ -71,7 +71,7 @@ def _scaling(patients: DataFrame) -> SQLTransformer:
     ).first()
     scaled = []
     for name, log in logs.items():
-        mean, deviation = moments[name]
+        mean, deviation = (moment or 0.0 for moment in moments[name])
         factor = 1 / deviation if deviation > 1e-12 else 0.0
         scaled.append(f"({log} - {mean}D) * {factor}D AS scaled_{name}")
     return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,10 @@ from claimloom.models.registry import load_model
 from claimloom.models.returns import patient_return_model, patients_at
 from claimloom.models.suggestions import missing_diagnosis_suggestion
 from claimloom.plans.warehouse import Warehouse
+from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.store import Store
 from claimloom.specification import specification
-from tests.builders import at, day, frame, line, rows_of, success, visit, write_sources
+from tests.builders import at, day, frame, line, read_rows, rows_of, success, visit, write_sources
 from tests.comparison import run_sql
 
 
@@ -71,9 +73,41 @@ def test_models_cope_with_one_consultation_and_nothing_held_out(spark, tmp_path)
     assert rows_of(segments.patient_segments(spark, source_dir), "segment") == [(0,)]
 
 
-def test_training_needs_rows(spark, tmp_path):
-    with pytest.raises(ValueError, match="no rows to train on"):
-        patient_return_model(spark, write_sources(tmp_path))
+def test_models_fall_back_on_a_constant_without_training_rows(spark, tmp_path):
+    source_dir = write_sources(
+        tmp_path / "late",
+        consultation=[visit(1, on=150)],
+        discharge=[success(1, on=150, rx_fee_rx_excess=5, icdx="Q11")],
+        invoice_line=[line(1, on=150, final_status="PAID")],
+    )
+    assert rows_of(rejections.invoice_rejection_model(spark, source_dir)) == [(1, 0, 0.5)]
+    assert rows_of(medicine_cost.medicine_cost_model(spark, source_dir)) == [(1, 5, 1.0)]
+    assert rows_of(patient_return_model(spark, source_dir), "return_chance") == [(0.5,)]
+    empty_dir = write_sources(tmp_path / "empty")
+    assert segments.patient_segments(spark, empty_dir).count() == 0
+    assert patient_return_model(spark, empty_dir).count() == 0
+    assert linkage.patient_record_linkage(spark, empty_dir).count() == 0
+
+
+def test_held_out_fees_do_not_influence_the_expected_price(spark, tmp_path):
+    def expected(later_fee):
+        earlier = [success(n, rx_fee_rx_excess=10 + n, icdx=f"Q1{n % 2}") for n in range(8)]
+        later = success(9, on=200, rx_fee_rx_excess=later_fee, icdx="Q11")
+        source_dir = write_sources(tmp_path / str(later_fee), discharge=[*earlier, later])
+        return medicine_cost.medicine_cost_model(spark, source_dir).first().expected_price
+
+    assert expected(1) == pytest.approx(expected(90_000))
+
+
+def test_held_out_codes_do_not_influence_the_suggestions(spark, tmp_path):
+    days = {n: 1 if n < 2 else 200 for n in range(12)}
+    source_dir = write_sources(
+        tmp_path,
+        consultation=[visit(n, on) for n, on in days.items()],
+        discharge=[success(n, on, icdx="Q11" if on == 1 else "X40") for n, on in days.items()],
+    )
+    suggested = missing_diagnosis_suggestion(spark, source_dir)
+    assert rows_of(suggested, "suggested_icdx") == [("Q11",)] * 10
 
 
 def test_expected_price_beats_the_median(spark, rough_dir, rough_store):
@@ -165,6 +199,46 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark):
     assert high == {2: "hour", 4: "delay", 8: "diagnosis"}
 
 
+def test_hundredfold_fees_planted_among_real_claims_come_out_on_top(spark, small_dir, tmp_path):
+    claims = run_sql(specification("consultation_claims"), small_dir).to_pandas()
+    successful = claims[claims.status_discharge.str.contains("success", case=False, na=False)]
+    amounts = successful.set_index("consultation_id").claim_amount_new.astype(float).sort_index()
+    planted = set(amounts[amounts.between(*amounts.quantile([0.4, 0.8]))].index[::100])
+    tables = {name: read_rows(small_dir, name) for name in SCHEMAS}
+    tables["invoice_line"] += [
+        {"consult_id": n, "invoice_date": stated + timedelta(1), "approve_obat": 100 * int(amount)}
+        for n, stated, amount in successful[["consultation_id", "invoice_date", "claim_amount_new"]].values
+        if n in planted
+    ]
+    scored = anomalies.claim_anomaly_scores(spark, write_sources(tmp_path, **tables)).toPandas()
+    assert scored.consultation_id.is_unique and np.isfinite(scored.anomaly_score).all()
+    assert set(scored.consultation_id) - planted == set(amounts.index) - planted
+
+    # The data set has hundredfold fees of its own, which belong on top as well.
+    planted &= set(scored.consultation_id)
+    inflated = scored.claim_amount_new.astype(float) > 20 * amounts.median()
+    top = scored.nlargest(2 * inflated.sum(), "anomaly_score")
+    assert len(planted) > 15 and planted <= set(top.consultation_id)
+    assert top.main_reason[: len(planted)].isin(["amount", "doctor"]).mean() >= 0.9
+
+
+def test_linkage_finds_the_twins_of_an_account_and_spares_its_relatives(spark, small_dir):
+    linked = linkage.patient_record_linkage(spark, small_dir).where("record_kind = 'profile'")
+    person = dict(rows_of(linked, "record_id", "person_id"))
+    household_pairs = """
+        WITH members AS (
+            SELECT DISTINCT patient_user_id, profile.id, code, lower(trim(name)) AS name
+            FROM consultation JOIN patient_profile profile ON profile.id = patient_profile_id
+        )
+        SELECT a.id AS a, b.id AS b, levenshtein(a.name, b.name) AS edits
+        FROM members a JOIN members b USING (patient_user_id)
+        WHERE a.id < b.id AND a.code <> b.code AND a.name <> '' AND b.name <> ''"""
+    pairs = run_sql(household_pairs, small_dir).to_pandas()
+    merged = pairs.a.map(person) == pairs.b.map(person)
+    assert (pairs.edits == 1).sum() >= 5 and merged[pairs.edits <= 1].all()
+    assert (pairs.edits > 3).sum() > 500 and not merged[pairs.edits > 3].any()
+
+
 def test_linkage_joins_a_persons_records_but_not_relatives_or_namesakes(spark, tmp_path):
     # All names are made up for the test.
     def guest(number, name, account, code=None, card=None):
