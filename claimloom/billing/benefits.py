@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.money import money
 from claimloom.operators.running import running_totals
 from claimloom.plans.feeds import IS_SUCCESSFUL
-from claimloom.plans.warehouse import Warehouse
+from claimloom.plans.warehouse import CLAIMS, Warehouse
 from claimloom.scratch import checkpointed
 
 
@@ -15,7 +15,7 @@ def member_running_spend(
     """Each successful claim with its number and the card's spending so far in that year."""
     claims = (
         Warehouse.open(spark, source_dir, store_dir)
-        .valued_consultations()
+        .table(CLAIMS)
         .where(IS_SUCCESSFUL)
         .selectExpr(
             "consultation_id",

@@ -6,10 +6,13 @@ money.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from claimloom.functions.sql import exprs
 from claimloom.functions.text import trimmed
+from claimloom.operators.joins import lookup
 from claimloom.operators.reconcile import rebase_ids
 from claimloom.plans.feeds import APPROVED_AMOUNT, BILLED_AMOUNT, legacy_id_map, stack_feeds
 from claimloom.sources.catalog import Tables
@@ -17,19 +20,29 @@ from claimloom.sources.catalog import Tables
 _AMOUNTS = {"discharge": APPROVED_AMOUNT, "invoice_line": BILLED_AMOUNT}
 
 
-def feed_rows(sources: Tables, feeds: Sequence[str] = tuple(_AMOUNTS)) -> DataFrame:
-    """The distinct, re-based rows of the feeds, each with the approved or billed ``amount``."""
+def feed_rows(
+    sources: Tables, legacy_cutoff: date, feeds: Sequence[str] = tuple(_AMOUNTS)
+) -> DataFrame:
+    """The distinct, re-based rows of the feeds, each with the approved or billed ``amount``.
+
+    A row whose legacy id belongs to several consultations stands under each of them. Under all but
+    the first, it is marked ``is_copy``.
+    """
     distinct = {
         name: sources[name].distinct().selectExpr("*", f"{_AMOUNTS[name]} AS amount")
         for name in feeds
     }
-    id_map = legacy_id_map(sources["consultation"])
-    return rebase_ids(stack_feeds(distinct, feeds), id_map, "consultation_id")
+    id_map = legacy_id_map(sources["consultation"], legacy_cutoff)
+    firsts = id_map.groupBy("legacy_id").agg(*exprs("min(current_id) AS first_id"))
+    id_map = lookup(id_map, firsts, ["legacy_id"])
+    return rebase_ids(stack_feeds(distinct, feeds), id_map, "consultation_id").selectExpr(
+        "* EXCEPT (first_id)", "coalesce(consultation_id > first_id, false) AS is_copy"
+    )
 
 
-def invoice_lines(sources: Tables) -> DataFrame:
+def invoice_lines(sources: Tables, legacy_cutoff: date) -> DataFrame:
     """The same for the invoice lines alone."""
-    return feed_rows(sources, ["invoice_line"])
+    return feed_rows(sources, legacy_cutoff, ["invoice_line"])
 
 
 def consultation_ids(sources: Tables) -> DataFrame:

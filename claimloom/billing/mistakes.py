@@ -1,20 +1,30 @@
 """Invoice lines that quote the wrong number, go to the wrong insurer or cancel nothing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.billing.feeds import invoice_lines, order_number
 from claimloom.functions.money import money, total
 from claimloom.functions.sql import exprs
-from claimloom.functions.text import upper_trimmed
-from claimloom.operators.joins import having_match, lacking_match, split_join
+from claimloom.functions.text import lower_trimmed, upper_trimmed
+from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
 from claimloom.plans.consultations import flatten_members
-from claimloom.plans.warehouse import Warehouse
-from claimloom.scratch import checkpointed
+from claimloom.plans.feeds import LEGACY_CUTOFF
+from claimloom.plans.insurers import AGGREGATORS, spelling_meanings
+from claimloom.plans.warehouse import CLAIMS, Warehouse
+from claimloom.scratch import spilled
 from claimloom.sources.catalog import SourceFolder
 
 
-def reused_billing_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claim numbers and medicine orders that are billed under more than one consultation."""
+def reused_billing_numbers(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
+    """Claim numbers and medicine orders that are billed under more than one consultation.
+
+    A number is reported if no single consultation can be behind all the lines that quote it. So
+    one line is never enough, even if its legacy id belongs to two. Each line is added up once.
+    """
     first, second = order_number("order_id"), order_number("order_id_2")
     numbers = f"""stack(
         3,
@@ -22,28 +32,40 @@ def reused_billing_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
         'order', string({first}),
         'order', string(nullif({second}, {first}))
     ) AS (kind, number)"""
-    figures = (
-        "count(DISTINCT consultation_id) AS consultations",
-        "count(*) AS invoice_lines",
+    per_consultation = (
+        "count(*) AS own_lines",
+        "count_if(NOT is_copy) AS invoice_lines",
+        f"{total('amount', 'NOT is_copy')} AS amount",
+    )
+    per_number = (
+        "count(*) AS consultations",
+        "sum(invoice_lines) AS invoice_lines",
         f"{total('amount')} AS amount",
         "min(consultation_id) AS first_consultation_id",
         "max(consultation_id) AS last_consultation_id",
+        "max(own_lines) < sum(invoice_lines) AS is_reused",
     )
     return (
-        invoice_lines(SourceFolder(spark, source_dir))
-        .selectExpr("consultation_id", "amount", numbers)
+        invoice_lines(SourceFolder(spark, source_dir), legacy_cutoff)
+        .selectExpr("consultation_id", "amount", "is_copy", numbers)
         .where("consultation_id IS NOT NULL AND number RLIKE '[0-9]'")
+        .groupBy("kind", "number", "consultation_id")
+        .agg(*exprs(*per_consultation))
         .groupBy("kind", "number")
-        .agg(*exprs(*figures))
-        .where("consultations > 1")
+        .agg(*exprs(*per_number))
+        .where("is_reused")
+        .drop("is_reused")
     )
 
 
-def unmatched_credit_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+def unmatched_credit_notes(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Credit notes that outnumber their consultation's charges of the same amount."""
-    lines = invoice_lines(SourceFolder(spark, source_dir)).where("consultation_id IS NOT NULL")
+    lines = invoice_lines(SourceFolder(spark, source_dir), legacy_cutoff)
     return (
-        lines.groupBy("consultation_id", *exprs("abs(amount) AS line_amount"))
+        lines.where("consultation_id IS NOT NULL")
+        .groupBy("consultation_id", *exprs("abs(amount) AS line_amount"))
         .agg(*exprs("count_if(amount < 0) AS credit_notes", "count_if(amount > 0) AS charges"))
         .where("credit_notes > charges")
         .selectExpr("*", f"{money('(credit_notes - charges) * line_amount')} AS overcredited")
@@ -55,17 +77,26 @@ def misdirected_claims(
 ) -> DataFrame:
     """Claims sent to a known insurer that is behind none of the card's plans.
 
-    ``card_insurer`` is the insurer to ask instead, the first by name if the card has several.
+    Only the claim's own spelling of its payer is resolved, or the discharge's if that names an
+    aggregator. A spelling that can mean several insurers is reported only if none of them covers
+    the card. ``insurer`` is the one addressed and ``card_insurer`` the one to ask instead, each the
+    first by name.
     """
     warehouse = Warehouse.open(spark, source_dir, store_dir)
     members = flatten_members(warehouse.sources)
     covers = members.selectExpr("member_code", f"{upper_trimmed('payor_name')} AS insurer")
-    covers = checkpointed(covers.where("member_code <> '' AND insurer IS NOT NULL").distinct())
-    shown = ("consultation_id", "member_code", "insurer", "invoice_id", "claim_amount_new")
-    insured = warehouse.valued_consultations().where("insurer IS NOT NULL")
-    claims = checkpointed(insured.selectExpr(*shown))
+    covers = spilled(covers.where("member_code <> '' AND insurer IS NOT NULL").distinct())
+    own_names = covers.selectExpr("lower(insurer) AS spelling", "insurer")
+    meanings = spilled(spelling_meanings(warehouse.sources["insurer_alias"]).union(own_names).distinct())
+
+    forwarders = meanings.where(meanings["insurer"].isin(*AGGREGATORS))
+    forwarders = forwarders.selectExpr("spelling AS insurance_name", "true AS passed_on").distinct()
+    spelling = f"IF(passed_on, {lower_trimmed('payor_name')}, insurance_name) AS spelling"
+    shown = ("consultation_id", "member_code", "invoice_id", "claim_amount_new")
+    claims = lookup(warehouse.table(CLAIMS), forwarders, ["insurance_name"]).selectExpr(*shown, spelling)
 
-    to_known_insurer = having_match(claims, covers, ["insurer"])
-    uncovered = lacking_match(to_known_insurer, covers, ["member_code", "insurer"])
+    readings = spilled(split_join(claims, having_match(meanings, covers, ["insurer"]), ["spelling"]))
+    covered = having_match(readings, covers, ["member_code", "insurer"])
+    uncovered = lacking_match(readings, covered, ["consultation_id"]).groupBy(*shown)
     cards = covers.groupBy("member_code").agg(*exprs("min(insurer) AS card_insurer"))
-    return split_join(uncovered, cards, ["member_code"])
+    return split_join(uncovered.agg(*exprs("min(insurer) AS insurer")), cards, ["member_code"])

@@ -1,5 +1,7 @@
 """Claims that match no consultation, and so never reach the master table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.billing.feeds import consultation_ids, feed_rows, invoice_lines, order_number
@@ -7,9 +9,10 @@ from claimloom.functions.dates import month_start
 from claimloom.functions.money import total
 from claimloom.functions.sql import exprs
 from claimloom.operators.joins import having_match, lacking_match, lookup, split_join
+from claimloom.plans.feeds import LEGACY_CUTOFF
+from claimloom.plans.warehouse import Warehouse
 from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder, Tables
-from claimloom.sources.store import Store
 
 _QUOTED_ORDERS = ["first_order", "second_order"]
 
@@ -19,18 +22,19 @@ def orphan_claims(spark: SparkSession, source_dir: str, store_dir: str | None =
 
     The rows themselves are stored as ``orphan_claim_rows`` for review.
     """
-    rows = Store(spark, store_dir).publish(
-        "orphan_claim_rows", orphan_rows(SourceFolder(spark, source_dir))
-    )
+    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    orphans = orphan_rows(warehouse.sources, warehouse.legacy_cutoff)
+    rows = warehouse.store.publish("orphan_claim_rows", orphans)
     month = month_start("coalesce(consultation_date, invoice_date)")
     return rows.groupBy("feed", "reason", *exprs(f"{month} AS claim_month")).agg(
         *exprs("count(*) AS orphans", f"{total('amount')} AS amount")
     )
 
 
-def orphan_rows(sources: Tables) -> DataFrame:
+def orphan_rows(sources: Tables, legacy_cutoff: date) -> DataFrame:
     """The unmatched rows of both feeds, each with its ``feed`` and the ``reason``."""
-    orphans = lacking_match(feed_rows(sources), consultation_ids(sources), ["consultation_id"])
+    rows = feed_rows(sources, legacy_cutoff).drop("is_copy")
+    orphans = lacking_match(rows, consultation_ids(sources), ["consultation_id"])
     loaded = sources["consultation"].selectExpr("old_consult_id AS legacy_id", "true AS was_loaded")
     reason = """CASE WHEN was_loaded THEN 'late_legacy_id'
                      WHEN legacy_id IS NOT NULL THEN 'unknown_legacy_id'
@@ -41,7 +45,9 @@ def orphan_rows(sources: Tables) -> DataFrame:
     )
 
 
-def orphan_invoice_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_invoice_recovery(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """For each unmatched invoice line, the consultation behind the medicine orders that it quotes.
 
     ``consultation_id`` is given only where there is exactly one among the ``candidates``.
@@ -49,7 +55,8 @@ def orphan_invoice_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = SourceFolder(spark, source_dir)
     known = consultation_ids(sources)
     shown = ("claim_id", "invoice", "invoice_date", "order_id", "order_id_2")
-    lost = lacking_match(invoice_lines(sources), known, ["consultation_id"]).selectExpr(
+    lines = invoice_lines(sources, legacy_cutoff)
+    lost = lacking_match(lines, known, ["consultation_id"]).selectExpr(
         *shown,
         f"{order_number('order_id')} AS first_order",
         f"{order_number('order_id_2')} AS second_order",

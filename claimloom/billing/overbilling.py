@@ -1,5 +1,7 @@
 """Invoices that ask for more than is due."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.billing.feeds import consultation_ids, invoice_lines
@@ -9,20 +11,22 @@ from claimloom.functions.sql import exprs
 from claimloom.functions.text import upper_trimmed
 from claimloom.operators.asof import as_of_day
 from claimloom.operators.dedupe import latest_per_key
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, split_join
 from claimloom.plans.consultations import prescription_counts
-from claimloom.plans.feeds import IS_REJECTED
+from claimloom.plans.feeds import IS_REJECTED, LEGACY_CUTOFF
 from claimloom.plans.warehouse import Warehouse
 from claimloom.scratch import checkpointed
 from claimloom.sources.catalog import SourceFolder, Tables
 
 
-def duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_billing(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Consultations that were charged more than once, and the excess left after credit notes.
 
     Rejected lines do not count, since billing those again is the normal course.
     """
-    lines = invoice_lines(SourceFolder(spark, source_dir))
+    lines = invoice_lines(SourceFolder(spark, source_dir), legacy_cutoff)
     standing = lines.where(f"consultation_id IS NOT NULL AND NOT {IS_REJECTED}")
     consultations = standing.groupBy("consultation_id").agg(
         *exprs(
@@ -57,10 +61,15 @@ def undelivered_medicine_billed(
     return billed.selectExpr("*", f"{finding} AS finding").where("finding IS NOT NULL")
 
 
-def billed_while_not_completed(spark: SparkSession, source_dir: str) -> DataFrame:
+def billed_while_not_completed(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Standing charges for consultations that were not completed at the end of the billing day.
 
     The status comes from the load history, so a refund after the invoice is not held against it.
+    The ``finding`` is 'not_started' for a charge dated before the consultation's first day,
+    'status_unknown' if it is undated or no status is on record for its day, else 'not_completed'.
+    Charges that match no consultation are left to ``orphan_claims``.
     """
     sources = SourceFolder(spark, source_dir)
     versions = sources["consultation"].selectExpr(
@@ -73,12 +82,18 @@ def billed_while_not_completed(spark: SparkSession, source_dir: str) -> DataFram
     times = ["updated_at", "ingest_date"]
     states = latest_per_key(versions, ["consultation_id", "invoice_date"], times).drop(*times)
     charges = (
-        invoice_lines(sources)
+        invoice_lines(sources, legacy_cutoff)
         .where(f"amount > 0 AND NOT {IS_REJECTED}")
         .selectExpr("consultation_id", "invoice", "claim_id", "invoice_date", "amount")
     )
-    dated = as_of_day(checkpointed(charges), states, ["consultation_id"], "invoice_date")
-    return dated.where("status_when_billed <> 'COMPLETED'")
+    beginnings = sources["consultation"].groupBy(*exprs("id AS consultation_id"))
+    beginnings = beginnings.agg(*exprs(f"{local_day('min(created_at)')} AS first_day"))
+    known = checkpointed(split_join(charges, beginnings, ["consultation_id"]))
+    finding = """CASE WHEN invoice_date < first_day THEN 'not_started'
+                      WHEN status_when_billed IS NULL THEN 'status_unknown'
+                      WHEN status_when_billed <> 'COMPLETED' THEN 'not_completed' END"""
+    dated = as_of_day(known, states, ["consultation_id"], "invoice_date")
+    return dated.selectExpr("* EXCEPT (first_day)", f"{finding} AS finding").dropna(subset="finding")
 
 
 def _order_counts(sources: Tables) -> DataFrame:

@@ -10,15 +10,18 @@ from claimloom.functions.money import money, total
 from claimloom.functions.sql import exprs, literal
 from claimloom.functions.text import upper_trimmed
 from claimloom.operators.joins import lacking_match, split_join
+from claimloom.operators.quantiles import approximate_quantiles
 from claimloom.plans.consultations import creation_times
-from claimloom.plans.feeds import BILLED_AMOUNT, IS_INVOICE_LINE, IS_SUCCESSFUL
+from claimloom.plans.feeds import BILLED_AMOUNT, IS_INVOICE_LINE, IS_SUCCESSFUL, LEGACY_CUTOFF
 from claimloom.sources.catalog import SourceFolder
 
 
-def reconciliation_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconciliation_status(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Per consultation, the money of its successful discharges against that invoiced."""
     entries = (
-        feed_rows(SourceFolder(spark, source_dir))
+        feed_rows(SourceFolder(spark, source_dir), legacy_cutoff)
         .selectExpr("*", f"{IS_INVOICE_LINE} AS billed")
         .where(f"consultation_id IS NOT NULL AND (billed OR {IS_SUCCESSFUL})")
     )
@@ -40,16 +43,20 @@ def reconciliation_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unbilled_ageing(
-    spark: SparkSession, source_dir: str, report_date: date = date(2024, 10, 1)
+    spark: SparkSession,
+    source_dir: str,
+    report_date: date = date(2024, 10, 1),
+    legacy_cutoff: date = LEGACY_CUTOFF,
 ) -> DataFrame:
     """Approved money that had not been invoiced by ``report_date``, per payer and band of age."""
     sources = SourceFolder(spark, source_dir)
     today = literal(report_date)
-    approved = feed_rows(sources, ["discharge"]).where(
+    approved = feed_rows(sources, legacy_cutoff, ["discharge"]).where(
         f"consultation_id IS NOT NULL AND {IS_SUCCESSFUL} "
         f"AND (consultation_date IS NULL OR consultation_date <= {today})"
     )
-    billed = invoice_lines(sources).where(f"invoice_date IS NULL OR invoice_date <= {today}")
+    lines = invoice_lines(sources, legacy_cutoff)
+    billed = lines.where(f"invoice_date IS NULL OR invoice_date <= {today}")
     age = f"datediff({today}, consultation_date)"
     band = f"""CASE WHEN {age} <= 30 THEN '0-30'
                     WHEN {age} <= 90 THEN '31-90'
@@ -63,14 +70,16 @@ def unbilled_ageing(
     )
 
 
-def billing_lag_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+def billing_lag_triangle(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """How each month's consultations get invoiced over the following months, for accruals."""
     sources = SourceFolder(spark, source_dir)
     service_months = creation_times(sources["consultation"]).selectExpr(
         "consultation_id", f"{month_start(local_day('created_at'))} AS service_month"
     )
     cells = (
-        split_join(invoice_lines(sources), service_months, ["consultation_id"])
+        split_join(invoice_lines(sources, legacy_cutoff), service_months, ["consultation_id"])
         .selectExpr("*", f"{calendar_months('service_month', 'invoice_date')} AS lag_months")
         .where("lag_months >= 0")
         .groupBy("service_month", "lag_months")
@@ -93,9 +102,6 @@ def approx_claim_percentiles(
         "year(invoice_date) AS invoice_year",
         f"{BILLED_AMOUNT} AS amount",
     ).where("amount > 0")
-    percentiles = f"percentile_approx(amount, array(0.5, 0.9, 0.99), {accuracy}) AS p"
-    return (
-        charges.groupBy("payer", "invoice_year")
-        .agg(*exprs("count(*) AS invoice_lines", percentiles))
-        .selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
-    )
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    keys = ["payer", "invoice_year"]
+    return approximate_quantiles(charges, keys, "amount", shares, "invoice_lines", accuracy)

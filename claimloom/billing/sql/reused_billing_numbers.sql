@@ -1,20 +1,24 @@
--- Claim numbers and medicine orders that are billed under several consultations.
+-- Claim numbers and medicine orders whose lines cannot all belong to one consultation.
 -- reads: rebased_invoice_lines
-WITH quoted AS (
-    SELECT consultation_id, amount, 'claim' AS kind, upper(trim(claim_id, :white_space)) AS number
+WITH lines AS (
+    SELECT * EXCLUDE (consultation_id), list(consultation_id) AS ids
     FROM rebased_invoice_lines
+    WHERE consultation_id IS NOT NULL
+    GROUP BY ALL
+), quoted AS (
+    SELECT ids, amount, 'claim' AS kind, upper(trim(claim_id, :white_space)) AS number
+    FROM lines
     WHERE regexp_matches(claim_id, '[0-9]')
     UNION ALL
-    SELECT consultation_id, amount, 'order', unnest(list_distinct([
+    SELECT ids, amount, 'order', unnest(list_distinct([
         regexp_extract(typed, '[0-9]+')::BIGINT::VARCHAR FOR typed IN [order_id, order_id_2]
         IF regexp_full_match(trim(typed, :white_space), '#?[0-9]{1,18}(\.0)?')
     ]))
-    FROM rebased_invoice_lines
+    FROM lines
 )
-SELECT kind, number, count(DISTINCT consultation_id) AS consultations, count(*) AS invoice_lines,
-    sum(amount) AS amount, min(consultation_id) AS first_consultation_id,
-    max(consultation_id) AS last_consultation_id
+SELECT kind, number, len(list_distinct(flatten(list(ids)))) AS consultations,
+    count(*) AS invoice_lines, sum(amount) AS amount, min(list_min(ids)) AS first_consultation_id,
+    max(list_max(ids)) AS last_consultation_id
 FROM quoted
-WHERE consultation_id IS NOT NULL
-GROUP BY ALL
-HAVING consultations > 1
+GROUP BY kind, number
+HAVING len(list_reduce(list(ids), lambda common, more: list_intersect(common, more))) = 0

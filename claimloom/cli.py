@@ -14,6 +14,7 @@ from claimloom.streaming.runner import Streams
 
 _CONVERTERS = {
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     int: int,
     int | None: int,
     float: float,

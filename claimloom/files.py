@@ -1,4 +1,8 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Folders and small metadata files on whatever file system Spark is configured for.
+
+The library removes only folders that the running process has made itself. What an earlier run left
+behind is reported, and its removal is left to whoever runs the storage.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,19 +10,45 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The unique names of the folders that this process has made and not yet removed.
+_OWN_NAMES: set[str] = set()
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_path = self._hadoop_path(self.path)
+        self._files = self._own_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def full_path(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._files.makeQualified(self._own_path).toString()
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._own_path)
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of the files and folders here; none if the folder is not there."""
+        entries = self._files.listStatus(self._own_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._own_path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -38,23 +68,42 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another job has written {self.path}/{name}")
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder, or a file of this path, to a path that is free."""
+        self._files.mkdirs(target._own_path.getParent())
+        if target.exists() or not self._files.rename(self._own_path, target._own_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def new_folder(self, purpose: str) -> "Folder":
+        """A uniquely named folder here for this process to write. It does not exist yet."""
+        name = f"{purpose}-{uuid4().hex}"
+        _OWN_NAMES.add(name)
+        return self / name
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this process got it from ``new_folder``, and tell whether it did."""
+        if self.name not in _OWN_NAMES:
+            return False
+        if not self._files.delete(self._own_path, True) and self.exists():
+            raise OSError(f"cannot remove {self.path}")
+        _OWN_NAMES.discard(self.name)
+        return True
+
     def new_temporary_folder(self, purpose: str) -> str:
         """Make a uniquely named folder here that is removed when the application ends."""
-        name = f"{purpose}-{uuid4().hex}"
-        folder = self._child(name)
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return f"{self.path}/{name}"
+        folder = self.new_folder(purpose)
+        self._files.mkdirs(folder._own_path)
+        self._files.deleteOnExit(folder._own_path)
+        return folder.path
 
     @contextmanager
-    def brief_folder(self, purpose: str) -> Iterator[str]:
-        """Make a uniquely named folder here that is removed at the end of the block."""
-        name = f"{purpose}-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+    def brief_folder(self, purpose: str) -> Iterator["Folder"]:
+        """A ``new_folder`` that is removed at the end of the block."""
+        folder = self.new_folder(purpose)
         try:
-            yield f"{self.path}/{name}"
+            yield folder
         finally:
-            self._files.delete(self._child(name), True)
+            folder.remove_if_own()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

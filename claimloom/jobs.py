@@ -12,9 +12,10 @@ from claimloom.models import (
     suggestions,
 )
 from claimloom.networks import collusion, households
-from claimloom.plans import changes, incremental, refresh, steps
+from claimloom.plans import changes, incremental, publication, refresh, steps
+from claimloom.privacy import erasure, extract
 from claimloom.quality import codes, dates, ids, names
-from claimloom.reports import activity, diagnoses, insurers
+from claimloom.reports import activity, deliveries, diagnoses, insurers
 from claimloom.screening import cards, flagged, patterns
 from claimloom.streaming import claims, consultations, feeds
 
@@ -29,6 +30,9 @@ BATCH_JOBS = (
     refresh.master_table,
     refresh.clean_diagnosis_codes,
     incremental.merge_since,
+    publication.publish_dashboards,
+    publication.superseded_folders,
+    changes.consultation_trace,
     changes.latest_master_changes,
     changes.master_refresh_changes,
     steps.consultation_current,
@@ -83,7 +87,9 @@ BATCH_JOBS = (
     activity.approx_distinct_patients,
     insurers.claims_rollup,
     insurers.insurer_scorecard,
-    insurers.insurer_portal_export,
+    deliveries.insurer_portal_export,
+    erasure.deleted_patient_erasure,
+    extract.deidentified_claims_extract,
     diagnoses.top_diagnoses_by_insurer,
     diagnoses.diagnosis_association_rules,
     diagnoses.diagnosis_weekly_spikes,

@@ -59,8 +59,16 @@ def anchored_bursts(
     ``sliding_peaks`` for a rule that finds every burst.
     """
     cell = [*entity, series, day]
+    flagged = anchored_days(events.groupBy(*cell).count(), entity, series, day, within_days)
+    return split_join(events, flagged, cell, "semi")
+
+
+def anchored_days(
+    counts: DataFrame, entity: Sequence[str], series: str, day: str, within_days: int
+) -> DataFrame:
+    """The days of each series that ``anchored_bursts`` flags, from its ``count`` on each day."""
     whole_series = f"PARTITION BY {column_list([*entity, series])} ORDER BY {day}"
-    days = _days_with_predecessors(_count_per(events, cell, "_events"), whole_series, day)
+    days = _days_with_predecessors(counts.withColumnRenamed("count", "_events"), whole_series, day)
     marked = _marked_days(days, whole_series, entity, day, within_days)
 
     earlier = f"sum(_events) OVER ({whole_series} ROWS UNBOUNDED PRECEDING) - _events"
@@ -69,8 +77,7 @@ def anchored_bursts(
     )
     # Each marked event on an earlier day pushes one of the anchor's predecessors off its day.
     reach = f"slice(array({day}, _one_back, _two_back), 1, int(_earlier) + 1)"
-    flagged = anchors.selectExpr(*entity, series, f"explode({reach}) AS {day}")
-    return split_join(events, flagged, cell, "semi")
+    return anchors.selectExpr(*entity, series, f"explode({reach}) AS {day}")
 
 
 def _count_per(events: DataFrame, cell: Sequence[str], count: str) -> DataFrame:

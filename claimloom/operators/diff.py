@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimloom.functions.sql import column_list, literal, quoted
+from claimloom.functions.sql import column_list, exprs, literal, quoted
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,3 +29,10 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
             f"IF(old IS NULL, NULL, concat_ws(',', {names})) AS changed_columns",
         )
     )
+
+
+def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` whose rows are not the same in both tables, repeats counted."""
+    signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
+    balances = signed.groupBy(*map(quoted, old.columns)).agg(*exprs("sum(_sign) AS _balance"))
+    return balances.where("_balance <> 0").select(*keys).distinct()

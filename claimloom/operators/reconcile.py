@@ -40,8 +40,11 @@ def reconcile(
     * keys with more than ``crowded_above`` rows, of which there are usually none, lose their copies
       and are paired by joins that can be split;
     * all others are shuffled once, and stay partitioned by key for the steps that follow.
+
+    The crowded keys are found on the key column alone, and each other scan of ``rows`` asks for one
+    feed's keyed rows or for the rows without a key. So ``rows`` should be a table that is cheap to
+    filter and to prune, not a plan with joins.
     """
-    rows = checkpointed(rows)
     # The constant lets the optimizer drop this route for readers who ask for keyed rows only.
     routes = [rows.where(f"{key} IS NULL").withColumn(key, F.lit(None)).drop(preferred)]
     keyed = rows.where(f"{key} IS NOT NULL")

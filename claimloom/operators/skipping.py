@@ -36,3 +36,10 @@ class IdRanges:
         if self._has_null:
             tests.append(f"{column} IS NULL")
         return " OR ".join(tests) or "false"
+
+
+def near_ids(keys: DataFrame | None) -> str:
+    """Expression: a cheap test that all rows with these ``keys`` pass, on the first if it is an id."""
+    if keys is None or keys.dtypes[0][1] != "bigint":
+        return "true"
+    return IdRanges(keys, keys.columns[0]).contain(keys.columns[0])

@@ -1,13 +1,16 @@
-"""What changed in the master table, to explain restated amounts and withdrawn flags."""
+"""What the stored tables hold and what changed, to explain restated amounts and withdrawn flags."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.sql import exprs
 from claimloom.operators.diff import changed_rows
-from claimloom.plans.incremental import affected_rows, rows_before, rows_since
+from claimloom.plans.flags import FLAG_COLUMNS
+from claimloom.plans.incremental import recomputed_rows, rows_before, rows_since
 from claimloom.plans.master import INSURER_HEADING
-from claimloom.plans.warehouse import FLAGS, MASTER, Warehouse
+from claimloom.plans.warehouse import CLAIMS, CODES, FLAGS, MASTER, OVERVIEW, RECONCILED, Warehouse
 from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 
@@ -19,9 +22,9 @@ def master_refresh_changes(
     sources = SourceFolder(spark, source_dir)
     earlier = Warehouse(rows_before(sources, since), Store(spark))
     earlier.rebuild(FLAGS)
-    old = earlier.table(MASTER)
-    new = affected_rows(old, sources, rows_since(sources, since), earlier.legacy_cutoff)
-    return _explain(old, new)
+    recomputed = recomputed_rows(Warehouse(sources, earlier.store), rows_since(sources, since))
+    new = next(rows for name, _, rows in recomputed if name == MASTER)
+    return _explain(earlier.table(MASTER), new)
 
 
 def latest_master_changes(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -33,6 +36,28 @@ def latest_master_changes(spark: SparkSession, store_dir: str) -> DataFrame:
     return _explain(*(rows.withColumnRenamed(INSURER_HEADING, "insurer") for rows in (old, new)))
 
 
+def consultation_trace(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """What each of the six tables holds for each consultation id, null counting as one id."""
+    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    counted = {RECONCILED: "reconciled_rows", FLAGS: "flag_rows", CODES: "code_rows"}
+    flags = " + ".join(f"int({name} <=> 1)" for name in FLAG_COLUMNS)
+    shown = {
+        OVERVIEW: ("max_trx", "success_flag"),
+        CLAIMS: ("invoice_date", "insurer", "claim_amount_new"),
+        MASTER: ("claim_amount_new AS master_amount", f"{flags} AS master_flags"),
+    }
+    columns = {name: [f"true AS {count}"] for name, count in counted.items()} | shown
+    parts = (warehouse.table(name).selectExpr("consultation_id", *columns[name]) for name in columns)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    figures = (
+        f"{'count' if name in counted.values() else 'max'}({name}) AS {name}"
+        for name in rows.columns[1:]
+    )
+    return rows.groupBy("consultation_id").agg(*exprs(*figures))
+
+
 def _explain(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed_rows(old, new, ["consultation_id"]).selectExpr(
         "consultation_id",

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import local_day, local_time
 from claimloom.functions.money import fee_sum
 from claimloom.functions.sql import literal
-from claimloom.functions.text import sorted_list
+from claimloom.functions.text import sorted_list, upper_trimmed
 from claimloom.operators.dedupe import smallest_per_key
 from claimloom.plans.feeds import RECONCILED_COLUMNS
 
 # Billing dates before this day are taken for typing errors.
 EARLIEST_BILLING_DAY = date(2022, 1, 1)
 
+EMPLOYER = upper_trimmed("coalesce(invoice_corporate, corporate_name_plan)")
+
 
 def latest_claims(reconciled: DataFrame) -> DataFrame:
     """Each consultation's most recently billed row, with the diagnosis texts of all its rows.

@@ -158,11 +158,11 @@ def with_funnel_flags(current: DataFrame, sources: Tables, decisions: DataFrame)
     return flagged.selectExpr("* EXCEPT (prescribed)", "prescribed | order_flag AS rx_flag")
 
 
-def consultation_overview(sources: Tables, reconciled: DataFrame) -> DataFrame:
+def consultation_overview(sources: Tables, decisions: DataFrame) -> DataFrame:
     """The enriched consultations with patient history and prescription, order and claim flags."""
     current = current_versions(sources["consultation"])
     # The flags are joined first, while the rows are still partitioned by consultation.
-    rows = enrich(with_funnel_flags(current, sources, reconciled), sources, *FUNNEL_COLUMNS)
+    rows = enrich(with_funnel_flags(current, sources, decisions), sources, *FUNNEL_COLUMNS)
     rows = with_patient_history(rows, patient_histories(with_profile_id(current, sources)))
     return rows.selectExpr(*ENRICHED_COLUMNS, *HISTORY_COLUMNS, *FUNNEL_COLUMNS)
 

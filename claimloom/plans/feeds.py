@@ -10,6 +10,7 @@ from claimloom.functions.money import fee_sum
 from claimloom.functions.sql import literal
 from claimloom.functions.text import upper_trimmed
 from claimloom.operators.reconcile import rebase_ids, reconcile
+from claimloom.scratch import spilled
 from claimloom.sources.catalog import Tables
 
 # Legacy ids are trusted only if they were loaded before this day.
@@ -28,6 +29,8 @@ INVOICE_STATUS = upper_trimmed("final_status")
 IS_REJECTED = f"({INVOICE_STATUS} <=> 'REJECTED')"
 # The business rule is a plain substring test, so 'Unsuccessful' counts too.
 IS_SUCCESSFUL = "(status_discharge RLIKE '(?i)success')"
+# What a reader of the status would call an approval: a word that begins with 'success'.
+IS_APPROVED = r"(status_discharge RLIKE r'(?i)\bsuccess')"
 
 # The columns of a reconciled row as the dashboards know them, and where a feed row has each.
 RECONCILED_COLUMNS = {
@@ -77,6 +80,15 @@ def rebase_feeds(sources: Tables, legacy_cutoff: date = LEGACY_CUTOFF) -> DataFr
     return rebase_ids(stack_feeds(sources), id_map, "consultation_id")
 
 
+def kept_apart(rebased: DataFrame) -> DataFrame:
+    """The re-based rows as Parquet, with each feed and the rows without an id in files of their own.
+
+    From these, ``pair_feeds`` decodes the wide columns of each row once.
+    """
+    marked = rebased.selectExpr("*", "int(consultation_id IS NULL) AS unidentified")
+    return spilled(marked.drop("own_id", "legacy_id"), "feed", "unidentified")
+
+
 def pair_feeds(rebased: DataFrame) -> DataFrame:
     """Pair each discharge with each invoice line of its consultation; keep unpaired rows too.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import exprs, literal
-from claimloom.operators.bursts import anchored_bursts, crowded_days
+from claimloom.operators.bursts import anchored_bursts, anchored_days, crowded_days
+from claimloom.operators.joins import split_join
 from claimloom.plans.feeds import IS_SUCCESSFUL
 
 BURST_DAYS = 7
@@ -27,6 +28,8 @@ SCREENED_COLUMNS = (
     "rx_approved_price",
 )
 _CLAIM = ("consultation_id", "profile_id", "dt")
+_BURST_FLAGS = (REPEAT_PRESCRIPTION, REPEAT_DIAGNOSIS)
+_SERIES_DAY = ("profile_id", "flag", "series", "dt")
 
 
 def screening_events(claims: DataFrame) -> DataFrame:
@@ -60,9 +63,23 @@ def prescription_bursts(events: DataFrame) -> DataFrame:
     return bursts.selectExpr(*_CLAIM, "int(series) AS prescription_flag")
 
 
-def flag_claims(events: DataFrame) -> DataFrame:
-    """One row per claim that any rule flags, with its ``date`` and all three flags."""
-    bursts = _bursts(events, REPEAT_PRESCRIPTION, REPEAT_DIAGNOSIS)
+def series_counts(events: DataFrame) -> DataFrame:
+    """All that the burst rules need to know: the ``count`` per patient, rule, series and day."""
+    return _occurrences(events, *_BURST_FLAGS).groupBy(*_SERIES_DAY).count()
+
+
+def burst_days(counts: DataFrame) -> DataFrame:
+    """The days of each series whose claims are flagged, from all ``series_counts`` of a patient."""
+    return anchored_days(counts, ["profile_id", "flag"], "series", "dt", BURST_DAYS)
+
+
+def flag_claims(events: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """One row per claim that any rule flags, with its ``date`` and all three flags.
+
+    ``events`` holds whole patients or, if their ``burst_days`` are given, whole days of patients.
+    """
+    days = burst_days(series_counts(events)) if days is None else days
+    bursts = split_join(_occurrences(events, *_BURST_FLAGS), days, _SERIES_DAY, "semi")
     crowded = same_day_claims(events).selectExpr(*_CLAIM, f"'{SAME_DAY}' AS flag")
     flags = (f"max(IF(flag = '{name}', 1, NULL)) AS {name}" for name in FLAG_COLUMNS)
     claims = bursts.drop("series").unionByName(crowded).groupBy("consultation_id")
@@ -91,16 +108,16 @@ def with_flags(claims: DataFrame, flagged: DataFrame) -> DataFrame:
     return claims.join(flags, "consultation_id", "left")
 
 
-def _bursts(events: DataFrame, *flags: str) -> DataFrame:
-    """Run the burst rules behind ``flags`` through the detector together.
+def _bursts(events: DataFrame, flag: str) -> DataFrame:
+    return anchored_bursts(_occurrences(events, flag), ["profile_id"], "series", "dt", BURST_DAYS)
 
-    A claim belongs to one prescription series and to one diagnosis series per piece of its list.
-    """
+
+def _occurrences(events: DataFrame, *flags: str) -> DataFrame:
+    """A claim belongs to one prescription series and one diagnosis series per piece of its list."""
     series = "array_prepend(coalesce(split(icdx, ','), array()), string(prescription_flag))"
     flag = f"IF(place = 0, '{REPEAT_PRESCRIPTION}', '{REPEAT_DIAGNOSIS}')"
-    occurrences = (
+    return (
         events.selectExpr(*_CLAIM, f"posexplode({series}) AS (place, series)")
         .selectExpr(*_CLAIM, f"{flag} AS flag", "series")
         .where(f"flag IN ({', '.join(map(literal, flags))})")
     )
-    return anchored_bursts(occurrences, ["profile_id", "flag"], "series", "dt", BURST_DAYS)

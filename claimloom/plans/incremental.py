@@ -1,11 +1,14 @@
-"""Keeping the stored master table current without rebuilding all history."""
+"""Keeping all stored tables current without rebuilding all history."""
 
 from collections import ChainMap
+from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.sql import column_list, literal
+from claimloom.functions.sql import literal
+from claimloom.operators.diff import differing_keys
 from claimloom.operators.joins import having_match, lacking_match, lookup
 from claimloom.operators.reconcile import rebase_ids
 from claimloom.operators.skipping import IdRanges
@@ -15,12 +18,22 @@ from claimloom.plans.consultations import (
     patient_histories,
     with_patient_history,
 )
-from claimloom.plans.feeds import legacy_id_map, pair_feeds, stack_feeds
-from claimloom.plans.flags import FLAG_COLUMNS, flag_claims, screening_events, with_flags
-from claimloom.plans.master import INSURER_HEADING, MASTER_COLUMNS, as_orders, attach_claims
-from claimloom.plans.warehouse import MASTER, Warehouse
+from claimloom.plans.diagnoses import clean_codes
+from claimloom.plans.feeds import kept_apart, legacy_id_map, pair_feeds, stack_feeds
+from claimloom.plans.flags import flag_claims, flag_report, screening_events
+from claimloom.plans.master import attach_claims, master_rows
+from claimloom.plans.warehouse import (
+    CLAIMS,
+    CODES,
+    FLAGS,
+    MASTER,
+    OVERVIEW,
+    RECONCILED,
+    Warehouse,
+    as_stored,
+)
 from claimloom.scratch import checkpointed, spilled
-from claimloom.sources.catalog import Tables
+from claimloom.sources.catalog import Tables, row_counts
 
 # The tables that an increment can add to, each with the column that dates its rows.
 DATED_BY = {
@@ -28,30 +41,44 @@ DATED_BY = {
     "discharge": "consultation_date",
     "invoice_line": "invoice_date",
 }
+# It can also bring undated rows for these, each with the column that names its consultation.
+_LINKED_BY = {"consult_order_map": "consultation_id", "prescription": "consult_id"}
+
+_ID = ["consultation_id"]
 
-# The columns that depend on the patient's other consultations.
-_PER_PATIENT = (*HISTORY_COLUMNS, *FLAG_COLUMNS)
 
+def merge_since(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str,
+    since: date,
+    legacy_cutoff: date | None = None,
+) -> DataFrame:
+    """Merge the source rows dated ``since`` a day into all stored tables; return the master table.
 
-def merge_since(spark: SparkSession, source_dir: str, store_dir: str, since: date) -> DataFrame:
-    """Merge the source rows dated ``since`` a day into the stored master table, and return it."""
-    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    The cut-off for legacy ids is that of the stored tables. Asking for another one is an error.
+    """
+    warehouse = Warehouse.open(spark, source_dir, store_dir, legacy_cutoff)
     merge_increment(warehouse, rows_since(warehouse.sources, since))
     return warehouse.table(MASTER)
 
 
 def merge_increment(warehouse: Warehouse, increment: Tables) -> None:
-    """Bring the stored master table up to date after ``increment`` was added to the sources.
+    """Bring every stored table up to date after ``increment`` was added to the sources.
 
-    The changed rows go in with one atomic write and are computed from the sources, not from their
-    previous values. A merge can therefore be repeated, whether or not it was interrupted.
+    Each table gets just its changed rows, in one atomic write, and the master table comes last.
+    Until then, readers of a table that is behind get an error. New rows never depend on which
+    tables are done, so a merge can be repeated, whether or not it was interrupted.
     """
-    master = warehouse.store[MASTER]
-    if not master.exists():
-        raise FileNotFoundError(f"{warehouse.store.path} has no {MASTER} yet; run a refresh first")
-    stored = warehouse.table(MASTER)
-    rows = affected_rows(stored, warehouse.sources, increment, warehouse.legacy_cutoff)
-    master.upsert(rows.withColumnRenamed("insurer", INSURER_HEADING), ["consultation_id"])
+    _check_increment(warehouse, increment)
+    for name, ids, rows in list(recomputed_rows(warehouse, increment)):
+        table = warehouse.store[name]
+        if table.exists():
+            rows = as_stored(name, rows)
+            changed = spilled(differing_keys(table.read(matching=ids), rows, _ID))
+            news = having_match(rows, changed, _ID, nulls_match=True)
+            gone = lacking_match(changed, rows, _ID, nulls_match=True)
+            table.upsert(news, _ID, clear=gone, note=warehouse.source_state)
 
 
 def rows_since(sources: Tables, day: date) -> Tables:
@@ -68,76 +95,102 @@ def rows_before(sources: Tables, day: date) -> Tables:
     return ChainMap(earlier, sources)
 
 
-def affected_rows(
-    master: DataFrame, sources: Tables, increment: Tables, legacy_cutoff: date
-) -> DataFrame:
-    """The new master rows of all consultations that ``increment`` can have changed.
+def recomputed_rows(
+    warehouse: Warehouse, increment: Tables
+) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Each table's name, the ids whose rows ``increment`` can have changed, and their new rows.
 
-    ``sources`` already hold the increment and ``master`` does not. Consultations that it mentions
-    are rebuilt from the sources. The others of their patients, both former and new, keep their
-    stored columns; only their history and flags are worked out again.
+    Consultations that the increment mentions are rebuilt from the sources, with null as one more
+    id. The others of their patients, both former and new, keep their stored columns; only their
+    history and flags are worked out again.
     """
-    id_map = legacy_id_map(sources["consultation"], legacy_cutoff)
-    touched = spilled(_touched_ids(sources, increment, id_map, legacy_cutoff))
-    ranges = IdRanges(touched, "consultation_id")
-    claims = _rebuild(sources, touched, ranges, id_map)
-    rebuilt = checkpointed(as_orders(claims).drop(*_PER_PATIENT))
-
-    nearby = master.where(ranges.contain("consultation_id"))
-    former = having_match(nearby, touched, ["consultation_id"]).selectExpr("profile_id")
-    patients = spilled(former.union(rebuilt.selectExpr("profile_id")).distinct())
-    theirs = having_match(master, patients, ["profile_id"])
-    others = lacking_match(theirs, touched, ["consultation_id"])
-    per_patient = f"struct({column_list(_PER_PATIENT)})"
-    others = others.selectExpr("*", f"{per_patient} AS previous").drop(*_PER_PATIENT)
-
-    rows = rebuilt.unionByName(others, allowMissingColumns=True)
-    flagged = flag_claims(checkpointed(screening_events(rows)))
-    histories = patient_histories(rows.withColumnRenamed("order_status", "consultation_status"))
-    updated = with_flags(with_patient_history(rows, histories), flagged)
-    return updated.where(f"NOT previous <=> {per_patient}").selectExpr(*MASTER_COLUMNS)
+    sources, store = warehouse.sources, warehouse.store
+    increment = ChainMap(increment, {name: sources[name].limit(0) for name in DATED_BY | _LINKED_BY})
+    id_map = spilled(legacy_id_map(sources["consultation"], warehouse.legacy_cutoff))
+    touched = spilled(_touched_ids(sources, increment, id_map, warehouse.legacy_cutoff))
+    reconciled, overview = _rebuild(sources, touched, id_map)
+    reached = spilled(_ids_of_their_patients(warehouse, touched, overview))
+
+    def with_others(name: str, rebuilt: DataFrame) -> DataFrame:
+        others = lacking_match(store[name].read(matching=reached), touched, _ID)
+        return rebuilt.unionByName(others).drop(*HISTORY_COLUMNS)
+
+    claims = attach_claims(overview, reconciled, sources["insurer_alias"])
+    claims = spilled(with_others(CLAIMS, claims))
+    histories = spilled(patient_histories(claims))
+    flags = spilled(flag_report(flag_claims(checkpointed(screening_events(claims)))))
+    claims = with_patient_history(claims, histories)
+
+    yield RECONCILED, touched, reconciled
+    yield CODES, touched, clean_codes(reconciled.select(*_ID, "icdx"), sources["code_repair"])
+    if store[OVERVIEW].exists():
+        yield OVERVIEW, reached, with_patient_history(with_others(OVERVIEW, overview), histories)
+    yield CLAIMS, reached, claims
+    yield FLAGS, reached, flags
+    yield MASTER, reached, master_rows(claims, flags)
+
+
+def _check_increment(warehouse: Warehouse, increment: Tables) -> None:
+    """Refuse a merge after which a table would not be what a refresh makes of the sources."""
+    if not warehouse.store[MASTER].exists():
+        raise FileNotFoundError(f"{warehouse.store.path} has no {MASTER} yet; run a refresh first")
+    now, added = warehouse.source_state, row_counts(increment)
+    for name, state in warehouse.stored_states().items():
+        if state["legacy_cutoff"] != now["legacy_cutoff"]:
+            raise ValueError(f"{name} was built with the legacy cut-off {state['legacy_cutoff']}")
+        for source in DATED_BY.keys() & state["rows"].keys() & now["rows"].keys():
+            grown = now["rows"][source] - state["rows"][source]
+            if not 0 <= grown <= added.get(source, 0):
+                raise ValueError(
+                    f"{source} has changed by {grown} rows since {name} was stored, but the "
+                    f"increment holds {added.get(source, 0)}; merge more rows or run a refresh"
+                )
 
 
 def _touched_ids(
     sources: Tables, increment: Tables, id_map: DataFrame, legacy_cutoff: date
 ) -> DataFrame:
-    """The consultations that get a version, or gain or lose a feed row."""
+    """The consultations that get a version, order or prescription, or gain or lose a feed row."""
     arrived = rebase_ids(stack_feeds(increment), id_map, "consultation_id")
     # A legacy id that is mapped only now takes its old rows away from the id that they state.
     new_mappings = legacy_id_map(increment["consultation"], legacy_cutoff)
     moved = having_match(stack_feeds(sources), new_mappings, ["legacy_id"])
-    return (
-        arrived.selectExpr("consultation_id")
-        .union(moved.selectExpr("own_id"))
-        .union(increment["consultation"].selectExpr("id"))
-        .dropna()
-        .distinct()
-    )
+    named = (increment[name].select(key) for name, key in {"consultation": "id", **_LINKED_BY}.items())
+    return reduce(DataFrame.union, [arrived.select(_ID), moved.select("own_id"), *named]).distinct()
 
 
-def _rebuild(sources: Tables, touched: DataFrame, ranges: IdRanges, id_map: DataFrame) -> DataFrame:
-    """The touched consultations with their claims. Their patient history is not complete."""
+def _ids_of_their_patients(
+    warehouse: Warehouse, touched: DataFrame, overview: DataFrame
+) -> DataFrame:
+    """The touched ids, and all others of the patients whom any table names for them."""
+    tables = (warehouse.store[name] for name in (OVERVIEW, CLAIMS, MASTER))
+    former = [table.read(matching=touched) for table in tables if table.exists()]
+    patients = reduce(DataFrame.union, (rows.select("profile_id") for rows in (overview, *former)))
+    theirs = having_match(warehouse.store[CLAIMS].read(), spilled(patients.distinct()), ["profile_id"])
+    return theirs.select(_ID).union(touched).dropna().distinct()
+
+
+def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reconciled rows and the overview of the touched ids. Patient histories are incomplete."""
+    ranges = IdRanges(touched, "consultation_id")
 
     def only_touched(rows: DataFrame, key: str) -> DataFrame:
-        return having_match(rows.where(ranges.contain(key)), touched.toDF(key), [key])
+        nearby = rows.where(ranges.contain(key))
+        return having_match(nearby, touched.toDF(key), [key], nulls_match=True)
 
-    narrowed = {
-        "consultation": only_touched(sources["consultation"], "id"),
-        "consult_order_map": only_touched(sources["consult_order_map"], "consultation_id"),
-        "prescription": only_touched(sources["prescription"], "consult_id"),
-    }
+    keys = {"consultation": "id", **_LINKED_BY}
+    narrowed = {name: only_touched(sources[name], key) for name, key in keys.items()}
     mappings = spilled(only_touched(id_map, "current_id"))
     by_legacy_id = IdRanges(mappings, "legacy_id").contain("legacy_id")
     nearby = stack_feeds(sources).where(f"{ranges.contain('own_id')} OR {by_legacy_id}")
     rebased = rebase_ids(_naming_any(nearby, touched, mappings), id_map, "consultation_id")
-    reconciled = pair_feeds(only_touched(rebased, "consultation_id"))
-    overview = consultation_overview(ChainMap(narrowed, sources), reconciled)
-    return attach_claims(overview, reconciled, sources["insurer_alias"])
+    reconciled = spilled(pair_feeds(kept_apart(only_touched(rebased, "consultation_id"))))
+    return reconciled, spilled(consultation_overview(ChainMap(narrowed, sources), reconciled))
 
 
 def _naming_any(claims: DataFrame, ids: DataFrame, mappings: DataFrame) -> DataFrame:
     """The feed rows that state one of the ``ids`` or of the legacy ids in ``mappings``."""
     by_own = ids.selectExpr("consultation_id AS own_id", "true AS by_own")
     by_legacy = mappings.selectExpr("legacy_id", "true AS by_legacy").distinct()
-    marked = lookup(lookup(claims, by_own, ["own_id"]), by_legacy, ["legacy_id"])
+    marked = lookup(lookup(claims, by_own, ["own_id"], nulls_match=True), by_legacy, ["legacy_id"])
     return marked.where("by_own OR by_legacy")

@@ -44,6 +44,13 @@ def with_insurer(
     ).drop("card_payer", *hits)
 
 
+def spelling_meanings(insurer_alias: DataFrame) -> DataFrame:
+    """Every ``insurer`` that a ``spelling`` can mean: as its code, its name or a former name."""
+    spellings = f"array({lower_trimmed('alias_text')}, {lower_trimmed('insurance_name')})"
+    insurer = f"{upper_trimmed('insurance_name')} AS insurer"
+    return insurer_alias.selectExpr(f"explode({spellings}) AS spelling", insurer).dropna().distinct()
+
+
 def _spelling_index(insurer_alias: DataFrame) -> DataFrame:
     """One row per known spelling, with the insurer it means as a code, a name and a former name."""
     spellings = f"""stack(

@@ -7,7 +7,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import literal
-from claimloom.plans.feeds import LEGACY_CUTOFF
 from claimloom.plans.warehouse import (
     CLAIMS,
     CODES,
@@ -26,7 +25,7 @@ def discharge_and_invoice(
     spark: SparkSession,
     source_dir: str,
     store_dir: str | None = None,
-    legacy_cutoff: date = LEGACY_CUTOFF,
+    legacy_cutoff: date | None = None,
 ) -> DataFrame:
     """Store insurers' decisions paired with the invoice lines of the same consultation."""
     return _rebuilt(Warehouse.open(spark, source_dir, store_dir, legacy_cutoff), RECONCILED)
@@ -69,12 +68,13 @@ def refresh(
     store_dir: str,
     run_id: str | None = None,
     stop_after: str | None = None,
-    legacy_cutoff: date = LEGACY_CUTOFF,
+    legacy_cutoff: date | None = None,
 ) -> DataFrame:
     """Check the sources, replace all derived tables in turn, and count their rows.
 
     Calling this again with the same ``run_id`` goes on after the last table that the run finished,
-    whether it failed or was told to ``stop_after`` that table.
+    whether it failed or was told to ``stop_after`` that table. Without a ``legacy_cutoff``, the
+    store keeps the one that it has.
     """
     names = list(INPUTS)
     if stop_after is not None:

@@ -1,5 +1,7 @@
 """Jobs that show one step of the refresh on its own, for tracing a figure back to its origin."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.claims import with_latest_claim, with_valuation
@@ -15,7 +17,7 @@ from claimloom.plans.consultations import (
     with_profile_id,
     with_profile_payload,
 )
-from claimloom.plans.feeds import rebase_feeds
+from claimloom.plans.feeds import LEGACY_CUTOFF, rebase_feeds
 from claimloom.plans.flags import (
     diagnosis_bursts,
     flag_claims,
@@ -63,16 +65,20 @@ def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return patient_histories(with_profile_id(current_versions(sources["consultation"]), sources))
 
 
-def rebased_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+def rebased_claims(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Every row of both feeds under its current consultation id, beside the ids that it states."""
-    return rebase_feeds(SourceFolder(spark, source_dir))
+    return rebase_feeds(SourceFolder(spark, source_dir), legacy_cutoff)
 
 
-def funnel_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def funnel_flags(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Whether each consultation led to a prescription, an order and a successful claim."""
     sources = SourceFolder(spark, source_dir)
     consultations = creation_times(sources["consultation"])
-    flagged = with_funnel_flags(consultations, sources, rebase_feeds(sources))
+    flagged = with_funnel_flags(consultations, sources, rebase_feeds(sources, legacy_cutoff))
     return flagged.selectExpr("consultation_id", *FUNNEL_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """The six derived tables, read from a store where they exist and computed where they do not."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.plans.claims import latest_claims
 from claimloom.plans.consultations import consultation_overview
 from claimloom.plans.diagnoses import clean_codes, distinct_diagnoses
-from claimloom.plans.feeds import IS_SUCCESSFUL, LEGACY_CUTOFF, pair_feeds, rebase_feeds
+from claimloom.plans.feeds import IS_SUCCESSFUL, LEGACY_CUTOFF, kept_apart, pair_feeds, rebase_feeds
 from claimloom.plans.flags import (
     FLAG_COLUMNS,
     SCREENED_COLUMNS,
@@ -19,7 +20,7 @@ from claimloom.plans.flags import (
 )
 from claimloom.plans.master import INSURER_HEADING, attach_claims, master_rows
 from claimloom.scratch import checkpointed
-from claimloom.sources.catalog import SourceFolder, Tables
+from claimloom.sources.catalog import SourceFolder, Tables, row_counts
 from claimloom.sources.store import Store
 
 RECONCILED = "discharge_and_invoice"
@@ -39,19 +40,28 @@ INPUTS = {
     CODES: (RECONCILED,),
 }
 
+# These have one or two rows per consultation and no null id, so they can be bucketed by it.
+_BUCKETED = (OVERVIEW, CLAIMS, FLAGS, MASTER)
+
+
+class StaleTableError(RuntimeError):
+    """A stored table that holds another state of the sources than the tables before it."""
+
 
 class Warehouse:
     """The source tables together with a store of derived ones.
 
     Reports ask the warehouse for what they need. After a refresh they get the stored tables.
-    Without one they get a plan over the sources, from which Spark prunes the columns and lookups
-    that the report does not use.
+    Without one they get a plan over the sources, from which Spark prunes the lookups that the
+    report does not use. Only a report that needs paired claims writes the re-based feeds first.
+
+    Without a ``legacy_cutoff``, that of the stored tables holds.
     """
 
-    def __init__(self, sources: Tables, store: Store, legacy_cutoff: date = LEGACY_CUTOFF) -> None:
+    def __init__(self, sources: Tables, store: Store, legacy_cutoff: date | None = None) -> None:
         self.sources = sources
         self.store = store
-        self.legacy_cutoff = legacy_cutoff
+        self._given_cutoff = legacy_cutoff
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
@@ -60,15 +70,43 @@ class Warehouse:
         spark: SparkSession,
         source_dir: str,
         store_dir: str | None = None,
-        legacy_cutoff: date = LEGACY_CUTOFF,
+        legacy_cutoff: date | None = None,
     ) -> "Warehouse":
         """The warehouse over a source folder and, optionally, the folder of an earlier refresh."""
         return cls(SourceFolder(spark, source_dir), Store(spark, store_dir), legacy_cutoff)
 
+    @cached_property
+    def legacy_cutoff(self) -> date:
+        """The day before which legacy ids must have been loaded."""
+        stored = (date.fromisoformat(one["legacy_cutoff"]) for one in self.stored_states().values())
+        return self._given_cutoff or next(stored, LEGACY_CUTOFF)
+
+    @cached_property
+    def source_state(self) -> dict:
+        """What is recorded with each stored table: the cut-off and the sources' numbers of rows.
+
+        Loads only add rows, so these numbers tell any two states of the sources apart.
+        """
+        rows = {} if self.store.is_scratch else row_counts(self.sources)
+        return {"legacy_cutoff": self.legacy_cutoff.isoformat(), "rows": rows}
+
+    def stored_states(self) -> dict[str, dict]:
+        """The recorded source state of each stored table, in the order of building."""
+        unrecorded = {"legacy_cutoff": LEGACY_CUTOFF.isoformat(), "rows": {}}
+        tables = {name: self.store[name] for name in INPUTS}
+        return {name: one.note() or unrecorded for name, one in tables.items() if one.exists()}
+
     def table(self, name: str) -> DataFrame:
-        """A derived table: as stored if it is, otherwise computed from its inputs."""
+        """A derived table: as stored if it is, otherwise computed from its inputs.
+
+        A table that an unfinished refresh or merge has left behind raises ``StaleTableError``.
+        """
         stored = self.store[name]
         if stored.exists():
+            states = self.stored_states()
+            first = next(iter(states))
+            if states[name] != states[first]:
+                raise StaleTableError(f"{name} is behind {first}; finish the refresh or merge")
             rows = stored.read()
             return rows.withColumnRenamed(INSURER_HEADING, "insurer") if name == MASTER else rows
         if name not in self._derived:
@@ -76,28 +114,22 @@ class Warehouse:
         return self._derived[name]
 
     def rebuild(self, name: str, run_id: str | None = None) -> None:
-        """Replace a stored table, after storing those that it reads if they are missing.
+        """Replace a stored table, after storing those that it reads if they are missing or stale.
 
-        Nothing happens if the run ``run_id`` has already replaced it.
+        Nothing happens if the run ``run_id`` has already built it from the same sources.
         """
-        for needed in INPUTS[name]:
-            if not self.store[needed].exists():
+        states = self.stored_states()
+        for needed in _built_before(name):
+            is_used = needed in states or needed in INPUTS[name]
+            if is_used and states.get(needed) != self.source_state:
                 self._replace(needed, run_id)
-        if not self.store[name].written_by(run_id):
+        if not (self.store[name].written_by(run_id) and states[name] == self.source_state):
             self._replace(name, run_id)
 
     def latest_claims(self) -> DataFrame:
         """The latest reconciled row of every consultation id that the feeds mention."""
         return latest_claims(self.table(RECONCILED))
 
-    def valued_consultations(self) -> DataFrame:
-        """Each consultation with its claim, for readers that need neither status column.
-
-        A stored master table is preferred, since merges keep only that one current.
-        """
-        rows = self.table(MASTER if self.store[MASTER].exists() else CLAIMS)
-        return rows.drop("consultation_status", "order_status", *FLAG_COLUMNS)
-
     def diagnoses(self) -> DataFrame:
         """The distinct cleaned codes of each consultation."""
         return distinct_diagnoses(self.table(CODES))
@@ -128,16 +160,20 @@ class Warehouse:
         return with_flags(claims, flag_claims(screening_events(claims))).selectExpr(*wanted)
 
     def _replace(self, name: str, run_id: str | None) -> None:
-        rows = self._derive(name)
-        if name == MASTER:
-            rows = rows.withColumnRenamed("insurer", INSURER_HEADING)
-        self.store[name].replace(rows, run_id)
+        table, rows = self.store[name], as_stored(name, self._derive(name))
+        # Buckets pay off in later merges, which a scratch store does not live to see.
+        key = "consultation_id" if name in _BUCKETED and not self.store.is_scratch else ""
+        label = None if table.written_by(run_id) else run_id
+        table.replace(rows, label, key=key, note=self.source_state)
 
     def _derive(self, name: str) -> DataFrame:
         if name == RECONCILED:
-            return pair_feeds(rebase_feeds(self.sources, self.legacy_cutoff))
-        if name == OVERVIEW:
+            return pair_feeds(kept_apart(rebase_feeds(self.sources, self.legacy_cutoff)))
+        if name == OVERVIEW and self.store[RECONCILED].exists():
             return consultation_overview(self.sources, self.table(RECONCILED))
+        if name == OVERVIEW:
+            decisions = rebase_feeds(self.sources, self.legacy_cutoff)
+            return consultation_overview(self.sources, decisions)
         if name == CLAIMS:
             aliases = self.sources["insurer_alias"]
             return attach_claims(self.table(OVERVIEW), self.table(RECONCILED), aliases)
@@ -149,3 +185,14 @@ class Warehouse:
             lists = self.table(RECONCILED).selectExpr("consultation_id", "icdx")
             return clean_codes(lists, self.sources["code_repair"])
         raise KeyError(f"{name} is not a derived table")
+
+
+def as_stored(name: str, rows: DataFrame) -> DataFrame:
+    """A derived table's rows under the column names that its files have."""
+    return rows.withColumnRenamed("insurer", INSURER_HEADING) if name == MASTER else rows
+
+
+def _built_before(name: str) -> list[str]:
+    """The tables that ``name`` depends on, directly or not, in the order of building."""
+    needed = {one for direct in INPUTS[name] for one in (direct, *_built_before(direct))}
+    return [one for one in INPUTS if one in needed]

@@ -1,11 +1,13 @@
 """Diagnosis codes that were mistyped or that differ between the feeds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import exprs
 from claimloom.functions.text import sorted_list
 from claimloom.plans.diagnoses import clean_codes, split_tokens
-from claimloom.plans.feeds import IS_INVOICE_LINE, rebase_feeds
+from claimloom.plans.feeds import IS_INVOICE_LINE, LEGACY_CUTOFF, rebase_feeds
 from claimloom.sources.catalog import SourceFolder
 
 # A well-formed diagnosis code, such as Q11 or Q11.2.
@@ -13,10 +15,12 @@ _CODE = r"[A-Z][0-9]{2}(?:\.[0-9]{1,2})?"
 _GLUED_CODES = rf"^{_CODE}(?:[./;-]?{_CODE})+\z"
 
 
-def diagnosis_feed_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+def diagnosis_feed_mismatch(
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
+) -> DataFrame:
     """Consultations billed under other diagnoses than the insurer was told at discharge."""
     sources = SourceFolder(spark, source_dir)
-    lists = rebase_feeds(sources).selectExpr(
+    lists = rebase_feeds(sources, legacy_cutoff).selectExpr(
         "consultation_id", "icdx", f"{IS_INVOICE_LINE} AS billed"
     )
     codes = (

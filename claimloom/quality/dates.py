@@ -1,16 +1,21 @@
 """Dates in the claim feeds that cannot be right."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import local_day
 from claimloom.operators.joins import split_join
 from claimloom.plans.consultations import creation_times
-from claimloom.plans.feeds import rebase_feeds
+from claimloom.plans.feeds import LEGACY_CUTOFF, rebase_feeds
 from claimloom.sources.catalog import SourceFolder
 
 
 def mistyped_claim_dates(
-    spark: SparkSession, source_dir: str, longest_delay_days: int = 120
+    spark: SparkSession,
+    source_dir: str,
+    longest_delay_days: int = 120,
+    legacy_cutoff: date = LEGACY_CUTOFF,
 ) -> DataFrame:
     """The feed dates that lie before their consultation, with the likely ``slip`` and a repair.
 
@@ -19,7 +24,7 @@ def mistyped_claim_dates(
     and gets that as its ``proposed_date``.
     """
     sources = SourceFolder(spark, source_dir)
-    stated = rebase_feeds(sources).selectExpr(
+    stated = rebase_feeds(sources, legacy_cutoff).selectExpr(
         "feed", "consultation_id", "coalesce(consultation_date, invoice_date) AS stated_date"
     )
     visits = creation_times(sources["consultation"]).selectExpr(

@@ -1,21 +1,27 @@
-"""What is reported and delivered per insurer."""
+"""What is reported per insurer."""
 
-from collections.abc import Sequence
-from uuid import uuid4
+from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.billing.feeds import feed_rows
 from claimloom.functions.dates import month_start
 from claimloom.functions.money import fee_sum, total
-from claimloom.functions.sql import exprs, literal
-from claimloom.functions.text import upper_trimmed
-from claimloom.plans.feeds import INVOICE_STATUS, IS_REJECTED, IS_SUCCESSFUL
+from claimloom.functions.sql import exprs
+from claimloom.operators.joins import lookup
+from claimloom.plans.claims import EMPLOYER
+from claimloom.plans.feeds import (
+    APPROVED_AMOUNT,
+    INVOICE_STATUS,
+    IS_APPROVED,
+    IS_INVOICE_LINE,
+    IS_REJECTED,
+    LEGACY_CUTOFF,
+)
+from claimloom.plans.insurers import with_insurer
 from claimloom.plans.warehouse import CLAIMS, Warehouse
-from claimloom.sources.store import Store
-
-PORTAL_FOLDER = "insurer_deliveries"
-MANIFEST_TABLE = "insurer_delivery_manifest"
+from claimloom.scratch import spilled
+from claimloom.sources.catalog import SourceFolder
 
 
 def claims_rollup(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -25,11 +31,10 @@ def claims_rollup(spark: SparkSession, source_dir: str, store_dir: str | None =
     group whose insurer or employer is unknown.
     """
     warehouse = Warehouse.open(spark, source_dir, store_dir)
-    claims = warehouse.valued_consultations().where("is_b2b_trx_new = 1")
-    employer = upper_trimmed("coalesce(invoice_corporate, corporate_name_plan)")
+    claims = warehouse.table(CLAIMS).where("is_b2b_trx_new = 1")
     cell = ["insurer", "employer", "claim_month"]
     rows = claims.selectExpr(
-        "*", f"{employer} AS employer", f"{month_start('invoice_date')} AS claim_month"
+        "*", f"{EMPLOYER} AS employer", f"{month_start('invoice_date')} AS claim_month"
     )
     totals = rows.rollup(*cell).agg(
         *exprs(
@@ -43,91 +48,37 @@ def claims_rollup(spark: SparkSession, source_dir: str, store_dir: str | None =
 
 
 def insurer_scorecard(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None
+    spark: SparkSession, source_dir: str, legacy_cutoff: date = LEGACY_CUTOFF
 ) -> DataFrame:
-    """How readily each insurer approves claims and pays invoices, per quarter of billing."""
-    warehouse = Warehouse.open(spark, source_dir, store_dir)
-    claims = warehouse.valued_consultations().where("insurer <> ''")
+    """How readily each insurer approves claims and pays invoices, per quarter.
+
+    Every distinct decision and invoice line counts once, in its own quarter and for the insurer
+    that it names. So a rejection still counts after the line was billed again. A line sent to an
+    aggregator counts for the first payer, by name, among its consultation's discharges.
+    """
+    sources = SourceFolder(spark, source_dir)
+    rows = spilled(feed_rows(sources, legacy_cutoff).where("NOT is_copy"))
+    payers = rows.groupBy("consultation_id").agg(*exprs("min(payor_name) AS discharge_payer"))
+    named = lookup(rows, payers, ["consultation_id"]).selectExpr(
+        "* EXCEPT (payor_name)",
+        f"IF({IS_INVOICE_LINE}, discharge_payer, payor_name) AS payor_name",
+        "payor AS insurance_name",
+        "string(NULL) AS payor_code",
+        "trunc(coalesce(invoice_date, consultation_date), 'QUARTER') AS quarter_start",
+    )
     figures = (
         "count(status_discharge) AS decided",
-        f"count_if({IS_SUCCESSFUL}) AS successful",
-        f"{total(fee_sum('rx_total_ops', 'consult_total_ops'))} AS asked_amount",
-        f"{total(fee_sum('rx_approved_price', 'consult_approved_price'))} AS approved_amount",
+        f"count_if({IS_APPROVED}) AS successful",
+        f"{total(fee_sum('rx_fee_ops_admin', 'consult_fee_ops'))} AS asked_amount",
+        f"{total(APPROVED_AMOUNT, IS_APPROVED)} AS approved_amount",
         f"count_if({INVOICE_STATUS} = 'PAID') AS paid",
         f"count_if({IS_REJECTED}) AS rejected",
     )
-    quarters = claims.groupBy("insurer", *exprs("trunc(invoice_date, 'QUARTER') AS quarter_start"))
-    return quarters.agg(*exprs(*figures)).selectExpr(
+    resolved = with_insurer(named, sources["insurer_alias"]).where("insurer <> ''")
+    quarters = resolved.groupBy("insurer", "quarter_start").agg(*exprs(*figures))
+    return quarters.selectExpr(
         "*",
         "try_divide(successful, decided) AS success_rate",
         "try_divide(double(approved_amount), asked_amount) AS approved_share",
         "try_divide(rejected, paid + rejected) AS rejection_rate",
     )
-
-
-def insurer_portal_export(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, recipient: str | None = None
-) -> DataFrame:
-    """Deliver to each insurer, or to one ``recipient``, its consultations; return the totals."""
-    warehouse = Warehouse.open(spark, source_dir, store_dir)
-    recipients = None if recipient is None else [recipient]
-    return deliver(warehouse.table(CLAIMS), warehouse.store, recipients).drop("folder")
-
-
-def deliver(claims: DataFrame, store: Store, recipients: Sequence[str] | None = None) -> DataFrame:
-    """Write the insured consultations into one folder per recipient, and return the manifest.
-
-    A recipient's deliveries lie under ``insurer_deliveries/to=<recipient>``, so access can be
-    granted per insurer. The manifest names each recipient's current ``folder``, with control totals
-    taken from the written files. It is updated last, so a new delivery replaces the previous one at
-    a stroke, and with ``recipients`` it replaces only theirs.
-    """
-    rows = claims.where("is_b2b_trx_new = 1").selectExpr(
-        "*", "IF(insurer <> '', insurer, 'UNKNOWN') AS recipient"
-    )
-    if recipients is not None:
-        rows = rows.where(rows["recipient"].isin(list(recipients)))
-    totals = _control_totals(_write_delivery(rows, f"{store.path}/{PORTAL_FOLDER}"))
-
-    manifest = store[MANIFEST_TABLE]
-    if recipients is None or not manifest.exists():
-        manifest.replace(totals)
-    else:
-        listed = manifest.read()
-        manifest.replace(listed.where(~listed["recipient"].isin(list(recipients))).union(totals))
-    return manifest.read()
-
-
-def _write_delivery(rows: DataFrame, portal: str) -> DataFrame:
-    """Add a delivery to the portal and return its rows as read back, each with its ``folder``."""
-    # Names can hold any character and be of any length. The digest keeps their folders apart.
-    readable = "left(regexp_replace(recipient, '[^A-Za-z0-9]+', '_'), 60)"
-    delivery = f"d{uuid4().hex}"
-    addressed = rows.selectExpr(
-        "*",
-        f"{readable} || '-' || left(sha2(recipient, 256), 16) AS to",
-        f"'{delivery}' AS delivery",
-    )
-    # Rebalancing gathers a small insurer into one file and spreads a large one over many tasks.
-    addressed.hint("rebalance", "to").write.parquet(portal, "append", ["to", "delivery"])
-    reader = rows.sparkSession.read.schema(addressed.schema).option("basePath", portal)
-    try:
-        written = reader.parquet(f"{portal}/to=*/delivery={delivery}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # Without rows, no folder was written.
-        written = addressed.where("false")
-    folder = f"{literal(portal)} || '/to=' || to || '/delivery={delivery}'"
-    return written.selectExpr("*", f"{folder} AS folder")
-
-
-def _control_totals(delivered: DataFrame) -> DataFrame:
-    return delivered.groupBy("recipient", "folder").agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"{total('claim_amount_new')} AS claim_amount",
-            "min(invoice_date) AS first_date",
-            "max(invoice_date) AS last_date",
-        )
-    )

@@ -31,13 +31,15 @@ def checkpointed_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, kept.count()
 
 
-def spilled(rows: DataFrame) -> DataFrame:
+def spilled(rows: DataFrame, *apart_by: str) -> DataFrame:
     """Like ``checkpointed``, but through a Parquet table, whose true size the planner then knows.
 
     Loops that join a result with itself need this: a checkpoint inherits its plan's size estimate,
-    and such estimates multiply from one iteration to the next.
+    and such estimates multiply from one iteration to the next. Rows that differ in the columns
+    ``apart_by`` go to different files, so a reader of one kind never decodes the others.
     """
-    return _through_parquet(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    spark = rows.sparkSession
+    return _through_parquet(rows, scratch_folder(spark, "rows"), spark, *apart_by)
 
 
 @contextmanager
@@ -48,7 +50,7 @@ def briefly_spilled(rows: DataFrame, reader: SparkSession | None = None) -> Iter
     """
     spark = reader or rows.sparkSession
     with Folder(spark, _checkpoint_folder(spark)).brief_folder("rows") as folder:
-        yield _through_parquet(rows, folder, spark)
+        yield _through_parquet(rows, folder.path, spark)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,9 +58,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _checkpoint_folder(spark)).new_temporary_folder(purpose)
 
 
-def _through_parquet(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+def _through_parquet(
+    rows: DataFrame, folder: str, reader: SparkSession, *apart_by: str
+) -> DataFrame:
     with tuned_for_writing(rows.sparkSession):
-        rows.write.parquet(f"{folder}/data")
+        rows.write.parquet(f"{folder}/data", partitionBy=list(apart_by) or None)
     return reader.read.schema(rows.schema).parquet(f"{folder}/data")
 
 

@@ -69,25 +69,48 @@ def medicine_fee_outliers(
 
 
 def doctor_concurrency(
-    spark: SparkSession, source_dir: str, min_open: int = 3, longest_minutes: int = 60
+    spark: SparkSession, source_dir: str, min_open: int = 3, shift_hours: int = 12
 ) -> DataFrame:
     """The local days on which a doctor had ``min_open`` completed consultations running at once.
 
-    A consultation runs from its start to its last change, but no longer than ``longest_minutes``,
-    since later changes are edits of the record.
+    A consultation runs, however long, until its first completed version was written; later versions
+    are edits. That version is no usable end if it corrects an earlier outcome, or was written only
+    after a whole shift. No end is made up for such a consultation. It is counted in ``without_end``
+    and takes no part in ``most_at_once``.
     """
-    current = current_versions(SourceFolder(spark, source_dir)["consultation"])
-    ends = f"least(updated_at, created_at + INTERVAL {longest_minutes} MINUTES)"
+    history = SourceFolder(spark, source_dir)["consultation"]
+    status = "upper(consultation_status)"
+    firsts = history.groupBy(*exprs("id AS consultation_id")).agg(
+        *exprs(
+            f"min(updated_at) FILTER (WHERE {status} = 'COMPLETED') AS completed_at",
+            f"min(updated_at) FILTER (WHERE {status} NOT IN ('WAITING', 'ONGOING')) AS closed_at",
+        )
+    )
+    usable = (
+        "completed_at = closed_at AND completed_at > created_at "
+        f"AND completed_at <= created_at + INTERVAL {shift_hours} HOURS"
+    )
+    changes = "stack(2, created_at, int(usable), true, completed_at, -1, false)"
+    counts = ("count_if(starts) AS started", "count_if(NOT usable) AS without_end")
     moments = (
-        current.where(f"{COMPLETED} AND doctor_id IS NOT NULL AND updated_at > created_at")
-        .selectExpr("doctor_id", f"stack(2, created_at, 1, {ends}, -1) AS (moment, change)")
+        current_versions(history)
+        .where(f"{COMPLETED} AND doctor_id IS NOT NULL")
+        .join(firsts, "consultation_id")
+        .selectExpr("*", f"{usable} AS usable")
+        .selectExpr("doctor_id", "usable", f"{changes} AS (moment, change, starts)")
+        .where("starts OR usable")
         .groupBy("doctor_id", "moment")
-        .agg(*exprs("sum(change) AS change", "count_if(change = 1) AS started"))
+        .agg(*exprs("sum(change) AS change", *counts))
+    )
+    figures = (
+        "sum(started) AS consultations",
+        "sum(without_end) AS without_end",
+        "max(open) AS most_at_once",
     )
     return (
         running_totals(moments, ["doctor_id"], ["moment"], {"open": "change"})
         .where("started > 0")
         .groupBy("doctor_id", *exprs(f"{local_day('moment')} AS local_day"))
-        .agg(*exprs("sum(started) AS consultations", "max(open) AS most_at_once"))
+        .agg(*exprs(*figures))
         .where(f"most_at_once >= {min_open}")
     )

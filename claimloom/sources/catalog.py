@@ -1,10 +1,12 @@
 """Access to the source tables of one folder."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.sql import literal
 from claimloom.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -61,3 +63,9 @@ class SourceFolder(Tables):
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
+
+
+def row_counts(tables: Tables) -> dict[str, int]:
+    """The number of rows of each table. For whole Parquet tables only the footers are read."""
+    counts = [rows.selectExpr(literal(name), "count(*)") for name, rows in tables.items()]
+    return dict(reduce(DataFrame.union, counts).collect()) if counts else {}

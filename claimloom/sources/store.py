@@ -2,8 +2,7 @@
 
 Spark's overwrite mode empties a table before it writes, and plain Parquet has no upsert. Here every
 write goes to a new subfolder, and a numbered manifest, written last, lists the subfolders that make
-up the table. A write that is interrupted therefore stays invisible, and earlier versions stay
-readable. Nothing is ever deleted: retention belongs to whoever runs the storage.
+up the table. An interrupted write stays invisible, and earlier versions readable until ``expire``.
 
 A table has one writer at a time. A write can carry a label, such as a run or batch id; repeating
 the latest write under its label does nothing, which makes restarts safe.
@@ -14,18 +13,17 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from claimloom.files import Folder
-from claimloom.functions.sql import quoted
-from claimloom.operators.joins import having_match, lookup
-from claimloom.operators.skipping import IdRanges
+from claimloom.operators.joins import having_match, lacking_match, lookup
+from claimloom.operators.skipping import near_ids
 from claimloom.scratch import scratch_folder
-from claimloom.session import tuned
+from claimloom.session import tuned_for_writing
+from claimloom.sources.buckets import read_bucketed, suitable_buckets, write_bucketed
 
 # This many additions of like size are rewritten as one, so a table never has many subfolders.
 FOLD_AT = 8
@@ -33,7 +31,8 @@ FOLD_AT = 8
 
 class _Part(NamedTuple):
     folder: str
-    writes: int = 1
+    size: int
+    buckets: int = 0
 
 
 class _Manifest(NamedTuple):
@@ -41,6 +40,7 @@ class _Manifest(NamedTuple):
     keys: list[str]
     parts: list[_Part]
     label: str | None
+    note: dict | None = None
 
 
 class Table:
@@ -69,9 +69,13 @@ class Table:
         """Whether the latest write carried this label."""
         return label is not None and self.exists() and self._manifest().label == label
 
+    def note(self) -> dict | None:
+        """What the latest write has noted about the rows, such as where they come from."""
+        return self._manifest().note
+
     def folders(self) -> list[str]:
         """The Parquet folders of the current version. After ``replace`` there is just one."""
-        return [self._path(part) for part in self._manifest().parts]
+        return [f"{self._folder.path}/{part.folder}" for part in self._manifest().parts]
 
     def read(self, version: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or at an earlier ``version``.
@@ -81,21 +85,24 @@ class Table:
         """
         manifest = self._manifest(version)
         rows = self._newest_rows(manifest, manifest.parts, matching)
-        if manifest.keys:
-            rows = rows.where("_removed IS NULL")
-        names = StructType.fromJson(manifest.schema).names
-        return rows if rows.columns == names else rows.selectExpr(*map(quoted, names))
+        return rows.where("_removed IS NULL").drop("_removed") if manifest.keys else rows
+
+    def replace(
+        self, rows: DataFrame, label: str | None = None, *, key: str = "", note: dict | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the table.
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
+        Name a ``key`` for later upserts if it is never null and has few rows per value. The rows
+        are then bucketed by it, so that reading them never shuffles them, however many changed.
+        """
         if not self.written_by(label):
-            version = self.version()
-            parts = [self._write(rows)]
-            self._commit(version, _Manifest(rows.schema.jsonValue(), [], parts, label))
+            version, keys = self.version(), [key] if key else []
+            parts = [self._write(rows, keys, suitable_buckets(self._spark) if key else 0)]
+            self._commit(version, _Manifest(rows.schema.jsonValue(), keys, parts, label, note))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._add(rows, rows.schema, [], label)
+        self._add(rows, _Manifest(rows.schema.jsonValue(), [], [], label))
 
     def upsert(
         self,
@@ -104,64 +111,91 @@ class Table:
         label: str | None = None,
         *,
         clear: DataFrame | None = None,
+        note: dict | None = None,
     ) -> None:
         """Replace all stored rows of each key in ``rows``, without rewriting the others.
 
         ``keys`` are columns or expressions. A key may have several rows, and null is a key like any
         other. ``clear`` holds the key columns of further rows to remove.
         """
-        changes = rows
+        manifest = _Manifest(rows.schema.jsonValue(), list(keys), [], label, note)
         if clear is not None:
             removals = clear.selectExpr("*", "true AS _removed")
-            changes = rows.unionByName(removals, allowMissingColumns=True)
-        self._add(changes, rows.schema, list(keys), label)
+            rows = rows.select("*").unionByName(removals, allowMissingColumns=True)
+        self._add(rows, manifest)
 
-    def _add(self, rows: DataFrame, schema: StructType, keys: list[str], label: str | None) -> None:
-        version = self.version()
-        empty = _Manifest(schema.jsonValue(), keys=[], parts=[], label=None)
-        manifest = self._manifest(version) if version else empty
-        if label is not None and manifest.label == label:
-            return
-        if len(manifest.parts) > 1 or manifest.keys:
-            self._require("keys", manifest.keys, keys)
-        self._require("columns", _types(StructType.fromJson(manifest.schema)), _types(schema))
+    def expire(self) -> list[Folder]:
+        """Remove the superseded data that this run has written, and return that of earlier runs."""
+        unused = set(self._folder.names()) - {part.folder for part in self._manifest().parts}
+        folders = (self._folder / name for name in sorted(unused) if name.startswith("data-"))
+        return [folder for folder in folders if not folder.remove_if_own()]
 
-        manifest = manifest._replace(keys=keys, label=label)
-        parts = [*manifest.parts, self._write(rows, keys)]
-        while len(parts) >= FOLD_AT and parts[-FOLD_AT].writes == parts[-1].writes:
-            folded = self._newest_rows(manifest, parts[-FOLD_AT:])
-            parts[-FOLD_AT:] = [self._write(folded, keys, FOLD_AT * parts[-1].writes)]
-        self._commit(version, manifest._replace(parts=parts))
+    def _add(self, rows: DataFrame, new: _Manifest) -> None:
+        if self.written_by(new.label):
+            return
+        version = self.version()
+        old = self._manifest(version) if version else new
+        if (len(old.parts) > 1 or old.keys) and old.keys != new.keys:
+            raise ValueError(f"{self._folder.path} has the keys {old.keys}, not {new.keys}")
+        if _types(old) != _types(new):
+            raise ValueError(f"{self._folder.path} has the columns {_types(old)}")
+
+        new = new._replace(schema=old.schema)
+        parts = [*old.parts, self._write(rows, new.keys)]
+        # A part is rewritten only with later ones that outweigh it, so small writes stay cheap.
+        for first, oldest in enumerate(parts[: 1 - FOLD_AT]):
+            if oldest.size <= sum(part.size for part in parts[first + 1 :]):
+                folded = self._newest_rows(new, parts[first:])
+                parts[first:] = [self._write(folded, new.keys, oldest.buckets)]
+                break
+        self._commit(version, new._replace(parts=parts))
 
     def _newest_rows(
         self, manifest: _Manifest, parts: list[_Part], matching: DataFrame | None = None
     ) -> DataFrame:
         """The rows of ``parts`` that no later one of them replaces, removal markers included."""
-        schema = StructType.fromJson(manifest.schema)
-        paths = [self._path(part) for part in parts]
-        if manifest.keys:
-            reader = self._spark.read.schema(schema.add("_removed", BooleanType()))
-            scans = enumerate(map(reader.parquet, paths))
-            each = (scan.selectExpr("*", f"{number} AS _part") for number, scan in scans)
-            rows = reduce(DataFrame.union, each)
+        bucketed, nearby = parts[0].buckets > 0, near_ids(matching)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            if bucketed:
+                return rows.where(nearby).join(matching, manifest.keys, "semi")
+            return having_match(rows.where(nearby), matching, matching.columns, nulls_match=True)
+
+        first, *later = (self._scan(manifest, part) for part in parts)
+        if not (later and manifest.keys):
+            return wanted(reduce(DataFrame.union, later, first))
+        key = F.expr(f"struct({', '.join(manifest.keys)})")
+        numbered = (scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(later))
+        added = wanted(reduce(DataFrame.union, numbered)).withColumn("_key", key)
+        if bucketed:
+            kept = wanted(first).join(added, manifest.keys, "anti")
         else:
-            rows = self._spark.read.schema(schema).parquet(*paths)
-        if matching is not None:
-            rows = _only_matching(rows, matching)
-        if manifest.keys and len(parts) > 1:
-            rows = rows.selectExpr("*", f"struct({', '.join(manifest.keys)}) AS _key")
-            newest = rows.where("_part > 0").groupBy("_key").agg(F.expr("max(_part) AS _newest"))
-            rows = lookup(rows, newest, ["_key"]).where("_part = coalesce(_newest, 0)")
-        return rows.drop("_part", "_key", "_newest")
-
-    def _write(self, rows: DataFrame, keys: Sequence[str] = (), writes: int = 1) -> _Part:
-        if keys:
-            # Sorted files let a reader of a few keys skip most pages.
-            rows = rows.sortWithinPartitions(F.expr(keys[0]))
-        part = _Part(f"data-{uuid4().hex}", writes)
-        with tuned(rows.sparkSession):
-            rows.write.parquet(self._path(part))
-        return part
+            kept = lacking_match(wanted(first).withColumn("_key", key), added, ["_key"])
+        if len(later) > 1:
+            newest = added.groupBy("_key").agg(F.expr("max(_part) AS _newest"))
+            added = lookup(added, newest, ["_key"]).where("_part = _newest")
+        return kept.select(first.columns).union(added.select(first.columns))
+
+    def _scan(self, manifest: _Manifest, part: _Part) -> DataFrame:
+        schema, path = StructType.fromJson(manifest.schema), (self._folder / part.folder).full_path()
+        if manifest.keys:
+            schema.add("_removed", BooleanType())
+        if part.buckets:
+            return read_bucketed(self._spark, path, schema, manifest.keys[0], part.buckets)
+        return self._spark.read.schema(schema).parquet(path)
+
+    def _write(self, rows: DataFrame, keys: Sequence[str], buckets: int = 0) -> _Part:
+        folder = self._folder.new_folder("data")
+        with tuned_for_writing(rows.sparkSession):
+            if buckets:
+                write_bucketed(rows, folder.full_path(), keys[0], buckets)
+            else:
+                # Sorted files let a reader of a few keys skip most pages.
+                ordered = rows.sortWithinPartitions(F.expr(keys[0])) if keys else rows
+                ordered.write.parquet(folder.path)
+        return _Part(folder.name, folder.size(), buckets)
 
     def _commit(self, previous_version: int, manifest: _Manifest) -> None:
         name = _manifest_name(previous_version + 1)
@@ -174,27 +208,19 @@ class Table:
         manifest = _Manifest(**json.loads(self._folder.read_text(name)))
         return manifest._replace(parts=[_Part(*part) for part in manifest.parts])
 
-    def _path(self, part: _Part) -> str:
-        return f"{self._folder.path}/{part.folder}"
-
-    def _require(self, what: str, stored: object, given: object) -> None:
-        if stored != given:
-            raise ValueError(f"{self._folder.path} has the {what} {stored}, not {given}")
-
 
 class Store:
     """A folder of tables. Without a path it is a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self._given_path = path
+        self.is_scratch = path is None
+        self._given_path = str(path).rstrip("/")
 
     @cached_property
     def path(self) -> str:
         """Where the tables lie."""
-        if self._given_path is None:
-            return scratch_folder(self.spark, "store")
-        return str(self._given_path).rstrip("/")
+        return scratch_folder(self.spark, "store") if self.is_scratch else self._given_path
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
@@ -206,16 +232,9 @@ class Store:
         return table.read()
 
 
-def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    leading, kind = keys.dtypes[0]
-    if kind == "bigint":
-        rows = rows.where(IdRanges(keys, leading).contain(leading))
-    return having_match(rows, keys, keys.columns, nulls_match=True)
-
-
 def _manifest_name(version: int) -> str:
     return f"_version-{version:08d}.json"
 
 
-def _types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _types(manifest: _Manifest) -> dict[str, str]:
+    return {one.name: one.dataType.simpleString() for one in StructType.fromJson(manifest.schema)}

@@ -7,9 +7,12 @@ and work out again, for each batch, just the consultations that the batch mentio
 
 from pyspark.sql import DataFrame
 
+from claimloom.functions.dates import local_day
 from claimloom.functions.sql import column_list
-from claimloom.operators.joins import having_match
+from claimloom.operators.diff import differing_keys
+from claimloom.operators.joins import having_match, lacking_match, split_join
 from claimloom.operators.reconcile import rebase_ids
+from claimloom.operators.skipping import near_ids
 from claimloom.plans.claims import with_latest_claim, with_valuation
 from claimloom.plans.consultations import current_versions, with_insurance_payload, with_profile_id
 from claimloom.plans.feeds import (
@@ -19,11 +22,16 @@ from claimloom.plans.feeds import (
     pair_feeds,
     stack_feeds,
 )
-from claimloom.plans.flags import flag_claims, screening_events
+from claimloom.plans.flags import burst_days, flag_claims, screening_events, series_counts
 from claimloom.scratch import briefly_spilled, checkpointed, spilled
 from claimloom.sources.store import Table
 from claimloom.streaming.runner import BatchHandler, Streams
 
+# The flag job's tables are keyed by numbers, because a reader can skip whole ranges of those.
+_DAY = ["day_no", "patient_no"]
+_CLAIM = [*_DAY, "consultation_id"]
+_PATIENT_DAY = ["patient_no", "day_no"]
+
 
 def reconcile_claims(streams: Streams) -> DataFrame:
     """Keep ``reconciled_claims``. A row is stored alone until its partner arrives."""
@@ -44,36 +52,69 @@ def keep_flags_current(streams: Streams) -> DataFrame:
     """Keep ``current_flags``: one row per consultation that an abuse rule flags.
 
     A new feed row can move a claim to another day or change its codes, and so set or withdraw flags
-    on any claim of that patient. Each batch therefore screens its patients afresh.
+    on any claim of that patient. The burst rules need only the patient's counts per series and day
+    for that, which are stored. So a batch reads the claims of just the days that it touches or on
+    which a burst begins or ends to count, and it writes just the flags that change.
     """
     name = "current_flags"
-    store = streams.store
-    log, events, flags = store[f"{name}_log"], store[f"{name}_events"], store[name]
+    flags = streams.store[name]
+    log, events, counts, bursts = (
+        streams.store[f"{name}_{part}"] for part in ("log", "events", "counts", "bursts")
+    )
     current = with_insurance_payload(current_versions(streams.static["consultation"]))
     consultations = spilled(
         with_profile_id(current, streams.static)
         .selectExpr("consultation_id", "profile_id", "created_at", "updated_at", "member_code")
         .where("profile_id IS NOT NULL")
+        .sortWithinPartitions("consultation_id")
     )
-    claim_keys = ["profile_id", "consultation_id"]
 
     def screen(batch: DataFrame, label: str) -> None:
-        with briefly_spilled(having_match(consultations, batch, ["consultation_id"])) as touched:
-            reconciled = pair_feeds(_rows_so_far(log, batch, label))
-            claims = with_valuation(with_latest_claim(touched, reconciled))
-            cleared = touched.selectExpr(*claim_keys)
-            events.upsert(screening_events(claims), claim_keys, label, clear=cleared)
-
-            patients = touched.selectExpr("profile_id").distinct()
-            flagged = flag_claims(checkpointed(events.read(matching=patients)))
-            flags.upsert(flagged, ["profile_id"], label, clear=patients)
+        ids = batch.select("consultation_id")
+        touched = checkpointed(having_match(consultations.where(near_ids(ids)), ids, ids.columns))
+        logged = _rows_so_far(log, batch, label)
+        claims = with_valuation(with_latest_claim(touched, pair_feeds(logged)))
+        with briefly_spilled(_possible_days(touched, logged)) as places:
+            events.upsert(_numbered(screening_events(claims)), _CLAIM, label, clear=places)
+            days, patients = places.select(_DAY).distinct(), places.select("patient_no")
+            recounted = _numbered(series_counts(events.read(matching=days)))
+            counts.upsert(recounted, _PATIENT_DAY, label, clear=days)
+
+            bursting = checkpointed(_numbered(burst_days(counts.read(matching=patients))))
+            moved = _changed_keys(bursts, patients, bursting, _DAY)
+            with briefly_spilled(days.union(moved)) as due:
+                flagged = flag_claims(checkpointed(events.read(matching=due)), bursting)
+                flagged = checkpointed(_numbered(flagged, "date"))
+                changed = _changed_keys(flags, due, flagged, _CLAIM)
+            withdrawn = lacking_match(changed, flagged, _CLAIM)
+            # In this order, a batch that is replayed after the first write finds the same days.
+            flags.upsert(having_match(flagged, changed, _CLAIM), _CLAIM, label, clear=withdrawn)
+            bursts.upsert(having_match(bursting, moved, _DAY), _PATIENT_DAY, label, clear=moved)
 
     _process_both_feeds(streams, name, screen)
-    return flags.read()
+    return flags.read().drop(*_DAY)
+
+
+def _numbered(rows: DataFrame, day: str = "dt") -> DataFrame:
+    numbers = (f"bigint(unix_date({day})) AS day_no", "bigint(profile_id) AS patient_no")
+    return rows.selectExpr("*", *numbers)
+
+
+def _possible_days(consultations: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Every day by which each consultation's claim is, or can ever have been, dated."""
+    days = f"explode(array(coalesce(invoice_date, consultation_date), {local_day('created_at')}))"
+    dated = split_join(feed_rows, consultations, ["consultation_id"]).selectExpr("*", f"{days} AS dt")
+    return _numbered(dated).select(_CLAIM).dropna().distinct()
+
+
+def _changed_keys(table: Table, scope: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose ``rows`` differ from the stored rows that match ``scope``."""
+    stored = table.read(matching=scope) if table.exists() else rows.limit(0)
+    return checkpointed(differing_keys(stored, rows, keys))
 
 
 def _process_both_feeds(streams: Streams, name: str, handle: BatchHandler) -> None:
-    id_map = spilled(legacy_id_map(streams.static["consultation"]))
+    id_map = spilled(legacy_id_map(streams.static["consultation"], streams.legacy_cutoff))
 
     def rebase(batch: DataFrame) -> DataFrame:
         return rebase_ids(batch, having_match(id_map, batch, ["legacy_id"]), "consultation_id")
@@ -86,4 +127,4 @@ def _rows_so_far(log: Table, batch: DataFrame, label: str) -> DataFrame:
     """Log the batch, and return all logged rows of the consultations in it."""
     identified = batch.where("consultation_id IS NOT NULL")
     log.append(identified.sortWithinPartitions("consultation_id"), label)
-    return log.read(matching=identified.selectExpr("consultation_id"))
+    return checkpointed(log.read(matching=identified.selectExpr("consultation_id")))

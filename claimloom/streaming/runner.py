@@ -7,11 +7,13 @@ neither loses nor doubles rows.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from claimloom.plans.feeds import LEGACY_CUTOFF
 from claimloom.scratch import briefly_spilled
 from claimloom.session import STATE_SETTINGS, applied, not_yet_set
 from claimloom.sources.catalog import Tables
@@ -40,6 +42,7 @@ class Streams:
     files_per_batch: int = 500
     interval: str | None = None
     state_partitions: int | None = None
+    legacy_cutoff: date = LEGACY_CUTOFF
 
     def reader(self) -> DataStreamReader:
         """A reader that takes ``files_per_batch`` files at a time, however old they are."""

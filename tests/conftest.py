@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -54,18 +55,25 @@ def as_on_a_cluster(configure):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_dir(data_dir):
+    return str(data_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small_dir(data_dir):
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_dir):
+    return str(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pyarrow as pa
@@ -6,16 +7,26 @@ import pytest
 
 from claimloom.cli import build_parser, main
 from claimloom.plans.changes import latest_master_changes
-from claimloom.plans.incremental import merge_since, rows_before
+from claimloom.plans.incremental import merge_increment, merge_since, rows_before
 from claimloom.plans.refresh import master_table, refresh, refresh_with_restart
-from claimloom.plans.warehouse import INPUTS, MASTER, RECONCILED, Warehouse
+from claimloom.plans.warehouse import CLAIMS, INPUTS, MASTER, RECONCILED, StaleTableError, Warehouse
+from claimloom.reports.deliveries import insurer_portal_export
+from claimloom.reports.diagnoses import top_diagnoses_by_insurer
+from claimloom.reports.insurers import claims_rollup
 from claimloom.sources.catalog import SourceError, SourceFolder
-from claimloom.sources.store import Store
+from claimloom.sources.store import Store, Table
 from claimloom.specification import specification
 from tests.builders import at, day, line, rows_of, success, visit, write_sources
 from tests.comparison import assert_matches_sql
 
 
+def assert_all_tables_current(spark, source_dir, store_dir):
+    warehouse = Warehouse.open(spark, source_dir, store_dir)
+    for name in INPUTS:
+        assert warehouse.store[name].note() == warehouse.source_state
+        assert_matches_sql(warehouse.table(name), specification(name), source_dir)
+
+
 def test_restart_skips_finished_tables_and_a_new_run_replaces_them(spark, tiny_dir, tmp_path):
     store = Store(spark, tmp_path)
     counts = refresh_with_restart(spark, tiny_dir, tmp_path)
@@ -47,9 +58,11 @@ def test_empty_sources_give_empty_tables(spark, tmp_path):
 def test_merge_equals_a_rebuild_even_across_the_legacy_cutoff(spark, tiny_dir, tmp_path):
     since = date(2023, 6, 1)
     earlier = rows_before(SourceFolder(spark, tiny_dir), since)
-    Warehouse(earlier, Store(spark, tmp_path)).rebuild(MASTER)
-    merged = merge_since(spark, tiny_dir, tmp_path, since)
-    assert_matches_sql(merged, specification("master_table"), tiny_dir)
+    behind = Warehouse(earlier, Store(spark, tmp_path))
+    for name in INPUTS:
+        behind.rebuild(name)
+    merge_since(spark, tiny_dir, tmp_path, since)
+    assert_all_tables_current(spark, tiny_dir, tmp_path)
 
 
 def test_merge_rewrites_only_what_the_increment_reaches(spark, tmp_path):
@@ -80,6 +93,72 @@ def test_merge_rewrites_only_what_the_increment_reaches(spark, tmp_path):
     assert latest_master_changes(spark, store_dir).count() == 0
 
 
+def test_all_readers_agree_after_a_merge_and_its_cutoff_binds(spark, tmp_path):
+    claim = {"payor_name": "Acme", "icdx": "Q11"}
+    before = write_sources(tmp_path / "before", consultation=[visit(1)], discharge=[success(1, **claim)])
+    after = write_sources(
+        tmp_path / "after",
+        consultation=[visit(1), visit(2, on=60, old_consult_id=900)],
+        discharge=[success(1, **claim), success(None, on=60, old_consultation_id=900, **claim)],
+    )
+    store_dir = tmp_path / "store"
+    refresh(spark, before, store_dir, legacy_cutoff=day(90))
+    with pytest.raises(ValueError, match="cut-off 2024-03-30"):
+        merge_since(spark, after, store_dir, day(60), legacy_cutoff=day(41))
+    with pytest.raises(ValueError, match="merge more rows"):
+        merge_since(spark, after, store_dir, day(61))
+
+    assert merge_since(spark, after, store_dir, day(60)).where("insurer = 'ACME'").count() == 2
+    assert claims_rollup(spark, after, store_dir).where("depth = 0").first().consultations == 2
+    assert rows_of(insurer_portal_export(spark, after, store_dir), "row_count") == [(2,)]
+    assert rows_of(top_diagnoses_by_insurer(spark, after, store_dir), "consultations") == [(2,)]
+    assert master_table(spark, after, store_dir).where("insurer = 'ACME'").count() == 2
+
+
+def test_a_single_table_is_never_rebuilt_from_stale_ones(spark, tmp_path):
+    for count in (1, 2):
+        source_dir = write_sources(tmp_path / str(count), consultation=list(map(visit, range(count))))
+        assert master_table(spark, source_dir, tmp_path / "store").count() == count
+
+
+def test_an_interrupted_merge_is_announced_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    # The late rows move one of three claims to another patient, and give a row without an id one.
+    old = {"consultation": [visit(n) for n in (1, 2, 3)], "prescription": []}
+    new = {
+        "consultation": [visit(1, patient=2, updated_at=at(2), old_consult_id=900)],
+        "prescription": [{"id": 1, "consult_id": 3}],
+    }
+    discharges = [*map(success, (1, 2, 3)), success(None, old_consultation_id=900, icdx="Q11")]
+    store_dir, upsert = tmp_path / "store", Table.upsert
+    refresh(spark, write_sources(tmp_path / "before", discharge=discharges, **old), store_dir)
+    both = {name: old[name] + new[name] for name in new}
+    after = write_sources(tmp_path / "after", discharge=discharges, **both)
+    late = SourceFolder(spark, write_sources(tmp_path / "late", **new))
+    increment = {name: late[name] for name in new}
+
+    def failing(table, *arguments, **options):
+        upsert(table, *arguments, **options)
+        if CLAIMS in table.folders()[0]:
+            raise OSError("connection lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="connection lost"):
+        patched.setattr(Table, "upsert", failing)
+        merge_increment(Warehouse.open(spark, after, store_dir), increment)
+    with pytest.raises(StaleTableError, match="finish the refresh or merge"):
+        Warehouse.open(spark, after, store_dir).table(MASTER)
+    merge_increment(Warehouse.open(spark, after, store_dir), increment)
+    assert_all_tables_current(spark, after, store_dir)
+
+
+def test_pairing_reads_the_wide_columns_of_each_feed_row_once(spark, tiny_dir, capsys):
+    Warehouse.open(spark, tiny_dir).table(RECONCILED).explain("formatted")
+    plan = capsys.readouterr().out
+    scans = [step for step in plan.split("\n\n") if "ReadSchema" in step and "icdx" in step]
+    wanted = (r"NOT \(feed#\d+ = invoice_line", r", \(feed#\d+ = invoice_line", r"IsNull\(consult")
+    assert len(scans) == 3 and "ExistingRDD" not in plan
+    assert [sum(bool(re.search(rows, scan)) for scan in scans) for rows in wanted] == [1, 1, 1]
+
+
 def test_merge_needs_a_stored_table(spark, tiny_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="run a refresh first"):
         merge_since(spark, tiny_dir, tmp_path, day(1))

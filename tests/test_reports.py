@@ -2,12 +2,14 @@
 
 import math
 
+import pyarrow.parquet as pq
+
 from claimloom.billing.orphans import orphan_claims, orphan_invoice_recovery
 from claimloom.billing.receivables import approx_claim_percentiles, unbilled_ageing
 from claimloom.quality.ids import source_validation
 from claimloom.quality.names import duplicate_patient_profiles
 from claimloom.reports.activity import approx_distinct_patients
-from claimloom.reports.insurers import deliver
+from claimloom.reports.deliveries import deliver
 from claimloom.screening.cards import approx_heavy_cards
 from claimloom.sources.store import Store
 from claimloom.specification import specification
@@ -48,6 +50,15 @@ def test_heavy_cards_are_found_by_a_small_sketch(spark, large_dir, as_on_a_clust
         assert abs(estimate - counts[card]) <= 0.002 * rows and total_rows == rows
 
 
+def test_heavy_cards_at_the_usual_thresholds(spark, large_dir):
+    counts = {card: count for (card,), count in exact("rows_per_card", large_dir).items()}
+    rows = sum(counts.values())
+    found = {card: estimate for card, estimate, _ in approx_heavy_cards(spark, large_dir).collect()}
+    assert {card for card, count in counts.items() if count >= 0.0005 * rows} <= found.keys()
+    for card, estimate in found.items():
+        assert counts[card] >= 0.0003 * rows and abs(estimate - counts[card]) <= 0.0001 * rows
+
+
 def test_ageing_bands_and_the_report_date(spark, tmp_path):
     ages = {1: -1, 2: 0, 3: 30, 4: 31, 5: 90, 6: 91, 7: 365, 8: 366, 9: 5, 10: 5, 11: 5}
     source_dir = write_sources(
@@ -147,3 +158,17 @@ def test_each_recipient_gets_only_its_rows_and_can_be_delivered_again(spark, tmp
 
     withdrawn = deliver(claims.where("insurer = '007'"), store, ["A/B"])
     assert {row.recipient: row for row in withdrawn.collect()} == second
+
+
+def test_a_row_that_moves_to_another_insurer_leaves_its_old_folder(spark, tmp_path):
+    def export(*insurers):
+        claims = frame(spark, "id int, insurer string", enumerate(insurers)).selectExpr(
+            "*", "1 AS is_b2b_trx_new", "5 AS claim_amount_new", "DATE '2024-01-01' AS invoice_date"
+        )
+        return dict(rows_of(deliver(claims, Store(spark, tmp_path)), "recipient", "folder"))
+
+    first, second = export("A", "A", "C"), export("A", "B", "B")
+    assert second.keys() == {"A", "B"} and second["A"] == first["A"]
+    held = {name: pq.read_table(folder).to_pylist() for name, folder in (first | second).items()}
+    ids = {name: sorted(row["id"] for row in rows) for name, rows in held.items()}
+    assert ids == {"A": [0], "B": [1, 2], "C": []}

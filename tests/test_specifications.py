@@ -6,13 +6,16 @@ import pytest
 
 from claimloom.jobs import BATCH_JOBS
 from claimloom.plans.warehouse import INPUTS, Warehouse
+from claimloom.privacy.erasure import deleted_patient_erasure
 from claimloom.reports.insurers import claims_rollup
 from claimloom.screening.flagged import flag_rates_by_insurer
 from claimloom.screening.patterns import sliding_week_bursts
 from claimloom.specification import specification, specified_names
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 
-REPORTS = [job for job in BATCH_JOBS if job.__name__ in specified_names() - set(INPUTS)]
+# These jobs change the derived tables, which the other tests share.
+WRITERS = {*INPUTS, deleted_patient_erasure.__name__}
+REPORTS = [job for job in BATCH_JOBS if job.__name__ in specified_names() - WRITERS]
 
 
 @pytest.mark.parametrize("name", INPUTS)
@@ -30,6 +33,8 @@ def test_job_after_a_refresh(spark, rough_dir, rough_store, job):
     assert_same_table(result.toArrow(), expected)
 
 
-@pytest.mark.parametrize("job", [claims_rollup, flag_rates_by_insurer, sliding_week_bursts])
+@pytest.mark.parametrize(
+    "job", [claims_rollup, flag_rates_by_insurer, sliding_week_bursts, deleted_patient_erasure]
+)
 def test_job_straight_from_the_sources(spark, tiny_dir, as_on_a_cluster, job):
     assert_matches_sql(job(spark, tiny_dir), specification(job.__name__), tiny_dir)

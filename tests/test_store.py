@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -66,6 +67,39 @@ def test_many_upserts_are_folded_without_changing_the_rows(spark, table, things)
     assert rows_of(table.read()) == ordered(expected.items())
 
 
+@pytest.mark.parametrize("key", ["", "key"])
+def test_small_upserts_never_rewrite_a_large_table(spark, table, things, key):
+    table.replace(spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"), key=key)
+    (base,) = table.folders()
+    for n in range(20):
+        table.upsert(things((n % 15, str(n))), ["key"])
+        assert table.folders()[0] == base and len(table.folders()) <= FOLD_AT + 1
+    assert table.read().count() == 100_000
+    assert rows_of(table.read().where("length(value) < 3"), "int(value)") == list(zip(range(5, 20)))
+
+
+def test_reading_after_upserts_does_not_shuffle_the_table(spark, table, as_on_a_cluster, capsys):
+    table.replace(spark.range(1000).selectExpr("id", "'old' AS `a value`"), key="id")
+    news = spark.range(0, 1200, 2).selectExpr("id", "'new' AS `a value`")
+    table.upsert(news, ["id"], clear=spark.range(100))
+    for rows, count in ((table.read(), 1050), (table.read(matching=spark.range(90, 110)), 15)):
+        rows.explain("formatted")
+        steps = capsys.readouterr().out.split("\n\n")
+        shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+        assert shuffles and not any("a value" in step for step in shuffles[: len(shuffles) // 2 + 1])
+        assert any("Bucketed: true" in step for step in steps) and rows.count() == count
+
+
+def test_a_table_keeps_its_buckets_when_additions_outgrow_it(spark, table, capsys, as_on_a_cluster):
+    table.replace(spark.range(3), key="id")
+    for n in range(1, FOLD_AT):
+        table.upsert(spark.range(1000 * n, 1000 * n + 1000), ["id"], clear=spark.range(1))
+    assert len(table.folders()) == 1 and table.expire() == []
+    table.read().groupBy("id").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert table.read().count() == 2 + 1000 * (FOLD_AT - 1)
+
+
 def test_writes_must_keep_columns_and_keys(table, things):
     table.upsert(things((1, "a")), ["key"])
     with pytest.raises(ValueError, match="keys"):

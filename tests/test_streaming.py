@@ -167,6 +167,30 @@ def test_later_decision_withdraws_the_patients_flags(open_streams, arrive):
     assert rows_of(claims.keep_flags_current(streams), "consultation_id") == [(3,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("finished_writes", [1, 2, 3])
+def test_a_flag_batch_writes_only_what_changes_even_after_a_crash(
+    spark, open_streams, arrive, monkeypatch, finished_writes
+):
+    # Days 1 to 4 make a burst that flags the last three; three claims on day 100 flag each other.
+    streams, upsert, writes = open_streams(consultation=list(map(visit, range(8)))), Table.upsert, []
+    first = [success(n, on=n if n < 5 else 100, rx_fee_rx_excess=n // 5) for n in range(2, 8)]
+    arrive(discharge=first, invoice_line=[])
+    assert claims.keep_flags_current(streams).count() == 3
+
+    def failing(*arguments, **options):
+        if len(writes) == finished_writes:
+            raise OSError("connection lost")
+        writes.append(upsert(*arguments, **options))
+
+    arrive(discharge=[success(1, on=1)])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Table, "upsert", failing)
+        claims.keep_flags_current(streams)
+    assert claims.keep_flags_current(streams).count() == 6
+    written = spark.read.parquet(streams.store["current_flags"].folders()[-1])
+    assert rows_of(written, "consultation_id") == [(2,), (3,), (4,)]
+
+
 def test_flags_from_shuffled_deliveries_equal_a_refresh(open_streams, arrive, tiny_dir):
     streams = open_streams(tiny_dir)
     rows = {name: read_rows(tiny_dir, name) for name in ("discharge", "invoice_line")}
