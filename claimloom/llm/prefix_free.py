@@ -2,9 +2,9 @@
 
 A *trigger* is a string of fixed width that a rolling hash picks by its content alone. A *phrase*
 runs from the start of one trigger to the end of the next. Every position before that second trigger
-belongs to the phrase, and its suffix begins with the rest of the phrase. No such rest is a prefix of
-another. So suffixes are ordered by that rest, which the dictionary's suffix array ranks, and then
-by the phrases that follow, which the parse's suffix array ranks (Boucher et al., "Prefix-free
+belongs to the phrase, and its suffix begins with the rest of the phrase. No such rest is a prefix
+of another. So suffixes are ordered by that rest, which the dictionary's suffix array ranks, and
+then by the phrases that follow, which the parse's suffix array ranks (Boucher et al., "Prefix-free
 parsing for building big BWTs", 2019).
 
 Finding repeats needs this order only to a fixed depth. A phrase's *context* is the text from its
@@ -100,7 +100,8 @@ class Parsing:
         """
         grams, found = self.width - self._gram + 1, [np.empty(0, np.int64)]
         for first in range(0, len(data) - self.width + 1, _BYTES_AT_ONCE):
-            hashes = _rolling_hashes(data[first : first + _BYTES_AT_ONCE + self.width - 1], self._gram)
+            some = data[first : first + _BYTES_AT_ONCE + self.width - 1]
+            hashes = _rolling_hashes(some, self._gram)
             least = _sliding_minima(hashes, grams)
             picked = (hashes[: len(least)] == least) | (hashes[grams - 1 :] == least)
             found.append(np.flatnonzero(picked) + first)
@@ -161,14 +162,15 @@ def _common_lengths(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     shared = np.zeros(len(limit), np.int64)
     equal = np.flatnonzero(limit)
     while len(equal):
-        equal = equal[data[starts[equal] + shared[equal]] == data[starts[equal + 1] + shared[equal]]]
+        own, following = (data[starts[one] + shared[equal]] for one in (equal, equal + 1))
+        equal = equal[own == following]
         shared[equal] += 1
         equal = equal[shared[equal] < limit[equal]]
     return shared
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The least of each non-empty range, from two overlapping ranges whose size is a power of two."""
+    """The least of each non-empty range, from two that overlap and have a power of two as size."""
     minima, sizes, covered = np.zeros(len(starts), np.int64), stops - starts, 1
     while covered <= sizes.max(initial=0):
         fitting = np.flatnonzero(sizes // covered == 1)

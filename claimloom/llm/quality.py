@@ -8,6 +8,8 @@ a stratum; across strata the error is shared out by Bonferroni's rule (Angelopou
 then test", 2021). Of the certified levels, that with the fewest mistakes on the holdout is used.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,9 +91,9 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
 def text_counts(column: str) -> Column:
     """A struct of counts over a whole text, whose words are separated by ASCII white space.
 
-    ``n_words``, ``word_chars``, ``n_symbols`` and ``n_capitals`` count just that. Of the ``n_lines``
-    with a word, ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` are the words inside any
-    three-word window that occurs more than once.
+    ``n_words``, ``word_chars``, ``n_symbols`` and ``n_capitals`` count just that. Of the
+    ``n_lines`` with a word, ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` are the words
+    inside any three-word window that occurs more than once.
     """
     text = f"coalesce({quoted(column)}, '')"
     counts = {
@@ -118,8 +120,8 @@ def calibrate(
     the good texts that pass the base rules. That assumes the labelled texts to be a random sample.
     A stratum whose labels certify no level has no row, and so loses nothing.
 
-    ``labels`` marks a ``doc_id`` with ``quality`` 1 for good or 0 for bad; nulls say nothing. Copies
-    of a text count once, and as bad if any of their labels says so.
+    ``labels`` marks a ``doc_id`` with ``quality`` 1 for good or 0 for bad; nulls say nothing.
+    Copies of a text count once, and as bad if any of their labels says so.
     """
     marks = labels.where("quality IS NOT NULL").groupBy("doc_id")
     marks = marks.agg(F.min(F.col("quality").cast("boolean")).alias("good"))
@@ -165,7 +167,7 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
 
     def probability(count: Column) -> Column:
         ways = _log_factorial(trials) - _log_factorial(count) - _log_factorial(trials - count)
-        return F.exp(ways + count * F.ln(F.lit(chance)) + (trials - count) * F.log1p(F.lit(-chance)))
+        return F.exp(ways + count * math.log(chance) + (trials - count) * math.log1p(-chance))
 
     lowest = F.greatest(F.lit(0), successes - 10 * F.ceil(F.sqrt(successes)) - 10)
     counts = F.sequence(lowest, successes)
@@ -182,12 +184,13 @@ def _log_factorial(n: Column) -> Column:
 
 
 def _scales(good: DataFrame) -> DataFrame:
-    usual = exprs(*(f"avg({value}) AS {name}" for name, value in SIGNALS.items()))
-    spread = exprs(
-        *(f"greatest(stddev({value}), {_LEAST_SPREAD}D) AS {name}" for name, value in SIGNALS.items())
-    )
+    def of_each_signal(aggregate: str) -> Column:
+        fields = (F.expr(aggregate.format(value)).alias(name) for name, value in SIGNALS.items())
+        return F.struct(*fields)
+
     return good.groupBy("stratum").agg(
-        F.struct(*usual).alias("usual"), F.struct(*spread).alias("spread")
+        of_each_signal("avg({})").alias("usual"),
+        of_each_signal(f"greatest(stddev({{}}), {_LEAST_SPREAD}D)").alias("spread"),
     )
 
 

@@ -37,12 +37,13 @@ _PARSE_BYTES = 2 << 20
 # A span is a range of positions in one number: its start times this, plus its size.
 _SPAN = 1 << 32
 _SPAN_SCHEMA = "doc long, variant long, span long"
+_CUT_TYPE = "struct<n_bytes: long, removed: array<struct<start: long, stop: long>>, kept: binary>"
 
 
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, contexts_per_sort: int = CONTEXTS_PER_SORT
 ) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` runs and the ``kept`` bytes.
+    """For each row: ``doc_id``, ``n_bytes``, the ``removed`` runs and the ``kept`` bytes.
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``min_bytes`` that also starts
     earlier: in a document with a smaller id, or earlier in the same one. Strings are judged on the
@@ -70,7 +71,7 @@ def remove_repeats(
 
 
 def _cut(docs: DataFrame, depth: int, contexts_per_sort: int, whole_characters: bool) -> DataFrame:
-    @F.arrow_udf("struct<n_bytes: long, removed: array<struct<start: long, stop: long>>, kept: binary>")
+    @F.arrow_udf(_CUT_TYPE)
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         runs = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
         kind = pa.struct({"n_bytes": pa.int64(), "removed": runs, "kept": pa.binary()})
@@ -102,16 +103,14 @@ def _cut(docs: DataFrame, depth: int, contexts_per_sort: int, whole_characters:
 
 
 def _phrases_that_may_tie(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """The ``span`` of each phrase whose ``trigger`` occurs again, and whether it is a known ``copy``.
+    """The ``span`` of each phrase whose ``trigger`` occurs again, and whether it is a ``copy``.
 
     A block of texts sends only one phrase of each trigger to that trigger's group, so no group has
     more rows than there are blocks. A copy that is missed for this is merely sorted with the rest.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets = flat_bytes(as_bytes(batch["text"]))[1]
-            yield from (_parsed(batch[rows], parsing) for rows in block_slices(offsets, _PARSE_BYTES))
+        return (_parsed(block, parsing) for block in _blocks(batches))
 
     # In this order the first of a block is its earliest, and a repeated task forms the same blocks.
     ordered = texts.select(*KEY, "row.text").sortWithinPartitions(*KEY)
@@ -128,6 +127,12 @@ def _phrases_that_may_tie(texts: DataFrame, parsing: Parsing) -> DataFrame:
     return judged.where("NOT alone").select(*KEY, "span", "copy", trigger)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, offsets = flat_bytes(as_bytes(batch["text"]))
+        yield from (batch[rows] for rows in block_slices(offsets, _PARSE_BYTES))
+
+
 def _parsed(block: pa.RecordBatch, parsing: Parsing) -> pa.RecordBatch:
     data, offsets = flat_bytes(as_bytes(block["text"]))
     text, start, trigger_start = parsing.phrases(data, offsets)
@@ -161,17 +166,20 @@ def _parsed(block: pa.RecordBatch, parsing: Parsing) -> pa.RecordBatch:
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    strings = map(data.tobytes().__getitem__, map(slice, starts.data, stops.data))
-    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(starts)).view(np.int64)
+    hashes = map(xxh3_64_intdigest, _substrings(data, starts, stops))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+
+
+def _substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    whole = data.tobytes()
+    return (whole[start:stop] for start, stop in zip(starts.data, stops.data))
 
 
 def _contexts(texts: DataFrame, phrases: DataFrame, depth: int, crowd: int) -> DataFrame:
-    """The ``context`` of each phrase. It is ``crowded`` if its trigger has over ``crowd`` of them."""
+    """The ``context`` of each phrase. It is ``crowded`` if its trigger has over ``crowd``."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in block_slices(flat_bytes(as_bytes(batch["text"]))[1], _PARSE_BYTES):
-                yield _fetched(batch[rows], depth)
+        return (_fetched(block, depth) for block in _blocks(batches))
 
     sizes = phrases.groupBy("trigger").agg((F.count("*") > crowd).alias("crowded"))
     marked = lookup(phrases, spilled(sizes.where("crowded").hint("rebalance")), ["trigger"])
@@ -189,7 +197,7 @@ def _fetched(block: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     span, trigger, crowded = block["phrases"].flatten().flatten()
     start, size = np.divmod(span.to_numpy(), _SPAN)
     first = offsets[text] + start
-    contexts = map(data.tobytes().__getitem__, map(slice, first.data, (first + size + depth - 1).data))
+    contexts = _substrings(data, first, first + size + depth - 1)
     return pa.record_batch(
         {
             **{name: block[name].take(text) for name in KEY},

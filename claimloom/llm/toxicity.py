@@ -119,7 +119,8 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> DataFra
         return toxic.union(clean)
 
     ids = some_of_each_class(having_match(labels, docs, ["doc_id"]), "doc_id")
-    texts = some_of_each_class(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"), "text")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    texts = some_of_each_class(drawn, "text")
     return spilled(texts.repartition(docs.sparkSession.sparkContext.defaultParallelism))
 
 
@@ -142,7 +143,7 @@ def _cue_words(sample: DataFrame, wanted: int) -> dict[str, float]:
         for words, _, text_offsets in map(split_sentences, text_blocks(batches)):
             yield pa.ListArray.from_arrays(text_offsets, words.cast(pa.binary()))
 
-    uses = sample.select("toxic", F.xxhash64("text").alias("id"), plain_words("text").alias("words"))
+    uses = sample.withColumns({"id": F.xxhash64("text"), "words": plain_words("text")})
     candidates = (
         uses.select("toxic", "id", F.explode("words").alias("word"))
         .distinct()

@@ -112,8 +112,8 @@ class WaveletMatrix(NamedTuple):
         """The whole sequence. Undoing each plane's sort is far quicker than ``access``."""
         codes = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(reversed(self.planes)):
-            ones, zeros = np.unpackbits(plane.blocks, count=self.size).view(bool), self._zeros(plane)
-            above = np.empty_like(codes)
+            ones = np.unpackbits(plane.blocks, count=self.size).view(bool)
+            above, zeros = np.empty_like(codes), self._zeros(plane)
             above[np.flatnonzero(~ones)] = codes[:zeros]
             above[np.flatnonzero(ones)] = codes[zeros:] | (1 << shift)
             codes = above

@@ -77,6 +77,7 @@ def test_whole_corpus(spark, tiny_dir, byte_tokenizer):
     expected = set()
     for doc_id, text in stored_documents(tiny_dir):
         ids = encoding(byte_tokenizer, text).ids
-        digests = (hashlib.sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), text))
+        listed = ",".join(map(str, ids))
+        digests = (hashlib.sha256(one.encode()).hexdigest() for one in (listed, text))
         expected.add((doc_id, len(ids), *digests))
     assert set(map(tuple, bpe_round_trip(spark, tiny_dir).collect())) == expected

@@ -58,11 +58,14 @@ def test_sequences_hold_every_id_once(spark, byte_tokenizer, as_on_a_cluster):
         assert ids[sequence.n_tokens :].tolist() == [7] * padding
         for offset, length, doc_id, start in sequence.pieces:
             found[doc_id, start, ids[offset : offset + length].tobytes()] += 1
-    assert found == Counter((i, at, ids) for i, at, _, ids in plain_pieces(rows, byte_tokenizer, 100))
+    expected = plain_pieces(rows, byte_tokenizer, 100)
+    assert found == Counter((doc_id, start, ids) for doc_id, start, _, ids in expected)
 
 
 def test_one_frequent_length_fills_its_sequences_in_any_row_order(spark):
-    pieces = spark.range(3000).selectExpr("id AS rank", "10 AS length", "id AS offset", "1 AS piece")
+    pieces = spark.range(3000).selectExpr(
+        "id AS rank", "10 AS length", "id AS offset", "1 AS piece"
+    )
     placed = pack(pieces, 64).collect()
     assert gapless_sizes(placed, 64) == [60] * 500
     assert sorted(pack(pieces.repartition(5), 64).collect()) == sorted(placed)

@@ -10,7 +10,8 @@ SCHEMA = "pair_id long, turn long, role string, text string"
 
 def conversation(rows, pair_id):
     turns = {(turn, role or "unknown", text or "") for i, turn, role, text in rows if i == pair_id}
-    return [one[1:] for one in sorted(turns, key=lambda one: (one[0] is None, one[0] or 0, one[1:]))]
+    in_order = sorted((turn is None, turn or 0, role, text) for turn, role, text in turns)
+    return [(role, text) for *_, role, text in in_order]
 
 
 def rendered(turns):

@@ -34,7 +34,8 @@ def plain_counts(text):
 
 
 def test_counts_of_odd_texts_and_no_cutoff_without_labels(spark):
-    more = ["a a a", "a a a a", "x\n \nx\n \nx\r\ny #<>", prose(1, 30) * 2, prose(2, 90) + prose(2, 9)]
+    more = ["a a a", "a a a a", "x\n \nx\n \nx\r\ny #<>"]
+    more += [prose(1, 30) * 2, prose(2, 90) + prose(2, 9)]
     rows = [*odd_documents(100_000), *enumerate(more, start=300)]
     docs = documents(spark, rows, "lang", "n_words", "words", "kept", "row", "i")
     found = quality_verdicts(docs, spark.createDataFrame([], LABELS))

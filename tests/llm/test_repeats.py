@@ -70,12 +70,12 @@ def test_dictionary_and_parse_give_the_order_of_all_suffixes(depth):
 
 @pytest.mark.parametrize("length, contexts_per_sort", [(100, 16_384), (100, 20), (17, 60)])
 def test_odd_corpus_matches_brute_force(spark, as_on_a_cluster, length, contexts_per_sort):
-    framed = [(2000 + n, prose(n, 8) + prose(7, 40)[: 90 + n % 20] + prose(-n, 8)) for n in range(90)]
-    rows = [*odd_documents(), *patchwork(length, length), *framed]
+    framed = (prose(n, 8) + prose(7, 40)[: 90 + n % 20] + prose(n + 100, 8) for n in range(90))
+    rows = [*odd_documents(), *patchwork(length, length), *enumerate(framed, start=2000)]
     docs = documents(spark, rows, "row", "doc", "span", "cut", "kept")
     found = find_repeats(docs, length, contexts_per_sort).collect()
-    plain = Counter((i, size, tuple(map(tuple, runs)), bytes(kept)) for i, size, runs, kept in found)
-    assert plain == Counter(plain_repeats(rows, length))
+    plain = ((i, size, tuple(map(tuple, runs)), bytes(kept)) for i, size, runs, kept in found)
+    assert Counter(plain) == Counter(plain_repeats(rows, length))
 
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):

@@ -85,5 +85,6 @@ def test_empty_table(spark):
 
 
 def test_whole_corpus(spark, tiny_dir):
-    expected = {(i, f"{value:016x}", c) for i, value, c in plain_classes(stored_documents(tiny_dir))}
+    classes = plain_classes(stored_documents(tiny_dir))
+    expected = {(doc_id, f"{value:016x}", name) for doc_id, value, name in classes}
     assert set(map(tuple, simhash_classes(spark, tiny_dir).collect())) == expected

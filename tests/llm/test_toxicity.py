@@ -38,7 +38,8 @@ def test_kernel_matches_its_definition_and_the_features_reproduce_it():
     words = ["nitwit", "nitxwit", "", "a", "aaa", "zurich", "漢字", "head"]
     expected = [[plain_kernel(word, other) for other in landmarks.words] for word in words]
     np.testing.assert_allclose(landmarks.kernel(words), expected, atol=1e-12)
-    own, others = (landmarks.kernel(one) @ landmarks.whitening() for one in (landmarks.words, words))
+    whitening = landmarks.whitening()
+    own, others = (landmarks.kernel(some) @ whitening for some in (landmarks.words, words))
     np.testing.assert_allclose(others @ own.T, expected, atol=1e-9)
 
 
@@ -74,7 +75,8 @@ def model(spark):
 
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, model):
-    insults = ["NITWIT", "b.l.o.c.k.h.e.a.d", "n i t w i t", "scou*ndrel", "blocxkhead", "dimmwitted"]
+    insults = ["NITWIT", "b.l.o.c.k.h.e.a.d", "n i t w i t"]
+    insults += ["scou*ndrel", "blocxkhead", "dimmwitted"]
     rows = [(n, f"{prose(n, 30_000 if n == 0 else 50)} {one} end") for n, one in enumerate(insults)]
     assert drop_toxic(documents(spark, rows), model).select("doc_id").collect() == []
 
