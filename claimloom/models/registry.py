@@ -13,7 +13,7 @@ from claimloom.sources.store import Store
 
 
 def constant_model(columns: str) -> PipelineModel:
-    """What stands in for a model where there is nothing to learn from: it adds fixed ``columns``."""
+    """The model where there is nothing to learn from: it adds fixed ``columns``."""
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")])
 
 

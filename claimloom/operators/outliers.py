@@ -13,6 +13,9 @@ from claimloom.scratch import checkpointed
 
 # The peers are joined by this many typical observations of the aspect, to steady small contexts.
 _BORROWED = 10
+# These floors under the variance keep peers who are all alike from making any change extreme. That
+# of the surprise is high: among evenly used values, such as office hours, it hardly varies at all.
+_LEAST_VARIANCE, _LEAST_SURPRISE_VARIANCE = 0.01, 2.0
 
 
 def with_excess(observations: DataFrame) -> DataFrame:
@@ -28,7 +31,8 @@ def with_excess(observations: DataFrame) -> DataFrame:
     mean = f"(total - value + {_BORROWED} * usual) / {peers}"
     square = f"(squares - value * value + {_BORROWED} * usual_square) / {peers}"
     compared = split_join(observations, norms, ["aspect", "context"])
-    return compared.selectExpr(*observations.columns, _standard_score("value", mean, square))
+    score = _standard_score("value", mean, square, _LEAST_VARIANCE)
+    return compared.selectExpr(*observations.columns, score)
 
 
 def with_rarity(observations: DataFrame) -> DataFrame:
@@ -49,11 +53,11 @@ def with_rarity(observations: DataFrame) -> DataFrame:
     moments = surprises.groupBy("aspect").agg(
         *exprs("sum(n * surprise) / sum(n) AS mean", "sum(n * pow(surprise, 2)) / sum(n) AS square")
     )
-    score = _standard_score("surprise", "mean", "square")
+    score = _standard_score("surprise", "mean", "square", _LEAST_SURPRISE_VARIANCE)
     scores = split_join(surprises, moments, ["aspect"]).selectExpr(*cell, score)
     return split_join(observations, scores, cell)
 
 
-def _standard_score(value: str, mean: str, mean_square: str) -> str:
-    """The floor under the variance keeps peers who are all alike from making any change extreme."""
-    return f"({value} - {mean}) / sqrt(greatest({mean_square} - pow({mean}, 2), 0.01)) AS score"
+def _standard_score(value: str, mean: str, mean_square: str, least_variance: float) -> str:
+    variance = f"greatest({mean_square} - pow({mean}, 2), {least_variance})"
+    return f"({value} - {mean}) / sqrt({variance}) AS score"

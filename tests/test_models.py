@@ -205,11 +205,10 @@ def test_hundredfold_fees_planted_among_real_claims_come_out_on_top(spark, small
     amounts = successful.set_index("consultation_id").claim_amount_new.astype(float).sort_index()
     planted = set(amounts[amounts.between(*amounts.quantile([0.4, 0.8]))].index[::100])
     tables = {name: read_rows(small_dir, name) for name in SCHEMAS}
-    tables["invoice_line"] += [
-        {"consult_id": n, "invoice_date": stated + timedelta(1), "approve_obat": 100 * int(amount)}
-        for n, stated, amount in successful[["consultation_id", "invoice_date", "claim_amount_new"]].values
-        if n in planted
-    ]
+    for claim in successful[successful.consultation_id.isin(planted)].itertuples():
+        later, fee = claim.invoice_date + timedelta(1), 100 * claim.claim_amount_new
+        rebilled = line(claim.consultation_id, invoice_date=later, approve_obat=fee)
+        tables["invoice_line"].append(rebilled)
     scored = anomalies.claim_anomaly_scores(spark, write_sources(tmp_path, **tables)).toPandas()
     assert scored.consultation_id.is_unique and np.isfinite(scored.anomaly_score).all()
     assert set(scored.consultation_id) - planted == set(amounts.index) - planted
