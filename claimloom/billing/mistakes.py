@@ -87,15 +87,17 @@ def misdirected_claims(
     covers = members.selectExpr("member_code", f"{upper_trimmed('payor_name')} AS insurer")
     covers = spilled(covers.where("member_code <> '' AND insurer IS NOT NULL").distinct())
     own_names = covers.selectExpr("lower(insurer) AS spelling", "insurer")
-    meanings = spilled(spelling_meanings(warehouse.sources["insurer_alias"]).union(own_names).distinct())
+    aliases = spelling_meanings(warehouse.sources["insurer_alias"])
+    meanings = spilled(aliases.union(own_names).distinct())
 
     forwarders = meanings.where(meanings["insurer"].isin(*AGGREGATORS))
     forwarders = forwarders.selectExpr("spelling AS insurance_name", "true AS passed_on").distinct()
     spelling = f"IF(passed_on, {lower_trimmed('payor_name')}, insurance_name) AS spelling"
     shown = ("consultation_id", "member_code", "invoice_id", "claim_amount_new")
-    claims = lookup(warehouse.table(CLAIMS), forwarders, ["insurance_name"]).selectExpr(*shown, spelling)
+    claims = lookup(warehouse.table(CLAIMS), forwarders, ["insurance_name"])
 
-    readings = spilled(split_join(claims, having_match(meanings, covers, ["insurer"]), ["spelling"]))
+    known = having_match(meanings, covers, ["insurer"])
+    readings = spilled(split_join(claims.selectExpr(*shown, spelling), known, ["spelling"]))
     covered = having_match(readings, covers, ["member_code", "insurer"])
     uncovered = lacking_match(readings, covered, ["consultation_id"]).groupBy(*shown)
     cards = covers.groupBy("member_code").agg(*exprs("min(insurer) AS card_insurer"))

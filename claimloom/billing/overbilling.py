@@ -93,7 +93,8 @@ def billed_while_not_completed(
                       WHEN status_when_billed IS NULL THEN 'status_unknown'
                       WHEN status_when_billed <> 'COMPLETED' THEN 'not_completed' END"""
     dated = as_of_day(known, states, ["consultation_id"], "invoice_date")
-    return dated.selectExpr("* EXCEPT (first_day)", f"{finding} AS finding").dropna(subset="finding")
+    judged = dated.selectExpr("* EXCEPT (first_day)", f"{finding} AS finding")
+    return judged.where("finding IS NOT NULL")
 
 
 def _order_counts(sources: Tables) -> DataFrame:

@@ -12,6 +12,7 @@ from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 from claimloom.streaming.runner import Streams
 
+_ALL_JOBS = (*BATCH_JOBS, *STREAMING_JOBS)
 _CONVERTERS = {
     date: date.fromisoformat,
     date | None: date.fromisoformat,
@@ -27,9 +28,9 @@ _FOLDER_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = _ALL_JOBS) -> None:
     """Run one job, and write its result to the folder --output or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     spark = build_session(f"claimloom {job.__name__}")
     if job in STREAMING_JOBS:
@@ -45,11 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Sequence[Callable] = _ALL_JOBS) -> argparse.ArgumentParser:
+    """The parser for the given jobs."""
     parser = argparse.ArgumentParser(prog="claimloom", description=main.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*BATCH_JOBS, *STREAMING_JOBS):
+    for job in jobs:
         described = inspect.getdoc(job).replace("``", "")
         summary = described.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=described)

@@ -1,6 +1,7 @@
 """Approximate quantiles that are actual values, even of decimals that no double can hold."""
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ def approximate_quantiles(
     count: str,
     accuracy: int,
 ) -> DataFrame:
-    """Per key, the ``count`` of values and, for each share, one within 1 / ``accuracy`` of its rank.
+    """Per key, the ``count`` of values, and one within 1 / ``accuracy`` of each share's rank.
 
     Spark's sketch gives a double. A second pass counts the values below it and each of the few
     that round to it, and takes the one of these that is nearest to the wanted rank.
@@ -36,9 +37,10 @@ def approximate_quantiles(
         .agg(*exprs("count(*) AS _rows"))
         .selectExpr("*", f"sum(_rows) OVER ({in_order}) AS _reached")
     )
-    quantiles = (
-        f"coalesce(min(_candidate) FILTER (WHERE _place = {n} AND _reached >= {share}BD * {count}), "
-        f"max(_candidate) FILTER (WHERE _place = {n})) AS {name}"
-        for n, (name, share) in enumerate(shares.items())
-    )
-    return ranked.groupBy(*keys, count).agg(*exprs(*quantiles))
+
+    def quantile(place: int, name: str) -> str:
+        own = f"IF(_place = {place}, _candidate, NULL)"
+        reaches = f"_reached >= {shares[name]}BD * {count}"
+        return f"coalesce(min({own}) FILTER (WHERE {reaches}), max({own})) AS {name}"
+
+    return ranked.groupBy(*keys, count).agg(*exprs(*starmap(quantile, enumerate(shares))))

@@ -39,7 +39,7 @@ class IdRanges:
 
 
 def near_ids(keys: DataFrame | None) -> str:
-    """Expression: a cheap test that all rows with these ``keys`` pass, on the first if it is an id."""
+    """Expression: whether the first column of ``keys``, if it is an id, lies in their ranges."""
     if keys is None or keys.dtypes[0][1] != "bigint":
         return "true"
     return IdRanges(keys, keys.columns[0]).contain(keys.columns[0])

@@ -49,7 +49,7 @@ def consultation_trace(
         MASTER: ("claim_amount_new AS master_amount", f"{flags} AS master_flags"),
     }
     columns = {name: [f"true AS {count}"] for name, count in counted.items()} | shown
-    parts = (warehouse.table(name).selectExpr("consultation_id", *columns[name]) for name in columns)
+    parts = (warehouse.table(one).selectExpr("consultation_id", *columns[one]) for one in columns)
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     figures = (
         f"{'count' if name in counted.values() else 'max'}({name}) AS {name}"

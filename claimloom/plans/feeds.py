@@ -81,7 +81,7 @@ def rebase_feeds(sources: Tables, legacy_cutoff: date = LEGACY_CUTOFF) -> DataFr
 
 
 def kept_apart(rebased: DataFrame) -> DataFrame:
-    """The re-based rows as Parquet, with each feed and the rows without an id in files of their own.
+    """The re-based rows as Parquet, in separate files for each feed and for rows without an id.
 
     From these, ``pair_feeds`` decodes the wide columns of each row once.
     """

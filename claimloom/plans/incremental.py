@@ -41,8 +41,12 @@ DATED_BY = {
     "discharge": "consultation_date",
     "invoice_line": "invoice_date",
 }
-# It can also bring undated rows for these, each with the column that names its consultation.
-_LINKED_BY = {"consult_order_map": "consultation_id", "prescription": "consult_id"}
+# Beside feed rows, it can hold rows of these, each with the column that names its consultation.
+_LINKED_BY = {
+    "consultation": "id",
+    "consult_order_map": "consultation_id",
+    "prescription": "consult_id",
+}
 
 _ID = ["consultation_id"]
 
@@ -105,7 +109,7 @@ def recomputed_rows(
     history and flags are worked out again.
     """
     sources, store = warehouse.sources, warehouse.store
-    increment = ChainMap(increment, {name: sources[name].limit(0) for name in DATED_BY | _LINKED_BY})
+    increment = {name: sources[name].limit(0) for name in DATED_BY | _LINKED_BY} | dict(increment)
     id_map = spilled(legacy_id_map(sources["consultation"], warehouse.legacy_cutoff))
     touched = spilled(_touched_ids(sources, increment, id_map, warehouse.legacy_cutoff))
     reconciled, overview = _rebuild(sources, touched, id_map)
@@ -155,7 +159,7 @@ def _touched_ids(
     # A legacy id that is mapped only now takes its old rows away from the id that they state.
     new_mappings = legacy_id_map(increment["consultation"], legacy_cutoff)
     moved = having_match(stack_feeds(sources), new_mappings, ["legacy_id"])
-    named = (increment[name].select(key) for name, key in {"consultation": "id", **_LINKED_BY}.items())
+    named = (increment[name].select(key) for name, key in _LINKED_BY.items())
     return reduce(DataFrame.union, [arrived.select(_ID), moved.select("own_id"), *named]).distinct()
 
 
@@ -165,8 +169,9 @@ def _ids_of_their_patients(
     """The touched ids, and all others of the patients whom any table names for them."""
     tables = (warehouse.store[name] for name in (OVERVIEW, CLAIMS, MASTER))
     former = [table.read(matching=touched) for table in tables if table.exists()]
-    patients = reduce(DataFrame.union, (rows.select("profile_id") for rows in (overview, *former)))
-    theirs = having_match(warehouse.store[CLAIMS].read(), spilled(patients.distinct()), ["profile_id"])
+    named = reduce(DataFrame.union, (rows.select("profile_id") for rows in (overview, *former)))
+    patients = spilled(named.distinct())
+    theirs = having_match(warehouse.store[CLAIMS].read(), patients, ["profile_id"])
     return theirs.select(_ID).union(touched).dropna().distinct()
 
 
@@ -178,8 +183,7 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> tuple[Da
         nearby = rows.where(ranges.contain(key))
         return having_match(nearby, touched.toDF(key), [key], nulls_match=True)
 
-    keys = {"consultation": "id", **_LINKED_BY}
-    narrowed = {name: only_touched(sources[name], key) for name, key in keys.items()}
+    narrowed = {name: only_touched(sources[name], key) for name, key in _LINKED_BY.items()}
     mappings = spilled(only_touched(id_map, "current_id"))
     by_legacy_id = IdRanges(mappings, "legacy_id").contain("legacy_id")
     nearby = stack_feeds(sources).where(f"{ranges.contain('own_id')} OR {by_legacy_id}")

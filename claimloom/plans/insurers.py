@@ -48,7 +48,8 @@ def spelling_meanings(insurer_alias: DataFrame) -> DataFrame:
     """Every ``insurer`` that a ``spelling`` can mean: as its code, its name or a former name."""
     spellings = f"array({lower_trimmed('alias_text')}, {lower_trimmed('insurance_name')})"
     insurer = f"{upper_trimmed('insurance_name')} AS insurer"
-    return insurer_alias.selectExpr(f"explode({spellings}) AS spelling", insurer).dropna().distinct()
+    meanings = insurer_alias.selectExpr(f"explode({spellings}) AS spelling", insurer)
+    return meanings.dropna().distinct()
 
 
 def _spelling_index(insurer_alias: DataFrame) -> DataFrame:

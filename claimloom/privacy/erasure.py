@@ -100,7 +100,7 @@ def _erase_from_copies(store: Store, erased: DataFrame) -> None:
         rows = store[name].read()
         for column, erased_column in zip(columns, erased.columns):
             if column:
-                rows = lacking_match(rows, erased.selectExpr(f"{erased_column} AS {column}"), [column])
+                rows = lacking_match(rows, erased.select(erased_column).toDF(column), [column])
         store[name].replace(rows)
 
 

@@ -1,6 +1,6 @@
-"""Successful claims for outside analysts, coarsened until several patients share each description."""
+"""Successful claims for outside analysts, coarsened until no description singles out a patient."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import exprs
@@ -50,9 +50,11 @@ def deidentified_claims_extract(
     report = levelled.groupBy("level").agg(*exprs("count(*) AS claims"))
     warehouse.store[f"{EXTRACT}_report"].replace(report)
 
-    released, extract = levelled.dropna(subset="level"), outlet(warehouse.store, EXTRACT_FOLDER, EXTRACT)
+    released = levelled.where("level IS NOT NULL")
+    extract = outlet(warehouse.store, EXTRACT_FOLDER, EXTRACT)
     # Sorted, the rows no longer give away the order of the consultations that they came from.
     extract.publish(released.orderBy(released.columns))
+    extract.free()
     return spark.read.schema(released.schema).parquet(extract.folder.path)
 
 
@@ -74,8 +76,9 @@ def coarsened(claims: DataFrame, min_patients: int) -> DataFrame:
 
     finest = F.coalesce(*(f"level_{level}" for level in LEVELS)).alias("level")
     levelled = lookup(claims, descriptions.select(*LEVELS[1], finest), LEVELS[1], nulls_match=True)
-    shown = (
-        F.when(F.col("level").isin([n for n in LEVELS if name in LEVELS[n]]), F.col(name)).alias(name)
-        for name in LEVELS[1]
-    )
-    return levelled.select("level", *shown, "claim_amount_new")
+
+    def shown(name: str) -> Column:
+        keeping = [level for level, columns in LEVELS.items() if name in columns]
+        return F.when(F.col("level").isin(keeping), F.col(name)).alias(name)
+
+    return levelled.select("level", *map(shown, LEVELS[1]), "claim_amount_new")

@@ -68,7 +68,8 @@ def delivered_recipients(store: Store) -> list[str] | None:
 
 
 def _control_totals(delivered: DataFrame, portal: str) -> DataFrame:
-    return delivered.groupBy("recipient", *exprs(f"{literal(portal)} || '/to=' || to AS folder")).agg(
+    folder = f"{literal(portal)} || '/to=' || to AS folder"
+    return delivered.groupBy("recipient", *exprs(folder)).agg(
         *exprs(
             "count(*) AS row_count",
             f"{total('claim_amount_new')} AS claim_amount",

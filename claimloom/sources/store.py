@@ -179,7 +179,8 @@ class Table:
         return kept.select(first.columns).union(added.select(first.columns))
 
     def _scan(self, manifest: _Manifest, part: _Part) -> DataFrame:
-        schema, path = StructType.fromJson(manifest.schema), (self._folder / part.folder).full_path()
+        schema = StructType.fromJson(manifest.schema)
+        path = (self._folder / part.folder).full_path()
         if manifest.keys:
             schema.add("_removed", BooleanType())
         if part.buckets:

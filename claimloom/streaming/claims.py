@@ -103,8 +103,8 @@ def _numbered(rows: DataFrame, day: str = "dt") -> DataFrame:
 def _possible_days(consultations: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Every day by which each consultation's claim is, or can ever have been, dated."""
     days = f"explode(array(coalesce(invoice_date, consultation_date), {local_day('created_at')}))"
-    dated = split_join(feed_rows, consultations, ["consultation_id"]).selectExpr("*", f"{days} AS dt")
-    return _numbered(dated).select(_CLAIM).dropna().distinct()
+    dated = split_join(feed_rows, consultations, ["consultation_id"])
+    return _numbered(dated.selectExpr("*", f"{days} AS dt")).select(_CLAIM).dropna().distinct()
 
 
 def _changed_keys(table: Table, scope: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -43,12 +43,13 @@ def test_only_the_claim_s_own_spelling_can_misdirect_it(spark, tmp_path):
             {"member_code": "beta card", "assigned_plan_id": 2, "payor_code": "a1"},
         ],
         assigned_plan=[{"id": n, "payor_id": n} for n in (1, 2)],
-        org_unit=[{"id": n, "kind": "payor", "name": name} for n, name in [(1, "Alpha"), (2, "Beta")]],
+        org_unit=[{"id": 1, "name": "Alpha"}, {"id": 2, "name": "Beta"}],
         insurer_alias=aliases(
             ("both", "Alpha"), ("both", "Beta"), ("a1", "Alpha"), ("b1", "Beta"), ("agg", "AAA")
         ),
     )
-    found = rows_of(misdirected_claims(spark, source_dir), "consultation_id", "insurer", "card_insurer")
+    claims = misdirected_claims(spark, source_dir)
+    found = rows_of(claims, "consultation_id", "insurer", "card_insurer")
     assert found == [(2, "ALPHA", "BETA"), (5, "ALPHA", "BETA")]
 
 
@@ -90,7 +91,7 @@ def test_charges_before_the_start_or_without_a_status_are_findings(spark, tmp_pa
     statuses = {1: "COMPLETED", 2: None, 3: "CANCELLED", 4: "completed"}
     source_dir = write_sources(
         tmp_path,
-        consultation=[visit(n, on=11, consultation_status=status) for n, status in statuses.items()],
+        consultation=[visit(n, on=11, consultation_status=statuses[n]) for n in statuses],
         invoice_line=[line(n, on=1 if n == 1 else 11, approve_konsul=5) for n in (*statuses, 99)],
     )
     found = rows_of(billed_while_not_completed(spark, source_dir), "consultation_id", "finding")
@@ -99,7 +100,8 @@ def test_charges_before_the_start_or_without_a_status_are_findings(spark, tmp_pa
 
 def test_percentiles_are_actual_amounts_at_eighteen_digits(spark, tmp_path):
     amounts = [Decimal("1234567890123456.71") + Decimal(n) / 100 for n in range(10)]
-    source_dir = write_sources(tmp_path, invoice_line=[line(1, approve_obat=one) for one in amounts])
+    lines = [line(1, approve_obat=amount) for amount in amounts]
+    source_dir = write_sources(tmp_path, invoice_line=lines)
     found = rows_of(approx_claim_percentiles(spark, source_dir), "p50", "p90", "p99")
     assert found == [(amounts[4], amounts[8], amounts[9])]
 

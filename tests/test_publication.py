@@ -38,7 +38,7 @@ def test_plain_readers_find_the_merged_tables_at_the_same_paths(spark, tmp_path)
     )
     store_dir = tmp_path / "store"
     refresh(spark, before, store_dir)
-    assert dict(rows_of(publish_dashboards(spark, before, store_dir), "table_name", "row_count"))[MASTER] == 1
+    assert (MASTER, 1, 1, 0) in rows_of(publish_dashboards(spark, before, store_dir))
     merge_since(spark, after, store_dir, day(20))
     assert rows_of(publish_dashboards(spark, after, store_dir), "superseded_files") == [(0,)] * 6
 
@@ -54,7 +54,8 @@ def test_plain_readers_find_the_merged_tables_at_the_same_paths(spark, tmp_path)
 def test_foreign_files_outlast_an_interrupted_publication(
     spark, tmp_path, monkeypatch, moves_before_the_stop
 ):
-    numbers, move, moves = outlet(Store(spark, tmp_path), "published", "numbers"), Folder.move_to, []
+    numbers = outlet(Store(spark, tmp_path), "published", "numbers")
+    move, moves = Folder.move_to, []
     note = tmp_path / "published" / "numbers" / "_notes.txt"
     note.parent.mkdir(parents=True)
     note.write_text("kept")
@@ -113,7 +114,8 @@ def sources_with_a_deleted_patient(tmp_path):
 def test_an_interrupted_erasure_finishes_and_leaves_no_trace(
     spark, tmp_path, monkeypatch, sources_with_a_deleted_patient
 ):
-    source_dir, store_dir, replace = sources_with_a_deleted_patient, tmp_path / "store", Table.replace
+    source_dir, store_dir = sources_with_a_deleted_patient, tmp_path / "store"
+    replace = Table.replace
     refresh(spark, source_dir, store_dir)
     publish_dashboards(spark, source_dir, store_dir)
     insurer_portal_export(spark, source_dir, store_dir)

@@ -95,7 +95,9 @@ def test_merge_rewrites_only_what_the_increment_reaches(spark, tmp_path):
 
 def test_all_readers_agree_after_a_merge_and_its_cutoff_binds(spark, tmp_path):
     claim = {"payor_name": "Acme", "icdx": "Q11"}
-    before = write_sources(tmp_path / "before", consultation=[visit(1)], discharge=[success(1, **claim)])
+    before = write_sources(
+        tmp_path / "before", consultation=[visit(1)], discharge=[success(1, **claim)]
+    )
     after = write_sources(
         tmp_path / "after",
         consultation=[visit(1), visit(2, on=60, old_consult_id=900)],
@@ -117,7 +119,7 @@ def test_all_readers_agree_after_a_merge_and_its_cutoff_binds(spark, tmp_path):
 
 def test_a_single_table_is_never_rebuilt_from_stale_ones(spark, tmp_path):
     for count in (1, 2):
-        source_dir = write_sources(tmp_path / str(count), consultation=list(map(visit, range(count))))
+        source_dir = write_sources(tmp_path / str(count), consultation=map(visit, range(count)))
         assert master_table(spark, source_dir, tmp_path / "store").count() == count
 
 

@@ -1,4 +1,3 @@
-import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,7 +68,8 @@ def test_many_upserts_are_folded_without_changing_the_rows(spark, table, things)
 
 @pytest.mark.parametrize("key", ["", "key"])
 def test_small_upserts_never_rewrite_a_large_table(spark, table, things, key):
-    table.replace(spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"), key=key)
+    rows = spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    table.replace(rows, key=key)
     (base,) = table.folders()
     for n in range(20):
         table.upsert(things((n % 15, str(n))), ["key"])
@@ -83,11 +83,10 @@ def test_reading_after_upserts_does_not_shuffle_the_table(spark, table, as_on_a_
     news = spark.range(0, 1200, 2).selectExpr("id", "'new' AS `a value`")
     table.upsert(news, ["id"], clear=spark.range(100))
     for rows, count in ((table.read(), 1050), (table.read(matching=spark.range(90, 110)), 15)):
-        rows.explain("formatted")
-        steps = capsys.readouterr().out.split("\n\n")
-        shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
-        assert shuffles and not any("a value" in step for step in shuffles[: len(shuffles) // 2 + 1])
-        assert any("Bucketed: true" in step for step in steps) and rows.count() == count
+        rows.explain()
+        above_the_table, scan, _ = capsys.readouterr().out.partition("Bucketed: true")
+        assert scan and "Join" in above_the_table and "Exchange" not in above_the_table
+        assert rows.count() == count
 
 
 def test_a_table_keeps_its_buckets_when_additions_outgrow_it(spark, table, capsys, as_on_a_cluster):

@@ -172,7 +172,8 @@ def test_a_flag_batch_writes_only_what_changes_even_after_a_crash(
     spark, open_streams, arrive, monkeypatch, finished_writes
 ):
     # Days 1 to 4 make a burst that flags the last three; three claims on day 100 flag each other.
-    streams, upsert, writes = open_streams(consultation=list(map(visit, range(8)))), Table.upsert, []
+    streams = open_streams(consultation=map(visit, range(8)))
+    upsert, writes = Table.upsert, []
     first = [success(n, on=n if n < 5 else 100, rx_fee_rx_excess=n // 5) for n in range(2, 8)]
     arrive(discharge=first, invoice_line=[])
     assert claims.keep_flags_current(streams).count() == 3
