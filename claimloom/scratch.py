@@ -5,8 +5,9 @@ session may leave that unset; it then gets a temporary folder of its own.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,6 +18,9 @@ from claimloom.session import tuned, tuned_for_writing
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# While a step runs, the scratch folders that it has made so far.
+_STEP_FOLDERS: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that several readers share the work and the lineage ends here."""
@@ -42,6 +46,20 @@ def spilled(rows: DataFrame, *apart_by: str) -> DataFrame:
     return _through_parquet(rows, scratch_folder(spark, "rows"), spark, *apart_by)
 
 
+def spilled_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """The result of a step, ``spilled``. The scratch tables that it made on the way are removed."""
+    folders: list[str] = []
+    outer = _STEP_FOLDERS.set(folders)
+    try:
+        rows = step(*arguments)
+    finally:
+        _STEP_FOLDERS.reset(outer)
+    kept = spilled(rows)
+    for folder in folders:
+        Folder(rows.sparkSession, folder).remove_if_own()
+    return kept
+
+
 @contextmanager
 def briefly_spilled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like ``spilled``, for jobs that run without end: the table is removed after the block.
@@ -55,7 +73,9 @@ def briefly_spilled(rows: DataFrame, reader: SparkSession | None = None) -> Iter
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that all executors can reach and that lasts as long as the application."""
-    return Folder(spark, _checkpoint_folder(spark)).new_temporary_folder(purpose)
+    folder = Folder(spark, _checkpoint_folder(spark)).new_temporary_folder(purpose)
+    _STEP_FOLDERS.get([]).append(folder)
+    return folder
 
 
 def _through_parquet(

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from claimloom.scratch import briefly_spilled, scratch_folder
+from claimloom.scratch import briefly_spilled, scratch_folder, spilled, spilled_step
 from claimloom.session import applied, not_yet_set
 from claimloom.sources.store import FOLD_AT, Store
 from tests.builders import frame, ordered, rows_of
@@ -116,6 +116,19 @@ def test_scratch_lies_in_the_configured_folder(spark, things):
     assert not file.exists()
 
 
+def test_a_step_frees_its_own_scratch_tables_and_no_others(things):
+    tables = [spilled(things((1, "a")))]
+
+    def step(rows):
+        tables.append(spilled(rows))
+        return tables[-1]
+
+    tables.append(spilled_step(step, tables[0]))
+    files = (Path(table.inputFiles()[0].removeprefix("file://")) for table in tables)
+    assert [file.exists() for file in files] == [True, False, True]
+    assert rows_of(tables[-1]) == [(1, "a")]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
