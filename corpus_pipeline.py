@@ -13,7 +13,7 @@ from claimloom.llm.repeats import remove_repeats
 from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.tokenizing import TokenizerFile
 from claimloom.llm.toxicity import drop_toxic, train_toxicity
-from claimloom.scratch import spilled
+from claimloom.scratch import spilled_step
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = spilled(stage(spark, docs, sf_dir))
+        docs = spilled_step(stage, spark, docs, sf_dir)
     return docs
