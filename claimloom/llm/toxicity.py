@@ -23,7 +23,6 @@ from claimloom.llm.batches import numbered, run_starts, text_blocks
 from claimloom.llm.memo import WordMemo, once_per_worker
 from claimloom.llm.sentences import spelt, split_sentences
 from claimloom.llm.string_kernel import Landmarks, fit_svm
-from claimloom.operators.dedupe import top_per_key
 from claimloom.operators.joins import having_match
 from claimloom.scratch import spilled
 
@@ -112,11 +111,7 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> DataFra
 
     def some_of_each_class(rows: DataFrame, key: str) -> DataFrame:
         marked = rows.groupBy(key).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        toxic, clean = (
-            marked.where(F.col("toxic") == wanted).orderBy(F.xxhash64(key)).limit(texts_per_class)
-            for wanted in (True, False)
-        )
-        return toxic.union(clean)
+        return _first_of_each_class(marked, texts_per_class, F.xxhash64(key))
 
     ids = some_of_each_class(having_match(labels, docs, ["doc_id"]), "doc_id")
     drawn = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
@@ -127,8 +122,14 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> DataFra
 def _instructive_sentences(sample: DataFrame, model: ToxicityModel, per_class: int) -> DataFrame:
     worst = sample.select("toxic", model.worst_sentence("text").alias("worst"))
     distinct = worst.groupBy("toxic", "worst.words").agg(F.max("worst.margin").alias("margin"))
-    order = ["IF(toxic, 0, round(margin, 6)) DESC", "xxhash64(words)"]
-    return top_per_key(distinct, ["toxic"], order, per_class).select("toxic", "words")
+    hardest_first = F.expr("IF(toxic, 0, -round(margin, 6))")
+    chosen = _first_of_each_class(distinct, per_class, hardest_first, F.xxhash64("words"))
+    return chosen.select("toxic", "words")
+
+
+def _first_of_each_class(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    toxic, clean = (rows.where(one).orderBy(*order).limit(count) for one in ("toxic", "NOT toxic"))
+    return toxic.union(clean)
 
 
 def _cue_words(sample: DataFrame, wanted: int) -> dict[str, float]:
@@ -143,7 +144,9 @@ def _cue_words(sample: DataFrame, wanted: int) -> dict[str, float]:
         for words, _, text_offsets in map(split_sentences, text_blocks(batches)):
             yield pa.ListArray.from_arrays(text_offsets, words.cast(pa.binary()))
 
-    uses = sample.withColumns({"id": F.xxhash64("text"), "words": plain_words("text")})
+    # So marked, it is not run a second time, in a second worker, for a filter that Spark infers.
+    words = plain_words.asNondeterministic()("text")
+    uses = sample.withColumns({"id": F.xxhash64("text"), "words": words})
     candidates = (
         uses.select("toxic", "id", F.explode("words").alias("word"))
         .distinct()
