@@ -10,7 +10,8 @@ import json
 import re
 from array import array
 from bisect import bisect
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from claimloom.llm.batches import block_slices, text_blocks
-from claimloom.llm.memo import WordMemo
+from claimloom.llm.memo import WordMemo, once_per_worker
 from claimloom.llm.tokenizing import BYTE_LEVEL_STEPS, TokenizerFile, encode_by_words
 
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
@@ -109,19 +110,18 @@ class AutomatonCodec:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         labels = {number: token for token, number in ids.items()}
         labels |= {number: token.encode() for token, number in self._added.items()}
-        self._labels = [labels.get(number, b"") for number in range(max(labels) + 1)]
+        self._labels = pa.array([labels.get(number, b"") for number in range(max(labels) + 1)])
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; none for a null or empty one.
 
         An added token that stands in the text gets its own id. No special token is put around it.
         """
-        automaton, added = self._automaton, self._added
+        memo = self._worker_memo()
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo = WordMemo(lambda parts: _encode_parts(automaton, added, parts))
-            return (encode_by_words(memo, texts, cut=True) for texts in text_blocks(batches))
+            return (encode_by_words(memo(), texts, cut=True) for texts in text_blocks(batches))
 
         return encode_texts(text)
 
@@ -134,13 +134,28 @@ class AutomatonCodec:
 
         @F.arrow_udf("string")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = pa.array(labels, pa.binary())
             for lists in batches:
                 for rows in block_slices(lists.offsets.to_numpy(), _IDS_AT_ONCE):
-                    yield _emit_labels(table, lists[rows].fill_null([]))
+                    yield _emit_labels(labels, lists[rows].fill_null([]))
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+        memo, labels = self._worker_memo(), self._labels
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in text_blocks(batches):
+                ids = encode_by_words(memo(), texts, cut=True)
+                yield pc.make_struct(ids, _emit_labels(labels, ids), field_names=["ids", "decoded"])
+
+        return there_and_back(text)
+
+    def _worker_memo(self) -> Callable[[], WordMemo]:
+        encode_parts = partial(_encode_parts, self._automaton, self._added)
+        return once_per_worker(partial(WordMemo, encode_parts))
+
 
 def _encode_parts(
     automaton: TokenAutomaton, added: Mapping[str, int], parts: list[bytes]

@@ -65,11 +65,11 @@ def bpe_round_trip(
     """Encode each document with the tokenization automaton, and decode it again."""
     codec = AutomatonCodec(TokenizerFile.named(BYTE_TOKENIZER, tokenizer_dir))
     docs = read_table(spark, corpus_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).selectExpr(
         "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.expr("sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(array_join(CAST(trip.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
