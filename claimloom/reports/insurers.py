@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.billing.feeds import feed_rows
 from claimloom.functions.dates import month_start
@@ -18,7 +19,7 @@ from claimloom.plans.feeds import (
     IS_REJECTED,
     LEGACY_CUTOFF,
 )
-from claimloom.plans.insurers import with_insurer
+from claimloom.plans.insurers import AGGREGATORS, with_insurer
 from claimloom.plans.warehouse import CLAIMS, Warehouse
 from claimloom.scratch import spilled
 from claimloom.sources.catalog import SourceFolder
@@ -54,18 +55,21 @@ def insurer_scorecard(
 
     Every distinct decision and invoice line counts once, in its own quarter and for the insurer
     that it names. So a rejection still counts after the line was billed again. A line sent to an
-    aggregator counts for the first payer, by name, among its consultation's discharges.
+    aggregator counts for the first insurer, by name, among its consultation's discharges.
     """
     sources = SourceFolder(spark, source_dir)
-    rows = spilled(feed_rows(sources, legacy_cutoff).where("NOT is_copy"))
-    payers = rows.groupBy("consultation_id").agg(*exprs("min(payor_name) AS discharge_payer"))
-    named = lookup(rows, payers, ["consultation_id"]).selectExpr(
+    named = feed_rows(sources, legacy_cutoff).selectExpr(
         "* EXCEPT (payor_name)",
-        f"IF({IS_INVOICE_LINE}, discharge_payer, payor_name) AS payor_name",
-        "payor AS insurance_name",
+        "coalesce(payor, payor_name) AS payor_name",
+        "string(NULL) AS insurance_name",
         "string(NULL) AS payor_code",
         "trunc(coalesce(invoice_date, consultation_date), 'QUARTER') AS quarter_start",
     )
+    rows = spilled(with_insurer(named.where("NOT is_copy"), sources["insurer_alias"], ()))
+    decisions = rows.where(f"NOT {IS_INVOICE_LINE} AND insurer <> ''").groupBy("consultation_id")
+    rows = lookup(rows, decisions.agg(*exprs("min(insurer) AS decider")), ["consultation_id"])
+    passed_on = F.col("insurer").isin(*AGGREGATORS)
+    resolved = rows.withColumn("insurer", F.coalesce(F.when(passed_on, rows["decider"]), "insurer"))
     figures = (
         "count(status_discharge) AS decided",
         f"count_if({IS_APPROVED}) AS successful",
@@ -74,9 +78,8 @@ def insurer_scorecard(
         f"count_if({INVOICE_STATUS} = 'PAID') AS paid",
         f"count_if({IS_REJECTED}) AS rejected",
     )
-    resolved = with_insurer(named, sources["insurer_alias"]).where("insurer <> ''")
-    quarters = resolved.groupBy("insurer", "quarter_start").agg(*exprs(*figures))
-    return quarters.selectExpr(
+    quarters = resolved.where("insurer <> ''").groupBy("insurer", "quarter_start")
+    return quarters.agg(*exprs(*figures)).selectExpr(
         "*",
         "try_divide(successful, decided) AS success_rate",
         "try_divide(double(approved_amount), asked_amount) AS approved_share",

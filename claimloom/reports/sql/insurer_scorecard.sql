@@ -2,16 +2,14 @@
 -- reads: trusted_legacy_ids
 WITH first_ids AS (
     SELECT legacy_id, min(current_id) AS current_id FROM trusted_legacy_ids GROUP BY legacy_id
-), decisions AS (
-    SELECT *, coalesce(current_id, consultation_id) AS id
+), feed_rows AS (
+    SELECT *, payor_name AS payor, consultation_date AS day, true AS is_decision,
+        coalesce(current_id, consultation_id) AS id
     FROM (SELECT DISTINCT * FROM discharge)
     LEFT JOIN first_ids ON legacy_id = old_consultation_id
-), feed_rows AS (
-    SELECT *, payor_name AS payor, consultation_date AS day FROM decisions
     UNION ALL BY NAME
-    SELECT payor, invoice_date AS day, upper(trim(final_status, :white_space)) AS outcome, (
-        SELECT min(payor_name) FROM decisions WHERE id = coalesce(first_ids.current_id, consult_id)
-    ) AS payor_name
+    SELECT payor, invoice_date AS day, upper(trim(final_status, :white_space)) AS outcome,
+        coalesce(current_id, consult_id) AS id
     FROM (SELECT DISTINCT * FROM invoice_line)
     LEFT JOIN first_ids ON legacy_id = old_consult_id
 ), spellings AS (
@@ -25,13 +23,17 @@ WITH first_ids AS (
     )
     WHERE found IS NOT NULL
     ORDER BY spelling, step, found
-), resolved AS (
-    SELECT *, regexp_matches(lower(status_discharge), '\bsuccess') AS approved, if(
-        found NOT IN ('AAA', 'KLAIMORA', 'PT ORVANA (KLAIMORA)'),
-        found, upper(trim(payor_name, :white_space))
-    ) AS insurer
+), addressed AS (
+    SELECT *, coalesce(found, upper(trim(payor, :white_space))) AS named
     FROM feed_rows
     LEFT JOIN spellings ON spelling = lower(trim(payor, :white_space))
+), resolved AS (
+    SELECT *, regexp_matches(lower(status_discharge), '\bsuccess') AS approved, coalesce((
+        SELECT min(other.named) FROM addressed other
+        WHERE own.named IN ('AAA', 'KLAIMORA', 'PT ORVANA (KLAIMORA)')
+            AND other.id = own.id AND other.is_decision AND other.named <> ''
+    ), named) AS insurer
+    FROM addressed own
 )
 SELECT insurer, date_trunc('quarter', day)::DATE AS quarter_start,
     count(status_discharge) AS decided,

@@ -76,7 +76,7 @@ def doctor_concurrency(
     A consultation runs, however long, until its first completed version was written; later versions
     are edits. That version is no usable end if it corrects an earlier outcome, or was written only
     after a whole shift. No end is made up for such a consultation. It is counted in ``without_end``
-    and takes no part in ``most_at_once``.
+    instead of ``most_at_once``, and a day is reported if both together reach ``min_open``.
     """
     history = SourceFolder(spark, source_dir)["consultation"]
     status = "upper(consultation_status)"
@@ -112,5 +112,5 @@ def doctor_concurrency(
         .where("started > 0")
         .groupBy("doctor_id", *exprs(f"{local_day('moment')} AS local_day"))
         .agg(*exprs(*figures))
-        .where(f"most_at_once >= {min_open}")
+        .where(f"most_at_once + without_end >= {min_open}")
     )

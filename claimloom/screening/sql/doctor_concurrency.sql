@@ -22,4 +22,4 @@ SELECT doctor_id, local_day, count(*) AS consultations, count(*) - count(ended)
     max(running) AS most_at_once
 FROM starts
 GROUP BY ALL
-HAVING most_at_once >= 3
+HAVING most_at_once + without_end >= 3
