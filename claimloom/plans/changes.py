@@ -28,7 +28,10 @@ def master_refresh_changes(
 
 
 def latest_master_changes(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The consultations that the latest refresh or merge added to the stored table or changed."""
+    """The consultations that the latest refresh or merge added to the stored table or changed.
+
+    Ask before publishing, which can free the version that the table is compared with.
+    """
     master = Store(spark, store_dir)[MASTER]
     version = master.version()
     new = master.read(version)

@@ -44,8 +44,7 @@ def outlet(store: Store, area: str, name: str) -> Outlet:
 def free_store(store: Store) -> list[Folder]:
     """Remove all superseded data that this run has written, and return that of earlier runs."""
     root = Folder(store.spark, store.path)
-    tables = (store[name] for name in root.names())
-    left = [folder for table in tables if table.exists() for folder in table.expire()]
+    left = [folder for table in store.tables() for folder in table.expire()]
     for area in (root / RETIRED_FOLDER).names():
         for name in (root / RETIRED_FOLDER / area).names():
             left += outlet(store, area, name).free()

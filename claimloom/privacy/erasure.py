@@ -44,8 +44,8 @@ def deleted_patient_erasure(
     """Erase deleted patients from the store's copies of the sources and from all derived tables.
 
     Copies and tables that the store lacks are made first; the source folder is only read. What has
-    been published or delivered from the store is renewed. The result, also stored as
-    ``erasure_record``, counts each table's rows before and after.
+    been published or delivered from the store is renewed; the tables of other jobs are not. The
+    result, also stored as ``erasure_record``, counts each table's rows before and after.
 
     The job frees the superseded files that it has written itself. If earlier runs have left any, it
     stops with ``ErasureIncomplete`` and names them. Like any interrupted erasure, it then finishes

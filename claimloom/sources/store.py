@@ -226,6 +226,10 @@ class Store:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def tables(self) -> list[Table]:
+        """All tables that exist."""
+        return [self[name] for name in Folder(self.spark, self.path).names() if self[name].exists()]
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as read back."""
         table = self[name]

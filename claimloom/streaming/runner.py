@@ -89,10 +89,17 @@ class Streams:
         self._run(name, rows, "append", handle_spilled)
 
     def _run(self, name: str, rows: DataFrame, mode: str, handle: BatchHandler) -> None:
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            # Readers have had one interval to finish with what the last batch superseded.
+            for table in self.store.tables():
+                if table.written_by(f"batch-{number - 1}"):
+                    table.expire()
+            handle(batch, f"batch-{number}")
+
         writer = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.store.path}/_progress/{name}")
-            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            .foreachBatch(handle_batch)
         )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = not_yet_set(self.store.spark, STATE_SETTINGS)
