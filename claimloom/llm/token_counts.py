@@ -4,9 +4,8 @@ Encoding sections one by one would count other tokens than a model sees, as toke
 section's border. Here the character spans of the document's own tokens are joined to the sections.
 """
 
-import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import as_bytes, block_slices, flat_bytes, offsets_of, text_blocks
+from claimloom.llm.batches import as_bytes, block_slices, flat_bytes, offsets_of
+from claimloom.llm.memo import once_per_worker
 from claimloom.llm.tokenizing import TokenizerFile, character_offsets
 
 SECTIONS_TYPE = "array<struct<name: string, start: long, stop: long>>"
@@ -26,8 +26,10 @@ RULES = {
     "last": lambda start, stop: stop - 1,
 }
 
-_LEAD = re.compile(r"[.!?]\s+|\n\s*")
-_LINE_BREAK = re.compile(r"\n\s*")
+_LEAD = r"(?sU)^.*?(?:[.!?]\s+|\n\s*|\z)"
+_PARAGRAPH = r"(?U)[^\n]+\s*"
+_LENGTHS_PER_RUN = 256
+_SPANS_TYPE = "array<struct<start: long, stop: long>>"
 
 
 def section_token_counts(
@@ -47,10 +49,11 @@ def section_token_counts(
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
+    encoder = once_per_worker(tokenizer.span_encoder)
 
     @F.arrow_udf("struct<doc_tokens: long, n_tokens: array<long>, n_crossing: array<long>>")
     def attribute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        spans_of = tokenizer.span_encoder()
+        spans_of = encoder()
         for texts, lists in batches:
             texts = as_bytes(texts)
             for rows in block_slices(flat_bytes(texts)[1]):
@@ -77,22 +80,56 @@ def lead_and_paragraphs(text: Column | str) -> Column:
 
     A paragraph ends with its line. Each section includes the white space that follows it.
     """
+    lead = F.length(F.regexp_extract(text, _LEAD, 0))
+    paragraphs = F.regexp_extract_all(F.substr(text, lead + 1), F.lit(_PARAGRAPH), 0)
+    lengths = F.array_prepend(F.transform(paragraphs, F.length), lead)
 
-    @F.arrow_udf(SECTIONS_TYPE)
-    def find_sections(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "stop": pa.int64()}))
-        for texts in text_blocks(batches):
-            decoded = (one.decode(errors="replace") for one in texts.to_pylist())
-            yield pa.array(map(_lead_and_paragraphs, decoded), kind)
+    def section(span: Column) -> Column:
+        name = F.when(span["start"] == 0, "lead").otherwise("paragraph")
+        return F.struct(name, span["start"], span["stop"])
 
-    return find_sections(text)
+    return F.when(lead > 0, F.transform(_spans_in_a_row(lengths), section))
 
 
-def _lead_and_paragraphs(text: str) -> list[tuple[str, int, int]]:
-    lead_end = lead.end() if (lead := _LEAD.search(text)) else len(text)
-    line_ends = (found.end() for found in _LINE_BREAK.finditer(text, lead_end))
-    borders = sorted({0, lead_end, *line_ends, len(text)})
-    return [("paragraph" if start else "lead", start, stop) for start, stop in pairwise(borders)]
+def joined_fields(*fields: str, separator: str = "\n") -> tuple[Column, Column]:
+    """The text that joins some columns, null being empty, and its sections named after them.
+
+    Each section but the last includes the separator that follows it.
+    """
+    *leading, last = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields)
+    parts = [*(F.concat(value, F.lit(separator)) for value in leading), last]
+    borders = pairwise(accumulate(map(F.length, parts), initial=F.lit(0)))
+    sections = (
+        F.struct(F.lit(name).alias("name"), start.alias("start"), stop.alias("stop"))
+        for name, (start, stop) in zip(fields, borders)
+    )
+    return F.concat(*parts), F.array(*sections)
+
+
+def _spans_in_a_row(lengths: Column) -> Column:
+    """Where parts of these lengths ``start`` and ``stop``.
+
+    Appending to an array copies it, so the spans are gathered in short runs.
+    """
+
+    def spans_of(run: Column, start: Column) -> Column:
+        def extended(spans: Column, length: Column) -> Column:
+            reached = F.coalesce(F.try_element_at(spans, F.lit(-1))["stop"], start, F.lit(0))
+            span = F.struct(reached.alias("start"), (reached + length).alias("stop"))
+            return F.array_append(spans, span)
+
+        return F.aggregate(run, F.array().cast(_SPANS_TYPE), extended)
+
+    def all_runs(values: Column) -> Column:
+        def extended(runs: Column, first: Column) -> Column:
+            reached = F.element_at(F.try_element_at(runs, F.lit(-1)), -1)["stop"]
+            return F.array_append(runs, spans_of(F.slice(values, first, _LENGTHS_PER_RUN), reached))
+
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_LENGTHS_PER_RUN))
+        return F.aggregate(firsts, F.array().cast(f"array<{_SPANS_TYPE}>"), extended)
+
+    # As the argument of a lambda, the lengths are worked out once and not for every run.
+    return F.flatten(F.transform(F.array(lengths), all_runs)[0])
 
 
 def _attribute(
@@ -119,4 +156,4 @@ def _attribute(
     inside = np.searchsorted(token_stop, stop, "right") - np.searchsorted(token_start, start)
     crossing = np.where(start < stop, touching - np.maximum(inside, 0), 0)
     lists = (pa.ListArray.from_arrays(offsets_of(sizes), one) for one in (counted, crossing))
-    return pa.StructArray.from_arrays([doc_tokens, *lists], ["doc_tokens", "n_tokens", "n_crossing"])
+    return pc.make_struct(doc_tokens, *lists, field_names=["doc_tokens", "n_tokens", "n_crossing"])

@@ -4,7 +4,12 @@ from collections import Counter
 import pytest
 
 from claimloom.llm.queries import section_tokens
-from claimloom.llm.token_counts import SECTIONS_TYPE, lead_and_paragraphs, section_token_counts
+from claimloom.llm.token_counts import (
+    SECTIONS_TYPE,
+    joined_fields,
+    lead_and_paragraphs,
+    section_token_counts,
+)
 from tests.llm.samples import documents, encoding, odd_documents, stored_documents
 
 
@@ -58,6 +63,23 @@ def test_the_rule_decides_where_a_crossing_token_counts(spark, byte_tokenizer, r
     assert [row.n_tokens for row in found] == counts
 
 
+def test_paragraphs_cover_odd_texts_without_gaps(spark):
+    rows = [*odd_documents(), (700, "\n\nab\n" * 50_000), (701, "Stop.\u2003 go\n \ton")]
+    found = documents(spark, rows).select("text", lead_and_paragraphs("text"))
+    for text, sections in found.collect():
+        parts = [text[start:stop] for _, start, stop in sections or []]
+        assert "".join(parts) == (text or "") and all(parts)
+        assert not any("\n" in part.rstrip() for part in parts)
+
+
+def test_fields_are_counted_within_their_joined_text(spark, byte_tokenizer):
+    columns = "doc_id long, title string, lead string, body string"
+    text, sections = joined_fields("title", "lead", "body", separator=" ")
+    docs = spark.createDataFrame([(1, "A title", None, "The body text")], columns)
+    found = section_token_counts(docs.withColumn("text", text), sections, byte_tokenizer)
+    assert dict(found.select("name", "n_tokens").collect()) == {"title": 3, "lead": 0, "body": 3}
+
+
 def test_empty_table(spark, byte_tokenizer):
     docs = documents(spark, [])
     assert section_token_counts(docs, lead_and_paragraphs("text"), byte_tokenizer).collect() == []
