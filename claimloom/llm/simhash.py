@@ -5,7 +5,8 @@ So each choice of b - d blocks is a join key, and every close pair meets under o
 Jain and Das Sarma, "Detecting near-duplicates for web crawling", WWW 2007).
 
 Only distinct fingerprints are joined, so exact copies cost nothing. A crowded bucket is compared in
-tiles of bounded size, which give just enough links to connect what is close.
+tiles of bounded size, which give just enough links to connect what is close. Before that, a linear
+pass finds most links within large groups of near copies, and tiles within such a group are skipped.
 """
 
 from collections.abc import Iterator
@@ -47,7 +48,7 @@ def near_duplicate_classes(
     """
     prints = spilled(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     firsts = spilled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    members = spilled(_with_component(firsts, max_distance))
+    members = spilled(_with_component(firsts, close_links(firsts, max_distance)))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = split_join(members, names, ["component"]).select("fingerprint", "component_id")
     return split_join(prints, named, ["fingerprint"])
@@ -65,7 +66,7 @@ def drop_near_duplicates(
         F.struct(*KEY).alias("key"), fingerprint("row.text", shingle_words).alias("fingerprint")
     )
     firsts = spilled(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    classes = _with_component(firsts, max_distance).groupBy("component")
+    classes = _with_component(firsts, close_links(firsts, max_distance)).groupBy("component")
     chosen = classes.agg(F.min("key").alias("key")).select("key.*")
     return one_row_per_document(rows).join(chosen, list(KEY), "semi").select("row.*")
 
@@ -95,14 +96,19 @@ def close_links(prints: DataFrame, max_distance: int, blocks: int | None = None)
     entries = prints.selectExpr("fingerprint", f"explode(array({keys})) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = spilled(split_join(entries, sizes, ["bucket"]))
-    small = F.col("size") <= _SMALL_BUCKET
-    pairs = _close_pairs(shared.where(small), max_distance)
-    return pairs.union(_tiled_links(shared.where(~small), max_distance)).distinct()
-
-
-def _with_component(prints: DataFrame, max_distance: int) -> DataFrame:
-    components = connected_components(close_links(prints, max_distance))
-    linked = components.selectExpr("node AS fingerprint", "component")
+    links = _close_pairs(shared.where(f"size <= {_SMALL_BUCKET}"), max_distance)
+    crowded = shared.where(f"size > {_SMALL_BUCKET}")
+    oversized = crowded.where(f"size > {_TILE_SIDE}")
+    if oversized.isEmpty():
+        crowded = crowded.selectExpr("*", "0 AS core_size", "false AS in_core")
+    else:
+        links = spilled(links.union(_links_among_neighbours(oversized, max_distance)).distinct())
+        crowded = _with_cores(crowded, links)
+    return links.union(_tiled_links(crowded, max_distance)).distinct()
+
+
+def _with_component(prints: DataFrame, links: DataFrame) -> DataFrame:
+    linked = connected_components(links).selectExpr("node AS fingerprint", "component")
     labelled = lookup(prints, linked, ["fingerprint"])
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
@@ -113,20 +119,42 @@ def _close_pairs(entries: DataFrame, max_distance: int) -> DataFrame:
     return left.join(right, "bucket").where(close).select("a", "b")
 
 
+def _links_among_neighbours(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Links between fingerprints that lie near each other when their bucket is sorted."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for prints in (batch["fingerprint"].to_numpy() for batch in batches):
+            for first in range(0, len(prints), _TILE_SIDE):
+                yield _stars(prints[first : first + _TILE_SIDE], max_distance)
+
+    order = ("bucket", "fingerprint")
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.select("fingerprint").mapInArrow(connect, "a long, b long")
+
+
+def _with_cores(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark each bucket's core: the largest group of its members that ``links`` already connect."""
+    labelled = spilled(_with_component(entries, links))
+    groups = labelled.groupBy("bucket", "component").count()
+    cores = groups.groupBy("bucket").agg(F.expr("max(struct(count, component)) AS core"))
+    return split_join(labelled, cores, ["bucket"]).selectExpr(
+        *entries.columns, "core.count AS core_size", "component = core.component AS in_core"
+    )
+
+
 def _tiled_links(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Deal each bucket into parts, and connect the close fingerprints of every two parts."""
+    """Deal each bucket into parts, and compare every two parts unless both lie in its core."""
 
     def connect(tile: pa.Table) -> pa.Table:
-        stars = _stars(tile["fingerprint"].to_numpy().view(np.uint64), max_distance)
-        ends = np.array(list(stars), np.uint64).view(np.int64).reshape(-1, 2)
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        return pa.table(_stars(tile["fingerprint"].to_numpy(), max_distance))
 
-    parts = f"ceil(size / {_TILE_SIDE})"
-    dealt = entries.selectExpr(
+    outer, inner = f"ceil((size - core_size) / {_TILE_SIDE})", f"ceil(core_size / {_TILE_SIDE})"
+    lot = "xxhash64(fingerprint)"
+    dealt = entries.where("core_size < size").selectExpr(
         "bucket",
         "fingerprint",
-        f"pmod(xxhash64(fingerprint), {parts}) AS own",
-        f"explode(sequence(0, {parts} - 1)) AS other",
+        f"IF(in_core, {outer} + pmod({lot}, {inner}), pmod({lot}, {outer})) AS own",
+        f"explode(sequence(0, {outer} + IF(in_core, 0, {inner}) - 1)) AS other",
     )
     tiles = dealt.selectExpr(
         "bucket", "least(own, other) AS low", "greatest(own, other) AS high", "fingerprint"
@@ -134,15 +162,18 @@ def _tiled_links(entries: DataFrame, max_distance: int) -> DataFrame:
     return tiles.groupBy("bucket", "low", "high").applyInArrow(connect, "a long, b long")
 
 
-def _stars(prints: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
+def _stars(prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """A link from the least fingerprint of each connected group to each of its other members."""
-    waiting = prints[np.argsort(prints.view(np.int64))]
+    waiting, hubs, members = np.unique(prints), [], []
     while len(waiting):
-        hub, reached, waiting = int(waiting[0]), waiting[:1], waiting[1:]
+        hub, reached, waiting = waiting[0], waiting[:1], waiting[1:]
         while len(reached):
-            close = (np.bitwise_count(reached[:, None] ^ waiting) <= max_distance).any(axis=0)
+            distances = np.bitwise_count((reached[:, None] ^ waiting).view(np.uint64))
+            close = (distances <= max_distance).any(axis=0)
             reached, waiting = waiting[close], waiting[~close]
-            yield from zip(repeat(hub), reached.tolist())
+            hubs += [hub] * len(reached)
+            members += reached.tolist()
+    return pa.record_batch({"a": np.array(hubs, np.int64), "b": np.array(members, np.int64)})
 
 
 def _cheapest_blocks(count: int, max_distance: int) -> int:
