@@ -25,6 +25,7 @@ from claimloom.llm.batches import (
     numbered,
     offsets_of,
 )
+from claimloom.llm.memo import once_per_worker
 from claimloom.llm.tokenizing import ID_TYPE, TokenizerFile, with_end_id
 from claimloom.scratch import spilled
 
@@ -55,9 +56,10 @@ def cut_pieces(
     Every row is a document of its own, whether its id is null or repeated. Other columns are
     ignored.
     """
+    encoder = once_per_worker(tokenizer.id_encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.id_encoder()
+        encode = encoder()
         for batch in batches:
             texts = as_bytes(batch["text"])
             for rows in block_slices(flat_bytes(texts)[1]):
