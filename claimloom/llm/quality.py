@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import exprs, quoted
-from claimloom.operators.joins import lookup, split_join
+from claimloom.operators.joins import lacking_match, lookup, split_join
 from claimloom.scratch import spilled
 
 MIN_WORDS = 50
@@ -56,9 +56,8 @@ def quality_verdicts(
     is a stratum like any other. Rows with a null or repeated id are judged like all others. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    measured = spilled(measure(docs, stratum).drop("row"))
-    cutoffs = calibrate(measured, labels, max_false_rejection, error_probability)
-    return apply_cutoffs(measured, cutoffs).drop("stratum", "text_hash")
+    verdicts = _verdicts(docs, labels, stratum, max_false_rejection, error_probability)
+    return verdicts.drop("stratum", "text_hash")
 
 
 def drop_low_quality(
@@ -69,21 +68,16 @@ def drop_low_quality(
     error_probability: float = 0.05,
 ) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns."""
-    measured = spilled(measure(docs, stratum))
-    cutoffs = calibrate(measured.drop("row"), labels, max_false_rejection, error_probability)
-    return apply_cutoffs(measured, cutoffs).where("kept").select("row.*")
+    verdicts = _verdicts(docs, labels, stratum, max_false_rejection, error_probability)
+    rows = docs.select(F.struct("*").alias("row"), *_identity(stratum))
+    rejected = verdicts.where("NOT kept")
+    return lacking_match(rows, rejected, rows.columns[1:], nulls_match=True).select("row.*")
 
 
 def measure(docs: DataFrame, stratum: str) -> DataFrame:
-    """Each ``row`` with ``doc_id``, ``stratum``, ``text_hash``, its counts and ``base_failed``."""
-    counted = docs.select(
-        F.struct("*").alias("row"),
-        "doc_id",
-        F.col(quoted(stratum)).alias("stratum"),
-        F.xxhash64("text").alias("text_hash"),
-        # Behind a generator, no later filter can make Spark work out the counts twice.
-        F.inline_outer(F.array(text_counts("text"))),
-    )
+    """For each row: ``doc_id``, ``stratum``, ``text_hash``, its counts and ``base_failed``."""
+    # Behind a generator, no later filter can make Spark work out the counts twice.
+    counted = docs.select(*_identity(stratum), F.inline_outer(F.array(text_counts("text"))))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return counted.withColumn("base_failed", F.expr(failed))
 
@@ -175,6 +169,15 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
     return F.when(successes <= trials * chance, total).otherwise(1.0)
 
 
+def _verdicts(docs: DataFrame, labels: DataFrame, stratum: str, *risks: float) -> DataFrame:
+    measured = spilled(measure(docs, stratum))
+    return apply_cutoffs(measured, calibrate(measured, labels, *risks))
+
+
+def _identity(stratum: str) -> list[Column]:
+    return exprs("doc_id", f"{quoted(stratum)} AS stratum", "xxhash64(text) AS text_hash")
+
+
 def _log_factorial(n: Column) -> Column:
     """Beyond the factorials that fit a long, Stirling's series is exact to double precision."""
     x = n.cast("double")

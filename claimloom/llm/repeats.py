@@ -99,7 +99,9 @@ def _cut(docs: DataFrame, depth: int, contexts_per_sort: int, whole_characters:
         .agg(F.collect_set("suspect").alias("suspects"), F.collect_list("first").alias("firsts"))
     )
     marked = lookup(keyed(docs), marks, KEY)
-    return marked.select("row", cut("row.text", "suspects", "firsts").alias("cut"))
+    # So marked, the texts are not cut a second time for a later filter on what is left.
+    cut_once = cut.asNondeterministic()
+    return marked.select("row", cut_once("row.text", "suspects", "firsts").alias("cut"))
 
 
 def _phrases_that_may_tie(texts: DataFrame, parsing: Parsing) -> DataFrame:
