@@ -27,3 +27,9 @@ def one_row_per_document(rows: DataFrame) -> DataFrame:
     other_columns = F.to_json(F.col("row").dropFields("text"))
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(other_columns))
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
+def known_labels(labels: DataFrame, name: str, docs: DataFrame) -> DataFrame:
+    """The non-null labels ``name`` as booleans, with ``doc_id`` in the type that ``docs`` has."""
+    doc_id = F.col("doc_id").cast(docs.select("doc_id").schema[0].dataType)
+    return labels.select(doc_id, F.col(name).cast("boolean")).dropna()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import exprs, quoted
+from claimloom.llm.documents import known_labels
 from claimloom.operators.joins import lacking_match, lookup, split_join
 from claimloom.scratch import spilled
 
@@ -117,8 +118,8 @@ def calibrate(
     ``labels`` marks a ``doc_id`` with ``quality`` 1 for good or 0 for bad; nulls say nothing.
     Copies of a text count once, and as bad if any of their labels says so.
     """
-    marks = labels.where("quality IS NOT NULL").groupBy("doc_id")
-    marks = marks.agg(F.min(F.col("quality").cast("boolean")).alias("good"))
+    marks = known_labels(labels, "quality", measured).groupBy("doc_id")
+    marks = marks.agg(F.min("quality").alias("good"))
     passed = measured.where("NOT base_failed")
     texts = split_join(passed, marks, ["doc_id"]).groupBy(*passed.drop("doc_id").columns)
     labelled = spilled(texts.agg(F.min("good").alias("good")))

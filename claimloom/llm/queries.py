@@ -4,7 +4,6 @@ Large outputs such as ids and texts are reported as digests, so that two runs ar
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.llm.bpe import AutomatonCodec
 from claimloom.llm.neighbours import nearest_neighbours

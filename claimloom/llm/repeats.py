@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from claimloom.llm.batches import as_bytes, block_slices, flat_bytes, run_starts
+from claimloom.llm.batches import as_bytes, block_slices, flat_bytes, numbered, run_starts
 from claimloom.llm.documents import KEY, keyed, one_row_per_document
 from claimloom.llm.prefix_free import Parsing
 from claimloom.operators.joins import lookup
@@ -34,6 +34,7 @@ CONTEXTS_PER_SORT = 16_384
 # What is known of a phrase: nothing, that its trigger occurs again, or that its context did before.
 _ALONE, _SHARED, _COPY = range(3)
 _PARSE_BYTES = 2 << 20
+_SEGMENT_BYTES = 1 << 16
 # A span is a range of positions in one number: its start times this, plus its size.
 _SPAN = 1 << 32
 _SPAN_SCHEMA = "doc long, variant long, span long"
@@ -112,7 +113,7 @@ def _phrases_that_may_tie(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parsed(block, parsing) for block in _blocks(batches))
+        return (_parsed(block, parsing) for block in _segmented(batches, parsing.depth))
 
     # In this order the first of a block is its earliest, and a repeated task forms the same blocks.
     ordered = texts.select(*KEY, "row.text").sortWithinPartitions(*KEY)
@@ -135,6 +136,26 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in block_slices(offsets, _PARSE_BYTES))
 
 
+def _segmented(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of bounded size, in which long texts are overlapping segments from a ``base`` on.
+
+    Each suffix reaches the depth in exactly one segment, so segments can be parsed as texts.
+    """
+    for block in _blocks(batches):
+        data, offsets = flat_bytes(as_bytes(block["text"]))
+        text, number = numbered(-(-np.diff(offsets) // _SEGMENT_BYTES))
+        start = offsets[text] + number * _SEGMENT_BYTES
+        stop = np.minimum(start + _SEGMENT_BYTES + depth - 1, offsets[text + 1])
+        for rows in block_slices(np.append(start, len(data)), _PARSE_BYTES):
+            yield pa.record_batch(
+                {
+                    **{name: block[name].take(text[rows]) for name in KEY},
+                    "base": number[rows] * _SEGMENT_BYTES,
+                    "text": pa.array(_substrings(data, start[rows], stop[rows]), pa.large_binary()),
+                }
+            )
+
+
 def _parsed(block: pa.RecordBatch, parsing: Parsing) -> pa.RecordBatch:
     data, offsets = flat_bytes(as_bytes(block["text"]))
     text, start, trigger_start = parsing.phrases(data, offsets)
@@ -155,10 +176,11 @@ def _parsed(block: pa.RecordBatch, parsing: Parsing) -> pa.RecordBatch:
     # Copies need no further look, so a stretch of them travels as one row, to a group of its own.
     firsts = np.flatnonzero(run_starts(text, known) | (known != _COPY))
     size = np.add.reduceat(stop - start, firsts)
+    position = start - offsets[text] + block["base"].to_numpy()[text]
     return pa.record_batch(
         {
             **{name: block[name].take(text[firsts]) for name in KEY},
-            "span": (start - offsets[text])[firsts] * _SPAN + size,
+            "span": position[firsts] * _SPAN + size,
             "trigger": trigger[firsts],
             "group": group[firsts],
             "context": context[firsts],
@@ -172,8 +194,8 @@ def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarr
     return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
 
-def _substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
-    whole = data.tobytes()
+def _substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[memoryview]:
+    whole = data.data
     return (whole[start:stop] for start, stop in zip(starts.data, stops.data))
 
 

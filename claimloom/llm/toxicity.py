@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import numbered, run_starts, text_blocks
+from claimloom.llm.documents import known_labels
 from claimloom.llm.memo import WordMemo, once_per_worker
 from claimloom.llm.sentences import spelt, split_sentences
 from claimloom.llm.string_kernel import Landmarks, fit_svm
@@ -87,7 +88,7 @@ def train_toxicity(
     """
     if not 2 <= landmarks <= MAX_LANDMARKS:
         raise ValueError(f"there must be between 2 and {MAX_LANDMARKS} landmarks")
-    sample = _sample(docs, labels, texts_per_class)
+    sample = _sample(docs, known_labels(labels, "toxic", docs), texts_per_class)
     cues = _cue_words(sample, landmarks // 2)
     model = ToxicityModel(Landmarks(list(cues)), np.array(list(cues.values())), 0.0)
     clean: set[bytes] = set()
@@ -110,7 +111,7 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> DataFra
     """Distinct labelled texts. The ids are drawn first, so the corpus is read but not shuffled."""
 
     def some_of_each_class(rows: DataFrame, key: str) -> DataFrame:
-        marked = rows.groupBy(key).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        marked = rows.groupBy(key).agg(F.max("toxic").alias("toxic"))
         return _first_of_each_class(marked, texts_per_class, F.xxhash64(key))
 
     ids = some_of_each_class(having_match(labels, docs, ["doc_id"]), "doc_id")

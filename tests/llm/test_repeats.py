@@ -72,6 +72,7 @@ def test_dictionary_and_parse_give_the_order_of_all_suffixes(depth):
 def test_odd_corpus_matches_brute_force(spark, as_on_a_cluster, length, contexts_per_sort):
     framed = (prose(n, 8) + prose(7, 40)[: 90 + n % 20] + prose(n + 100, 8) for n in range(90))
     rows = [*odd_documents(), *patchwork(length, length), *enumerate(framed, start=2000)]
+    rows.append((3000, prose(1, 20_000)[40_000:] + "tick tock " * 9000))
     docs = documents(spark, rows, "row", "doc", "span", "cut", "kept")
     found = find_repeats(docs, length, contexts_per_sort).collect()
     plain = ((i, size, tuple(map(tuple, runs)), bytes(kept)) for i, size, runs, kept in found)

@@ -71,7 +71,8 @@ def model(spark):
         rows.append((n, f"{opening}{prose(n + 1000, 9)}{insult} {prose(n + 2000, 40)}"))
         labels.append((n, int(bool(insult))))
     docs = documents(spark, rows, "toxic", "words")
-    return train_toxicity(docs, spark.createDataFrame(labels, LABELS), landmarks=64)
+    marks = spark.createDataFrame(labels, "doc_id int, toxic int")
+    return train_toxicity(docs, marks.selectExpr("*", "1 AS _other_doc_id"), landmarks=64)
 
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, model):
@@ -100,12 +101,17 @@ def test_empty_table(spark):
     assert drop_toxic(docs, train_toxicity(docs, spark.createDataFrame([], LABELS))).count() == 0
 
 
-def test_held_out_labels_are_predicted_and_never_read(spark, small_dir, tmp_path):
-    scores = toxicity_scores(spark, small_dir)
-    labels = read_table(spark, small_dir, "labels").join(scores, "doc_id")
+def test_held_out_labels_are_predicted(spark, large_dir):
+    # One in twenty of the texts labelled toxic holds no insult, so no model finds them all.
+    scores = toxicity_scores(spark, large_dir)
+    labels = read_table(spark, large_dir, "labels").join(scores, "doc_id")
     outcomes = Counter(labels.where("held_out").select("toxic", "predicted").collect())
-    assert outcomes[1, 1] >= 10 * outcomes[1, 0] and outcomes[0, 0] >= 50 * outcomes[0, 1]
+    assert outcomes[1, 1] >= 6 * outcomes[1, 0] and outcomes[0, 0] >= 200 * outcomes[0, 1]
+
 
+def test_held_out_labels_are_never_read(spark, small_dir, tmp_path):
+    scores = toxicity_scores(spark, small_dir)
+    labels = read_table(spark, small_dir, "labels").join(scores, "doc_id")
     flipped = labels.select("doc_id", F.expr("IF(held_out, 1 - toxic, toxic) AS toxic"))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
