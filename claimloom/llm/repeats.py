@@ -194,9 +194,11 @@ def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarr
     return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
 
-def _substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[memoryview]:
-    whole = data.data
-    return (whole[start:stop] for start, stop in zip(starts.data, stops.data))
+def _substrings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    """As copies, because Arrow never lets go of a memory view that it has converted."""
+    first = starts.min(initial=len(data))
+    stretch = data[first : stops.max(initial=0)].tobytes()
+    return (stretch[start:stop] for start, stop in zip((starts - first).data, (stops - first).data))
 
 
 def _contexts(texts: DataFrame, phrases: DataFrame, depth: int, crowd: int) -> DataFrame:
