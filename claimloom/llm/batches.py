@@ -1,12 +1,34 @@
 """Helpers for working through Arrow batches in pieces of bounded size, without a loop per value."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default suits short rows. With texts, both sides hold several copies of a large batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
@@ -29,9 +51,13 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray
 
 
 def block_slices(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Runs of the items between ``offsets``. A run exceeds ``size`` by its last item at most."""
+    """Runs of the items between ``offsets``. A run exceeds ``size`` by its last item at most.
+
+    When all runs have been worked through, the memory that they needed is released.
+    """
     firsts = np.flatnonzero(run_starts(offsets[:-1] // size))
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(offsets) - 1]))
+    yield from (slice(*ends) for ends in pairwise([*firsts.tolist(), len(offsets) - 1]))
+    release_memory()
 
 
 def text_blocks(

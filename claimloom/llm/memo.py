@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 24 << 20
 
 
 class WordMemo:
@@ -41,7 +41,6 @@ class WordMemo:
         if sum(part.nbytes for part in self._known) > self._max_bytes:
             recent = np.sort(np.argsort(ages, kind="stable")[: len(ages) // 2])
             self._known = tuple(part.take(recent) for part in self._known)
-        pa.default_memory_pool().release_unused()
         return values.take(slots).take(coded.indices)
 
 

@@ -5,6 +5,7 @@ Large outputs such as ids and texts are reported as digests, so that two runs ar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.llm.batches import use_small_batches
 from claimloom.llm.bpe import AutomatonCodec
 from claimloom.llm.neighbours import nearest_neighbours
 from claimloom.llm.packing import cut_pieces, pack
@@ -26,7 +27,8 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """The table ``<corpus_dir>/<name>.parquet``."""
+    """The table ``<corpus_dir>/<name>.parquet``, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 

@@ -16,7 +16,7 @@ from claimloom.llm.batches import numbered, run_starts
 GAP_DECAY = 0.7
 MAX_GAPS = 3
 
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 96
 _GAP_BITS, _CHARACTER_BITS = 2, 16
 _CODE_BITS = 3 * _CHARACTER_BITS
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import as_bytes, binary_array, block_slices, flat_bytes
-from claimloom.llm.memo import once_per_worker
+from claimloom.llm.memo import MEMO_BYTES, once_per_worker
 from claimloom.llm.tokenizing import ID_TYPE, TokenizerFile, with_end_id
 from claimloom.llm.wavelet import BitPlane, WaveletMatrix
 from claimloom.operators.running import running_totals
@@ -42,15 +42,18 @@ def write_token_shards(
     tokenizer: TokenizerFile,
     end_id: int,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
+    memo_bytes: int = 2 * MEMO_BYTES,
 ) -> "TokenShards":
     """Write all documents' ids, each followed by ``end_id``, by ascending id to a new ``folder``.
 
-    A shard holds whole documents with about ``shard_text_bytes`` of text; a very long document
-    makes its shard larger. A null or empty text is the end id alone. Rows without an id come last.
-    Rows that share an id are all written, in the order of their texts' hashes. Other columns are
-    ignored, and an empty table gives no shards.
+    A shard holds whole documents with up to about ``shard_text_bytes`` of text; a very long one
+    makes its shard larger. Each worker remembers up to ``memo_bytes`` of encoded words.
+
+    A null or empty text is the end id alone. Rows without an id come last. Rows that share an id
+    are all written, in the order of their texts' hashes. Other columns are ignored, and an empty
+    table gives no shards.
     """
-    encoder = once_per_worker(tokenizer.id_encoder)
+    encoder = once_per_worker(lambda: tokenizer.id_encoder(memo_bytes))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, numbers = encoder(), count(TaskContext.get().partitionId() << 32)

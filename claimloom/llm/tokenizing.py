@@ -18,11 +18,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from claimloom.llm.batches import binary_array, flat_bytes, offsets_of
-from claimloom.llm.memo import WordMemo
+from claimloom.llm.memo import MEMO_BYTES, WordMemo
 
 # How token ids are laid out in binary columns: unsigned 32-bit integers, little-endian.
 ID_TYPE = np.dtype("<u4")
 
+Encoder = Callable[[pa.LargeBinaryArray], pa.ListArray]
+
 _WORDS_PER_CALL = 1024
 _CUT_BEFORE = " \n.,"
 
@@ -67,12 +69,12 @@ class TokenizerFile:
         """The file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
-    def id_encoder(self) -> Callable[[pa.LargeBinaryArray], pa.ListArray]:
+    def id_encoder(self, memo_bytes: int = MEMO_BYTES) -> Encoder:
         """For use in a worker: a function from texts to their lists of ids."""
-        memo = WordMemo(partial(_encode_words, self._load(), with_spans=False))
+        memo = WordMemo(partial(_encode_words, self._load(), with_spans=False), memo_bytes)
         return partial(encode_by_words, memo, cut=self.breaks_at_word_ends)
 
-    def span_encoder(self) -> Callable[[pa.LargeBinaryArray], pa.ListArray]:
+    def span_encoder(self) -> Encoder:
         """For use in a worker: a function from texts to their tokens' ``start`` and ``stop``.
 
         Both count characters from the beginning of the first of the texts.
