@@ -142,6 +142,9 @@ def _check_increment(warehouse: Warehouse, increment: Tables) -> None:
     for name, state in warehouse.stored_states().items():
         if state["legacy_cutoff"] != now["legacy_cutoff"]:
             raise ValueError(f"{name} was built with the legacy cut-off {state['legacy_cutoff']}")
+        for sheet, digest in state.get("sheets", {}).items():
+            if digest != now["sheets"].get(sheet, digest):
+                raise ValueError(f"{sheet} has been edited since {name} was stored; run a refresh")
         for source in DATED_BY.keys() & state["rows"].keys() & now["rows"].keys():
             grown = now["rows"][source] - state["rows"][source]
             if not 0 <= grown <= added.get(source, 0):

@@ -20,7 +20,7 @@ from claimloom.plans.flags import (
 )
 from claimloom.plans.master import INSURER_HEADING, attach_claims, master_rows
 from claimloom.scratch import checkpointed
-from claimloom.sources.catalog import SourceFolder, Tables, row_counts
+from claimloom.sources.catalog import SourceFolder, Tables, content_digests, row_counts
 from claimloom.sources.store import Store
 
 RECONCILED = "discharge_and_invoice"
@@ -43,6 +43,9 @@ INPUTS = {
 # These have one or two rows per consultation and no null id, so they can be bucketed by it.
 _BUCKETED = (OVERVIEW, CLAIMS, FLAGS, MASTER)
 
+# The small lookup tables that people edit in place.
+_SHEETS = ("assigned_plan", "org_unit", "insurer_alias", "code_repair")
+
 
 class StaleTableError(RuntimeError):
     """A stored table that holds another state of the sources than the tables before it."""
@@ -83,12 +86,18 @@ class Warehouse:
 
     @cached_property
     def source_state(self) -> dict:
-        """What is recorded with each stored table: the cut-off and the sources' numbers of rows.
+        """What is recorded with each stored table: the cut-off and what the sources held.
 
-        Loads only add rows, so these numbers tell any two states of the sources apart.
+        Loads only add rows, so their number tells two states of a large table apart without
+        reading it. The lookup sheets are also edited in place, and are told apart by content.
         """
-        rows = {} if self.store.is_scratch else row_counts(self.sources)
-        return {"legacy_cutoff": self.legacy_cutoff.isoformat(), "rows": rows}
+        sources = {} if self.store.is_scratch else self.sources
+        sheets = {name: sources[name] for name in _SHEETS if name in sources}
+        return {
+            "legacy_cutoff": self.legacy_cutoff.isoformat(),
+            "rows": row_counts(sources),
+            "sheets": content_digests(sheets),
+        }
 
     def stored_states(self) -> dict[str, dict]:
         """The recorded source state of each stored table, in the order of building."""

@@ -67,5 +67,16 @@ class SourceFolder(Tables):
 
 def row_counts(tables: Tables) -> dict[str, int]:
     """The number of rows of each table. For whole Parquet tables only the footers are read."""
-    counts = [rows.selectExpr(literal(name), "count(*)") for name, rows in tables.items()]
-    return dict(reduce(DataFrame.union, counts).collect()) if counts else {}
+    return _figure_of_each(tables, "count(*)")
+
+
+def content_digests(tables: Tables) -> dict[str, str]:
+    """A digest of each table that changes with any cell, but not with the order of the rows."""
+    # A hash of the bare columns would skip nulls, and so miss a value that moves to the next cell.
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS decimal(20, 0))"
+    return _figure_of_each(tables, f"string(coalesce(sum({row_hash}), 0))")
+
+
+def _figure_of_each(tables: Tables, aggregate: str) -> dict:
+    figures = [rows.selectExpr(literal(name), aggregate) for name, rows in tables.items()]
+    return dict(reduce(DataFrame.union, figures).collect()) if figures else {}

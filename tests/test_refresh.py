@@ -13,10 +13,10 @@ from claimloom.plans.warehouse import CLAIMS, INPUTS, MASTER, RECONCILED, StaleT
 from claimloom.reports.deliveries import insurer_portal_export
 from claimloom.reports.diagnoses import top_diagnoses_by_insurer
 from claimloom.reports.insurers import claims_rollup
-from claimloom.sources.catalog import SourceError, SourceFolder
+from claimloom.sources.catalog import SourceError, SourceFolder, content_digests
 from claimloom.sources.store import Store, Table
 from claimloom.specification import specification
-from tests.builders import at, day, line, rows_of, success, visit, write_sources
+from tests.builders import at, day, frame, line, rows_of, success, visit, write_sources
 from tests.comparison import assert_matches_sql
 
 
@@ -123,6 +123,34 @@ def test_a_single_table_is_never_rebuilt_from_stale_ones(spark, tmp_path):
         assert master_table(spark, source_dir, tmp_path / "store").count() == count
 
 
+def test_an_edited_sheet_stops_a_merge_and_reaches_the_next_rebuild(spark, tmp_path):
+    def sources_calling_acme(name):
+        alias = {"alias_text": "Acme", "insurance_name": name, "sheet": "old_name"}
+        claimed = {"consultation": [visit(1)], "discharge": [success(1, payor_name="Acme")]}
+        return write_sources(tmp_path / name, insurer_alias=[alias], **claimed)
+
+    before, after = map(sources_calling_acme, ("APEX", "ZENITH"))
+    store_dir = tmp_path / "store"
+    assert rows_of(master_table(spark, before, store_dir), "insurer") == [("APEX",)]
+    with pytest.raises(ValueError, match="insurer_alias has been edited"):
+        merge_since(spark, after, store_dir, day(2))
+    assert rows_of(master_table(spark, after, store_dir), "insurer") == [("ZENITH",)]
+
+
+def test_digests_follow_the_cells_but_not_the_order_of_rows(spark):
+    rows = [("a", None), ("b", "c")]
+    versions = {
+        "first": rows,
+        "reordered": rows[::-1],
+        "shifted": [(None, "a"), rows[1]],
+        "repeated": [*rows, rows[0], rows[0]],
+        "empty": [],
+    }
+    tables = {name: frame(spark, "x string, y string", one) for name, one in versions.items()}
+    digests = content_digests(tables)
+    assert digests["first"] == digests["reordered"] and len(set(digests.values())) == 4
+
+
 def test_an_interrupted_merge_is_announced_and_can_be_repeated(spark, tmp_path, monkeypatch):
     # The late rows move one of three claims to another patient, and give a row without an id one.
     old = {"consultation": [visit(n) for n in (1, 2, 3)], "prescription": []}
