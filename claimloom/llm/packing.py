@@ -27,10 +27,14 @@ from claimloom.llm.batches import (
 )
 from claimloom.llm.memo import once_per_worker
 from claimloom.llm.tokenizing import ID_TYPE, TokenizerFile, with_end_id
+from claimloom.operators.joins import lookup
 from claimloom.scratch import spilled
 
 SEQUENCE_LENGTH = 2048
 
+# More copies of one piece than this are ranked in several parts.
+_COPIES_PER_PART = 100_000
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` of ``filled`` tokens, each made of ``runs`` of (length, copies)."""
@@ -78,10 +82,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     on the order of rows. Repeated pieces each get a place; no pieces give no sequences.
     """
     spark = pieces.sparkSession
-    pieces = spilled(pieces.drop("sequence_id", "offset"))
-    histogram = _length_histogram(pieces, capacity)
+    lots = spilled(_with_lots(pieces.drop("sequence_id", "offset")))
+    histogram = _length_histogram(lots, capacity)
     slots = _slots(spark, plan_patterns(histogram, capacity))
-    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
+    placed = _ranked(_dealt(lots, histogram)).join(F.broadcast(slots), "length")
     return placed.where("rank >= first_rank AND rank < first_rank + sequences * copies").selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
@@ -167,20 +171,41 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     return _number_table(spark, slots, names)
 
 
-def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Each ``piece`` with its ``length`` and its ``rank`` from 0 among those of that length.
+def _with_lots(pieces: DataFrame) -> DataFrame:
+    """Each ``piece`` with its ``length``, the hash ``lot`` of its content, and a ``serial``."""
+    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
+    return pieces.select(
+        "length",
+        F.struct("*").alias("piece"),
+        F.xxhash64(*hashable).alias("lot"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
+def _dealt(lots: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Deal the n pieces of each length into about √n values of ``group``, by their lots.
 
-    The n pieces of a length are dealt into about √n groups. One window numbers the pieces within a
-    group and another adds up the groups, so neither holds much more than √n rows.
+    Equal pieces draw the same lot, so a crowd of them is split by serial into groups of its own.
+    Those follow each other in order: the crowd gets the same ranks however it is split.
     """
     spread = [(length, isqrt(count)) for length, count in histogram.items()]
-    groups = _number_table(pieces.sparkSession, spread, ["length", "groups"])
-    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
-    dealt = (
-        pieces.select("length", F.struct("*").alias("piece"), F.xxhash64(*hashable).alias("lot"))
-        .join(F.broadcast(groups), "length")
-        .selectExpr("length", "pmod(lot, groups) AS group", "lot", "piece")
-    )
+    groups = _number_table(lots.sparkSession, spread, ["length", "groups"])
+    parts = lots.groupBy("lot").agg(F.ceil(F.count("*") / _COPIES_PER_PART).alias("parts"))
+    marked = lookup(lots, spilled(parts.where("parts > 1")), ["lot"])
+    group = """struct(
+        pmod(lot, groups) AS drawn,
+        nvl2(parts, lot, 0) AS crowd,
+        nvl2(parts, pmod(xxhash64(serial), parts), -1) AS part
+    ) AS group"""
+    return marked.join(F.broadcast(groups), "length").selectExpr("length", group, "lot", "piece")
+
+
+def _ranked(dealt: DataFrame) -> DataFrame:
+    """Each ``piece`` with its ``length`` and its ``rank`` from 0 among those of that length.
+
+    One window numbers the pieces within a group and another adds up the groups, so neither holds
+    all pieces of a length.
+    """
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
     before = dealt.groupBy("length", "group").count().withColumn("before", so_far - F.col("count"))
     number = F.row_number().over(Window.partitionBy("length", "group").orderBy("lot"))

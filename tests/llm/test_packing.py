@@ -6,8 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from claimloom.llm import packing
 from claimloom.llm.packing import assemble_sequences, cut_pieces, pack, plan_patterns
 from claimloom.llm.queries import packed_pieces
+from claimloom.scratch import spilled
 from tests.llm.samples import documents, encoding, odd_documents, stored_documents
 
 
@@ -71,6 +73,20 @@ def test_one_frequent_length_fills_its_sequences_in_any_row_order(spark):
     assert sorted(pack(pieces.repartition(5), 64).collect()) == sorted(placed)
 
 
+def test_crowds_of_equal_pieces_are_split_but_placed_alike(spark, monkeypatch, as_on_a_cluster):
+    doc_id = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS doc_id"
+    pieces = spark.range(3000).selectExpr(doc_id, "10 AS length")
+    monkeypatch.setattr(packing, "_COPIES_PER_PART", 500)
+    halved = pack(pieces, 64).collect()
+    assert Counter(piece[:2] for piece in halved) == Counter(map(tuple, pieces.collect()))
+
+    monkeypatch.setattr(packing, "_COPIES_PER_PART", 50)
+    groups = packing._dealt(spilled(packing._with_lots(pieces)), {10: 3000}).groupBy("group")
+    assert max(size for _, size in groups.count().collect()) < 100
+    split = pack(pieces.repartition(5), 64).collect()
+    assert gapless_sizes(split, 64) == [60] * 500 and Counter(split) == Counter(halved)
+
+
 @pytest.mark.parametrize("length", ["0", "65", "int(NULL)"])
 def test_pieces_that_cannot_fit_are_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 64"):
