@@ -64,10 +64,7 @@ def write_token_shards(
                 yield _shard_row(next(numbers), batch["doc_id"][rows], ids, offsets)
 
     spark = docs.sparkSession
-    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = ordered.mapInArrow(build, SHARD_SCHEMA).write.option("maxRecordsPerFile", 1)
+    writer = _in_order(docs).mapInArrow(build, SHARD_SCHEMA).write.option("maxRecordsPerFile", 1)
     writer.parquet(f"{folder}/shards", compression="zstd")
 
     sizes = spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/shards").select("shard", "n_tokens")
@@ -158,6 +155,13 @@ class TokenShards:
         return self._shards.join(requests, "shard").mapInArrow(each_shard, schema)
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Equal rows are told apart by their partition of origin, so a range can end among them."""
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "origin")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "spark_partition_id() AS origin")
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
+
+
 def _shard_row(
     number: int, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray
 ) -> pa.RecordBatch:

@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from claimloom.llm import token_shards
 from claimloom.llm.queries import wavelet_shard_contents
 from claimloom.llm.token_shards import TokenShards, open_matrix, write_token_shards
 from claimloom.llm.wavelet import WaveletMatrix
@@ -78,3 +80,13 @@ def test_whole_corpus(spark, tiny_dir, word_tokenizer):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(map(tuple, wavelet_shard_contents(spark, tiny_dir).collect())) == expected
+
+
+def test_a_crowd_of_equal_rows_is_written_by_several_tasks(
+    spark, word_tokenizer, tmp_path, as_on_a_cluster
+):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("bigint(NULL) AS doc_id", "'' AS text")
+    tasks = token_shards._in_order(docs).select(F.spark_partition_id())
+    assert max(Counter(tasks.collect()).values()) <= 1000
+    written = write_token_shards(docs, f"{tmp_path}/tokens", word_tokenizer, 1).documents()
+    assert sorted(row.start for row in written.collect()) == list(range(4000))
