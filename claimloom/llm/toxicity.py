@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import numbered, run_starts, text_blocks
@@ -34,6 +34,7 @@ _CANDIDATES_PER_CUE = 8
 # A word that explains less than this much of one more toxic text is taken for chance.
 _LEAST_GAIN = 0.2
 _SENTENCES_AT_ONCE = 256
+_MODEL_SCHEMA = "landmarks array<string>, weights array<double>, bias double"
 
 
 class ToxicityModel(NamedTuple):
@@ -43,6 +44,17 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that ``write`` has left in ``folder``."""
+        words, weights, bias = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
+        return cls(Landmarks(words), np.array(weights), bias)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model as one Parquet row in a new ``folder``, to score other corpora with."""
+        row = (self.landmarks.words, self.weights.tolist(), self.bias)
+        spark.createDataFrame([row], _MODEL_SCHEMA).coalesce(1).write.parquet(folder)
+
     def score(self, text: Column | str) -> Column:
         """From 0 to 1: the logistic of the worst sentence's margin, and 0 if there is no word.
 

@@ -14,7 +14,7 @@ from claimloom.llm.batches import as_bytes
 from claimloom.llm.queries import read_table, toxicity_scores
 from claimloom.llm.sentences import spelt, split_sentences
 from claimloom.llm.string_kernel import GAP_DECAY, MAX_GAPS, Landmarks, fit_svm
-from claimloom.llm.toxicity import drop_toxic, train_toxicity
+from claimloom.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
 from tests.llm.samples import documents, odd_documents, prose
 
 INSULTS = ["blockhead", "nitwit", "dimwitted", "scoundrel"]
@@ -89,6 +89,14 @@ def test_clean_and_odd_rows_stay_as_they_are(spark, model):
     assert scores[None] == scores[""] == 0 and all(0 <= score < 0.5 for score in scores.values())
 
 
+def test_a_written_model_scores_the_same(spark, model, tmp_path):
+    model.write(spark, f"{tmp_path}/model")
+    again = ToxicityModel.read(spark, f"{tmp_path}/model")
+    docs = documents(spark, [*odd_documents(long_words=100), (50, "you nitwit")])
+    first, second = zip(*docs.select(model.score("text"), again.score("text")).collect())
+    assert first == pytest.approx(second) and max(second) > 0.5
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (2, 1)]])
 def test_nothing_is_toxic_without_both_classes(spark, labels):
     docs = documents(spark, [(1, "you nitwit"), (2, "what a nitwit")])
