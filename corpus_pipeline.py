@@ -3,9 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.cli import main
 from claimloom.llm.packing import cut_pieces, pack
 from claimloom.llm.quality import drop_low_quality
 from claimloom.llm.queries import BYTE_TOKENIZER, END_ID, HELD_OUT, read_table
@@ -14,6 +17,7 @@ from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.tokenizing import TokenizerFile
 from claimloom.llm.toxicity import drop_toxic, train_toxicity
 from claimloom.scratch import spilled_step
+from claimloom.sources.store import Store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spilled_step(stage, spark, docs, sf_dir)
     return docs
+
+
+def store_stages(
+    spark: SparkSession, corpus_dir: str, store_dir: str, run_id: str | None = None
+) -> DataFrame:
+    """Apply all stages, keep each one's table under its name, and count what is left after it.
+
+    Calling this again with the same ``run_id`` goes on after the last stage that the run finished.
+    The result has each ``stage``, its ``row_count`` and its number of distinct ``documents``.
+    """
+    docs, store, counts = read_table(spark, corpus_dir, "documents"), Store(spark, store_dir), []
+    for name, stage in STAGES:
+        if not store[name].written_by(run_id):
+            store[name].replace(stage(spark, docs, corpus_dir), run_id)
+        docs = store[name].read()
+        figures = ("count(*) AS row_count", "count(DISTINCT doc_id) AS documents")
+        counts.append(docs.selectExpr(f"'{name}' AS stage", *figures))
+    return reduce(DataFrame.union, counts)
+
+
+if __name__ == "__main__":
+    main(jobs=[store_stages])

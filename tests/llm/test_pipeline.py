@@ -10,6 +10,7 @@ import corpus_pipeline
 from claimloom.cli import main
 from claimloom.llm.__main__ import JOBS
 from claimloom.scratch import spilled
+from claimloom.sources.store import Store
 from tests.llm.samples import documents, library, odd_documents, prose
 
 COLUMNS = ("lang", "source", "n_chars", "row", "score", "kept", "fingerprint", "length", "cut")
@@ -77,6 +78,24 @@ def test_run_applies_all_stages(spark, corpus_dir, outputs):
     assert corpus_pipeline.run(spark, corpus_dir).exceptAll(outputs[-1]).count() == 0
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage(
+    spark, corpus_dir, outputs, tmp_path, monkeypatch
+):
+    def failing(*_):
+        raise OSError("connection lost")
+
+    stages, store = corpus_pipeline.STAGES, Store(spark, tmp_path)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="connection lost"):
+        patched.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], failing)])
+        corpus_pipeline.store_stages(spark, corpus_dir, tmp_path, "nightly")
+    counts = corpus_pipeline.store_stages(spark, corpus_dir, tmp_path, "nightly")
+
+    assert [store[name].version() for name, _ in stages] == [1] * len(stages)
+    expected = {name: rows.count() for (name, _), rows in zip(stages, outputs[1:])}
+    assert dict(counts.select("stage", "row_count").collect()) == expected
+    assert store["packing"].read().exceptAll(outputs[-1]).count() == 0
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_alone_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
     assert stage(spark, corpus(spark, []), corpus_dir).collect() == []
