@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from claimloom.functions.sql import column_list, exprs, literal, quoted
+from claimloom.operators.joins import bucket_join
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,6 +32,18 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+def restated_rows(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` for which ``figures`` has other values in some columns, with those values.
+
+    ``keys`` are unique in both. Wide rows that are bucketed by them are not shuffled.
+    """
+    compared = [name for name in figures.columns if name not in keys]
+    values = f"struct({column_list(compared)})"
+    paired = bucket_join(rows, figures.selectExpr(*map(quoted, keys), f"{values} AS _new"), keys)
+    columns = (f"_new.{quoted(one)}" if one in compared else quoted(one) for one in rows.columns)
+    return paired.where(f"NOT _new <=> {values}").selectExpr(*columns)
+
+
 def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` whose rows are not the same in both tables, repeats counted."""
     signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))

@@ -74,6 +74,16 @@ def lacking_match(
     return split_join(rows, _distinct_keys(other, keys), keys, "anti", nulls_match=nulls_match)
 
 
+def bucket_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` that are never hot. A side that is bucketed by them stays where it is.
+
+    Nothing is broadcast: Spark far underestimates a few columns of a compressed table.
+    """
+    return rows.join(other.hint("merge"), list(keys), how)
+
+
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, keys)).distinct()
 

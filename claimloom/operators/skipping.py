@@ -5,14 +5,18 @@ reaches the scan, where Parquet skips every row group and page outside them. Ids
 new rows mostly concern recent ones, so that leaves out most of the history.
 """
 
+from collections.abc import Sequence
 from heapq import nlargest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimloom.functions.sql import exprs
+from claimloom.functions.sql import column_list, exprs
 
 # On a logarithmic scale this fine, all 64-bit integers fall into fewer than 33,000 cells.
 _CELLS_PER_DOUBLING = 256
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 18
 
 
 class IdRanges:
@@ -43,3 +47,16 @@ def near_ids(keys: DataFrame | None) -> str:
     if keys is None or keys.dtypes[0][1] != "bigint":
         return "true"
     return IdRanges(keys, keys.columns[0]).contain(keys.columns[0])
+
+
+def sieved(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows whose equally typed ``keys`` may occur in ``other``; with 'anti', all the rest.
+
+    Each key, null included, sets one bit of a bounded table that is broadcast. So ``rows`` are not
+    shuffled, and fewer are left for an exact join. No row that has a match is ever missed.
+    """
+    hashed = f"xxhash64({column_list(keys)})"
+    word = f"shiftright({hashed}, 6) & {_SIEVE_WORDS - 1}"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    sieve = other.groupBy(*exprs(f"{word} AS _word")).agg(*exprs(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"({word}) = _word AND (_bits & {bit}) <> 0"), how)

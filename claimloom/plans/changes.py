@@ -11,6 +11,8 @@ from claimloom.plans.flags import FLAG_COLUMNS
 from claimloom.plans.incremental import recomputed_rows, rows_before, rows_since
 from claimloom.plans.master import INSURER_HEADING
 from claimloom.plans.warehouse import CLAIMS, CODES, FLAGS, MASTER, OVERVIEW, RECONCILED, Warehouse
+from claimloom.scratch import spilled
+from claimloom.session import tuned_for_merging
 from claimloom.sources.catalog import SourceFolder
 from claimloom.sources.store import Store
 
@@ -22,9 +24,11 @@ def master_refresh_changes(
     sources = SourceFolder(spark, source_dir)
     earlier = Warehouse(rows_before(sources, since), Store(spark))
     earlier.rebuild(FLAGS)
-    recomputed = recomputed_rows(Warehouse(sources, earlier.store), rows_since(sources, since))
-    new = next(rows for name, _, rows in recomputed if name == MASTER)
-    return _explain(earlier.table(MASTER), new)
+    with tuned_for_merging(spark):
+        recomputed = recomputed_rows(Warehouse(sources, earlier.store), rows_since(sources, since))
+        _, rebuilt, restated = recomputed[MASTER]
+        new = rebuilt.unionByName(restated).withColumnRenamed(INSURER_HEADING, "insurer")
+        return spilled(_explain(earlier.table(MASTER), new))
 
 
 def latest_master_changes(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Keeping all stored tables current without rebuilding all history."""
 
 from collections import ChainMap
-from collections.abc import Iterator
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.sql import literal
-from claimloom.operators.diff import differing_keys
-from claimloom.operators.joins import having_match, lacking_match, lookup
+from claimloom.functions.sql import column_list, literal
+from claimloom.operators.diff import differing_keys, restated_rows
+from claimloom.operators.joins import bucket_join, having_match, lacking_match
 from claimloom.operators.reconcile import rebase_ids
-from claimloom.operators.skipping import IdRanges
+from claimloom.operators.skipping import IdRanges, sieved
 from claimloom.plans.consultations import (
     HISTORY_COLUMNS,
     consultation_overview,
@@ -20,7 +20,13 @@ from claimloom.plans.consultations import (
 )
 from claimloom.plans.diagnoses import clean_codes
 from claimloom.plans.feeds import kept_apart, legacy_id_map, pair_feeds, stack_feeds
-from claimloom.plans.flags import flag_claims, flag_report, screening_events
+from claimloom.plans.flags import (
+    SCREENED_COLUMNS,
+    flag_claims,
+    flag_report,
+    screening_events,
+    with_flags,
+)
 from claimloom.plans.master import attach_claims, master_rows
 from claimloom.plans.warehouse import (
     CLAIMS,
@@ -32,7 +38,8 @@ from claimloom.plans.warehouse import (
     Warehouse,
     as_stored,
 )
-from claimloom.scratch import checkpointed, spilled
+from claimloom.scratch import spilled, spilled_in_buckets
+from claimloom.session import tuned_for_merging
 from claimloom.sources.catalog import Tables, row_counts
 
 # The tables that an increment can add to, each with the column that dates its rows.
@@ -51,6 +58,18 @@ _LINKED_BY = {
 _ID = ["consultation_id"]
 
 
+class Recomputed(NamedTuple):
+    """The ``ids`` whose rows in a table may have changed, and their ``rows`` as they are stored.
+
+    A table with one row per consultation also has ``restated`` rows: those of other consultations
+    whose patient history or flags did change.
+    """
+
+    ids: DataFrame
+    rows: DataFrame
+    restated: DataFrame | None = None
+
+
 def merge_since(
     spark: SparkSession,
     source_dir: str,
@@ -75,14 +94,17 @@ def merge_increment(warehouse: Warehouse, increment: Tables) -> None:
     tables are done, so a merge can be repeated, whether or not it was interrupted.
     """
     _check_increment(warehouse, increment)
-    for name, ids, rows in list(recomputed_rows(warehouse, increment)):
-        table = warehouse.store[name]
-        if table.exists():
-            rows = as_stored(name, rows)
-            changed = spilled(differing_keys(table.read(matching=ids), rows, _ID))
-            news = having_match(rows, changed, _ID, nulls_match=True)
-            gone = lacking_match(changed, rows, _ID, nulls_match=True)
-            table.upsert(news, _ID, clear=gone, note=warehouse.source_state)
+    merge_changes(warehouse, increment)
+
+
+def merge_changes(warehouse: Warehouse, source_rows: Tables) -> None:
+    """Update the stored tables, trusting that the sources gained or lost just ``source_rows``."""
+    with tuned_for_merging(warehouse.store.spark):
+        for name, recomputed in recomputed_rows(warehouse, source_rows).items():
+            table = warehouse.store[name]
+            if table.exists():
+                news, gone = _differences(table.read(matching=recomputed.ids), recomputed)
+                table.upsert(news, _ID, clear=gone, note=warehouse.source_state)
 
 
 def rows_since(sources: Tables, day: date) -> Tables:
@@ -99,10 +121,8 @@ def rows_before(sources: Tables, day: date) -> Tables:
     return ChainMap(earlier, sources)
 
 
-def recomputed_rows(
-    warehouse: Warehouse, increment: Tables
-) -> Iterator[tuple[str, DataFrame, DataFrame]]:
-    """Each table's name, the ids whose rows ``increment`` can have changed, and their new rows.
+def recomputed_rows(warehouse: Warehouse, increment: Tables) -> dict[str, Recomputed]:
+    """What ``increment`` can have changed in each table, in the order of merging.
 
     Consultations that the increment mentions are rebuilt from the sources, with null as one more
     id. The others of their patients, both former and new, keep their stored columns; only their
@@ -111,27 +131,55 @@ def recomputed_rows(
     sources, store = warehouse.sources, warehouse.store
     increment = {name: sources[name].limit(0) for name in DATED_BY | _LINKED_BY} | dict(increment)
     id_map = spilled(legacy_id_map(sources["consultation"], warehouse.legacy_cutoff))
-    touched = spilled(_touched_ids(sources, increment, id_map, warehouse.legacy_cutoff))
+    touched = _touched_ids(sources, increment, id_map, warehouse.legacy_cutoff)
+    touched = spilled_in_buckets(touched, *_ID)
     reconciled, overview = _rebuild(sources, touched, id_map)
-    reached = spilled(_ids_of_their_patients(warehouse, touched, overview))
+    claims = spilled_in_buckets(attach_claims(overview, reconciled, sources["insurer_alias"]), *_ID)
+    reached = spilled_in_buckets(_ids_of_their_patients(warehouse, touched, overview), *_ID)
+
+    others = bucket_join(store[CLAIMS].read(matching=reached), touched, _ID, "anti")
+    visits = claims.unionByName(others)
+    visits = spilled(visits.select(*SCREENED_COLUMNS, "created_at", "consultation_status"))
+    flags = spilled_in_buckets(flag_report(flag_claims(screening_events(visits))), *_ID)
+    histories = with_patient_history(visits, patient_histories(visits))
+    histories = spilled_in_buckets(histories.select(*_ID, *HISTORY_COLUMNS), *_ID)
+
+    def per_consultation(name: str, rebuilt: DataFrame, figures: DataFrame) -> Recomputed:
+        rows = bucket_join(rebuilt.drop(*HISTORY_COLUMNS), histories, _ID, "left")
+        rows = as_stored(name, rows.select(rebuilt.columns))
+        restated = restated_rows(_rows_so_far(warehouse, name), figures, _ID)
+        return Recomputed(touched, rows, bucket_join(restated, touched, _ID, "anti"))
+
+    codes = clean_codes(reconciled.select(*_ID, "icdx"), sources["code_repair"])
+    tables = {RECONCILED: Recomputed(touched, reconciled), CODES: Recomputed(touched, codes)}
+    if store[OVERVIEW].exists():
+        tables[OVERVIEW] = per_consultation(OVERVIEW, overview, histories)
+    return tables | {
+        CLAIMS: per_consultation(CLAIMS, claims, histories),
+        FLAGS: Recomputed(reached, flags),
+        MASTER: per_consultation(MASTER, master_rows(claims, flags), with_flags(histories, flags)),
+    }
 
-    def with_others(name: str, rebuilt: DataFrame) -> DataFrame:
-        others = lacking_match(store[name].read(matching=reached), touched, _ID)
-        return rebuilt.unionByName(others).drop(*HISTORY_COLUMNS)
 
-    claims = attach_claims(overview, reconciled, sources["insurer_alias"])
-    claims = spilled(with_others(CLAIMS, claims))
-    histories = spilled(patient_histories(claims))
-    flags = spilled(flag_report(flag_claims(checkpointed(screening_events(claims)))))
-    claims = with_patient_history(claims, histories)
+def _rows_so_far(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored table, even if it is behind. Claims and flags can stand in for the master table."""
+    store = warehouse.store
+    if name == MASTER and not store[MASTER].exists():
+        return as_stored(MASTER, master_rows(store[CLAIMS].read(), store[FLAGS].read()))
+    return store[name].read()
 
-    yield RECONCILED, touched, reconciled
-    yield CODES, touched, clean_codes(reconciled.select(*_ID, "icdx"), sources["code_repair"])
-    if store[OVERVIEW].exists():
-        yield OVERVIEW, reached, with_patient_history(with_others(OVERVIEW, overview), histories)
-    yield CLAIMS, reached, claims
-    yield FLAGS, reached, flags
-    yield MASTER, reached, master_rows(claims, flags)
+
+def _differences(stored: DataFrame, recomputed: Recomputed) -> tuple[DataFrame, DataFrame]:
+    """The rows to write and the ids to clear, given the ``stored`` rows of the recomputed ids."""
+    _, rows, restated = recomputed
+    if restated is None:
+        changed = spilled(differing_keys(stored, rows, _ID))
+        news = having_match(rows, changed, _ID, nulls_match=True)
+        return news, lacking_match(changed, rows, _ID, nulls_match=True)
+    values = f"struct({column_list(rows.columns)})"
+    paired = bucket_join(rows, stored.selectExpr(*_ID, f"{values} AS _old"), _ID, "left")
+    news = paired.where(f"NOT _old <=> {values}").drop("_old")
+    return news.unionByName(restated), bucket_join(stored.select(_ID), rows, _ID, "anti")
 
 
 def _check_increment(warehouse: Warehouse, increment: Tables) -> None:
@@ -161,7 +209,8 @@ def _touched_ids(
     arrived = rebase_ids(stack_feeds(increment), id_map, "consultation_id")
     # A legacy id that is mapped only now takes its old rows away from the id that they state.
     new_mappings = legacy_id_map(increment["consultation"], legacy_cutoff)
-    moved = having_match(stack_feeds(sources), new_mappings, ["legacy_id"])
+    stating = sieved(stack_feeds(sources), new_mappings, ["legacy_id"])
+    moved = having_match(stating, new_mappings, ["legacy_id"])
     named = (increment[name].select(key) for name, key in _LINKED_BY.items())
     return reduce(DataFrame.union, [arrived.select(_ID), moved.select("own_id"), *named]).distinct()
 
@@ -171,7 +220,7 @@ def _ids_of_their_patients(
 ) -> DataFrame:
     """The touched ids, and all others of the patients whom any table names for them."""
     tables = (warehouse.store[name] for name in (OVERVIEW, CLAIMS, MASTER))
-    former = [table.read(matching=touched) for table in tables if table.exists()]
+    former = [bucket_join(one.read(), touched, _ID, "semi") for one in tables if one.exists()]
     named = reduce(DataFrame.union, (rows.select("profile_id") for rows in (overview, *former)))
     patients = spilled(named.distinct())
     theirs = having_match(warehouse.store[CLAIMS].read(), patients, ["profile_id"])
@@ -183,21 +232,23 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> tuple[Da
     ranges = IdRanges(touched, "consultation_id")
 
     def only_touched(rows: DataFrame, key: str) -> DataFrame:
-        nearby = rows.where(ranges.contain(key))
+        nearby = sieved(rows.where(ranges.contain(key)), touched.toDF(key), [key])
         return having_match(nearby, touched.toDF(key), [key], nulls_match=True)
 
-    narrowed = {name: only_touched(sources[name], key) for name, key in _LINKED_BY.items()}
+    narrowed = {name: spilled(only_touched(sources[name], key)) for name, key in _LINKED_BY.items()}
     mappings = spilled(only_touched(id_map, "current_id"))
     by_legacy_id = IdRanges(mappings, "legacy_id").contain("legacy_id")
     nearby = stack_feeds(sources).where(f"{ranges.contain('own_id')} OR {by_legacy_id}")
     rebased = rebase_ids(_naming_any(nearby, touched, mappings), id_map, "consultation_id")
-    reconciled = spilled(pair_feeds(kept_apart(only_touched(rebased, "consultation_id"))))
-    return reconciled, spilled(consultation_overview(ChainMap(narrowed, sources), reconciled))
+    rebased = having_match(rebased, touched, _ID, nulls_match=True)
+    reconciled = spilled(pair_feeds(kept_apart(rebased)))
+    overview = consultation_overview(ChainMap(narrowed, sources), reconciled)
+    return reconciled, spilled_in_buckets(overview, *_ID)
 
 
 def _naming_any(claims: DataFrame, ids: DataFrame, mappings: DataFrame) -> DataFrame:
     """The feed rows that state one of the ``ids`` or of the legacy ids in ``mappings``."""
-    by_own = ids.selectExpr("consultation_id AS own_id", "true AS by_own")
-    by_legacy = mappings.selectExpr("legacy_id", "true AS by_legacy").distinct()
-    marked = lookup(lookup(claims, by_own, ["own_id"], nulls_match=True), by_legacy, ["legacy_id"])
-    return marked.where("by_own OR by_legacy")
+    ids = ids.toDF("own_id")
+    by_own = having_match(sieved(claims, ids, ["own_id"]), ids, ["own_id"], nulls_match=True)
+    by_legacy = having_match(sieved(claims, mappings, ["legacy_id"]), mappings, ["legacy_id"])
+    return spilled(by_own.union(lacking_match(by_legacy, ids, ["own_id"], nulls_match=True)))

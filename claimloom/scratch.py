@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.files import Folder
 from claimloom.session import tuned, tuned_for_writing
+from claimloom.sources.buckets import read_bucketed, suitable_buckets, write_bucketed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +47,16 @@ def spilled(rows: DataFrame, *apart_by: str) -> DataFrame:
     return _through_parquet(rows, scratch_folder(spark, "rows"), spark, *apart_by)
 
 
+def spilled_in_buckets(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spilled``, but no join on ``keys`` shuffles the result. No key may be very common."""
+    spark = rows.sparkSession
+    path = (Folder(spark, scratch_folder(spark, "rows")) / "data").full_path()
+    buckets = suitable_buckets(spark)
+    with tuned_for_writing(spark):
+        write_bucketed(rows, path, keys, buckets)
+    return read_bucketed(spark, path, rows.schema, keys, buckets)
+
+
 def spilled_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """The result of a step, ``spilled``. The scratch tables that it made on the way are removed."""
     folders: list[str] = []

@@ -20,12 +20,17 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join through a hash table instead of sorting wide rows, where all partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Bucket files are written sorted, so a join need not sort their wide rows again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Once a result is written as a table, nothing reads its shuffle files again.
 WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark broadcasts by file size, but a list of ids takes many times that as a hash table.
+MERGE_SETTINGS = {"spark.sql.sources.fileCompressionFactor": "16"}
+
 # Streaming state never expires here, so it must live on disk instead of in the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,6 +59,11 @@ def tuned_for_writing(spark: SparkSession) -> AbstractContextManager[None]:
     return applied(spark, not_yet_set(spark, QUERY_SETTINGS | WRITE_SETTINGS))
 
 
+def tuned_for_merging(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, judge what can be broadcast by its size in memory rather than on disk."""
+    return applied(spark, not_yet_set(spark, MERGE_SETTINGS))
+
+
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

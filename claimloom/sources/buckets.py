@@ -4,14 +4,14 @@ Spark knows a folder's layout only from a catalog entry. One is made for the mom
 opening, as an external table, so that dropping it again touches no file.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimloom.functions.sql import literal, quoted
+from claimloom.functions.sql import column_list, literal
 
 
 def suitable_buckets(spark: SparkSession) -> int:
@@ -20,23 +20,25 @@ def suitable_buckets(spark: SparkSession) -> int:
     return min(int(spark.conf.get(limit)) for limit in limits)
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write one file for each bucket, sorted by ``key``."""
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write one file for each bucket, sorted by ``keys``."""
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     with _passing_table(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=path)
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
 
 
 def read_bucketed(
-    spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
 ) -> DataFrame:
     """The rows that ``write_bucketed`` has written, with their layout known to the planner."""
     with _passing_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS LOCATION {literal(path)}"
+            f"CLUSTERED BY ({column_list(keys)}) SORTED BY ({column_list(keys)}) "
+            f"INTO {buckets} BUCKETS LOCATION {literal(path)}"
         )
-        return spark.table(name)
+        # A union keeps the layout only if its columns are not qualified by the table's name.
+        return spark.table(name).toDF(*schema.names)
 
 
 @contextmanager

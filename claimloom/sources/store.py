@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from claimloom.files import Folder
-from claimloom.operators.joins import having_match, lacking_match, lookup
+from claimloom.operators.joins import bucket_join, having_match, lacking_match, lookup
 from claimloom.operators.skipping import near_ids
 from claimloom.scratch import scratch_folder
 from claimloom.session import tuned_for_writing
@@ -27,6 +27,8 @@ from claimloom.sources.buckets import read_bucketed, suitable_buckets, write_buc
 
 # This many additions of like size are rewritten as one, so a table never has many subfolders.
 FOLD_AT = 8
+# Additions of more bytes on disk can hold too many keys to broadcast, whatever Spark estimates.
+_FEW_KEYS_BYTES = 1 << 20
 
 
 class _Part(NamedTuple):
@@ -141,7 +143,8 @@ class Table:
             raise ValueError(f"{self._folder.path} has the columns {_types(old)}")
 
         new = new._replace(schema=old.schema)
-        parts = [*old.parts, self._write(rows, new.keys)]
+        buckets = old.parts[0].buckets if old.parts else 0
+        parts = [*old.parts, self._write(rows, new.keys, buckets)]
         # A part is rewritten only with later ones that outweigh it, so small writes stay cheap.
         for first, oldest in enumerate(parts[: 1 - FOLD_AT]):
             if oldest.size <= sum(part.size for part in parts[first + 1 :]):
@@ -160,22 +163,30 @@ class Table:
             if matching is None:
                 return rows
             if bucketed:
-                return rows.where(nearby).join(matching, manifest.keys, "semi")
+                return bucket_join(rows.where(nearby), matching, manifest.keys, "semi")
             return having_match(rows.where(nearby), matching, matching.columns, nulls_match=True)
 
         first, *later = (self._scan(manifest, part) for part in parts)
         if not (later and manifest.keys):
             return wanted(reduce(DataFrame.union, later, first))
+        if bucketed:
+            kept = [wanted(first)]
+            for newer in later:
+                kept = [bucket_join(rows, newer, manifest.keys, "anti") for rows in kept]
+                kept.append(wanted(newer))
+            return reduce(DataFrame.union, (rows.select(first.columns) for rows in kept))
+
+        def sized(keys: DataFrame) -> DataFrame:
+            are_few = sum(part.size for part in parts[1:]) <= _FEW_KEYS_BYTES
+            return keys if are_few else keys.hint("merge")
+
         key = F.expr(f"struct({', '.join(manifest.keys)})")
         numbered = (scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(later))
         added = wanted(reduce(DataFrame.union, numbered)).withColumn("_key", key)
-        if bucketed:
-            kept = wanted(first).join(added, manifest.keys, "anti")
-        else:
-            kept = lacking_match(wanted(first).withColumn("_key", key), added, ["_key"])
+        kept = lacking_match(wanted(first).withColumn("_key", key), sized(added), ["_key"])
         if len(later) > 1:
             newest = added.groupBy("_key").agg(F.expr("max(_part) AS _newest"))
-            added = lookup(added, newest, ["_key"]).where("_part = _newest")
+            added = lookup(added, sized(newest), ["_key"]).where("_part = _newest")
         return kept.select(first.columns).union(added.select(first.columns))
 
     def _scan(self, manifest: _Manifest, part: _Part) -> DataFrame:
@@ -184,14 +195,14 @@ class Table:
         if manifest.keys:
             schema.add("_removed", BooleanType())
         if part.buckets:
-            return read_bucketed(self._spark, path, schema, manifest.keys[0], part.buckets)
+            return read_bucketed(self._spark, path, schema, manifest.keys, part.buckets)
         return self._spark.read.schema(schema).parquet(path)
 
     def _write(self, rows: DataFrame, keys: Sequence[str], buckets: int = 0) -> _Part:
         folder = self._folder.new_folder("data")
         with tuned_for_writing(rows.sparkSession):
             if buckets:
-                write_bucketed(rows, folder.full_path(), keys[0], buckets)
+                write_bucketed(rows, folder.full_path(), keys, buckets)
             else:
                 # Sorted files let a reader of a few keys skip most pages.
                 ordered = rows.sortWithinPartitions(F.expr(keys[0])) if keys else rows
