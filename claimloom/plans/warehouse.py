@@ -135,6 +135,11 @@ class Warehouse:
         if not (self.store[name].written_by(run_id) and states[name] == self.source_state):
             self._replace(name, run_id)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a stored table, so that its files hold no row that a merge has replaced."""
+        table = self.store[name]
+        table.replace(table.read(), key=_bucket_key(name), note=table.note())
+
     def latest_claims(self) -> DataFrame:
         """The latest reconciled row of every consultation id that the feeds mention."""
         return latest_claims(self.table(RECONCILED))
@@ -201,6 +206,10 @@ def as_stored(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("insurer", INSURER_HEADING) if name == MASTER else rows
 
 
+def _bucket_key(name: str) -> str:
+    return "consultation_id" if name in _BUCKETED else ""
+
+
 def _built_before(name: str) -> list[str]:
     """The tables that ``name`` depends on, directly or not, in the order of building."""
     needed = {one for direct in INPUTS[name] for one in (direct, *_built_before(direct))}

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.files import Folder
 from claimloom.functions.sql import literal
 from claimloom.operators.joins import having_match, lacking_match
+from claimloom.operators.skipping import sieved
 from claimloom.plans.consultations import with_profile_payload
 from claimloom.plans.feeds import FEED_IDS
+from claimloom.plans.incremental import merge_changes
 from claimloom.plans.publication import PUBLISHED_FOLDER, free_store, outlet
 from claimloom.plans.warehouse import CLAIMS, INPUTS, Warehouse, as_stored
 from claimloom.reports.deliveries import PORTAL_FOLDER, deliver, delivered_recipients
@@ -53,6 +55,7 @@ def deleted_patient_erasure(
     """
     given, store = SourceFolder(spark, source_dir), Store(spark, store_dir)
     record = store[RECORD]
+    is_new = not any(store[name].exists() for name in (RECORD, *INPUTS))
     if not record.written_by(_UNFINISHED):
         for name in _STORED_SOURCES:
             if not store[name].exists():
@@ -63,8 +66,9 @@ def deleted_patient_erasure(
                 before.rebuild(name)
         record.replace(_stored_counts(store, "rows_before"), _UNFINISHED)
 
-    _erase_from_copies(store, spilled(erased_versions(_over_copies(given, store).sources)))
-    _renew_derived(_over_copies(given, store))
+    erased = spilled(erased_versions(_over_copies(given, store).sources))
+    removed = _erase_from_copies(store, erased)
+    _renew_derived(_over_copies(given, store), removed if is_new else None)
     if left := free_store(store):
         raise ErasureIncomplete([folder.path for folder in left])
     counts = record.read().join(_stored_counts(store, "rows_after"), "table_name")
@@ -87,28 +91,47 @@ def erased_versions(sources: Tables) -> DataFrame:
     existing = profiles.selectExpr("id AS patient_profile_id")
     orphaned = spilled(lacking_match(named, existing, ["patient_profile_id"]))
     retired = lacking_match(orphaned.select("code").dropna().distinct(), profiles, ["code"])
-    erased = orphaned.union(having_match(versions, retired, ["code"]))
-    return having_match(consultations.select("id", "old_consult_id"), erased, ["id"]).distinct()
+    retired = spilled(retired)
+    quoting = having_match(sieved(versions, retired, ["code"]), retired, ["code"])
+    erased = spilled(orphaned.union(quoting).select("id"))
+    nearby = sieved(consultations.select("id", "old_consult_id"), erased, ["id"])
+    return having_match(nearby, erased, ["id"]).distinct()
 
 
 def _over_copies(given: Tables, store: Store) -> Warehouse:
     return Warehouse(ChainMap({name: store[name].read() for name in _STORED_SOURCES}, given), store)
 
 
-def _erase_from_copies(store: Store, erased: DataFrame) -> None:
+def _erase_from_copies(store: Store, erased: DataFrame) -> Tables:
+    """Return the removed rows, which can be read until the store is freed."""
+    removed = {}
     for name, columns in _STORED_SOURCES.items():
-        rows = store[name].read()
-        for column, erased_column in zip(columns, erased.columns):
-            if column:
-                rows = lacking_match(rows, erased.select(erased_column).toDF(column), [column])
-        store[name].replace(rows)
-
-
-def _renew_derived(warehouse: Warehouse) -> None:
-    """Every file that held an erased row has to be rewritten, so merging would save nothing."""
+        paired = zip(columns, erased.columns)
+        ids = {column: erased.select(theirs).toDF(column) for column, theirs in paired if column}
+        clean, suspects = store[name].read(), []
+        for column, values in ids.items():
+            suspects.append(sieved(clean, values.dropna(), [column]))
+            clean = sieved(clean, values.dropna(), [column], "anti")
+        rows, matches = reduce(DataFrame.union, suspects), []
+        for column, values in ids.items():
+            matches.append(having_match(rows, values, [column]))
+            rows = lacking_match(rows, values, [column])
+        store[name].replace(clean.union(rows))
+        removed[name] = reduce(DataFrame.union, matches)
+    return removed
+
+
+def _renew_derived(warehouse: Warehouse, removed: Tables | None) -> None:
+    """Rewrite every table. If the ``removed`` source rows are all that changed, merge just those.
+
+    Tables from another run may be behind in more than that, and are rebuilt.
+    """
     root = Folder(warehouse.store.spark, warehouse.store.path)
+    if removed:
+        merge_changes(warehouse, removed)
+    renew = warehouse.compact if removed else warehouse.rebuild
     for name in INPUTS:
-        warehouse.rebuild(name)
+        renew(name)
     if root.has(PUBLISHED_FOLDER):
         for name in INPUTS:
             rows = as_stored(name, warehouse.table(name))
