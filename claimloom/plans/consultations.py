@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import local_day
 from claimloom.operators.dedupe import latest_per_key, smallest_per_key
 from claimloom.operators.enrich import first_and_count, with_child_flags
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import bucket_join, lookup
 from claimloom.operators.payloads import with_json_scalars
 from claimloom.plans.feeds import IS_SUCCESSFUL
+from claimloom.scratch import spilled_in_buckets
 from claimloom.sources.catalog import Tables
 from claimloom.sources.schemas import SCHEMAS
 
@@ -44,6 +45,9 @@ ENRICHED_COLUMNS = (
 HISTORY_COLUMNS = ("first_trx_date", "max_trx", "consult_per_user")
 FUNNEL_COLUMNS = ("rx_flag", "order_flag", "success_flag")
 _PAYER_COLUMNS = ("payor_code", "payor_name", "corporate_name")
+_AS_ORDER = ("patient_user_id AS user_id", "'CONSULTATION' AS order_type")
+_PROFILE_ID = "string(coalesce(patient_profile_id, registered_id)) AS profile_id"
+_PATIENT_NAME = "coalesce(registered_name, name) AS patient_name"
 
 
 def current_versions(consultation: DataFrame) -> DataFrame:
@@ -120,8 +124,7 @@ def enrich(current: DataFrame, sources: Tables, *carried: str) -> DataFrame:
     rows = _with_order(current, sources)
     rows = with_profile_payload(with_insurance_payload(rows))
     rows = _with_patient(_with_payer(_with_department(rows, sources), sources), sources)
-    rows = rows.selectExpr("*", "patient_user_id AS user_id", "'CONSULTATION' AS order_type")
-    return rows.selectExpr(*ENRICHED_COLUMNS, *carried)
+    return rows.selectExpr("*", *_AS_ORDER).selectExpr(*ENRICHED_COLUMNS, *carried)
 
 
 def with_profile_id(current: DataFrame, sources: Tables) -> DataFrame:
@@ -167,6 +170,37 @@ def consultation_overview(sources: Tables, decisions: DataFrame) -> DataFrame:
     return rows.selectExpr(*ENRICHED_COLUMNS, *HISTORY_COLUMNS, *FUNNEL_COLUMNS)
 
 
+def whole_overview(sources: Tables, decisions: DataFrame) -> DataFrame:
+    """The rows of ``consultation_overview``, for a job that needs all rows and columns.
+
+    The wide rows are shuffled once, and wait in buckets by consultation. Only ids and keys travel
+    to the lookups by card, profile code and patient, and only what they find travels back.
+    """
+    key = "consultation_id"
+    parsed = with_profile_payload(with_insurance_payload(current_versions(sources["consultation"])))
+    payloads = ("insurance_data", "insurance_state", "patient_profile_data", "profile_state")
+    current = spilled_in_buckets(parsed.drop("old_consult_id", "ingest_date", *payloads), key)
+
+    payers = _with_payer(current.select(key, "member_code").dropna(), sources)
+    names = _with_profile(current.select(key, "profile_code").dropna(), sources)
+    patients = (
+        _with_profile(current.where("patient_profile_id IS NULL"), sources)
+        .unionByName(current.where("patient_profile_id IS NOT NULL"), allowMissingColumns=True)
+        .selectExpr(key, _PROFILE_ID, "created_at", "consultation_status")
+    )
+    histories = with_patient_history(patients, patient_histories(patients))
+
+    rows = _with_order(with_funnel_flags(current, sources, decisions), sources)
+    for found in (
+        payers.select(key, *_PAYER_COLUMNS),
+        names.drop("profile_code"),
+        histories.select(key, *HISTORY_COLUMNS),
+    ):
+        rows = bucket_join(rows, found, [key], "left")
+    rows = _with_department(rows, sources).selectExpr("*", _PROFILE_ID, _PATIENT_NAME, *_AS_ORDER)
+    return rows.selectExpr(*ENRICHED_COLUMNS, *HISTORY_COLUMNS, *FUNNEL_COLUMNS)
+
+
 def _with_order(rows: DataFrame, sources: Tables) -> DataFrame:
     statuses = sources["medicine_order"].selectExpr("id AS order_id", "order_status")
     links = lookup(sources["consult_order_map"], statuses, ["order_id"], salt="consultation_id")
@@ -189,12 +223,12 @@ def _with_payer(rows: DataFrame, sources: Tables) -> DataFrame:
 
 
 def _with_patient(rows: DataFrame, sources: Tables) -> DataFrame:
+    return _with_profile(rows, sources).selectExpr("*", _PROFILE_ID, _PATIENT_NAME)
+
+
+def _with_profile(rows: DataFrame, sources: Tables) -> DataFrame:
     profiles = sources["patient_profile"].selectExpr(
         "code AS profile_code", "id AS registered_id", "name AS registered_name"
     )
     patients = smallest_per_key(profiles, ["profile_code"], ["registered_id", "registered_name"])
-    return lookup(rows, patients, ["profile_code"], salt="consultation_id").selectExpr(
-        "*",
-        "string(coalesce(patient_profile_id, registered_id)) AS profile_id",
-        "coalesce(registered_name, name) AS patient_name",
-    )
+    return lookup(rows, patients, ["profile_code"], salt="consultation_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.plans.claims import latest_claims
-from claimloom.plans.consultations import consultation_overview
+from claimloom.plans.consultations import consultation_overview, whole_overview
 from claimloom.plans.diagnoses import clean_codes, distinct_diagnoses
 from claimloom.plans.feeds import IS_SUCCESSFUL, LEGACY_CUTOFF, kept_apart, pair_feeds, rebase_feeds
 from claimloom.plans.flags import (
@@ -122,6 +122,10 @@ class Warehouse:
             self._derived[name] = self._derive(name)
         return self._derived[name]
 
+    def whole_table(self, name: str) -> DataFrame:
+        """Like ``table``, but computed in the way that is cheapest if all columns are needed."""
+        return self.table(name) if self.store[name].exists() else self._derive(name, whole=True)
+
     def rebuild(self, name: str, run_id: str | None = None) -> None:
         """Replace a stored table, after storing those that it reads if they are missing or stale.
 
@@ -174,23 +178,23 @@ class Warehouse:
         return with_flags(claims, flag_claims(screening_events(claims))).selectExpr(*wanted)
 
     def _replace(self, name: str, run_id: str | None) -> None:
-        table, rows = self.store[name], as_stored(name, self._derive(name))
-        # Buckets pay off in later merges, which a scratch store does not live to see.
-        key = "consultation_id" if name in _BUCKETED and not self.store.is_scratch else ""
+        table, rows = self.store[name], as_stored(name, self._derive(name, whole=True))
         label = None if table.written_by(run_id) else run_id
-        table.replace(rows, label, key=key, note=self.source_state)
+        table.replace(rows, label, key=_bucket_key(name), note=self.source_state)
 
-    def _derive(self, name: str) -> DataFrame:
+    def _derive(self, name: str, whole: bool = False) -> DataFrame:
+        overview = whole_overview if whole else consultation_overview
         if name == RECONCILED:
             return pair_feeds(kept_apart(rebase_feeds(self.sources, self.legacy_cutoff)))
         if name == OVERVIEW and self.store[RECONCILED].exists():
-            return consultation_overview(self.sources, self.table(RECONCILED))
+            return overview(self.sources, self.table(RECONCILED))
         if name == OVERVIEW:
             decisions = rebase_feeds(self.sources, self.legacy_cutoff)
-            return consultation_overview(self.sources, decisions)
+            return overview(self.sources, decisions)
         if name == CLAIMS:
             aliases = self.sources["insurer_alias"]
-            return attach_claims(self.table(OVERVIEW), self.table(RECONCILED), aliases)
+            consultations = self.whole_table(OVERVIEW) if whole else self.table(OVERVIEW)
+            return attach_claims(consultations, self.table(RECONCILED), aliases)
         if name == FLAGS:
             return flag_report(flag_claims(self.screening_events()))
         if name == MASTER:
