@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame
 from claimloom.functions.sql import exprs, literal
 from claimloom.operators.bursts import anchored_bursts, anchored_days, crowded_days
 from claimloom.operators.joins import split_join
+from claimloom.operators.skipping import sieved
 from claimloom.plans.feeds import IS_SUCCESSFUL
+from claimloom.scratch import checkpointed
 
 BURST_DAYS = 7
 USUAL_CLAIMS_PER_DAY = 2
+# Up to this many claims of one patient are screened in one task.
+BUSY_ABOVE = 1_000
 
 SAME_DAY = "is_consult_in_a_day"
 REPEAT_PRESCRIPTION = "multiple_prescription_order"
@@ -78,8 +82,9 @@ def flag_claims(events: DataFrame, days: DataFrame | None = None) -> DataFrame:
 
     ``events`` holds whole patients or, if their ``burst_days`` are given, whole days of patients.
     """
-    days = burst_days(series_counts(events)) if days is None else days
-    bursts = split_join(_occurrences(events, *_BURST_FLAGS), days, _SERIES_DAY, "semi")
+    days = checkpointed(_all_burst_days(events)) if days is None else days
+    suspects = _occurrences(sieved(events, days, ["profile_id", "dt"]), *_BURST_FLAGS)
+    bursts = split_join(suspects, days.hint("merge"), _SERIES_DAY, "semi")
     crowded = same_day_claims(events).selectExpr(*_CLAIM, f"'{SAME_DAY}' AS flag")
     flags = (f"max(IF(flag = '{name}', 1, NULL)) AS {name}" for name in FLAG_COLUMNS)
     claims = bursts.drop("series").unionByName(crowded).groupBy("consultation_id")
@@ -108,6 +113,14 @@ def with_flags(claims: DataFrame, flagged: DataFrame) -> DataFrame:
     return claims.join(flags, "consultation_id", "left")
 
 
+def _all_burst_days(events: DataFrame) -> DataFrame:
+    """One shuffle by patient serves all steps. Only busy patients are counted by day first."""
+    busy = events.groupBy("profile_id").count().where(f"count > {BUSY_ABOVE}")
+    usual = sieved(events, busy, ["profile_id"], "anti").repartition("profile_id")
+    others = sieved(events, busy, ["profile_id"])
+    return burst_days(series_counts(usual)).union(burst_days(series_counts(others)))
+
+
 def _bursts(events: DataFrame, flag: str) -> DataFrame:
     return anchored_bursts(_occurrences(events, flag), ["profile_id"], "series", "dt", BURST_DAYS)
 
