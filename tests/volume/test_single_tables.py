@@ -6,3 +6,9 @@ def test_the_master_table_alone_shuffles_whole_consultations_once(spark, loads):
     with recorded_shuffles(spark) as shuffles:
         assert refresh.master_table(spark, loads.before).count() == 4
     assert carrying(shuffles, "doctor_id") == 1
+
+
+def test_the_claims_table_alone_shuffles_whole_consultations_once(spark, loads):
+    with recorded_shuffles(spark) as shuffles:
+        assert refresh.consultation_claims(spark, loads.before).count() == 4
+    assert carrying(shuffles, "doctor_id") == 1
