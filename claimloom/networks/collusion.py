@@ -8,7 +8,7 @@ from claimloom.operators.joins import split_join
 from claimloom.plans.consultations import prescribing_visits
 from claimloom.plans.flags import IS_FLAGGED
 from claimloom.plans.warehouse import Warehouse
-from claimloom.scratch import checkpointed_and_counted
+from claimloom.scratch import checkpointed, checkpointed_and_counted
 from claimloom.sources.catalog import SourceFolder
 
 
@@ -30,9 +30,10 @@ def risk_propagation(
     visits = rows.selectExpr(
         "'p' || profile_id AS a", "'d' || string(doctor_id) AS b", f"{IS_FLAGGED} AS flagged"
     ).dropna()
-    suspects, count = checkpointed_and_counted(visits.where("flagged").selectExpr("a").distinct())
+    ties = checkpointed(visits.groupBy("a", "b").agg(*exprs("max(flagged) AS flagged")))
+    suspects, count = checkpointed_and_counted(ties.where("flagged").selectExpr("a").distinct())
     start = suspects.selectExpr("a AS node", f"1D / {max(count, 1)} AS score")
-    return spread_scores(visits.drop("flagged").distinct(), start, damping, steps).selectExpr(
+    return spread_scores(ties.drop("flagged"), start, damping, steps).selectExpr(
         "IF(startswith(node, 'p'), 'patient', 'doctor') AS node_kind",
         "bigint(substr(node, 2)) AS node_id",
         "score",
