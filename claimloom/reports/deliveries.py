@@ -27,7 +27,7 @@ def insurer_portal_export(
     """Deliver to each insurer, or to one ``recipient``, its consultations; return the totals."""
     warehouse = Warehouse.open(spark, source_dir, store_dir)
     recipients = None if recipient is None else [recipient]
-    return deliver(warehouse.table(CLAIMS), warehouse.store, recipients).drop("folder")
+    return deliver(warehouse.whole_table(CLAIMS), warehouse.store, recipients).drop("folder")
 
 
 def deliver(claims: DataFrame, store: Store, recipients: Sequence[str] | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def deliver(claims: DataFrame, store: Store, recipients: Sequence[str] | None =
 
     with (root / RETIRED_FOLDER / PORTAL_FOLDER / "drafts").brief_folder("draft") as draft:
         # Rebalancing gathers a small insurer into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", "to").write.parquet(draft.path, partitionBy="to")
+        rows.hint("rebalance", "to").write.parquet(draft.path, partitionBy="to", compression="zstd")
         for name in due.union(name for name in draft.names() if name.startswith("to=")):
             folder = outlet(store, PORTAL_FOLDER, name)
             folder.take(draft / name)
