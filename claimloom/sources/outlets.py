@@ -25,7 +25,7 @@ class Outlet:
         """Make ``rows`` the folder's content."""
         with self._backstage.brief_folder("draft") as draft:
             with tuned_for_writing(rows.sparkSession):
-                rows.write.parquet(draft.path)
+                rows.write.parquet(draft.path, compression="zstd")
             self.take(draft)
 
     def take(self, draft: Folder) -> None:

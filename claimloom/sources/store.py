@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from claimloom.files import Folder
 from claimloom.operators.joins import bucket_join, having_match, lacking_match, lookup
-from claimloom.operators.skipping import near_ids
+from claimloom.operators.skipping import near_ids, sieved
 from claimloom.scratch import scratch_folder
 from claimloom.session import tuned_for_writing
 from claimloom.sources.buckets import read_bucketed, suitable_buckets, write_bucketed
@@ -29,6 +29,8 @@ from claimloom.sources.buckets import read_bucketed, suitable_buckets, write_buc
 FOLD_AT = 8
 # Additions of more bytes on disk can hold too many keys to broadcast, whatever Spark estimates.
 _FEW_KEYS_BYTES = 1 << 20
+# Rows of more bytes on disk pass a sieve before a join, so that most of them skip its shuffle.
+_SIEVE_ABOVE_BYTES = 4 << 20
 
 
 class _Part(NamedTuple):
@@ -176,14 +178,20 @@ class Table:
                 kept.append(wanted(newer))
             return reduce(DataFrame.union, (rows.select(first.columns) for rows in kept))
 
+        added_bytes = sum(part.size for part in parts[1:])
+
         def sized(keys: DataFrame) -> DataFrame:
-            are_few = sum(part.size for part in parts[1:]) <= _FEW_KEYS_BYTES
-            return keys if are_few else keys.hint("merge")
+            return keys if added_bytes <= _FEW_KEYS_BYTES else keys.hint("merge")
 
         key = F.expr(f"struct({', '.join(manifest.keys)})")
         numbered = (scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(later))
         added = wanted(reduce(DataFrame.union, numbered)).withColumn("_key", key)
-        kept = lacking_match(wanted(first).withColumn("_key", key), sized(added), ["_key"])
+        oldest = wanted(first).withColumn("_key", key)
+        if matching is None and parts[0].size > max(_SIEVE_ABOVE_BYTES, 2 * added_bytes):
+            kept = lacking_match(sieved(oldest, added, ["_key"]), sized(added), ["_key"])
+            kept = kept.union(sieved(oldest, added, ["_key"], "anti"))
+        else:
+            kept = lacking_match(oldest, sized(added), ["_key"])
         if len(later) > 1:
             newest = added.groupBy("_key").agg(F.expr("max(_part) AS _newest"))
             added = lookup(added, sized(newest), ["_key"]).where("_part = _newest")

@@ -6,7 +6,8 @@ import pytest
 
 from claimloom.plans.incremental import merge_since
 from claimloom.plans.refresh import refresh
-from tests.builders import day, success, visit, write_sources
+from claimloom.sources.store import Store
+from tests.builders import day, frame, success, visit, write_sources
 from tests.volume.plans import recorded_shuffles
 
 
@@ -38,3 +39,14 @@ def merged(spark, loads, tmp_path_factory):
     return SimpleNamespace(
         store_dir=store_dir, master=master, by_refresh=by_refresh, by_merge=by_merge
     )
+
+
+@pytest.fixture(scope="session")
+def slightly_changed(spark, tmp_path_factory):
+    """A large table without buckets, in which null and id 7 were replaced and id 8 removed."""
+    table = Store(spark, tmp_path_factory.mktemp("store"))["things"]
+    filler = "array_join(transform(sequence(1, 5), n -> sha2(concat(id, '/', n), 512)), '')"
+    table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS id", f"{filler} AS value"))
+    news = frame(spark, "id bigint, value string", [(None, "new"), (7, "new"), (7, "new")])
+    table.upsert(news, ["id"], clear=spark.range(8, 9))
+    return table

@@ -20,6 +20,12 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Compute ``rows``, and tell how many rows all shuffles moved, to three digits."""
+    rows.collect()
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(rows))))
+
+
 def carrying(shuffles: list[set[str]], *columns: str) -> int:
     """The number of shuffles whose rows have all these columns."""
     return sum(shuffled.issuperset(columns) for shuffled in shuffles)

@@ -1,8 +1,16 @@
 from claimloom.plans.warehouse import MASTER
 from claimloom.sources.store import Store
-from tests.volume.plans import plan_of
+from tests.builders import ordered, rows_of
+from tests.volume.plans import plan_of, shuffled_rows
 
 
 def test_a_merged_table_is_copied_without_shuffling_or_sorting(spark, merged):
     plan = plan_of(Store(spark, merged.store_dir)[MASTER].read())
     assert "Join" in plan and "Exchange" not in plan and ") Sort\n" not in plan
+
+
+def test_unchanged_rows_without_buckets_skip_the_shuffle(slightly_changed, as_on_a_cluster):
+    rows = slightly_changed.read()
+    assert 0 < shuffled_rows(rows.select("id")) < 100
+    assert rows_of(rows, "id") == ordered(zip([None, 7, *range(1, 8), *range(9, 20_000)]))
+    assert rows_of(rows.where("id IS NULL OR id = 7"), "value") == [("new",)] * 3
