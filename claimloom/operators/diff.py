@@ -32,16 +32,35 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def restated_rows(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` for which ``figures`` has other values in some columns, with those values.
+def restated_rows(
+    rows: DataFrame, rebuilt: DataFrame, figures: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The new state of each key of ``figures``, unless ``rows`` already holds it.
 
-    ``keys`` are unique in both. Wide rows that are bucketed by them are not shuffled.
+    That is its ``rebuilt`` row if there is one, and otherwise its row with the values that
+    ``figures`` has for some columns. ``keys`` are unique in all three. ``rows`` are read once, and
+    are not shuffled if they are bucketed by ``keys``.
     """
-    compared = [name for name in figures.columns if name not in keys]
-    values = f"struct({column_list(compared)})"
-    paired = bucket_join(rows, figures.selectExpr(*map(quoted, keys), f"{values} AS _new"), keys)
-    columns = (f"_new.{quoted(one)}" if one in compared else quoted(one) for one in rows.columns)
-    return paired.where(f"NOT _new <=> {values}").selectExpr(*columns)
+    values = [name for name in rows.columns if name not in keys]
+    restated = [name for name in figures.columns if name not in keys]
+    whole, part = (f"struct({column_list(names)})" for names in (values, restated))
+
+    def newest(name: str) -> str:
+        kept = f"_figures.{quoted(name)}" if name in restated else quoted(name)
+        return f"IF(_rebuilt IS NULL, {kept}, _rebuilt.{quoted(name)}) AS {quoted(name)}"
+
+    paired = figures.selectExpr(*map(quoted, keys), f"{part} AS _figures")
+    for side in (
+        rows.selectExpr("*", "true AS _stored"),
+        rebuilt.selectExpr(*map(quoted, keys), f"{whole} AS _rebuilt"),
+    ):
+        paired = bucket_join(paired, side, keys, "left")
+    is_current = (
+        f"IF(_rebuilt IS NULL, _stored IS NULL OR _figures <=> {part}, "
+        f"_stored IS NOT NULL AND _rebuilt <=> {whole})"
+    )
+    columns = (quoted(name) if name in keys else newest(name) for name in rows.columns)
+    return paired.where(f"NOT {is_current}").selectExpr(*columns)
 
 
 def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

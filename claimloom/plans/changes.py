@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import exprs
-from claimloom.operators.diff import changed_rows
+from claimloom.operators.diff import changed_rows, restated_rows
 from claimloom.plans.flags import FLAG_COLUMNS
 from claimloom.plans.incremental import recomputed_rows, rows_before, rows_since
 from claimloom.plans.master import INSURER_HEADING
@@ -26,9 +26,9 @@ def master_refresh_changes(
     earlier.rebuild(FLAGS)
     with tuned_for_merging(spark):
         recomputed = recomputed_rows(Warehouse(sources, earlier.store), rows_since(sources, since))
-        _, rebuilt, restated = recomputed[MASTER]
-        new = rebuilt.unionByName(restated).withColumnRenamed(INSURER_HEADING, "insurer")
-        return spilled(_explain(earlier.table(MASTER), new))
+        _, rebuilt, figures = recomputed[MASTER]
+        old, rebuilt = earlier.table(MASTER), rebuilt.withColumnRenamed(INSURER_HEADING, "insurer")
+        return spilled(_explain(old, restated_rows(old, rebuilt, figures, ["consultation_id"])))
 
 
 def latest_master_changes(spark: SparkSession, store_dir: str) -> DataFrame:

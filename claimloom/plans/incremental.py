@@ -16,7 +16,9 @@ from claimloom.plans.consultations import (
     HISTORY_COLUMNS,
     consultation_overview,
     patient_histories,
+    with_insurance_payload,
     with_patient_history,
+    with_profile_payload,
 )
 from claimloom.plans.diagnoses import clean_codes
 from claimloom.plans.feeds import kept_apart, legacy_id_map, pair_feeds, stack_feeds
@@ -41,6 +43,7 @@ from claimloom.plans.warehouse import (
 from claimloom.scratch import spilled, spilled_in_buckets
 from claimloom.session import tuned_for_merging
 from claimloom.sources.catalog import Tables, row_counts
+from claimloom.sources.store import Table
 
 # The tables that an increment can add to, each with the column that dates its rows.
 DATED_BY = {
@@ -61,13 +64,13 @@ _ID = ["consultation_id"]
 class Recomputed(NamedTuple):
     """The ``ids`` whose rows in a table may have changed, and their ``rows`` as they are stored.
 
-    A table with one row per consultation also has ``restated`` rows: those of other consultations
-    whose patient history or flags did change.
+    A table with one row per consultation also has ``figures``: the patient history and flags of
+    these rows, and of all other consultations of their patients.
     """
 
     ids: DataFrame
     rows: DataFrame
-    restated: DataFrame | None = None
+    figures: DataFrame | None = None
 
 
 def merge_since(
@@ -103,7 +106,7 @@ def merge_changes(warehouse: Warehouse, source_rows: Tables) -> None:
         for name, recomputed in recomputed_rows(warehouse, source_rows).items():
             table = warehouse.store[name]
             if table.exists():
-                news, gone = _differences(table.read(matching=recomputed.ids), recomputed)
+                news, gone = _differences(table, recomputed)
                 table.upsert(news, _ID, clear=gone, note=warehouse.source_state)
 
 
@@ -146,9 +149,7 @@ def recomputed_rows(warehouse: Warehouse, increment: Tables) -> dict[str, Recomp
 
     def per_consultation(name: str, rebuilt: DataFrame, figures: DataFrame) -> Recomputed:
         rows = bucket_join(rebuilt.drop(*HISTORY_COLUMNS), histories, _ID, "left")
-        rows = as_stored(name, rows.select(rebuilt.columns))
-        restated = restated_rows(_rows_so_far(warehouse, name), figures, _ID)
-        return Recomputed(touched, rows, bucket_join(restated, touched, _ID, "anti"))
+        return Recomputed(touched, as_stored(name, rows.select(rebuilt.columns)), figures)
 
     codes = clean_codes(reconciled.select(*_ID, "icdx"), sources["code_repair"])
     tables = {RECONCILED: Recomputed(touched, reconciled), CODES: Recomputed(touched, codes)}
@@ -161,25 +162,16 @@ def recomputed_rows(warehouse: Warehouse, increment: Tables) -> dict[str, Recomp
     }
 
 
-def _rows_so_far(warehouse: Warehouse, name: str) -> DataFrame:
-    """A stored table, even if it is behind. Claims and flags can stand in for the master table."""
-    store = warehouse.store
-    if name == MASTER and not store[MASTER].exists():
-        return as_stored(MASTER, master_rows(store[CLAIMS].read(), store[FLAGS].read()))
-    return store[name].read()
-
-
-def _differences(stored: DataFrame, recomputed: Recomputed) -> tuple[DataFrame, DataFrame]:
-    """The rows to write and the ids to clear, given the ``stored`` rows of the recomputed ids."""
-    _, rows, restated = recomputed
-    if restated is None:
+def _differences(table: Table, recomputed: Recomputed) -> tuple[DataFrame, DataFrame]:
+    """The rows to write to a stored table, and the ids to clear."""
+    ids, rows, figures = recomputed
+    stored = table.read(matching=ids)
+    if figures is None:
         changed = spilled(differing_keys(stored, rows, _ID))
         news = having_match(rows, changed, _ID, nulls_match=True)
         return news, lacking_match(changed, rows, _ID, nulls_match=True)
-    values = f"struct({column_list(rows.columns)})"
-    paired = bucket_join(rows, stored.selectExpr(*_ID, f"{values} AS _old"), _ID, "left")
-    news = paired.where(f"NOT _old <=> {values}").drop("_old")
-    return news.unionByName(restated), bucket_join(stored.select(_ID), rows, _ID, "anti")
+    news = restated_rows(table.read(), rows, figures, _ID)
+    return news, bucket_join(stored.select(_ID), rows, _ID, "anti")
 
 
 def _check_increment(warehouse: Warehouse, increment: Tables) -> None:
@@ -239,16 +231,35 @@ def _rebuild(sources: Tables, touched: DataFrame, id_map: DataFrame) -> tuple[Da
     mappings = spilled(only_touched(id_map, "current_id"))
     by_legacy_id = IdRanges(mappings, "legacy_id").contain("legacy_id")
     nearby = stack_feeds(sources).where(f"{ranges.contain('own_id')} OR {by_legacy_id}")
-    rebased = rebase_ids(_naming_any(nearby, touched, mappings), id_map, "consultation_id")
+    rebased = rebase_ids(_candidates(nearby, touched, mappings, id_map), id_map, "consultation_id")
     rebased = having_match(rebased, touched, _ID, nulls_match=True)
     reconciled = spilled(pair_feeds(kept_apart(rebased)))
-    overview = consultation_overview(ChainMap(narrowed, sources), reconciled)
-    return reconciled, spilled_in_buckets(overview, *_ID)
+    needed = ChainMap(narrowed, _quoted_lookups(sources, narrowed), sources)
+    return reconciled, spilled_in_buckets(consultation_overview(needed, reconciled), *_ID)
+
 
+def _candidates(
+    claims: DataFrame, ids: DataFrame, mappings: DataFrame, id_map: DataFrame
+) -> DataFrame:
+    """All feed rows that re-basing puts under one of the ``ids``, and few others.
 
-def _naming_any(claims: DataFrame, ids: DataFrame, mappings: DataFrame) -> DataFrame:
-    """The feed rows that state one of the ``ids`` or of the legacy ids in ``mappings``."""
-    ids = ids.toDF("own_id")
-    by_own = having_match(sieved(claims, ids, ["own_id"]), ids, ["own_id"], nulls_match=True)
-    by_legacy = having_match(sieved(claims, mappings, ["legacy_id"]), mappings, ["legacy_id"])
-    return spilled(by_own.union(lacking_match(by_legacy, ids, ["own_id"], nulls_match=True)))
+    ``mappings`` is the part of ``id_map`` that leads to them. A row's own id counts only if its
+    legacy id leads nowhere. So the null id does not bring in all rows that have just a legacy id.
+    """
+    by_own = sieved(claims, ids.toDF("own_id"), ["own_id"])
+    unmapped = lacking_match(by_own.select("legacy_id").dropna(), id_map, ["legacy_id"])
+    legacy_ids = spilled(unmapped.union(mappings.select("legacy_id")))
+    by_legacy = sieved(claims.where("legacy_id IS NOT NULL"), legacy_ids, ["legacy_id"])
+    return by_own.where("legacy_id IS NULL").union(by_legacy)
+
+
+def _quoted_lookups(sources: Tables, narrowed: Tables) -> Tables:
+    """The large lookup tables, sieved by the keys that the ``narrowed`` tables quote."""
+    parsed = with_profile_payload(with_insurance_payload(narrowed["consultation"]))
+    codes = spilled(parsed.selectExpr("member_code", "profile_code AS code"))
+    keys = {
+        "insured_member": codes.select("member_code"),
+        "patient_profile": codes.select("code"),
+        "medicine_order": narrowed["consult_order_map"].selectExpr("order_id AS id"),
+    }
+    return {name: sieved(sources[name], quoted, quoted.columns) for name, quoted in keys.items()}

@@ -166,7 +166,10 @@ class Table:
                 return rows
             if bucketed:
                 return bucket_join(rows.where(nearby), matching, manifest.keys, "semi")
-            return having_match(rows.where(nearby), matching, matching.columns, nulls_match=True)
+            rows = rows.where(nearby)
+            if parts[0].size > _SIEVE_ABOVE_BYTES and set(matching.dtypes) <= set(rows.dtypes):
+                rows = sieved(rows, matching, matching.columns)
+            return having_match(rows, matching, matching.columns, nulls_match=True)
 
         first, *later = (self._scan(manifest, part) for part in parts)
         if not (later and manifest.keys):

@@ -1,8 +1,49 @@
+from claimloom.plans.incremental import merge_since
+from claimloom.plans.refresh import refresh
+from claimloom.plans.warehouse import INPUTS, Warehouse
+from claimloom.sources.store import Table
 from claimloom.specification import specification
+from tests.builders import day, frame, line, rows_of, success, visit, write_sources
 from tests.comparison import assert_matches_sql
-from tests.volume.plans import carrying
+from tests.volume.plans import carrying, plan_of, shuffled_rows
 
 
 def test_a_merge_restates_master_rows_without_shuffling_them(loads, merged):
     assert_matches_sql(merged.master, specification("master_table"), loads.after)
     assert carrying(merged.by_merge, "doctor_id", "claim_amount_new") == 0
+
+
+def test_scattered_ids_are_found_without_shuffling_the_table(
+    spark, slightly_changed, as_on_a_cluster
+):
+    ids = [(None,), *zip(range(100, 20_000, 100))]
+    found = slightly_changed.read(matching=frame(spark, "id bigint", ids)).select("id")
+    assert 0 < shuffled_rows(found) < 2_000
+    assert rows_of(found) == ids
+
+
+def test_a_merge_of_unidentified_claims_decodes_the_master_table_once(spark, tmp_path, monkeypatch):
+    # Legacy id 901 leads to consultation 1, whatever id a row states itself; 999 leads nowhere.
+    stated = [(own, legacy) for own in (None, 1, 2, 3) for legacy in (None, 901, 999)]
+    old = {
+        "consultation": [visit(1, old_consult_id=901), visit(2), visit(3)],
+        "discharge": [
+            success(own, old_consultation_id=legacy, icdx=f"Q1{n}")
+            for n, (own, legacy) in enumerate(stated)
+        ],
+    }
+    late = [line(None, on=20), line(2, on=20)]
+    after = write_sources(tmp_path / "after", invoice_line=late, **old)
+    store_dir, upsert, steps = tmp_path / "store", Table.upsert, []
+    refresh(spark, write_sources(tmp_path / "before", **old), store_dir)
+
+    def recording(table, rows, *arguments, **options):
+        steps.extend(plan_of(rows).splitlines())
+        upsert(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "upsert", recording)
+    merge_since(spark, after, store_dir, day(20))
+    assert sum("ReadSchema" in step and "Insurance Name" in step for step in steps) == 1
+    warehouse = Warehouse.open(spark, after, store_dir)
+    for name in INPUTS:
+        assert_matches_sql(warehouse.table(name), specification(name), after)
