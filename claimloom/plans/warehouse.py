@@ -43,6 +43,9 @@ INPUTS = {
 # These have one or two rows per consultation and no null id, so they can be bucketed by it.
 _BUCKETED = (OVERVIEW, CLAIMS, FLAGS, MASTER)
 
+# Up to this many reconciled rows of one consultation are reduced to its latest claim in one task.
+_ROWS_IN_ONE_TASK = 10_000
+
 # The small lookup tables that people edit in place.
 _SHEETS = ("assigned_plan", "org_unit", "insurer_alias", "code_repair")
 
@@ -180,7 +183,22 @@ class Warehouse:
     def _replace(self, name: str, run_id: str | None) -> None:
         table, rows = self.store[name], as_stored(name, self._derive(name, whole=True))
         label = None if table.written_by(run_id) else run_id
-        table.replace(rows, label, key=_bucket_key(name), note=self.source_state)
+        grouped_by = "consultation_id" if name == RECONCILED else ""
+        table.replace(
+            rows, label, key=_bucket_key(name), grouped_by=grouped_by, note=self.source_state
+        )
+
+    def _reconciled_by_consultation(self) -> DataFrame:
+        """The reconciled rows, read so that grouping them by id shuffles nothing, if possible.
+
+        If a consultation has very many rows, they are better reduced by many tasks first.
+        """
+        rows, stored = self.table(RECONCILED), self.store[RECONCILED]
+        grouped = stored.read_grouped() if stored.exists() else None
+        if grouped is None:
+            return rows
+        counts = grouped.where("consultation_id IS NOT NULL").groupBy("consultation_id").count()
+        return grouped if counts.where(f"count > {_ROWS_IN_ONE_TASK}").isEmpty() else rows
 
     def _derive(self, name: str, whole: bool = False) -> DataFrame:
         overview = whole_overview if whole else consultation_overview
@@ -194,7 +212,7 @@ class Warehouse:
         if name == CLAIMS:
             aliases = self.sources["insurer_alias"]
             consultations = self.whole_table(OVERVIEW) if whole else self.table(OVERVIEW)
-            return attach_claims(consultations, self.table(RECONCILED), aliases)
+            return attach_claims(consultations, self._reconciled_by_consultation(), aliases)
         if name == FLAGS:
             return flag_report(flag_claims(self.screening_events()))
         if name == MASTER:

@@ -22,7 +22,12 @@ def suitable_buckets(spark: SparkSession) -> int:
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
     """Write one file for each bucket, sorted by ``keys``."""
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    write_in_place(rows.repartition(buckets, *keys), path, keys, buckets)
+
+
+def write_in_place(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """The same without a shuffle: each task writes a file for every bucket of which it has rows."""
+    writer = rows.write.bucketBy(buckets, *keys).sortBy(*keys)
     with _passing_table(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=path, compression="zstd")
 

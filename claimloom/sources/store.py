@@ -23,7 +23,12 @@ from claimloom.operators.joins import bucket_join, having_match, lacking_match,
 from claimloom.operators.skipping import near_ids, sieved
 from claimloom.scratch import scratch_folder
 from claimloom.session import tuned_for_writing
-from claimloom.sources.buckets import read_bucketed, suitable_buckets, write_bucketed
+from claimloom.sources.buckets import (
+    read_bucketed,
+    suitable_buckets,
+    write_bucketed,
+    write_in_place,
+)
 
 # This many additions of like size are rewritten as one, so a table never has many subfolders.
 FOLD_AT = 8
@@ -45,6 +50,7 @@ class _Manifest(NamedTuple):
     parts: list[_Part]
     label: str | None
     note: dict | None = None
+    grouping: tuple[list[str], int] | None = None
 
 
 class Table:
@@ -92,17 +98,37 @@ class Table:
         return rows.where("_removed IS NULL").drop("_removed") if manifest.keys else rows
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, *, key: str = "", note: dict | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        key: str = "",
+        grouped_by: str = "",
+        note: dict | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the table.
 
         Name a ``key`` for later upserts if it is never null and has few rows per value. The rows
         are then bucketed by it, so that reading them never shuffles them, however many changed.
+
+        Otherwise, if most rows arrive partitioned by a column, name it as ``grouped_by``. The files
+        keep that layout for ``read_grouped`` without a shuffle, so any value may be common or null.
         """
         if not self.written_by(label):
             version, keys = self.version(), [key] if key else []
-            parts = [self._write(rows, keys, suitable_buckets(self._spark) if key else 0)]
-            self._commit(version, _Manifest(rows.schema.jsonValue(), keys, parts, label, note))
+            buckets, schema = suitable_buckets(self._spark), rows.schema.jsonValue()
+            grouping = ([grouped_by], buckets) if grouped_by and not key else None
+            parts = [self._write(rows, keys, buckets if key else 0, grouping)]
+            self._commit(version, _Manifest(schema, keys, parts, label, note, grouping))
+
+    def read_grouped(self) -> DataFrame | None:
+        """The rows with their layout known to the planner, if the latest write was grouped."""
+        manifest = self._manifest()
+        if not manifest.grouping:
+            return None
+        path = (self._folder / manifest.parts[0].folder).full_path()
+        schema = StructType.fromJson(manifest.schema)
+        return read_bucketed(self._spark, path, schema, *manifest.grouping)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -209,11 +235,15 @@ class Table:
             return read_bucketed(self._spark, path, schema, manifest.keys, part.buckets)
         return self._spark.read.schema(schema).parquet(path)
 
-    def _write(self, rows: DataFrame, keys: Sequence[str], buckets: int = 0) -> _Part:
+    def _write(
+        self, rows: DataFrame, keys: Sequence[str], buckets: int = 0, grouping: tuple | None = None
+    ) -> _Part:
         folder = self._folder.new_folder("data")
         with tuned_for_writing(rows.sparkSession):
             if buckets:
                 write_bucketed(rows, folder.full_path(), keys, buckets)
+            elif grouping:
+                write_in_place(rows, folder.full_path(), *grouping)
             else:
                 # Sorted files let a reader of a few keys skip most pages.
                 ordered = rows.sortWithinPartitions(F.expr(keys[0])) if keys else rows

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from claimloom.session import applied
 from claimloom.sources.catalog import SourceFolder
 
+# The columns in which Spark shuffles the texts that it has collected for each consultation.
+COLLECTED_TEXTS = ("consultation_id", "buf")
+
 _ALWAYS_SMALL = ("assigned_plan", "org_unit", "insurer_alias", "code_repair")
 
 

@@ -1,5 +1,26 @@
-from tests.volume.plans import carrying
+from claimloom.plans import warehouse
+from claimloom.plans.refresh import consultation_claims
+from claimloom.specification import specification
+from tests.builders import success, visit, write_sources
+from tests.comparison import assert_matches_sql
+from tests.volume.plans import COLLECTED_TEXTS, carrying, recorded_shuffles
 
 
 def test_a_refresh_shuffles_whole_consultations_once(merged):
     assert carrying(merged.by_refresh, "doctor_id") == 1
+
+
+def test_a_refresh_picks_the_latest_claims_where_they_are_stored(merged):
+    assert carrying(merged.by_refresh, *COLLECTED_TEXTS) == 0
+
+
+def test_the_claims_of_a_crowded_consultation_are_reduced_by_many_tasks(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(warehouse, "_ROWS_IN_ONE_TASK", 2)
+    claims = [success(number, on=n) for number in (1, None) for n in (1, 2, 3)]
+    source_dir = write_sources(tmp_path, consultation=[visit(1)], discharge=claims)
+    with recorded_shuffles(spark) as shuffles:
+        stored = consultation_claims(spark, source_dir)
+    assert carrying(shuffles, *COLLECTED_TEXTS) == 1
+    assert_matches_sql(stored, specification("consultation_claims"), source_dir)
