@@ -69,6 +69,7 @@ class Warehouse:
         self.store = store
         self._given_cutoff = legacy_cutoff
         self._derived: dict[str, DataFrame] = {}
+        self._written_feeds: DataFrame | None = None
 
     @classmethod
     def open(
@@ -200,19 +201,28 @@ class Warehouse:
         counts = grouped.where("consultation_id IS NOT NULL").groupBy("consultation_id").count()
         return grouped if counts.where(f"count > {_ROWS_IN_ONE_TASK}").isEmpty() else rows
 
+    def _rebased_feeds(self, written: bool = False) -> DataFrame:
+        """The feed rows under their current ids. Once ``written``, those files serve every step."""
+        if self._written_feeds is None:
+            rebased = rebase_feeds(self.sources, self.legacy_cutoff)
+            if not written:
+                return rebased
+            self._written_feeds = kept_apart(rebased)
+        return self._written_feeds
+
     def _derive(self, name: str, whole: bool = False) -> DataFrame:
         overview = whole_overview if whole else consultation_overview
         if name == RECONCILED:
-            return pair_feeds(kept_apart(rebase_feeds(self.sources, self.legacy_cutoff)))
+            return pair_feeds(self._rebased_feeds(written=True))
         if name == OVERVIEW and self.store[RECONCILED].exists():
             return overview(self.sources, self.table(RECONCILED))
         if name == OVERVIEW:
-            decisions = rebase_feeds(self.sources, self.legacy_cutoff)
-            return overview(self.sources, decisions)
+            return overview(self.sources, self._rebased_feeds())
         if name == CLAIMS:
-            aliases = self.sources["insurer_alias"]
+            # Pairing comes first, so that the overview finds the re-based feeds written.
+            reconciled = self._reconciled_by_consultation()
             consultations = self.whole_table(OVERVIEW) if whole else self.table(OVERVIEW)
-            return attach_claims(consultations, self._reconciled_by_consultation(), aliases)
+            return attach_claims(consultations, reconciled, self.sources["insurer_alias"])
         if name == FLAGS:
             return flag_report(flag_claims(self.screening_events()))
         if name == MASTER:

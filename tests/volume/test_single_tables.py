@@ -12,3 +12,9 @@ def test_the_claims_table_alone_shuffles_whole_consultations_once(spark, loads):
     with recorded_shuffles(spark) as shuffles:
         assert refresh.consultation_claims(spark, loads.before).count() == 4
     assert carrying(shuffles, "doctor_id") == 1
+
+
+def test_the_master_table_alone_rebases_the_feeds_once(spark, loads):
+    with recorded_shuffles(spark) as shuffles:
+        assert refresh.master_table(spark, loads.before).where("success_flag = 1").count() == 4
+    assert carrying(shuffles, "legacy_id", "status_discharge") == 1
