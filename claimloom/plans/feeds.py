@@ -11,6 +11,7 @@ from claimloom.functions.sql import literal
 from claimloom.functions.text import upper_trimmed
 from claimloom.operators.reconcile import rebase_ids, reconcile
 from claimloom.scratch import spilled
+from claimloom.session import compactly
 from claimloom.sources.catalog import Tables
 
 # Legacy ids are trusted only if they were loaded before this day.
@@ -86,7 +87,8 @@ def kept_apart(rebased: DataFrame) -> DataFrame:
     From these, ``pair_feeds`` decodes the wide columns of each row once.
     """
     marked = rebased.selectExpr("*", "int(consultation_id IS NULL) AS unidentified")
-    return spilled(marked.drop("own_id", "legacy_id"), "feed", "unidentified")
+    with compactly(rebased.sparkSession):
+        return spilled(marked.drop("own_id", "legacy_id"), "feed", "unidentified")
 
 
 def pair_feeds(rebased: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ QUERY_SETTINGS = {
 # Once a result is written as a table, nothing reads its shuffle files again.
 WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For scratch tables that hold every row of a source, smaller files are worth a slower codec.
+COMPACT_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
+
 # Spark broadcasts by file size, but a list of ids takes many times that as a hash table.
 MERGE_SETTINGS = {"spark.sql.sources.fileCompressionFactor": "16"}
 
@@ -64,6 +67,11 @@ def tuned_for_merging(spark: SparkSession) -> AbstractContextManager[None]:
     return applied(spark, not_yet_set(spark, MERGE_SETTINGS))
 
 
+def compactly(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write Parquet with Zstandard, unless the session names a codec."""
+    return applied(spark, not_yet_set(spark, COMPACT_SETTINGS))
+
+
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -247,7 +247,7 @@ class Table:
             else:
                 # Sorted files let a reader of a few keys skip most pages.
                 ordered = rows.sortWithinPartitions(F.expr(keys[0])) if keys else rows
-                ordered.write.parquet(folder.path)
+                ordered.write.parquet(folder.path, compression="zstd")
         return _Part(folder.name, folder.size(), buckets)
 
     def _commit(self, previous_version: int, manifest: _Manifest) -> None:

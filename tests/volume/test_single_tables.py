@@ -1,4 +1,9 @@
+import pyarrow.parquet as pq
+
 from claimloom.plans import refresh
+from claimloom.plans.feeds import kept_apart, rebase_feeds
+from claimloom.sources.catalog import SourceFolder
+from claimloom.sources.store import Store
 from tests.volume.plans import carrying, recorded_shuffles
 
 
@@ -18,3 +23,12 @@ def test_the_master_table_alone_rebases_the_feeds_once(spark, loads):
     with recorded_shuffles(spark) as shuffles:
         assert refresh.master_table(spark, loads.before).where("success_flag = 1").count() == 4
     assert carrying(shuffles, "legacy_id", "status_discharge") == 1
+
+
+def test_rebased_feeds_and_stored_tables_are_written_compactly(spark, loads, tmp_path):
+    feeds = kept_apart(rebase_feeds(SourceFolder(spark, loads.before)))
+    for rows in (feeds, Store(spark, tmp_path).publish("feeds", feeds)):
+        files = [pq.read_metadata(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert sum(file.num_rows for file in files) == 4
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
