@@ -7,7 +7,7 @@ from claimloom.operators.bursts import anchored_bursts, anchored_days, crowded_d
 from claimloom.operators.joins import split_join
 from claimloom.operators.skipping import sieved
 from claimloom.plans.feeds import IS_SUCCESSFUL
-from claimloom.scratch import checkpointed
+from claimloom.scratch import spilled
 
 BURST_DAYS = 7
 USUAL_CLAIMS_PER_DAY = 2
@@ -82,7 +82,7 @@ def flag_claims(events: DataFrame, days: DataFrame | None = None) -> DataFrame:
 
     ``events`` holds whole patients or, if their ``burst_days`` are given, whole days of patients.
     """
-    days = checkpointed(_all_burst_days(events)) if days is None else days
+    days = spilled(_all_burst_days(events)) if days is None else days
     suspects = _occurrences(sieved(events, days, ["profile_id", "dt"]), *_BURST_FLAGS)
     bursts = split_join(suspects, days.hint("merge"), _SERIES_DAY, "semi")
     crowded = same_day_claims(events).selectExpr(*_CLAIM, f"'{SAME_DAY}' AS flag")

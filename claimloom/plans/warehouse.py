@@ -19,7 +19,7 @@ from claimloom.plans.flags import (
     with_flags,
 )
 from claimloom.plans.master import INSURER_HEADING, attach_claims, master_rows
-from claimloom.scratch import checkpointed
+from claimloom.scratch import checkpointed, spilled
 from claimloom.sources.catalog import SourceFolder, Tables, content_digests, row_counts
 from claimloom.sources.store import Store
 
@@ -163,7 +163,7 @@ class Warehouse:
 
     def screening_events(self) -> DataFrame:
         """What the abuse rules work on. The wide claims are read once for all of them."""
-        return checkpointed(screening_events(self.table(CLAIMS)))
+        return spilled(screening_events(self.table(CLAIMS)))
 
     def screened_consultations(self, *columns: str) -> DataFrame:
         """The id, the given master columns and the three flags of every consultation."""

@@ -1,6 +1,7 @@
 from claimloom.plans import flags
+from claimloom.plans.warehouse import FLAGS, Warehouse
 from tests.builders import day, frame, rows_of
-from tests.volume.plans import carrying, recorded_shuffles
+from tests.volume.plans import carrying, plan_of, recorded_shuffles
 
 
 def test_usual_patients_are_shuffled_unexploded_and_flagged_like_busy_ones(spark, monkeypatch):
@@ -13,3 +14,9 @@ def test_usual_patients_are_shuffled_unexploded_and_flagged_like_busy_ones(spark
     assert carrying(shuffles, "profile_id", "icdx") == 1
     found = rows_of(flagged, "consultation_id", *flags.FLAG_COLUMNS)
     assert found == [(number, None, 1, 1) for number in (102, 103, 104, 202, 203, 204)]
+
+
+def test_the_rules_read_compressed_columns_instead_of_checkpointed_rows(spark, loads):
+    flagged = Warehouse.open(spark, loads.before).table(FLAGS)
+    assert "ExistingRDD" not in plan_of(flagged)
+    assert rows_of(flagged.where(f"{flags.SAME_DAY} = 1"), "consultation_id") == [(1,), (2,), (3,)]
